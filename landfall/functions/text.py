@@ -4,6 +4,8 @@ Unreadable text gives null and never fails a job, whether or not the session run
 The patterns are stricter than Spark's casts, which would also accept '1e3', 'NaN' or '2016-1'.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,9 @@ def piece(text: Column | str, separator: str, position: int) -> Column:
 def is_filled(text: Column | str) -> Column:
     """Whether a text holds anything but spaces; null for null."""
     return F.trim(text) != ""
+
+
+def traits(names: Iterable[str]) -> Column:
+    """Columns as an array of 'name=value' texts for a model; a null value gives just 'name'."""
+    texts = ", ".join(f"concat_ws('=', '{name}', string(`{name}`))" for name in names)
+    return F.expr(f"array({texts})")

@@ -7,6 +7,7 @@ model lets a record's port and its country each vote for states, by the shares s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.text import traits
 from landfall.operators.lookups import count_by, join_lookup
 from landfall.session import checkpointed
 
@@ -20,21 +21,20 @@ def with_known_state(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 
 def _ballots(rows: DataFrame) -> DataFrame:
-    """Each row once per voter, as `voter` and its `value` in text."""
-    pairs = ", ".join(f"'{name}', string({name})" for name in VOTERS)
-    return rows.selectExpr("*", f"stack({len(VOTERS)}, {pairs}) AS (voter, value)")
+    """Each row once per `voter`, such as 'arrival_port=NYC'. A null value is a voter too."""
+    return rows.withColumn("voter", F.explode(traits(VOTERS)))
 
 
 def fit_destination_model(training: DataFrame, caution: float = 3.0) -> DataFrame:
-    """The model as a table: per voter and value, the `records` and `vote` for each state.
+    """The model as a table: per `voter`, the `records` and `vote` for each state.
 
     `training` has the voters' columns and `known_state`. A vote is a share whose denominator is
     raised by `caution` records, so that a value seen only a few times counts for less.
     """
     counts = _ballots(count_by(training, *VOTERS, "known_state", name="records"))
-    per_value = F.sum("records").over(Window.partitionBy("voter", "value"))
+    per_value = F.sum("records").over(Window.partitionBy("voter"))
     return checkpointed(
-        counts.groupBy("voter", "value", F.col("known_state").alias("state"))
+        counts.groupBy("voter", F.col("known_state").alias("state"))
         .agg(F.sum("records").alias("records"))
         .withColumn("vote", F.col("records") / (per_value + caution))
     )
@@ -53,7 +53,7 @@ def predict_destinations(model: DataFrame, rows: DataFrame) -> DataFrame:
     # A struct key makes a null port or country match like any other value.
     rows = rows.withColumn("voters", F.struct(*VOTERS))
     combinations = rows.select("voters").distinct().select("voters", "voters.*")
-    votes = _ballots(combinations).join(model, ["voter", "value"])
+    votes = _ballots(combinations).join(model, "voter")
     winners = checkpointed(winner(votes, "vote", "voters"))
     commonest = winner(model, "records").scalar()
     return (

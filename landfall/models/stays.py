@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.text import traits
 from landfall.session import checkpointed
 
 # What is known at the border and bears on the length of a stay.
@@ -15,11 +16,6 @@ FEATURES = ["visa_type", "visa_classification", "arrival_mode", "immigrant_count
 MAX_COEFFICIENTS = 2000
 
 
-def _with_traits(rows: DataFrame) -> DataFrame:
-    traits = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in FEATURES)
-    return rows.selectExpr("*", f"array({traits}) AS traits")
-
-
 def fit_stay_model(training: DataFrame, shrinkage: float = 0.002) -> PipelineModel:
     """Fit a ridge regression of log(1 + `stay_days`) on the features, ignoring negative stays.
 
@@ -27,11 +23,10 @@ def fit_stay_model(training: DataFrame, shrinkage: float = 0.002) -> PipelineMod
     coefficients as fitting on every record. The model can be saved and loaded like any in MLlib.
     """
     groups = checkpointed(
-        _with_traits(
-            training.where("stay_days >= 0")
-            .groupBy(FEATURES)
-            .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("stays"))
-        )
+        training.where("stay_days >= 0")
+        .groupBy(FEATURES)
+        .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("stays"))
+        .withColumn("traits", traits(FEATURES))
     )
     if groups.isEmpty():
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.0D AS prediction FROM __THIS__")])
@@ -45,4 +40,5 @@ def fit_stay_model(training: DataFrame, shrinkage: float = 0.002) -> PipelineMod
 def predict_stays(model: PipelineModel, fact: DataFrame) -> DataFrame:
     """Fact rows plus `predicted_days`, which is never null or negative."""
     days = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return model.transform(_with_traits(fact)).select(*fact.columns, days.alias("predicted_days"))
+    scored = model.transform(fact.withColumn("traits", traits(FEATURES)))
+    return scored.select(*fact.columns, days.alias("predicted_days"))

@@ -7,9 +7,12 @@ jobs that must join record by record.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.schemas import text_schema
+from landfall.session import literal_frame
+
 SALTS = 64
 
 
@@ -23,16 +26,10 @@ def one_name_per_code(code_list: DataFrame, code: str, name: str) -> DataFrame:
     return code_list.where(F.isnotnull(code)).groupBy(code).agg(F.min(name).alias(name))
 
 
-def labels(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
-    """A one-column frame of a report's fixed row labels."""
-    return spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(values)).cast("array<string>")).alias(name)
-    )
-
-
 def with_labels(rows: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
     """Rows plus an otherwise null row per label, so that no label is missing after grouping."""
-    return rows.unionByName(labels(rows.sparkSession, name, values), allowMissingColumns=True)
+    labels = literal_frame(rows.sparkSession, [[value] for value in values], text_schema(name))
+    return rows.unionByName(labels, allowMissingColumns=True)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -13,7 +13,8 @@ from landfall.operators.fact import FACT_COLUMNS
 from landfall.plans import dashboard, rewrites
 from landfall.plans.corrections import merge_corrections
 from landfall.plans.dimensions import build_dimensions, merge_country_revision
-from landfall.plans.loads import append_records, load_validated
+from landfall.plans.loads import load_history, load_validated
+from landfall.plans.monthly import write_star
 from landfall.session import checkpointed, scratch_folder
 from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources.raw import RawTables
@@ -95,7 +96,7 @@ def fact_repartition_by_month(
 ) -> DataFrame:
     """Rewrite the fact by year and month, loading it first if need be; describe the partitions."""
     warehouse = Warehouse(spark, target)
-    _load_unless_loaded(RawTables(spark, source), warehouse)
+    load_history(RawTables(spark, source), warehouse)
     rewrites.repartition_by_month(warehouse)
     return rewrites.describe_month_partitions(warehouse)
 
@@ -132,17 +133,6 @@ def star_sql_views(
     sql: str = VISITORS_BY_YEAR_ORIGIN_AND_DESTINATION,
 ) -> DataFrame:
     """Write the star schema unless it is written, and answer a question in SQL over its views."""
-    return write_star(spark, source, target).sql(sql)
-
-
-def write_star(spark: SparkSession, source: str, target: str | None = None) -> Warehouse:
-    """A warehouse with the five dimensions and all records; what it already has is kept."""
-    star, warehouse = derive_star(spark, source), Warehouse(spark, target)
-    build_dimensions(star, warehouse)
-    _load_unless_loaded(star.raw, warehouse)
-    return warehouse
-
-
-def _load_unless_loaded(raw: RawTables, warehouse: Warehouse) -> None:
-    if not warehouse.table("fact").exists():
-        append_records(warehouse, raw["arrival_records"])
+    warehouse = Warehouse(spark, target)
+    write_star(RawTables(spark, source), warehouse)
+    return warehouse.sql(sql)

@@ -1,7 +1,8 @@
 """The Spark session, and the shared scratch space that belongs to it."""
 
+import json
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -9,6 +10,8 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from landfall import files
 
@@ -64,6 +67,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A frame of a few given rows. Unlike `createDataFrame`, it starts no Python workers."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(text), ArrayType(schema.toNullable()))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def overlapped(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> Iterator[Result]:

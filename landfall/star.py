@@ -9,8 +9,8 @@ from landfall import files
 from landfall.operators import dimensions
 from landfall.operators.fact import RECORD_KEY, shape_fact
 from landfall.schemas import ARRIVAL_RECORDS
-from landfall.session import scratch_folder
-from landfall.sinks.tables import StoredTable, no_rows
+from landfall.session import literal_frame, scratch_folder
+from landfall.sinks.tables import StoredTable
 from landfall.sources.raw import RawTables
 
 # The dimensions in the order in which they are built.
@@ -79,13 +79,18 @@ class Warehouse:
         """The fact, which has no rows if nothing has been loaded yet."""
         if self.table("fact").exists():
             return self["fact"]
-        return shape_fact(no_rows(self.spark, ARRIVAL_RECORDS), keep=["file_month"])
+        return shape_fact(literal_frame(self.spark, [], ARRIVAL_RECORDS), keep=["file_month"])
 
     @property
     def ports(self) -> DataFrame:
         """Port code, city and state, once each: the city dimension repeats them per spelling."""
         return self["city"].select("city_code", "city", "state").distinct()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or abandoned loads of all tables."""
+        tables = files.subfolders(self.spark, self.folder)
+        return [folder for name in tables for folder in self.table(name).unused_folders()]
+
     def register_views(self) -> None:
         """Offer the star's six tables to SQL as temporary views under their own names."""
         for name in STAR_TABLES:
