@@ -24,9 +24,9 @@ def date_from_offset(days: Column | str) -> Column:
 
     An offset outside the years 1 to 9999 gives null.
     """
-    whole = column(days).try_cast("int")
-    in_range = whole.between((date.min - EPOCH).days, (date.max - EPOCH).days)
-    return F.when(in_range, F.date_add(F.lit(EPOCH), whole))
+    days = column(days)
+    in_range = (days > (date.min - EPOCH).days - 1) & (days < (date.max - EPOCH).days + 1)
+    return F.when(in_range, F.date_add(F.lit(EPOCH), days.try_cast("int")))
 
 
 def stay_days() -> Column:

@@ -52,8 +52,10 @@ def predict_destinations(model: DataFrame, rows: DataFrame) -> DataFrame:
 
     # A struct key makes a null port or country match like any other value.
     rows = rows.withColumn("voters", F.struct(*VOTERS))
-    combinations = rows.select("voters").distinct().select("voters", "voters.*")
-    votes = _ballots(combinations).join(model, "voter")
+    # The combinations are few but each draws many votes, so they must not be left to one task.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    combinations = rows.select("voters").distinct().repartition(tasks, "voters")
+    votes = _ballots(combinations.select("voters", "voters.*")).join(model, "voter")
     winners = checkpointed(winner(votes, "vote", "voters"))
     commonest = winner(model, "records").scalar()
     return (

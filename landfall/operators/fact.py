@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import MODE_LABELS, VISA_LABELS
@@ -51,21 +51,19 @@ def shape_fact(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For every key, the whole row that comes last by the `order` columns.
 
-    This is an aggregate and not a window, so each task reduces a hot key to one row before the
-    shuffle.
+    Spark applies the limit of one row per key in each task before the shuffle, so a hot key sends
+    only one row per task to the window.
     """
-    others = [name for name in rows.columns if name not in {*key, *order}]
-    latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("latest"))
-    return latest.selectExpr(*(name if name in key else f"latest.{name}" for name in rows.columns))
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    numbered = rows.withColumn("recency", F.row_number().over(latest_first))
+    return numbered.where("recency = 1").drop("recency")
 
 
-def current_admissions(fact: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_admissions(fact: DataFrame) -> DataFrame:
     """One row per admission number: its latest correction, with copies counted once.
 
-    The fact must carry the record key. Naming the `columns` needed keeps the shuffle narrow.
+    The fact must carry the record key.
     """
-    if columns is not None:
-        fact = fact.select("immigration_id", *RECORD_KEY, *columns)
     return latest_per_key(fact.where("immigration_id IS NOT NULL"), ["immigration_id"], RECORD_KEY)
 
 

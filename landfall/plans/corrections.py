@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.fact import RECORD_KEY, current_admissions, shape_fact
-from landfall.session import checkpointed
+from landfall.session import checkpointed, side_by_side
 from landfall.sinks.tables import StoredTable
 from landfall.star import Warehouse
 
@@ -15,30 +15,38 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> None:
     Records without a number go to `unnumbered_records`. Stored rows keep their record key, so
     neither the order of the files nor merging one twice changes either table.
     """
-    fact = shape_fact(records, keep=RECORD_KEY)
-    _set_aside(warehouse.table("unnumbered_records"), records.where("admnum IS NULL"))
-    table = warehouse.table("admissions")
-    incoming = current_admissions(fact)
-    if not table.exists():
+    incoming = current_admissions(shape_fact(records, keep=RECORD_KEY))
+    side_by_side(
+        warehouse.spark,
+        lambda: _upsert(warehouse.table("admissions"), incoming),
+        lambda: _set_aside(warehouse.table("unnumbered_records"), records.where("admnum IS NULL")),
+    )
+
+
+def _upsert(table: StoredTable, incoming: DataFrame) -> None:
+    """Insert new admissions and replace those whose incoming record was filed later.
+
+    Only keys are shuffled to find the few numbers that both sides hold. The wide stored rows are
+    then read just in the years that lose a row.
+    """
+    current = table.version()
+    if not current.number:
         table.replace(incoming)
         return
 
-    # Only keys are shuffled to find the few numbers that both sides hold. The wide stored rows are
-    # then read just in the years that lose a row, and filtered against that short list.
-    stored = table.read()
     filed = F.struct(*RECORD_KEY)
-    incoming_keys = current_admissions(fact, []).select("immigration_id", filed.alias("incoming"))
     clashes = checkpointed(
-        stored.join(incoming_keys, "immigration_id").select(
-            "immigration_id", "arrival_year", (F.col("incoming") > filed).alias("corrected")
-        )
+        table.read(current)
+        .join(incoming.select("immigration_id", filed.alias("incoming")), "immigration_id")
+        .select("immigration_id", "arrival_year", (F.col("incoming") > filed).alias("corrected"))
     )
     corrected, outdated = clashes.where("corrected"), clashes.where("NOT corrected")
+    # One value per partition folder at most.
     years = [row.arrival_year for row in corrected.select("arrival_year").distinct().collect()]
-    in_years = stored.arrival_year.isin(years) | (stored.arrival_year.isNull() & F.lit(None in years))
-    kept = stored.where(in_years).join(corrected, "immigration_id", "left_anti")
+    affected, _ = current.split(years)
+    kept = table.read(affected).join(corrected, "immigration_id", "left_anti")
     added = incoming.join(outdated, "immigration_id", "left_anti")
-    table.replace_partitions(years, kept.unionByName(added))
+    table.replace_partitions(years, kept.unionByName(added), based_on=current)
 
 
 def _set_aside(table: StoredTable, records: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.codes import BUSINESS, STUDENT, visa_label
 from landfall.functions.dates import season, stay_days
+from landfall.operators.lookups import add_totals
 from landfall.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,9 +86,7 @@ def refresh_daily_totals(warehouse: Warehouse, batch_name: str, fact_rows: DataF
         return False
     totals = daily_totals(fact_rows)
     if current.number:
-        key, measures = totals.columns[:2], totals.columns[2:]
-        sums = [F.sum(measure).alias(measure) for measure in measures]
-        totals = totals.union(table.read(current)).groupBy(key).agg(*sums)
+        totals = add_totals(totals, table.read(current), ["arrival_date", "arrival_port"])
     table.replace(totals, {batch_name: "merged"})
     return True
 

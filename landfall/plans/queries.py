@@ -5,6 +5,7 @@ it a trial run that touches no warehouse.
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from landfall.operators import cleaning
 from landfall.operators.fact import FACT_COLUMNS
 from landfall.plans import dashboard, rewrites
 from landfall.plans.corrections import merge_corrections
+from landfall.plans.database import load_database
 from landfall.plans.dimensions import build_dimensions, merge_country_revision
 from landfall.plans.loads import load_history, load_validated
 from landfall.plans.monthly import write_star
@@ -20,6 +22,8 @@ from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources.raw import RawTables
 from landfall.star import Warehouse, derive_star
 
+TRIAL_DATABASE = "jdbc:derby:memory:landfall;create=true"
+
 VISITORS_BY_YEAR_ORIGIN_AND_DESTINATION = """
     WITH routes AS (
         SELECT arrival_year, immigrant_country, destination_state, count(*) AS visitors
@@ -136,3 +140,18 @@ def star_sql_views(
     warehouse = Warehouse(spark, target)
     write_star(RawTables(spark, source), warehouse)
     return warehouse.sql(sql)
+
+
+def warehouse_database_load(
+    spark: SparkSession, source: str, target: str | None = None, url: str = TRIAL_DATABASE
+) -> DataFrame:
+    """Write the star schema unless it is written, and copy it into new tables of a database.
+
+    Without a JDBC `url`, this is a trial run into the database that Spark has built in. Only the
+    session's own process sees that one, so a session with separate executors needs a `url`.
+    """
+    if url == TRIAL_DATABASE and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("Give the JDBC url of a database that all executors can reach")
+    warehouse = Warehouse(spark, target)
+    write_star(RawTables(spark, source), warehouse)
+    return load_database(warehouse, url, prefix=f"star_{uuid4().hex[:12]}_")

@@ -157,11 +157,9 @@ def stay_quantiles(fact: DataFrame, quantiles: Mapping[str, float] = STAY_QUANTI
     )
 
 
-def _visits(fact: DataFrame, *columns: str) -> DataFrame:
+def _visits(fact: DataFrame) -> DataFrame:
     """Each admission's current record, if it has an arrival and does not depart before it."""
-    return current_admissions(fact, ["arrival_date", "departure_date", *columns]).where(
-        "nvl(departure_date, arrival_date) >= arrival_date"
-    )
+    return current_admissions(fact).where("nvl(departure_date, arrival_date) >= arrival_date")
 
 
 def stay_survival_curve(fact: DataFrame, as_of: date) -> DataFrame:
@@ -172,7 +170,7 @@ def stay_survival_curve(fact: DataFrame, as_of: date) -> DataFrame:
     """
     cutoff = F.lit(as_of)
     lengths = (
-        _visits(fact, "visa_type")
+        _visits(fact)
         .where(F.col("arrival_date") <= cutoff)
         .groupBy(
             visa_label().alias("visa"),
@@ -204,7 +202,7 @@ def visitors_present_daily(fact: DataFrame, state_codes: DataFrame) -> DataFrame
     first, last = calendar.select(F.min("calendar_date"), F.max("calendar_date")).first()
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
 
-    movements = _visits(fact, "destination_state").selectExpr(
+    movements = _visits(fact).selectExpr(
         "destination_state AS state_code",
         "stack(2, arrival_date, 1, departure_date, -1) AS (since, change)",
     )

@@ -20,8 +20,12 @@ Result = TypeVar("Result")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line. Master, memory and the like come from spark-submit."""
-    return SparkSession.builder.appName("landfall").config(map=dict(settings or {})).getOrCreate()
+    """A session for the command line. Master, memory and the like come from spark-submit.
+
+    Spark's web page stays off unless the settings turn it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName("landfall").config(map=settings).getOrCreate()
 
 
 @contextmanager
@@ -91,3 +95,8 @@ def overlapped(
         yield from (future.result() for future in pending)
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run Spark jobs that do not depend on each other at the same time; return their results."""
+    return list(overlapped(spark, lambda job: job(), jobs, at_once=len(jobs)))

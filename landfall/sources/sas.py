@@ -8,29 +8,50 @@ Tasks open the files through PyArrow, which reads local, HDFS, S3, GCS and Azure
 """
 
 import io
+import re
 import struct
 import sys
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
+from pandas.io.sas.sas7bdat import SAS7BDATReader
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall import files
-from landfall.schemas import ARRIVAL_RECORDS
+from landfall.schemas import ARRIVAL_FILE, ARRIVAL_RECORDS
 
 SLICE_BYTES = 32 << 20
+BATCH_ROWS = 1 << 15
 
 # Page types of the format: pages of plain rows, and pages whose subheaders may be packed rows.
 PAGE_TYPE_MASK = 0xFF00
 PLAIN_ROW_PAGES = (0x0100, 0x0200)
 SUBHEADER_PAGES = (0x0000, 0x4000)
 
+# How a subheader's pointer marks its content: the kind that rows have, and how they are stored.
+ROW_KIND, UNPACKED, PACKED = 1, 0, 4
+
 # Executors get this module's functions with each task, so they need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Slice(NamedTuple):
+    """One task's share of a monthly file: the pages that begin within a range of bytes."""
+
+    file_month: date
+    path: str
+    start: int
+    end: int
+
+
 def read_sas(
     spark: SparkSession,
     month_files: Mapping[date, str],
@@ -42,70 +63,86 @@ def read_sas(
     A month may also be a folder of files. Text is decoded as a file's header declares unless
     `encoding` is given. Blank text and missing numbers are null.
     """
-    slices = []
-    for file_month, month_file in month_files.items():
-        for path, size in files.parts(spark, month_file):
-            starts = range(0, max(size, 1), slice_bytes)
-            slices += [(file_month, path, start, start + slice_bytes) for start in starts]
-    decode = partial(_decode_slices, slices=slices, encoding=encoding)
+    slices = [
+        Slice(file_month, path, start, start + slice_bytes)
+        for file_month, month_file in month_files.items()
+        for path, size in files.parts(spark, month_file)
+        for start in range(0, max(size, 1), slice_bytes)
+    ]
     numbers = spark.range(len(slices), numPartitions=max(len(slices), 1))
-    return numbers.mapInArrow(decode, ARRIVAL_RECORDS)
+    return numbers.mapInArrow(partial(_decode_slices, slices, encoding), ARRIVAL_RECORDS)
 
 
-def _decode_slices(batches, slices, encoding) -> Iterator:
-    import pyarrow as pa
-    from pyspark.sql.pandas.types import to_arrow_schema
+def _decode_slices(
+    slices: Sequence[Slice], encoding: str | None, numbers: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    fields = to_arrow_schema(ARRIVAL_FILE)
+    for own in (slices[number] for batch in numbers for number in batch["id"].to_pylist()):
+        reader = _open_slice(own)
+        declared = "latin-1" if "unknown" in reader.inferred_encoding else reader.inferred_encoding
+        for rows in reader:
+            rows = rows.rename(columns=str.lower)
+            columns = [_typed(rows[field.name], field.type, encoding or declared) for field in fields]
+            file_month = pa.repeat(own.file_month, len(rows))
+            yield pa.record_batch([file_month, *columns], ARRIVAL_RECORDS.names)
 
-    schema = to_arrow_schema(ARRIVAL_RECORDS)
-    for number in (number for batch in batches for number in batch["id"].to_pylist()):
-        file_month, path, start, end = slices[number]
-        for rows in _read_slice(path, start, end, encoding):
-            rows = rows.rename(columns=str.lower).assign(file_month=file_month)
-            yield from pa.Table.from_pandas(rows, schema, preserve_index=False).to_batches()
 
+def _typed(values: pd.Series, data_type: pa.DataType, encoding: str) -> pa.Array:
+    """A column in its declared type. Codes repeat, so each distinct text is decoded only once."""
+    if data_type != pa.string():
+        return pa.array(values, data_type, from_pandas=True)
+    coded = pa.array(values, pa.binary(), from_pandas=True).dictionary_encode()
+    texts = [text.decode(encoding) for text in coded.dictionary.to_pylist()]
+    return pa.array(texts, data_type).take(coded.indices)
 
-def _read_slice(path: str, start: int, end: int, encoding: str | None) -> Iterator:
-    """The rows of the pages that begin within a range of bytes, as pandas frames."""
-    from pandas.io.sas.sas7bdat import SAS7BDATReader
-    from pyarrow import fs
 
+def _open_file(path: str) -> pa.NativeFile:
     if path.startswith("file:"):
-        file_system, location = fs.LocalFileSystem(), path.removeprefix("file:")
-    else:
-        file_system, location = fs.FileSystem.from_uri(path)
-    with file_system.open_input_file(location) as source:
+        return fs.LocalFileSystem().open_input_file(path.removeprefix("file:"))
+    file_system, location = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
+    return file_system.open_input_file(location)
+
+
+def _open_slice(own: Slice) -> SAS7BDATReader:
+    """A reader that yields just the rows of a slice, as pandas frames with undecoded text."""
+    with _open_file(own.path) as source:
         # Opening the file consumes the header and the pages through the first one with rows.
         layout = SAS7BDATReader(source, compression=None)
         lead = source.read_at(source.tell(), 0)
-        page_size, page_count = _page_size_and_count(lead, layout.byte_order)
-        if source.size() < layout.header_length + page_size * page_count:
-            raise ValueError(f"{path} is cut off: it should have {page_count} pages")
-        later_pages = range(len(lead), layout.header_length + page_size * page_count, page_size)
-        own = later_pages[len(range(len(lead), start, page_size)) : len(range(len(lead), end, page_size))]
-        pages = source.read_at(len(own) * page_size, own[0]) if own else b""
+        page_size, page_count = _page_size_and_count(lead, layout)
+        size = layout.header_length + page_size * page_count
+        if source.size() < size:
+            raise ValueError(f"{own.path} is cut off: it should have {page_count} pages")
+        starts = range(len(lead), size, page_size)
+        starts = starts[bisect_left(starts, own.start) : bisect_left(starts, own.end)]
+        pages = source.read_at(len(starts) * page_size, starts[0]) if starts else b""
 
-    lead_rows = _count_rows(lead[layout.header_length :], page_size, layout)
-    if encoding is None:
-        encoding = "latin-1" if "unknown" in layout.inferred_encoding else layout.inferred_encoding
     reader = SAS7BDATReader(
-        io.BytesIO(lead + pages), convert_dates=False, chunksize=32768, encoding=encoding
+        io.BytesIO(lead + pages), convert_dates=False, convert_text=False, chunksize=BATCH_ROWS
     )
+    lead_rows = _count_rows(lead[layout.header_length :], page_size, layout)
     reader.row_count = lead_rows + _count_rows(pages, page_size, layout)
-    if start and lead_rows:
+    if own.start and lead_rows:
+        # The rows of the leading pages belong to the file's first slice.
         reader.read(lead_rows)
-    yield from reader
+    return reader
 
 
-def _page_size_and_count(header: bytes, byte_order: str) -> tuple[int, int]:
-    # Header bytes 35 and 32 flag four bytes of padding and 64-bit counters.
+def _page_size_and_count(header: bytes, layout: SAS7BDATReader) -> tuple[int, int]:
+    # Header byte 35 flags four bytes of padding before the two numbers.
     position = 204 if header[35:36] == b"3" else 200
-    return struct.unpack_from(byte_order + ("IQ" if header[32:33] == b"3" else "II"), header, position)
+    return struct.unpack_from(layout.byte_order + ("IQ" if layout.U64 else "II"), header, position)
 
 
-def _count_rows(pages: bytes, page_size: int, layout) -> int:
+def _count_rows(pages: bytes, page_size: int, layout: SAS7BDATReader) -> int:
     """The number of rows in a run of pages, from the page headers alone."""
     head = struct.Struct(layout.byte_order + ("32xHHH2x" if layout.U64 else "16xHHH2x"))
     pointer = struct.Struct(layout.byte_order + ("8xQBB6x" if layout.U64 else "4xIBB2x"))
+
+    def points_to_row(length: int, packing: int, kind: int) -> bool:
+        is_whole_row = packing == UNPACKED and length == layout.row_length
+        return length > 0 and kind == ROW_KIND and (packing == PACKED or is_whole_row)
+
     rows = 0
     for start in range(0, len(pages), page_size):
         page_type, blocks, subheaders = head.unpack_from(pages, start)
@@ -113,8 +150,5 @@ def _count_rows(pages: bytes, page_size: int, layout) -> int:
             rows += blocks - subheaders
         elif page_type & PAGE_TYPE_MASK in SUBHEADER_PAGES and layout.compression:
             pointers = pages[start + head.size : start + head.size + subheaders * pointer.size]
-            rows += sum(
-                length > 0 and kind == 1 and (packing == 4 or (packing, length) == (0, layout.row_length))
-                for length, packing, kind in pointer.iter_unpack(pointers)
-            )
+            rows += sum(points_to_row(*fields) for fields in pointer.iter_unpack(pointers))
     return rows

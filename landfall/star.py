@@ -23,9 +23,14 @@ PARTITIONING = {
     "fact": ("file_month", "arrival_year"),
     "fact_by_month": ("arrival_year", "arrival_month"),
     "admissions": ("arrival_year",),
+    "quarantine": ("file_month",),
+    "counted_records": ("file_month",),
     "dashboard": ("summary",),
 }
 
+# Tables of exceptions. Unlike all others, they are in good order when they have no rows.
+EXCEPTION_TABLES = ("quarantine", "unnumbered_records", "live_late_records")
+
 
 class DerivedStar:
     """The star's tables by name, `star["city"]`, computed from raw tables when they are used.

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.codes import AIR, STUDENT
-from landfall.operators.fact import RECORD_KEY, current_admissions, shape_fact
-from landfall.plans.loads import stage_records
+from landfall.operators.fact import RECORD_KEY, shape_fact
+from landfall.operators.lookups import add_totals
+from landfall.sinks.tables import StoredTable
 from landfall.star import Warehouse
-from landfall.streaming.runner import LiveTable, start_stream
+from landfall.streaming.runner import Batch, LiveTable, start_stream
 
 PORT_DAY = ["arrival_port", "arrival_date"]
 HAS_PORT_DAY = "arrival_port IS NOT NULL AND arrival_date IS NOT NULL"
 
-# The tables that streams keep: each one's key, and how many unmerged loads it may have.
+# A word is 64 consecutive record numbers of one file. A set of its records is a 64-bit mask.
+WORD = ["file_month", "word"]
+
+# The tables of streaming aggregates: each one's key, and how many unmerged loads it may have.
 LIVE_TABLES = {
-    "live_port_days": (PORT_DAY, 1),
     "live_air_days": (PORT_DAY, 1),
     "live_late_records": (["file_month", "reopened_month"], 1),
     "live_admissions": (["immigration_id"], 32),
@@ -44,35 +47,74 @@ def start_fact_ingest(
     """
     fact = warehouse.table("fact")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        stream = f"stream {batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        if batch_id > fact.version().notes.get(stream, -1):
-            fact.append(stage_records(warehouse, batch), {stream: batch_id})
+    def append(batch: Batch) -> None:
+        if not batch.is_in(fact):
+            fact.append(batch.rows, batch.note)
 
-    return start_stream(records, warehouse, "fact", append, every)
+    return start_stream(shape_fact(records, keep=["file_month"]), warehouse, "fact", append, every)
 
 
 def start_port_daily_counts(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep arrivals per port and day. A record that is delivered twice counts once."""
-    counts = (
+    """Keep arrivals per port and day. A record that is delivered twice counts once.
+
+    A copy may come at any time, so every record has to be remembered for good. `counted_records`
+    does that in one bit per record. `dropDuplicates` would need an entry of state for each, and
+    would send all copies of a record to one task.
+    """
+    counts, counted = warehouse.table("live_port_days"), warehouse.table("counted_records")
+
+    def count(batch: Batch) -> None:
+        masks = batch.rows.groupBy(*WORD, *PORT_DAY).agg(
+            F.bit_or("bit").alias("records"),
+            F.expr(f"bit_or(IF(arrival_mode = {AIR}, bit, 0)) AS air_records"),
+        )
+        try:
+            _count_unseen(masks.persist(), batch, counts, counted)
+        finally:
+            masks.unpersist()
+
+    marked = (
         shape_fact(records, keep=RECORD_KEY)
         .where(HAS_PORT_DAY)
-        .select(*RECORD_KEY, *PORT_DAY, "arrival_mode")
-        .dropDuplicates(RECORD_KEY)
-        .groupBy(PORT_DAY)
-        .agg(
-            F.count("*").alias("visitors"),
-            F.count_if(F.col("arrival_mode") == AIR).alias("by_air"),
-        )
+        .selectExpr("*", "shiftright(cicid, 6) AS word", "shiftleft(1L, int(cicid & 63)) AS bit")
+        .select(*WORD, "bit", *PORT_DAY, "arrival_mode")
     )
-    return _keep(counts, warehouse, "live_port_days", every=every, large_state=True)
+    return start_stream(marked, warehouse, "live_port_days", count, every)
+
+
+def _count_unseen(masks: DataFrame, batch: Batch, counts: StoredTable, counted: StoredTable) -> None:
+    """Add a batch's uncounted records to the counts, and only then mark them as counted.
+
+    Only the marks of the batch's own monthly files are read and written. After a stop between the
+    two steps, the batch's note on the counts keeps the first from being repeated.
+    """
+    months = [row.file_month for row in masks.select("file_month").distinct().collect()]
+    marks = masks.selectExpr(*WORD, "records AS counted")
+    stored, _ = counted.version().split(months)
+    earlier = counted.read(stored) if stored.folders else marks.limit(0)
+
+    if not batch.is_in(counts):
+        totals = (
+            masks.join(earlier, WORD, "left")
+            .groupBy(PORT_DAY)
+            .agg(
+                F.expr("sum(bit_count(records & ~nvl(counted, 0))) AS visitors"),
+                F.expr("sum(bit_count(air_records & ~nvl(counted, 0))) AS by_air"),
+            )
+        )
+        if counts.exists():
+            totals = add_totals(totals, counts.read(), PORT_DAY)
+        counts.replace(totals, batch.note)
+
+    merged = marks.union(earlier).groupBy(WORD).agg(F.bit_or("counted").alias("counted"))
+    counted.replace_partitions(months, merged)
 
 
 def port_daily_counts(warehouse: Warehouse) -> DataFrame:
     """Visitors, and those who came by air, per port and arrival date."""
-    return _live(warehouse, "live_port_days").read()
+    return warehouse["live_port_days"]
 
 
 def start_airport_load(
@@ -114,8 +156,14 @@ def start_open_stays(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each admission's latest record. An older record that lands later changes nothing."""
-    current = current_admissions(
-        shape_fact(records, keep=RECORD_KEY), ["destination_state", "arrival_date", "departure_date"]
+    stay = F.struct(*RECORD_KEY, "destination_state", "arrival_date", "departure_date")
+    current = (
+        shape_fact(records, keep=RECORD_KEY)
+        .where("immigration_id IS NOT NULL")
+        .groupBy("immigration_id")
+        .agg(F.max(stay).alias("latest"))
+        .select("immigration_id", "latest.*")
+        .drop(*RECORD_KEY)
     )
     return _keep(current, warehouse, "live_admissions", every=every, large_state=True)
 

@@ -1,6 +1,7 @@
 """What all streams share: the landing folder, saved progress and the tables that they update."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from landfall.session import session_settings
 from landfall.sinks.tables import StoredTable
 from landfall.star import Warehouse
 
-# State with one entry per record or admission outgrows the heap, so it is kept in RocksDB, and a
-# batch saves only its changes. Spark remembers the provider from a stream's first start.
+# State with one entry per admission outgrows the heap, so it is kept in RocksDB, and a batch saves
+# only its changes. Spark remembers the provider from a stream's first start.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,11 +40,31 @@ def watch_landing(
     return reader.load(folder)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a stream. Spark hands it over again if the stream stopped before it was done.
+
+    Publishing its `note` with a table's rows makes such a repeat recognizable.
+    """
+
+    rows: DataFrame
+    stream: str
+    number: int
+
+    @property
+    def note(self) -> dict[str, int]:
+        return {self.stream: self.number}
+
+    def is_in(self, table: StoredTable) -> bool:
+        """Whether the table has been published with this batch's note."""
+        return table.version().notes.get(self.stream, -1) >= self.number
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: Callable[[Batch], None],
     every: str | None = None,
     large_state: bool = False,
 ) -> StreamingQuery:
@@ -53,13 +74,20 @@ def start_stream(
     resumes from there. With `every`, such as '10 minutes', the stream keeps running; without it,
     the stream takes in what has landed and stops.
     """
+    spark = rows.sparkSession
+
+    def hand_over(batch_rows: DataFrame, number: int) -> None:
+        # The id belongs to the saved progress, and so do the batch numbers.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_batch(Batch(batch_rows, f"stream {stream_id}", number))
+
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(hand_over)
         .option("checkpointLocation", files.join(warehouse.folder, "_streams", name))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(rows.sparkSession, LARGE_STATE if large_state else {}):
+    with session_settings(spark, LARGE_STATE if large_state else {}):
         return writer.start()
 
 
@@ -76,11 +104,14 @@ class LiveTable:
         self.key = list(key)
         self.max_loads = max_loads
 
-    def update(self, changed: DataFrame, batch_id: int) -> None:
+    def update(self, batch: Batch) -> None:
         """Store the rows that a batch has changed."""
-        changed = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        changed = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("bigint"))
         current = self.table.version()
-        if len(current.folders) < self.max_loads:
+        if batch.number == 0:
+            # A stream without saved progress reads all files again, so earlier rows are void.
+            self.table.replace(changed)
+        elif len(current.folders) < self.max_loads:
             self.table.append(changed)
         else:
             self.table.replace(self._newest(changed.union(self.table.read(current))))

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from landfall.session import literal_frame
 from landfall.sinks.tables import StoredTable
 from landfall.streaming import jobs
-from landfall.streaming.runner import LARGE_STATE, LiveTable, watch_landing
+from landfall.streaming.runner import LARGE_STATE, Batch, LiveTable, watch_landing
 from tests.helpers import FEB, JAN, MAR, assert_rows, record, write_table
 
 
@@ -51,19 +51,40 @@ def test_a_batch_that_was_stopped_is_neither_lost_nor_doubled(land, warehouse, m
     assert_rows(warehouse["fact"].select("file_month"), [(JAN,), (FEB,)])
 
 
-def test_copies_count_once_across_restarts_and_nothing_is_too_late(spark, land, warehouse):
-    settings = {key: spark.conf.get(key, None) for key in LARGE_STATE}
+def test_copies_count_once_across_restarts_and_nothing_is_too_late(land, warehouse):
     long_ago = date(1960, 1, 1)
     land(jobs.start_port_daily_counts, [record(1), record(1), record(2, i94mode=2), record(1, MAR)])
     correction = record(1, FEB, JAN, admnum=record(1)["admnum"])
     late = [record(1), correction, record(2, FEB, long_ago), record(3, FEB, i94port=None)]
     land(jobs.start_port_daily_counts, late)
+    land(jobs.start_port_daily_counts, [record(1, MAR), record(2, i94mode=2)])
 
     assert_rows(
         jobs.port_daily_counts(warehouse),
         [("AAA", JAN, 3, 2), ("AAA", MAR, 1, 1), ("AAA", long_ago, 1, 1)],
     )
-    assert settings == {key: spark.conf.get(key, None) for key in LARGE_STATE}
+
+
+def test_every_record_number_has_a_bit_of_its_own(land, warehouse):
+    numbers = [*range(-70, 200), 2**63 - 1, -(2**63)]
+    records = [record(number, admnum=1) for number in numbers]
+    land(jobs.start_port_daily_counts, records[::2], records, max_bytes_per_batch=1)
+
+    assert_rows(jobs.port_daily_counts(warehouse), [("AAA", JAN, len(numbers), len(numbers))])
+    assert warehouse["counted_records"].count() == 8
+
+
+@pytest.mark.parametrize("step", ["replace", "replace_partitions"], ids=["counts", "marks"])
+def test_counting_survives_a_stop_before_either_of_its_steps(land, warehouse, monkeypatch, step):
+    def stop(*arguments):
+        raise InterruptedError
+
+    land(jobs.start_port_daily_counts, [record(1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, step, stop)
+        land(jobs.start_port_daily_counts, [record(1), record(2)])
+    land(jobs.start_port_daily_counts, [record(2), record(3)])
+    assert_rows(jobs.port_daily_counts(warehouse), [("AAA", JAN, 3, 3)])
 
 
 def test_a_record_lies_in_seven_windows_even_when_clocks_change(spark, land, warehouse):
@@ -83,7 +104,8 @@ def test_a_record_lies_in_seven_windows_even_when_clocks_change(spark, land, war
     )
 
 
-def test_corrections_close_and_move_stays_but_older_records_do_not(land, warehouse):
+def test_corrections_close_and_move_stays_but_older_records_do_not(spark, land, warehouse):
+    settings = {key: spark.conf.get(key, None) for key in LARGE_STATE}
     land(jobs.start_open_stays, [record(number, FEB, admnum=number) for number in (1, 2, 3)])
     land(
         jobs.start_open_stays,
@@ -92,6 +114,7 @@ def test_corrections_close_and_move_stays_but_older_records_do_not(land, warehou
         max_bytes_per_batch=1,
     )
     assert_rows(jobs.open_stays(warehouse), [("NO", 2, 1, FEB), (None, 1, 1, JAN)])
+    assert settings == {key: spark.conf.get(key, None) for key in LARGE_STATE}
 
 
 def test_lateness_is_measured_against_the_files_month(land, warehouse):
@@ -100,10 +123,21 @@ def test_lateness_is_measured_against_the_files_month(land, warehouse):
     assert_rows(jobs.late_records(warehouse), [(MAR, FEB, 2, 29, 15.5), (FEB, JAN, 1, 31, 31.0)])
 
 
+def port_counts(spark, number: int, *rows: tuple) -> Batch:
+    return Batch(literal_frame(spark, rows, "port string, visitors int"), "counts", number)
+
+
 def test_a_live_table_merges_its_loads_and_ignores_a_repeated_batch(spark, warehouse):
     live = LiveTable(warehouse.table("live"), ["port"], max_loads=2)
     batches = [(0, [("A", 5), (None, 1)]), (1, [("A", 2)]), (1, [("A", 2)]), (2, [(None, 0)])]
-    for batch_id, rows in batches:
-        live.update(literal_frame(spark, rows, "port string, visitors int"), batch_id)
+    for number, rows in batches:
+        live.update(port_counts(spark, number, *rows))
         assert len(live.table.version().folders) <= 2
     assert_rows(live.read(), [("A", 2), (None, 0)])
+
+
+def test_a_stream_that_starts_afresh_replaces_its_live_table(spark, warehouse):
+    live = LiveTable(warehouse.table("live"), ["port"])
+    live.update(port_counts(spark, 7, ("A", 5), ("B", 1)))
+    live.update(port_counts(spark, 0, ("A", 6)))
+    assert_rows(live.read(), [("A", 6)])
