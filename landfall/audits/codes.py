@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import AIR
@@ -21,35 +21,36 @@ STAR_KEYS = {
 }
 
 
+def _as_text(fact: DataFrame, name: str) -> Column:
+    """A fact column as its code list spells it: a whole number has no decimal point."""
+    value = F.col(name)
+    if dict(fact.dtypes)[name] == "string":
+        return value
+    whole = value.try_cast("int")
+    return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+
+
 def code_usage(fact: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension and code, as text: the list's `entries` for it and the `fact_rows` using it.
 
     The fact is scanned once for all dimensions.
     """
+    references, listed = [], []
+    for dimension, rows in code_lists.items():
+        fact_column, code = STAR_KEYS[dimension]
+        label = F.lit(dimension).alias("dimension")
+        reference = F.struct(label, _as_text(fact, fact_column).alias("code"))
+        references.append(F.when(F.grouping(fact_column) == 0, reference))
+        listed.append(rows.select(label, F.col(code).cast("string"), F.lit(1), F.lit(0)))
+
     columns = sorted({STAR_KEYS[dimension][0] for dimension in code_lists})
-    counts = fact.groupingSets([[name] for name in columns], *columns).agg(
-        F.count("*").alias("fact_rows"),
-        *(F.expr(f"grouping({name}) = 0 AS by_{name}") for name in columns),
+    used = (
+        fact.groupingSets([[name] for name in columns], *columns)
+        .agg(F.array_compact(F.array(*references)).alias("codes"), F.count("*").alias("fact_rows"))
+        .selectExpr("inline(codes)", "0 AS entries", "fact_rows")
     )
-    references = []
-    for dimension in code_lists:
-        name = STAR_KEYS[dimension][0]
-        text = name
-        if dict(fact.dtypes)[name] != "string":
-            whole = f"try_cast({name} AS int)"
-            text = f"IF({whole} = {name}, string({whole}), string({name}))"
-        references.append(f"'{dimension}', {text}, by_{name}")
-    used = counts.selectExpr(
-        f"stack({len(references)}, {', '.join(references)}) AS (dimension, code, applies)",
-        "fact_rows",
-    )
-    listed = [
-        rows.selectExpr(f"'{dimension}'", f"string({STAR_KEYS[dimension][1]})", "1", "0")
-        for dimension, rows in code_lists.items()
-    ]
-    both = used.where("applies").selectExpr("dimension", "code", "0 AS entries", "fact_rows")
     return (
-        reduce(DataFrame.union, listed, both)
+        reduce(DataFrame.union, listed, used)
         .groupBy("dimension", "code")
         .agg(F.sum("entries").alias("entries"), F.sum("fact_rows").alias("fact_rows"))
     )
@@ -71,6 +72,21 @@ def orphan_codes(fact: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def unknown_codes(fact: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The codes that records use but their dimension lacks: the work list for mending a join.
+
+    `likely_code` is the smallest listed code that differs only in case and padding, if any.
+    """
+    same_but_for_spelling = Window.partitionBy("dimension", name_key("code"))
+    likely = F.min(F.when(F.col("entries") > 0, F.col("code"))).over(same_but_for_spelling)
+    return (
+        code_usage(fact, code_lists)
+        .withColumn("likely_code", likely)
+        .where("code IS NOT NULL AND entries = 0")
+        .drop("entries")
+    )
+
+
 def repeated_codes(fact: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
     """The codes that a list holds more than once, and the surplus rows a join would make."""
     return (

@@ -18,6 +18,12 @@ def orphan_codes(spark: SparkSession, source: str) -> DataFrame:
     return codes.orphan_codes(star["fact"], _code_lists(star, star["state"]))
 
 
+def unknown_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Which codes do records use that their dimension lacks, and which were probably meant?"""
+    star = derive_star(spark, source)
+    return codes.unknown_codes(star["fact"], _code_lists(star, star["state"]))
+
+
 def dimension_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Which codes does a list hold more than once, and how many rows would a join add?"""
     star = derive_star(spark, source)
@@ -44,3 +50,13 @@ def repeated_admissions(spark: SparkSession, source: str) -> DataFrame:
 def file_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """How complete and how varied is each column of each monthly file?"""
     return records.file_column_profile(RawTables(spark, source)["arrival_records"])
+
+
+def file_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far has the mix of codes in each column moved from one monthly file to the next?"""
+    return records.file_drift(RawTables(spark, source)["arrival_records"])
+
+
+def filing_delays(spark: SparkSession, source: str) -> DataFrame:
+    """What share of a day's arrivals has been filed so many days later?"""
+    return records.filing_delays(RawTables(spark, source)["arrival_records"])

@@ -1,13 +1,23 @@
 """Audits of the raw arrival records."""
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.codes import mode_label
+from landfall.functions.dates import date_from_offset
 from landfall.functions.stats import varies
+from landfall.functions.text import as_date
 from landfall.operators.fact import FACT_SOURCES, RECORD_KEY
 from landfall.operators.lookups import count_by
+from landfall.session import checkpointed
+
+FILE_COLUMN = ["file_month", "column_name"]
+
+# The fields that hold one of a list of codes, whose mix should change only slowly.
+CODED_COLUMNS = ("i94res", "i94port", "i94addr", "i94mode", "i94visa", "visatype", "gender", "airline")
 
 
 def _changes(name: str) -> Column:
@@ -34,28 +44,25 @@ def repeated_admissions(records: DataFrame) -> DataFrame:
     )
 
 
-def file_column_profile(records: DataFrame) -> DataFrame:
-    """Rows, nulls and exact distinct values of every source column of the fact, per file.
+def _value_counts(records: DataFrame, names: Iterable[str], shown_as: Column) -> DataFrame:
+    """The `rows` per file_month, column_name and value; `shown_as` gives all values one type.
 
-    Columns of one type are unpivoted together, so each is read once and no value is converted.
+    Columns of one type are unpivoted together, so each is read once and is counted unconverted.
     """
     by_type: dict[str, list[str]] = {}
-    for name, data_type in records.select(*FACT_SOURCES.values()).dtypes:
+    for name, data_type in records.select(*names).dtypes:
         by_type.setdefault(data_type, []).append(name)
-    values = [
-        count_by(
-            records.unpivot("file_month", names, "column_name", "value"),
-            "file_month",
-            "column_name",
-            "value",
-            name="rows",
-        ).withColumn("value", F.isnotnull("value"))
-        for names in by_type.values()
-    ]
+    values = (records.unpivot("file_month", own, "column_name", "value") for own in by_type.values())
+    counts = (count_by(own, *FILE_COLUMN, "value", name="rows") for own in values)
+    return reduce(DataFrame.union, (own.withColumn("value", shown_as) for own in counts))
+
+
+def file_column_profile(records: DataFrame) -> DataFrame:
+    """Rows, nulls and exact distinct values of every source column of the fact, per file."""
     nulls = F.expr("sum(IF(value, 0, rows))")
     return (
-        reduce(DataFrame.union, values)
-        .groupBy("file_month", "column_name")
+        _value_counts(records, FACT_SOURCES.values(), F.isnotnull("value"))
+        .groupBy(FILE_COLUMN)
         .agg(
             F.sum("rows").alias("row_count"),
             nulls.alias("null_count"),
@@ -63,3 +70,58 @@ def file_column_profile(records: DataFrame) -> DataFrame:
             F.count_if("value").alias("distinct_values"),
         )
     )
+
+
+def file_drift(records: DataFrame, columns: Iterable[str] = CODED_COLUMNS) -> DataFrame:
+    """How far the mix of values in each coded column has moved since the previous delivered file.
+
+    `shift` is the total variation distance: the share of records that would have to change their
+    value to restore the earlier mix, null being a value. A port that stops reporting or a recoded
+    list shows here while row and null counts still look sound. `new_values` counts the values that
+    the previous file lacks, and `rising_value` is the one that has gained most, by `its_gain`.
+    """
+    counts = checkpointed(_value_counts(records, columns, F.col("value").cast("string")))
+    by_column = Window.partitionBy("column_name").orderBy("file_month")
+    by_value = Window.partitionBy("column_name", "value").orderBy("file_month")
+    sizes = (
+        counts.groupBy(FILE_COLUMN)
+        .agg(F.sum("rows").alias("file_rows"))
+        .withColumn("previous_file", F.lag("file_month").over(by_column))
+    )
+    was_in_previous = F.lag("file_month").over(by_value) == F.col("previous_file")
+    return (
+        counts.join(sizes, FILE_COLUMN)
+        .withColumn("share", F.col("rows") / F.col("file_rows"))
+        .withColumn("share_before", F.when(was_in_previous, F.lag("share").over(by_value)))
+        .where("previous_file IS NOT NULL")
+        .withColumn("gain", F.expr("share - nvl(share_before, 0)"))
+        .groupBy(*FILE_COLUMN, "previous_file")
+        .agg(
+            F.expr("sum(greatest(gain, 0)) AS shift"),
+            F.expr("count_if(share_before IS NULL) AS new_values"),
+            F.expr("min_by(value, struct(-gain, value)) AS rising_value"),
+            F.max("gain").alias("its_gain"),
+        )
+    )
+
+
+def filing_delays(records: DataFrame) -> DataFrame:
+    """Per travel mode: the records filed so many days after arrival, and the share filed by then.
+
+    That share says how complete a dashboard's most recent days are. A record filed before its
+    arrival counts as filed on the day; one that lacks either date is left out.
+    """
+    filed_on = as_date(F.regexp_replace("dtadfile", r"\A(.{4})(.{2})(.*)", "$1-$2-$3"))
+    per_mode = Window.partitionBy("travel_mode")
+    so_far = F.sum("records").over(per_mode.orderBy("days_to_file"))
+    return (
+        count_by(records, "i94mode", "arrdate", "dtadfile", name="records")
+        .withColumn("delay", F.datediff(filed_on, date_from_offset("arrdate")))
+        .where("delay IS NOT NULL")
+        .groupBy(
+            mode_label("i94mode").alias("travel_mode"),
+            F.greatest("delay", F.lit(0)).alias("days_to_file"),
+        )
+        .agg(F.sum("records").alias("records"))
+        .withColumn("share_filed", so_far / F.sum("records").over(per_mode))
+    )

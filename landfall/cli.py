@@ -1,9 +1,9 @@
 """The command line, for schedulers and for people: `python -m landfall --help`."""
 
-import argparse
 import inspect
 import logging
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.audits import queries as audit_queries
 from landfall.models import queries as model_queries
-from landfall.operators.fact import shape_fact
 from landfall.plans import dashboard, loads, rewrites
 from landfall.plans import queries as plan_queries
 from landfall.plans.corrections import merge_corrections
@@ -20,6 +19,7 @@ from landfall.plans.database import load_database
 from landfall.plans.dimensions import build_dimensions, build_report
 from landfall.plans.monthly import run_month
 from landfall.plans.quality import DataQualityError, check_warehouse
+from landfall.plans.reconciliation import require_reconciled
 from landfall.reports import queries as report_queries
 from landfall.session import build_session
 from landfall.sources import queries as source_queries
@@ -46,6 +46,9 @@ STREAMS = {
     "late-records": jobs.start_late_records,
 }
 
+# How a query's parameter is read from the command line, by its type. Others stay text.
+SETTING_PARSERS = {date: date.fromisoformat, int: int, float: float}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query that takes a session and a folder, by its function's name."""
@@ -59,16 +62,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _raw(spark: SparkSession, args: argparse.Namespace) -> RawTables:
+def _raw(spark: SparkSession, args: Namespace) -> RawTables:
     return RawTables(spark, args.source, args.month_format, dict(args.path))
 
 
-def _run(spark, args):
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """build missing dimensions, load one month and check the warehouse"""
     return run_month(spark, _raw(spark, args), args.warehouse, args.date, args.replace)
 
 
-def _dimensions(spark, args):
+def _dimensions(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the dimensions that are not built yet"""
     star = DerivedStar(_raw(spark, args), dict(args.state_alias), args.population_once)
     warehouse = Warehouse(spark, args.warehouse)
@@ -76,64 +79,83 @@ def _dimensions(spark, args):
     return build_report(warehouse)
 
 
-def _backfill(spark, args):
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """load one month's file into the fact"""
+    raw, warehouse = _raw(spark, args), Warehouse(spark, args.warehouse)
+    if not args.validate:
+        loads.load_month(raw, warehouse, args.date, args.replace)
+    elif (records := raw.month(args.date)) is not None:
+        loads.load_validated(warehouse, records)
+    return loads.load_report(warehouse, args.date, args.date)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """load every month of a range that is not loaded yet"""
     warehouse = Warehouse(spark, args.warehouse)
     loads.backfill(_raw(spark, args), warehouse, args.first, args.last)
     return loads.load_report(warehouse, args.first, args.last)
 
 
-def _merge(spark, args):
+def _merge(spark: SparkSession, args: Namespace) -> None:
     """merge one month's file into the table of current admissions"""
     records = _raw(spark, args).month(args.date)
     if records is not None:
         merge_corrections(Warehouse(spark, args.warehouse), records)
 
 
-def _refresh(spark, args):
-    """add one day's filings to the dashboard's daily totals"""
-    filing_day = f"{args.date:%Y%m%d}"
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """replace the dashboard's eight summaries with those of the stored fact"""
+    warehouse = Warehouse(spark, args.warehouse)
+    dashboard.publish_summaries(warehouse, warehouse["fact"])
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """add the filings through a date to the dashboard's daily totals"""
     records = _raw(spark, args)["arrival_records"]
-    filings = shape_fact(records.where(records.dtadfile == filing_day))
-    dashboard.refresh_daily_totals(Warehouse(spark, args.warehouse), filing_day, filings)
+    dashboard.refresh_through(Warehouse(spark, args.warehouse), records, args.date)
 
 
-def _check(spark, args):
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """fail if a table or partition of the warehouse is empty"""
     return check_warehouse(spark, args.warehouse)
 
 
-def _sql(spark, args):
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """fail unless the fact holds exactly the rows of the delivered files"""
+    records = _raw(spark, args)["arrival_records"]
+    return require_reconciled(Warehouse(spark, args.warehouse), records)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """answer SQL over the views airlines, airports, country, state, city and fact"""
     return Warehouse(spark, args.warehouse).sql(args.text)
 
 
-def _query(spark, args):
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run one of the named queries that `list` shows"""
     function = named_queries()[args.name]
-    parameters = inspect.signature(function).parameters
-    settings = dict(args.set)
-    for name, text in settings.items():
-        if name not in list(parameters)[2:]:
-            raise SystemExit(f"{args.name} takes only these settings: {list(parameters)[2:]}")
-        if parameters[name].annotation is date:
-            settings[name] = date.fromisoformat(text)
+    parameters = dict(list(inspect.signature(function).parameters.items())[2:])
+    settings = {}
+    for name, text in args.set:
+        if name not in parameters:
+            raise SystemExit(f"{args.name} takes only these settings: {list(parameters)}")
+        settings[name] = SETTING_PARSERS.get(parameters[name].annotation, str)(text)
     return function(spark, args.folder, **settings)
 
 
-def _stream(spark, args):
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """take in the files of a landing folder, resuming from saved progress"""
     records = watch_landing(spark, args.landing, args.format, args.max_bytes)
     STREAMS[args.name](records, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
-def _convert(spark, args):
+def _convert(spark: SparkSession, args: Namespace) -> DataFrame:
     """convert a folder of monthly sas7bdat files into one new Parquet table"""
     records = rewrites.convert_binary_months(spark, args.months, args.target)
     return records.groupBy("file_month").count().orderBy("file_month")
 
 
-def _database(spark, args):
+def _database(spark: SparkSession, args: Namespace) -> DataFrame:
     """copy the star schema into a database over JDBC"""
     lines = args.options_file.read_text().splitlines() if args.options_file else []
     options = dict(_pair(line) for line in lines if line.strip())
@@ -141,7 +163,13 @@ def _database(spark, args):
     return load_database(warehouse, args.url, args.prefix, args.connections, options)
 
 
-def _unused(spark, args):
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """gather the small files of the months that came in several loads"""
+    for month in rewrites.compact_fact(Warehouse(spark, args.warehouse)):
+        print(month)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
     """list the folders of replaced and abandoned loads, for a retention job"""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
         print(folder)
@@ -150,12 +178,12 @@ def _unused(spark, args):
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+        raise ArgumentTypeError("expected NAME=VALUE")
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="landfall", description="A warehouse of arrivals.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="landfall", description="A warehouse of arrivals.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="show the named queries")
     pairs = {"type": _pair, "action": "append", "default": []}
@@ -183,10 +211,16 @@ def _parser() -> argparse.ArgumentParser:
     add("--state-alias", metavar="NAME=GDP_NAME", help="a state's name in the GDP table", **pairs)
     add("--population-once", action="store_true", help="count a city's total once, not per group")
 
+    add = command(_load, "source", "warehouse", "date")
+    add("--replace", action="store_true", help="replace the month's rows instead of appending")
+    add("--validate", action="store_true", help="replace them, and quarantine invalid records")
+
     command(_backfill, "source", "warehouse", "first", "last")
     command(_merge, "source", "warehouse", "date")
+    command(_publish, "warehouse")
     command(_refresh, "source", "warehouse", "date")
     command(_check, "warehouse")
+    command(_reconcile, "source", "warehouse")
     command(_sql, "warehouse", "text")
 
     add = command(_query)
@@ -209,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--connections", type=int, default=16)
     add("--options-file", type=Path, help="JDBC options, one NAME=VALUE per line")
 
+    command(_compact, "warehouse")
     command(_unused, "warehouse")
     return parser
 

@@ -20,51 +20,62 @@ def with_known_state(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
     return join_lookup(rows, listed.distinct(), ["destination_state"])
 
 
-def _ballots(rows: DataFrame) -> DataFrame:
-    """Each row once per `voter`, such as 'arrival_port=NYC'. A null value is a voter too."""
-    return rows.withColumn("voter", F.explode(traits(VOTERS)))
-
-
 def fit_destination_model(training: DataFrame, caution: float = 3.0) -> DataFrame:
     """The model as a table: per `voter`, the `records` and `vote` for each state.
 
-    `training` has the voters' columns and `known_state`. A vote is a share whose denominator is
-    raised by `caution` records, so that a value seen only a few times counts for less.
+    `training` has the voters' columns and `known_state`. A voter reads like 'arrival_port=NYC', and
+    a null value is a voter too. A vote is a share whose denominator is raised by `caution` records,
+    so that a value seen only a few times counts for less.
     """
-    counts = _ballots(count_by(training, *VOTERS, "known_state", name="records"))
-    per_value = F.sum("records").over(Window.partitionBy("voter"))
+    per_voter = F.sum("records").over(Window.partitionBy("voter"))
     return checkpointed(
-        counts.groupBy("voter", F.col("known_state").alias("state"))
+        count_by(training, *VOTERS, F.col("known_state").alias("state"), name="records")
+        .withColumn("voter", F.explode(traits(VOTERS)))
+        .groupBy("voter", "state")
         .agg(F.sum("records").alias("records"))
-        .withColumn("vote", F.col("records") / (per_value + caution))
+        .withColumn("vote", F.col("records") / (per_voter + caution))
     )
 
 
 def predict_destinations(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows plus `predicted_state`; where no voter is known, it is the commonest state.
 
-    Votes are counted once per combination of port and country, not once per record.
+    Votes are counted once per combination of port and country, not once per record. Ties go to the
+    smaller state code.
     """
-
-    def winner(votes: DataFrame, weight: str, *key: str) -> DataFrame:
-        totals = votes.groupBy(*key, "state").agg(F.sum(weight).alias("total"))
-        return totals.groupBy(*key).agg(F.expr("min_by(state, struct(-total, state)) AS state"))
-
     # A struct key makes a null port or country match like any other value.
     rows = rows.withColumn("voters", F.struct(*VOTERS))
-    # The combinations are few but each draws many votes, so they must not be left to one task.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    combinations = rows.select("voters").distinct().repartition(tasks, "voters")
-    votes = _ballots(combinations.select("voters", "voters.*")).join(model, "voter")
-    winners = checkpointed(winner(votes, "vote", "voters"))
-    commonest = winner(model, "records").scalar()
+    winners = checkpointed(_winners(model, rows.select("voters").distinct()))
+    commonest = (
+        model.groupBy("state")
+        .agg(F.sum("records").alias("records"))
+        .selectExpr("min_by(state, struct(-records, state))")
+    )
     return (
         join_lookup(rows, winners, ["voters"])
-        .withColumn("predicted_state", F.coalesce("state", commonest))
+        .withColumn("predicted_state", F.coalesce("state", commonest.scalar()))
         .drop("voters", "state")
     )
 
 
+def _winners(model: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Each combination of `voters` with the `state` that gets most of their votes, if any."""
+    # A ballot has one entry per listed state at most.
+    ballots = model.groupBy("voter").agg(
+        F.map_from_entries(F.collect_list(F.struct("state", "vote"))).alias("ballot")
+    )
+    blank = F.create_map().cast("map<string, double>")
+    added = F.map_zip_with(
+        "tally", F.coalesce("ballot", blank), lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b)
+    )
+    tallies = combinations.select("voters", "voters.*", blank.alias("tally"))
+    for name in VOTERS:
+        tallies = tallies.withColumn("voter", traits([name])[0]).join(ballots, "voter", "left")
+        tallies = tallies.withColumn("tally", added).drop("ballot")
+    ranking = "transform(map_entries(tally), entry -> struct(-entry.value, entry.key AS state))"
+    return tallies.selectExpr("voters", f"array_min({ranking}).state AS state")
+
+
 def balance_origins_and_destinations(
     fact: DataFrame, state_codes: DataFrame, sweeps: int = 10
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Stored summaries, so that a dashboard never has to read the fact."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import BUSINESS, STUDENT, visa_label
 from landfall.functions.dates import season, stay_days
+from landfall.operators.fact import shape_fact
 from landfall.operators.lookups import add_totals
 from landfall.star import Warehouse
 
@@ -73,21 +75,28 @@ def daily_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_totals(warehouse: Warehouse, batch_name: str, fact_rows: DataFrame) -> bool:
-    """Add one batch of filings to `daily_totals`, unless a batch of that name is in it already.
+def refresh_through(warehouse: Warehouse, records: DataFrame, last_day: date | None) -> bool:
+    """Add to `daily_totals` the records filed since the last refresh, through `last_day`.
 
-    Earlier records are not read again; a late record simply adds to its old arrival date. The
-    batch's name is published in one step with the totals, so no restart can add it twice.
+    The first refresh also takes the records without a day of filing, and a missed night is caught
+    up by the next. With None for the day, all remaining records are added and the table is closed.
+    Earlier filings are skipped by the scan; a late record simply adds to its old arrival date. The
+    day is published in one step with the totals, so a repeated night does nothing but return False.
     """
     table = warehouse.table("daily_totals")
     current = table.version()
-    if batch_name in current.notes:
-        log.info("Skipped batch %s: it has been merged before", batch_name)
+    done, through = current.notes.get("filed_through"), last_day and f"{last_day:%Y%m%d}"
+    if current.number and (done is None or (through is not None and through <= done)):
+        log.info("Skipped the filings through %s: they have been added before", last_day)
         return False
-    totals = daily_totals(fact_rows)
+
+    filed = F.col("dtadfile")
+    due = F.lit(True) if through is None else filed <= through
+    due = due & (filed > done) if current.number else due | filed.isNull()
+    totals = daily_totals(shape_fact(records.where(due)))
     if current.number:
         totals = add_totals(totals, table.read(current), ["arrival_date", "arrival_port"])
-    table.replace(totals, {batch_name: "merged"})
+    table.replace(totals, {"filed_through": through})
     return True
 
 

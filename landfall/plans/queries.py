@@ -4,7 +4,7 @@ Without a `target` folder, a job writes to a new folder in the session's scratch
 it a trial run that touches no warehouse.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from landfall.plans.database import load_database
 from landfall.plans.dimensions import build_dimensions, merge_country_revision
 from landfall.plans.loads import load_history, load_validated
 from landfall.plans.monthly import write_star
+from landfall.plans.reconciliation import reconcile
 from landfall.session import checkpointed, scratch_folder
 from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources.raw import RawTables
@@ -105,6 +106,13 @@ def fact_repartition_by_month(
     return rewrites.describe_month_partitions(warehouse)
 
 
+def fact_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Check file by file that the fact holds the delivered rows, loading it first if need be."""
+    raw, warehouse = RawTables(spark, source), Warehouse(spark, target)
+    load_history(raw, warehouse)
+    return reconcile(warehouse, raw["arrival_records"])
+
+
 def arrivals_enriched(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the wide reporting table: every arrival with the names behind its codes."""
     warehouse = Warehouse(spark, target)
@@ -121,6 +129,20 @@ def dashboard_summaries_publish(
     return warehouse["dashboard"]
 
 
+def dashboard_daily_refresh(
+    spark: SparkSession, source: str, since: date = date(2017, 12, 29)
+) -> DataFrame:
+    """Rehearse the nightly refresh of the daily totals, including a night that is run twice.
+
+    The totals start from the filings before `since`. Two nights follow, and then all the rest.
+    """
+    records, warehouse = RawTables(spark, source)["arrival_records"], Warehouse(spark)
+    eve, second_night = since - timedelta(days=1), since + timedelta(days=1)
+    for last_day in (eve, since, second_night, second_night, None):
+        dashboard.refresh_through(warehouse, records, last_day)
+    return warehouse["daily_totals"]
+
+
 def approx_distinct_admissions(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:

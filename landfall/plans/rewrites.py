@@ -1,6 +1,8 @@
 """Jobs that rewrite all arrivals in another form, and check that no row is lost on the way."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import mode_label, visa_label
@@ -15,6 +17,23 @@ from landfall.star import DerivedStar, Warehouse
 PERIOD = ["arrival_year", "arrival_month"]
 
 
+def compact_fact(warehouse: Warehouse) -> list[str]:
+    """Rewrite each monthly file whose rows are spread over several loads; return those months.
+
+    A stream adds a load of small files with every batch. Other months are not touched.
+    """
+    table = warehouse.table("fact")
+    current = table.version()
+    months = sorted(month for month, loads in Counter(current.partitions).items() if loads > 1)
+    if months:
+        scattered, _ = current.split(months)
+        rows = table.read(scattered)
+        load = table.stage(rows.hint("rebalance", *table.partition_by))
+        require_equal_counts("the old files", rows, "the new files", table.read(load))
+        table.replace_partitions(months, load, based_on=current)
+    return months
+
+
 def repartition_by_month(warehouse: Warehouse) -> None:
     """Rewrite the fact as `fact_by_month`, partitioned by year and month, in well-sized files.
 
@@ -85,7 +104,7 @@ def write_enriched(star: DerivedStar, warehouse: Warehouse) -> None:
     table.replace(load)
 
 
-def convert_binary_months(spark, months_folder: str, target: str) -> DataFrame:
+def convert_binary_months(spark: SparkSession, months_folder: str, target: str) -> DataFrame:
     """Convert all sas7bdat files of a folder into one new Parquet table, and return its rows.
 
     The table is partitioned by `file_month`. Written as `arrival_records.parquet` in a source

@@ -184,6 +184,13 @@ def stay_survival_curve(
     return visitors.stay_survival_curve(derive_star(spark, source)["fact"], as_of)
 
 
+def long_stay_rates(
+    spark: SparkSession, source: str, as_of: date = date(2017, 12, 31), limit_days: int = 90
+) -> DataFrame:
+    """What share of each country's visitors stays beyond a limit, per purpose of travel?"""
+    return visitors.long_stay_rates(derive_star(spark, source)["fact"], as_of, limit_days)
+
+
 def visitors_present_daily(spark: SparkSession, source: str) -> DataFrame:
     """How many visitors are in each state on each day?"""
     star = derive_star(spark, source)

@@ -190,6 +190,28 @@ def stay_survival_curve(fact: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def long_stay_rates(fact: DataFrame, as_of: date, limit_days: int = 90) -> DataFrame:
+    """Per purpose of travel and country: how many visits have outlasted `limit_days` by `as_of`.
+
+    Only visits that began more than `limit_days` before are judged, so that recent arrivals do not
+    lower the rate. Such a visit has either `left_late` or is `still_open`, which may also mean that
+    its departure was never recorded. Each admission counts once, by its latest correction.
+    """
+    cutoff = F.lit(as_of)
+    has_left = F.coalesce(F.col("departure_date") <= cutoff, F.lit(False))
+    return (
+        _visits(fact)
+        .where(F.datediff(cutoff, "arrival_date") > limit_days)
+        .groupBy(visa_label().alias("visa"), "immigrant_country")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(has_left & (stay_days() > limit_days)).alias("left_late"),
+            F.count_if(~has_left).alias("still_open"),
+        )
+        .selectExpr("*", "(left_late + still_open) / visits AS long_stay_rate")
+    )
+
+
 def visitors_present_daily(fact: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Arrivals, departures and visitors present in each listed state on every date with arrivals.
 

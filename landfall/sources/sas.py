@@ -12,10 +12,9 @@ import re
 import struct
 import sys
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall import files
 from landfall.schemas import ARRIVAL_FILE, ARRIVAL_RECORDS
+from landfall.session import literal_frame
 
 SLICE_BYTES = 32 << 20
 BATCH_ROWS = 1 << 15
@@ -43,47 +43,41 @@ ROW_KIND, UNPACKED, PACKED = 1, 0, 4
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class Slice(NamedTuple):
-    """One task's share of a monthly file: the pages that begin within a range of bytes."""
-
-    file_month: date
-    path: str
-    start: int
-    end: int
-
-
 def read_sas(
     spark: SparkSession,
     month_files: Mapping[date, str],
     encoding: str | None = None,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The records of the given months' files, with one task per `slice_bytes` of a file.
+    """The records of the given months' files, which tasks share in slices of `slice_bytes`.
 
     A month may also be a folder of files. Text is decoded as a file's header declares unless
     `encoding` is given. Blank text and missing numbers are null.
     """
-    slices = [
-        Slice(file_month, path, start, start + slice_bytes)
+    parts = [
+        (file_month, path, size)
         for file_month, month_file in month_files.items()
         for path, size in files.parts(spark, month_file)
-        for start in range(0, max(size, 1), slice_bytes)
     ]
-    numbers = spark.range(len(slices), numPartitions=max(len(slices), 1))
-    return numbers.mapInArrow(partial(_decode_slices, slices, encoding), ARRIVAL_RECORDS)
+    full_slices = sum(size for _, _, size in parts) // slice_bytes
+    return (
+        literal_frame(spark, parts, "file_month date, path string, size long")
+        .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {slice_bytes})) AS start")
+        .selectExpr("file_month", "path", "start", f"start + {slice_bytes} AS end")
+        .repartition(max(full_slices, spark.sparkContext.defaultParallelism))
+        .mapInArrow(partial(_decode_slices, encoding), ARRIVAL_RECORDS)
+    )
 
 
-def _decode_slices(
-    slices: Sequence[Slice], encoding: str | None, numbers: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _decode_slices(encoding: str | None, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = to_arrow_schema(ARRIVAL_FILE)
-    for own in (slices[number] for batch in numbers for number in batch["id"].to_pylist()):
-        reader = _open_slice(own)
+    for own in (row for batch in slices for row in batch.to_pylist()):
+        reader = _open_slice(own["path"], own["start"], own["end"])
         declared = "latin-1" if "unknown" in reader.inferred_encoding else reader.inferred_encoding
         for rows in reader:
             rows = rows.rename(columns=str.lower)
             columns = [_typed(rows[field.name], field.type, encoding or declared) for field in fields]
-            file_month = pa.repeat(own.file_month, len(rows))
+            file_month = pa.repeat(own["file_month"], len(rows))
             yield pa.record_batch([file_month, *columns], ARRIVAL_RECORDS.names)
 
 
@@ -103,18 +97,18 @@ def _open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(location)
 
 
-def _open_slice(own: Slice) -> SAS7BDATReader:
-    """A reader that yields just the rows of a slice, as pandas frames with undecoded text."""
-    with _open_file(own.path) as source:
+def _open_slice(path: str, start: int, end: int) -> SAS7BDATReader:
+    """A reader of the pages that begin within a range of bytes. It leaves text undecoded."""
+    with _open_file(path) as source:
         # Opening the file consumes the header and the pages through the first one with rows.
         layout = SAS7BDATReader(source, compression=None)
         lead = source.read_at(source.tell(), 0)
         page_size, page_count = _page_size_and_count(lead, layout)
         size = layout.header_length + page_size * page_count
         if source.size() < size:
-            raise ValueError(f"{own.path} is cut off: it should have {page_count} pages")
+            raise ValueError(f"{path} is cut off: it should have {page_count} pages")
         starts = range(len(lead), size, page_size)
-        starts = starts[bisect_left(starts, own.start) : bisect_left(starts, own.end)]
+        starts = starts[bisect_left(starts, start) : bisect_left(starts, end)]
         pages = source.read_at(len(starts) * page_size, starts[0]) if starts else b""
 
     reader = SAS7BDATReader(
@@ -122,7 +116,7 @@ def _open_slice(own: Slice) -> SAS7BDATReader:
     )
     lead_rows = _count_rows(lead[layout.header_length :], page_size, layout)
     reader.row_count = lead_rows + _count_rows(pages, page_size, layout)
-    if own.start and lead_rows:
+    if start and lead_rows:
         # The rows of the leading pages belong to the file's first slice.
         reader.read(lead_rows)
     return reader

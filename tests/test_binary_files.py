@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pandas.io.sas.sas_constants import magic
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from landfall.plans.rewrites import convert_binary_months
 from landfall.schemas import ARRIVAL_FILE
@@ -110,8 +111,9 @@ def test_slices_of_any_size_give_every_row_once(spark, tmp_path, order, packed,
     assert len(pd.read_sas(path)) == len(records)
 
     read = read_sas(spark, {JAN: path}, slice_bytes=slice_bytes)
-    assert read.rdd.getNumPartitions() == math.ceil(Path(path).stat().st_size / slice_bytes)
     assert_rows(read, raw_frame(spark, "arrival_records", records))
+    is_shared = read.select(F.spark_partition_id()).distinct().count() > 1
+    assert is_shared == (slice_bytes < Path(path).stat().st_size)
 
 
 def test_binary_months_are_loaded_singly_and_converted_together(spark, tmp_path):

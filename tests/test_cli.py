@@ -67,6 +67,19 @@ def test_incremental_commands(landfall, source, warehouse):
     assert_rows(warehouse["daily_totals"].select("arrival_date", "visitors"), [(JAN, 1), (FEB, 1)])
 
 
+def test_a_doubled_month_is_found_and_mended(landfall, source, warehouse, capsys):
+    for day in (JAN, FEB, FEB):
+        landfall("load", source, warehouse.folder, day)
+    assert landfall("compact", warehouse.folder) == f"{FEB}\n"
+    assert main(["reconcile", str(source), warehouse.folder]) == 1
+    assert f"{FEB} is repeated" in capsys.readouterr().err
+
+    landfall("load", source, warehouse.folder, FEB, "--validate")
+    assert "equal" in landfall("reconcile", source, warehouse.folder)
+    landfall("publish", warehouse.folder)
+    assert_rows(warehouse["dashboard"].where("summary = 'ports'"), [("ports", "AAA", 2, None)])
+
+
 def test_a_stream_is_run_and_read(landfall, warehouse, tmp_path):
     write_table(tmp_path / "landing" / "a.parquet", "arrival_records", [record(1, FEB, JAN)])
     landfall("stream", "late-records", tmp_path / "landing", warehouse.folder)
@@ -77,6 +90,7 @@ def test_queries_are_listed_and_take_their_parameters(landfall, source):
     assert "Which seasons bring most travellers?" in landfall("list")
     forecast = landfall("query", "port_arrivals_forecast", source, "--set", "month=2016-03-01")
     assert "2016-03-31" in forecast
+    assert "Pleasure" not in landfall("query", "long_stay_rates", source, "--set", "limit_days=999")
     with pytest.raises(SystemExit, match="takes only"):
         landfall("query", "top_ports", source, "--set", "colour=red")
 

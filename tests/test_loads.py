@@ -6,7 +6,8 @@ import pytest
 from landfall.operators.fact import FACT_COLUMNS, shape_fact
 from landfall.plans import loads, queries, rewrites
 from landfall.plans.corrections import merge_corrections
-from landfall.plans.quality import DataQualityError
+from landfall.plans.quality import DataQualityError, check_warehouse
+from landfall.plans.reconciliation import reconcile, require_reconciled
 from landfall.session import session_settings
 from landfall.sinks.tables import StoredTable
 from landfall.sources.months import month_file_name
@@ -209,3 +210,55 @@ def test_month_partitions_hold_what_the_records_say(spark, request, tables):
     described = queries.fact_repartition_by_month(spark, folder)
     expected = statement("landfall.plans", "month_partition_contents")
     assert_matches_sql(described.where("file_count >= 1").drop("file_count"), folder, expected)
+
+
+def test_a_validated_load_can_be_repeated_and_a_mended_file_leaves_quarantine(spark, warehouse):
+    def load(*records):
+        loads.load_validated(warehouse, raw_frame(spark, "arrival_records", records))
+
+    for _ in range(2):
+        load(record(1), record(2, i94visa=7), record(1, FEB))
+    assert_rows(rows_per_file(warehouse), [(JAN, 1), (FEB, 1)])
+    assert warehouse["quarantine"].count() == 1
+
+    load(record(1), record(2))
+    assert_rows(rows_per_file(warehouse), [(JAN, 2), (FEB, 1)])
+    verdicts = check_warehouse(spark, warehouse.folder)
+    assert_rows(verdicts.where("table_name = 'quarantine'"), [("quarantine", 0, True)])
+
+
+def test_reconciliation_tells_missing_repeated_and_changed_files(spark, warehouse):
+    may, june, july = (date(2016, month, 1) for month in (5, 6, 7))
+    unchanged = [record(1), record(2, i94mode=None), record(1, FEB), record(2, FEB), record(1, july)]
+    stored = [record(1, APR, gender="F"), record(1, may), record(1, june), record(2, june)]
+    stored += [record(1, FEB), record(2, FEB), record(2, july)]
+    delivered = [record(1, MAR), record(1, APR, airline="F"), record(1, june), record(1, june)]
+    loads.load_validated(warehouse, raw_frame(spark, "arrival_records", unchanged + stored))
+    records = raw_frame(spark, "arrival_records", unchanged + delivered)
+
+    assert_rows(
+        reconcile(warehouse, records),
+        [
+            (JAN, 2, 2, "equal"),
+            (FEB, 2, 4, "repeated"),
+            (MAR, 1, 0, "missing"),
+            (APR, 1, 1, "different"),
+            (may, 0, 1, "undelivered"),
+            (june, 2, 2, "different"),
+            (july, 1, 2, "different"),
+        ],
+    )
+    with pytest.raises(DataQualityError, match="2016-02-01 is repeated, 2016-03-01 is missing"):
+        require_reconciled(warehouse, records)
+
+
+def test_compaction_gathers_only_the_months_that_came_in_several_loads(raw, warehouse):
+    for month in (JAN, FEB, FEB, FEB):
+        loads.load_month(raw, warehouse, month)
+    before = warehouse["fact"]
+
+    assert rewrites.compact_fact(warehouse) == [str(FEB)]
+    assert rewrites.compact_fact(warehouse) == []
+    assert_rows(warehouse["fact"], before)
+    rewritten = set(warehouse["fact"].inputFiles()) - set(before.inputFiles())
+    assert [f"file_month={FEB}" in path for path in rewritten] == [True, True]

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.fact import RECORD_KEY, shape_fact
+from landfall.operators.fact import RECORD_KEY, current_admissions, shape_fact
 from landfall.operators.lookups import join_lookup
 from landfall.plans.rewrites import with_names
 from landfall.reports import queries, questions, staffing, visitors
@@ -92,6 +92,20 @@ def test_open_stays_count_as_at_risk_until_the_cutoff(spark):
     )
 
 
+def test_long_stays_are_judged_only_once_the_limit_has_passed(spark):
+    records = [record(1, stay=5), record(2, stay=6), record(3), record(4, stay=50)]
+    records += [record(5, arrival=day(5)), record(6, admnum=1), record(7, stay=1, admnum=1)]
+    assert_rows(
+        visitors.long_stay_rates(fact_of(spark, records), as_of=day(10), limit_days=5),
+        [("Pleasure", 101.0, 5, 1, 2, 0.6)],
+    )
+
+
+def test_a_hot_admission_number_is_reduced_before_the_shuffle(spark, small):
+    plan = physical_plan(current_admissions(derive_star(spark, small)["fact"]))
+    assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning(")
+
+
 def test_frequent_routes_are_exact_however_many_share_a_counter(spark, small):
     fact = derive_star(spark, small)["fact"]
     assert_rows(visitors.frequent_routes(fact, counters=700), visitors.frequent_routes(fact))
