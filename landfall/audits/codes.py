@@ -35,18 +35,18 @@ def code_usage(fact: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFram
 
     The fact is scanned once for all dimensions.
     """
-    references, listed = [], []
+    usages, listed = [], []
     for dimension, rows in code_lists.items():
         fact_column, code = STAR_KEYS[dimension]
         label = F.lit(dimension).alias("dimension")
-        reference = F.struct(label, _as_text(fact, fact_column).alias("code"))
-        references.append(F.when(F.grouping(fact_column) == 0, reference))
+        usage = F.struct(label, _as_text(fact, fact_column).alias("code"))
+        usages.append(F.when(F.grouping(fact_column) == 0, usage))
         listed.append(rows.select(label, F.col(code).cast("string"), F.lit(1), F.lit(0)))
 
     columns = sorted({STAR_KEYS[dimension][0] for dimension in code_lists})
     used = (
         fact.groupingSets([[name] for name in columns], *columns)
-        .agg(F.array_compact(F.array(*references)).alias("codes"), F.count("*").alias("fact_rows"))
+        .agg(F.array_compact(F.array(*usages)).alias("codes"), F.count("*").alias("fact_rows"))
         .selectExpr("inline(codes)", "0 AS entries", "fact_rows")
     )
     return (
@@ -126,24 +126,24 @@ def port_airport_match(fact: DataFrame, ports: DataFrame, airports: DataFrame) -
     """Each port with air arrivals and its airport, found by code or else by city and state."""
     place = [name_key("city").alias("city"), name_key("state").alias("state")]
     airports = airports.where(is_filled("iata_code"))
+    by_code = airports.selectExpr("iata_code AS arrival_port", "iata_code AS by_code").distinct()
     by_city = (
         airports.groupBy(place)
         .agg(F.min("iata_code").alias("iata_code"))
         .join(ports.select("city_code", *place), ["city", "state"])
-        .selectExpr("city_code", "2", "iata_code", "'city'")
-    )
-    best = (
-        airports.selectExpr("iata_code", "1", "iata_code", "'code'")
-        .union(by_city)
-        .toDF("arrival_port", "preference", "iata_code", "matched_by")
-        .groupBy("arrival_port")
-        .agg(F.min(F.struct("preference", "iata_code", "matched_by")).alias("best"))
+        .groupBy(F.col("city_code").alias("arrival_port"))
+        .agg(F.min("iata_code").alias("by_city"))
     )
+    matched_by = F.when(F.isnotnull("by_code"), "code").when(F.isnotnull("by_city"), "city")
     by_air = fact.where((F.col("arrival_mode") == AIR) & F.isnotnull("arrival_port"))
     return (
         count_by(by_air, "arrival_port")
-        .join(best, "arrival_port", "left")
-        .selectExpr(
-            "arrival_port", "best.iata_code", "nvl(best.matched_by, 'none') AS matched_by", "visitors"
+        .join(by_code, "arrival_port", "left")
+        .join(by_city, "arrival_port", "left")
+        .select(
+            "arrival_port",
+            F.coalesce("by_code", "by_city").alias("iata_code"),
+            matched_by.otherwise("none").alias("matched_by"),
+            "visitors",
         )
     )

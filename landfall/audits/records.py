@@ -17,7 +17,16 @@ from landfall.session import checkpointed
 FILE_COLUMN = ["file_month", "column_name"]
 
 # The fields that hold one of a list of codes, whose mix should change only slowly.
-CODED_COLUMNS = ("i94res", "i94port", "i94addr", "i94mode", "i94visa", "visatype", "gender", "airline")
+CODED_COLUMNS = (
+    "i94res",
+    "i94port",
+    "i94addr",
+    "i94mode",
+    "i94visa",
+    "visatype",
+    "gender",
+    "airline",
+)
 
 
 def _changes(name: str) -> Column:
@@ -27,9 +36,9 @@ def _changes(name: str) -> Column:
 
 def repeated_admissions(records: DataFrame) -> DataFrame:
     """The admission numbers that stand on several rows; one version means they are all copies."""
-    versions = count_by(
-        records.where("admnum IS NOT NULL"), "admnum", *RECORD_KEY, "depdate", "i94addr", name="rows"
-    )
+    # Counting each version apart first spreads a hot number over all tasks.
+    numbered = records.where("admnum IS NOT NULL")
+    versions = count_by(numbered, "admnum", *RECORD_KEY, "depdate", "i94addr", name="rows")
     return (
         versions.groupBy(F.col("admnum").alias("immigration_id"))
         .agg(
@@ -52,9 +61,12 @@ def _value_counts(records: DataFrame, names: Iterable[str], shown_as: Column) ->
     by_type: dict[str, list[str]] = {}
     for name, data_type in records.select(*names).dtypes:
         by_type.setdefault(data_type, []).append(name)
-    values = (records.unpivot("file_month", own, "column_name", "value") for own in by_type.values())
-    counts = (count_by(own, *FILE_COLUMN, "value", name="rows") for own in values)
-    return reduce(DataFrame.union, (own.withColumn("value", shown_as) for own in counts))
+
+    def count_values(same_type: list[str]) -> DataFrame:
+        values = records.unpivot("file_month", same_type, "column_name", "value")
+        return count_by(values, *FILE_COLUMN, "value", name="rows").withColumn("value", shown_as)
+
+    return reduce(DataFrame.union, map(count_values, by_type.values()))
 
 
 def file_column_profile(records: DataFrame) -> DataFrame:

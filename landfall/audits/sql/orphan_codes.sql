@@ -4,7 +4,8 @@ WITH checked(dimension, code, known) AS (
     UNION ALL
     SELECT 'city', arrival_port, arrival_port IN (SELECT city_code FROM ports) FROM fact
     UNION ALL
-    SELECT 'state', destination_state, destination_state IN (SELECT state_code FROM states) FROM fact
+    SELECT 'state', destination_state, destination_state IN (SELECT state_code FROM states)
+        FROM fact
     UNION ALL
     SELECT 'airlines', airline, airline IN (SELECT iata_code FROM airline_codes) FROM fact
     UNION ALL

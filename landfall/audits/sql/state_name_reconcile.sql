@@ -21,7 +21,8 @@ SELECT state_code, state_name, suggested_name, distance,
 FROM lost
 LEFT JOIN LATERAL (
     SELECT gdp_name AS suggested_name,
-        levenshtein(translate(gdp_name, letters, bytes), translate(plain_name, letters, bytes))::INTEGER
+        levenshtein(translate(gdp_name, letters, bytes),
+            translate(plain_name, letters, bytes))::INTEGER
             AS distance
     FROM unused, alphabet
     ORDER BY distance, gdp_name

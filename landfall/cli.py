@@ -46,6 +46,9 @@ STREAMS = {
     "late-records": jobs.start_late_records,
 }
 
+# What a query's folder must hold, by the name of that parameter.
+FOLDER_KINDS = {"source": "source", "warehouse_folder": "warehouse", "folder": "either"}
+
 # How a query's parameter is read from the command line, by its type. Others stay text.
 SETTING_PARSERS = {date: date.fromisoformat, int: int, float: float}
 
@@ -185,7 +188,7 @@ def _pair(text: str) -> tuple[str, str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="landfall", description="A warehouse of arrivals.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("list", help="show the named queries")
+    commands.add_parser("list", help="show the named queries and the kind of folder each takes")
     pairs = {"type": _pair, "action": "append", "default": []}
     day = {"type": date.fromisoformat, "help": "YYYY-MM-DD"}
 
@@ -253,7 +256,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+            takes = FOLDER_KINDS[list(inspect.signature(function).parameters)[1]]
+            print(f"{name:30}{takes:11}{inspect.getdoc(function).splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

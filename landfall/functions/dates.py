@@ -1,4 +1,4 @@
-"""Dates and seasons."""
+"""Dates, months and seasons."""
 
 from datetime import date
 
@@ -36,10 +36,22 @@ def stay_days() -> Column:
 
 def season(month: str = "arrival_month") -> Column:
     """The season of a column of month numbers; '' for null and impossible months."""
-    cases = " ".join(f"WHEN `{month}` IN {months} THEN '{name}'" for name, months in SEASONS.items())
-    return F.expr(f"CASE {cases} ELSE '' END")
+    cases = (f"WHEN `{month}` IN {months} THEN '{name}'" for name, months in SEASONS.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE '' END")
 
 
 def month_number(day: Column | str) -> Column:
     """A running number of the date's month, so that months can be subtracted and ranged over."""
     return F.year(day) * 12 + F.month(day)
+
+
+def shift_month(day: date, months: int) -> date:
+    """The first day of the month that lies so many months after the day's own."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, 1)
+
+
+def months_between(first: date, last: date) -> list[date]:
+    """The first day of every month from that of `first` through that of `last`."""
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [shift_month(first, step) for step in range(count)]

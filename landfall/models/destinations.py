@@ -45,7 +45,9 @@ def predict_destinations(model: DataFrame, rows: DataFrame) -> DataFrame:
     """
     # A struct key makes a null port or country match like any other value.
     rows = rows.withColumn("voters", F.struct(*VOTERS))
-    winners = checkpointed(_winners(model, rows.select("voters").distinct()))
+    # The combinations take few bytes but much work, so Spark would leave them to too few tasks.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    winners = checkpointed(_winners(model, rows.select("voters").distinct().repartition(tasks)))
     commonest = (
         model.groupBy("state")
         .agg(F.sum("records").alias("records"))
@@ -85,12 +87,13 @@ def balance_origins_and_destinations(
     country's total, `sweeps` times. The state totals need no common factor to make them add up to
     the country totals, because the scaling by country cancels any such factor.
     """
+    listed = state_codes.selectExpr("state_code AS destination_state")
     per_state = Window.partitionBy("destination_state")
     per_country = Window.partitionBy("immigrant_country")
     cells = (
         count_by(fact, "immigrant_country", "destination_state", name="observed")
         .withColumn("country_total", F.sum("observed").over(per_country))
-        .join(state_codes.selectExpr("state_code AS destination_state"), "destination_state", "left_semi")
+        .join(listed, "destination_state", "left_semi")
         .withColumn("state_total", F.sum("observed").over(per_state))
         .where("immigrant_country IS NOT NULL")
         .withColumn("estimated", F.col("observed").cast("double"))

@@ -1,15 +1,32 @@
 """Forecasting each port's daily arrivals for a month."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sources.months import shift_month
+from landfall.functions.dates import shift_month
 
 # A port's own seasonal pattern counts as much as the national one at this many expected arrivals.
 SEASONAL_CAUTION = 20.0
 
+# Growth compares days that are 52 weeks apart, so that their weekdays agree.
+YEAR_DAYS = 364
+
+
+@dataclass(frozen=True)
+class NationalPattern:
+    """What all ports have in common, as factors on the mean day.
+
+    `seasonal_ratio` is None if there were no arrivals in the season to learn it from.
+    """
+
+    seasonal_ratio: float | None
+    growth: float
+    weekday_factors: list[float]
+
 
 def forecast_month(port_days: DataFrame, history_start: date, month: date) -> DataFrame:
     """Per port with history and day of the month: its `expected` and its median (`forecast`) load.
@@ -23,51 +40,66 @@ def forecast_month(port_days: DataFrame, history_start: date, month: date) -> Da
     history = _days(history_start, month)
     if not history:
         raise ValueError("history_start must lie before the month to forecast")
-    year_ago = shift_month(month, -12)
-    season = _days(year_ago, shift_month(month, -11)) if year_ago >= history_start else history[-28:]
-    # The latest stretch, of a year at most, that has the same weekdays 52 weeks before it.
-    recent = history[364:][-364:]
-    before = [day - timedelta(weeks=52) for day in recent]
+    season = _days(shift_month(month, -12), shift_month(month, -11))
+    if season[0] < history_start:
+        season = history[-28:]
 
     known = port_days.where(F.col("arrival_date").between(history[0], history[-1]))
-    weekday = F.weekday("arrival_date")
-    total, in_season, in_recent, in_before, *on_weekday = known.select(
-        *map(_visitors_on, (history, season, recent, before)),
-        *(F.sum(F.when(weekday == number, F.col("visitors"))) for number in range(7)),
-    ).first()
-
-    mean_day = (total or 1) / len(history)
-    national_ratio = in_season / len(season) / mean_day if in_season else 1.0
-    growth = in_recent / in_before if in_recent and in_before else 1.0
-    weekday_counts = [sum(day.weekday() == number for day in history) for number in range(7)]
-    weekday_factors = [
-        (visitors or 0) / days / mean_day if days else 1.0
-        for visitors, days in zip(on_weekday, weekday_counts)
-    ]
-
-    port_mean = F.sum("visitors") / len(history)
-    port_ratio = (F.coalesce(_visitors_on(season), F.lit(0)) + SEASONAL_CAUTION * national_ratio) / (
-        port_mean * len(season) + SEASONAL_CAUTION
-    )
-    level = port_mean * (port_ratio if in_season else 1.0) * growth
-    last_day = shift_month(month, 1) - timedelta(days=1)
+    nation = _national_pattern(known, history, season)
+    mean_day = F.sum("visitors") / len(history)
+    level = mean_day * nation.growth
+    if nation.seasonal_ratio is not None:
+        in_season = _visitors_on(season) + SEASONAL_CAUTION * nation.seasonal_ratio
+        level *= in_season / (mean_day * len(season) + SEASONAL_CAUTION)
+
+    weekday_factor = F.lit(nation.weekday_factors)[F.weekday("arrival_date")]
     return (
         known.groupBy("arrival_port")
         .agg(level.alias("level"))
-        .withColumn("arrival_date", F.explode(F.sequence(F.lit(month), F.lit(last_day))))
-        .withColumn("expected", F.col("level") * F.lit(weekday_factors)[weekday])
+        .withColumn("arrival_date", F.explode(F.sequence(F.lit(month), F.last_day(F.lit(month)))))
+        .withColumn("expected", F.col("level") * weekday_factor)
         .select("arrival_port", "arrival_date", "expected", _poisson_median().alias("forecast"))
     )
 
 
+def _national_pattern(
+    known: DataFrame, history: Sequence[date], season: Sequence[date]
+) -> NationalPattern:
+    """The national factors, from one row of sums over all ports."""
+    recent = history[YEAR_DAYS:][-YEAR_DAYS:]
+    year_before = [day - timedelta(days=YEAR_DAYS) for day in recent]
+    total, in_season, in_recent, in_year_before, *on_weekday = known.select(
+        *map(_visitors_on, (history, season, recent, year_before)),
+        *(_visitors_where(F.weekday("arrival_date") == weekday) for weekday in range(7)),
+    ).first()
+
+    def ratio_to_mean_day(visitors: int, days: int) -> float:
+        return visitors / days / (total / len(history)) if total and days else 1.0
+
+    weekdays = [day.weekday() for day in history]
+    return NationalPattern(
+        seasonal_ratio=ratio_to_mean_day(in_season, len(season)) if in_season else None,
+        growth=in_recent / in_year_before if in_recent and in_year_before else 1.0,
+        weekday_factors=[
+            ratio_to_mean_day(visitors, weekdays.count(weekday))
+            for weekday, visitors in enumerate(on_weekday)
+        ],
+    )
+
+
 def _days(first: date, end: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((end - first).days)]
 
 
-def _visitors_on(days: list[date]) -> Column:
-    """Aggregate: the visitors on a run of consecutive days; null if there are none."""
+def _visitors_where(condition: Column) -> Column:
+    """Aggregate: the visitors of the rows that meet a condition, or 0."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col("visitors"))))
+
+
+def _visitors_on(days: Sequence[date]) -> Column:
+    """Aggregate: the visitors on a run of consecutive days, or 0."""
     within = F.col("arrival_date").between(days[0], days[-1]) if days else F.lit(False)
-    return F.sum(F.when(within, F.col("visitors")))
+    return _visitors_where(within)
 
 
 def _poisson_median() -> Column:

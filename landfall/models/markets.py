@@ -1,6 +1,6 @@
 """What kinds of market there are, what draws visitors to a state, and which routes go together."""
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -62,7 +62,8 @@ def origin_country_segments(fact: DataFrame, segments: int = 5, seed: int = 0) -
 def state_demand_regression(fact: DataFrame, state: DataFrame) -> DataFrame:
     """Per purpose of travel: least squares of log visitors on log GDP and log GDP per head.
 
-    The coefficients follow from the means and covariances. They are null if the fit is not unique.
+    The coefficients follow from the means and covariances of these three, called y, a and b below.
+    They are null if the fit is not unique.
     """
     points = (
         state_visitors_by_purpose(fact, state)
@@ -71,6 +72,7 @@ def state_demand_regression(fact: DataFrame, state: DataFrame) -> DataFrame:
             "visitor_group AS visa", "ln(visitors) AS y", "ln(gdp) AS a", "ln(gdp_per_capita) AS b"
         )
     )
+    pairs = combinations_with_replacement("aby", 2)
     moments = (
         with_labels(points, "visa", VISA_LABELS.values())
         .groupBy("visa")
@@ -78,7 +80,7 @@ def state_demand_regression(fact: DataFrame, state: DataFrame) -> DataFrame:
             F.count("y").alias("states"),
             *(F.avg(name).alias(f"mean_{name}") for name in "aby"),
             *(varies(name).alias(f"{name}_varies") for name in "aby"),
-            *(F.covar_pop(*pair).alias(f"cov_{pair}") for pair in ("aa", "ab", "bb", "ay", "by", "yy")),
+            *(F.covar_pop(one, other).alias(f"cov_{one}{other}") for one, other in pairs),
         )
     )
     determinant = "cov_aa * cov_bb - cov_ab * cov_ab"

@@ -36,8 +36,7 @@ def destination_state_model(
 ) -> DataFrame:
     """Where is each visitor going? Predicted and known state of every record not learnt from."""
     star = derive_star(spark, source)
-    fact = star["fact"].select(*RECORD_KEY, *destinations.VOTERS, "arrival_date", "destination_state")
-    labelled = destinations.with_known_state(fact, star.raw["state_codes"])
+    labelled = destinations.with_known_state(star["fact"], star.raw["state_codes"])
     learnt_from = F.isnotnull("known_state") & (F.col("arrival_date") < train_before)
     columns = [*RECORD_KEY, *destinations.VOTERS, "known_state"]
     training = labelled.where(learnt_from).select(columns).distinct()
@@ -60,9 +59,10 @@ def port_arrivals_forecast(
 ) -> DataFrame:
     """How many will arrive at each port on each day of a month? Forecast and actual counts."""
     days = checkpointed(port_days(open_star(spark, folder)["fact"]))
+    actual = days.where(days.arrival_date >= month.replace(day=1))
     return (
         forecast.forecast_month(days, history_start, month)
-        .join(days.where(days.arrival_date >= month.replace(day=1)), ["arrival_port", "arrival_date"], "left")
+        .join(actual, ["arrival_port", "arrival_date"], "left")
         .selectExpr("arrival_port", "arrival_date", "nvl(visitors, 0) AS actual", "forecast")
     )
 

@@ -1,7 +1,8 @@
 WITH RECURSIVE cells AS (
     SELECT immigrant_country AS country, destination_state AS state, count(*) AS observed
     FROM fact
-    WHERE immigrant_country IS NOT NULL AND destination_state IN (SELECT state_code FROM state_codes)
+    WHERE immigrant_country IS NOT NULL
+        AND destination_state IN (SELECT state_code FROM state_codes)
     GROUP BY ALL
 ),
 targets AS (

@@ -29,7 +29,8 @@ def fit_stay_model(training: DataFrame, shrinkage: float = 0.002) -> PipelineMod
         .withColumn("traits", traits(FEATURES))
     )
     if groups.isEmpty():
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.0D AS prediction FROM __THIS__")])
+        no_stay = SQLTransformer(statement="SELECT *, 0.0D AS prediction FROM __THIS__")
+        return PipelineModel([no_stay])
     encoder = CountVectorizer(
         inputCol="traits", outputCol="features", vocabSize=MAX_COEFFICIENTS
     ).fit(groups)

@@ -70,7 +70,8 @@ def state(
 
 def ports(city_codes: DataFrame) -> DataFrame:
     """The ports of entry that have a state: the key columns of the city dimension."""
-    return city_codes.where("state IS NOT NULL").selectExpr("city_code", "city_name AS city", "state")
+    in_a_state = city_codes.where("state IS NOT NULL")
+    return in_a_state.selectExpr("city_code", "city_name AS city", "state")
 
 
 def seasonal_temperatures(city_temperatures: DataFrame) -> DataFrame:

@@ -127,10 +127,8 @@ def proximity_links(places: DataFrame, radius_km: float) -> DataFrame:
         .withColumn("cell", F.expr("cell + offset"))
         .join(cells.withColumnRenamed("leader", "other_leader"), "cell")
         .where(f"sqrt({_NEAR}) <= {reach + _SLACK!r}D")
-        .selectExpr(
-            "leader", "other_leader", "cell", "lat", "lon",
-            f"sqrt({_FAR}) <= {reach - _SLACK!r}D AS certain",
-        )
+        .withColumn("certain", F.expr(f"sqrt({_FAR})") <= reach - _SLACK)
+        .select("leader", "other_leader", "cell", "lat", "lon", "certain")
     )
     pair = ["leader", "other_leader"]
     certain = candidates.where("certain").select(pair)

@@ -28,7 +28,7 @@ def _summaries() -> dict[str, tuple[Column, int | None]]:
         "business_states": (F.col("destination_state"), BUSINESS),
         "student_states": (F.col("destination_state"), STUDENT),
         "student_genders": (F.col("gender"), STUDENT),
-        "student_countries": (F.col("immigrant_country").try_cast("bigint").cast("string"), STUDENT),
+        "student_countries": (F.expr("string(try_cast(immigrant_country AS bigint))"), STUDENT),
     }
 
 

@@ -44,7 +44,9 @@ def airport_nearest_station(airports: DataFrame, city_temperatures: DataFrame) -
     )
 
 
-def airport_staffing_areas(fact: DataFrame, airports: DataFrame, radius_km: float = 50) -> DataFrame:
+def airport_staffing_areas(
+    fact: DataFrame, airports: DataFrame, radius_km: float = 50
+) -> DataFrame:
     """Areas of airports that are chained by steps of at most `radius_km`, with their arrivals.
 
     An area is named by its smallest code. Only well-formed three-character codes take part.
@@ -59,7 +61,8 @@ def airport_staffing_areas(fact: DataFrame, airports: DataFrame, radius_km: floa
         .distinct()
         .join(areas.withColumnRenamed("node", "iata_code"), "iata_code", "left")
         .join(count_by(fact, F.col("arrival_port").alias("iata_code")), "iata_code", "left")
-        .selectExpr("iata_code", "nvl(component, iata_code) AS area_code", "nvl(visitors, 0) AS visitors")
+        .withColumn("area_code", F.coalesce("component", "iata_code"))
+        .fillna(0, ["visitors"])
         .select(
             "iata_code",
             "area_code",
@@ -104,7 +107,8 @@ def state_flow_rank(fact: DataFrame, ports: DataFrame, state_codes: DataFrame) -
         .agg(F.sum("visitors").alias("weight"))
     )
     totals = (
-        flows.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, inward, outward)")
+        flows.selectExpr("target AS node", "weight AS inward", "0 AS outward")
+        .union(flows.selectExpr("source", "0", "weight"))
         .groupBy("node")
         .agg(F.sum("inward").alias("inflow"), F.sum("outward").alias("outflow"))
     )

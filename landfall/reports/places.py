@@ -50,12 +50,13 @@ def weather_visits_correlation(
     port_cities = ports.where("city_code IS NOT NULL").selectExpr(
         "city_code AS arrival_port", "upper(city) AS city"
     )
+    visits = count_by(fact, "arrival_port", season().alias("season"))
     points = (
         seasonal_temperatures.select(F.upper("city").alias("city"), *by_season)
         .join(port_cities.distinct(), "city")
         .unpivot("arrival_port", list(SEASONS), "season", "temperature")
         .where("temperature IS NOT NULL")
-        .join(count_by(fact, "arrival_port", season().alias("season")), ["arrival_port", "season"], "left")
+        .join(visits, ["arrival_port", "season"], "left")
         .selectExpr(
             "explode(array(season, 'All')) AS season", "temperature", "nvl(visitors, 0) AS visitors"
         )
@@ -101,6 +102,7 @@ def city_visitors_per_resident(
     residents = city_demographics.groupBy(
         F.upper("city").alias("city"), F.upper("state_code").alias("state")
     ).agg(F.max(as_number("total_population")).alias("population"))
+    per_1000 = 1000 * F.col("visitors") / F.col("population")
     return (
         ports.where("city IS NOT NULL")
         .selectExpr("upper(city) AS city", "upper(state) AS state", "city_code AS arrival_port")
@@ -110,5 +112,5 @@ def city_visitors_per_resident(
         .groupBy("city", "state")
         .agg(F.count("arrival_port").alias("ports"), F.sum("visitors").alias("visitors"))
         .join(residents, ["city", "state"], "left")
-        .selectExpr("*", "IF(population > 0, 1000 * visitors / population, NULL) AS visitors_per_1000")
+        .withColumn("visitors_per_1000", F.when(F.col("population") > 0, per_1000))
     )

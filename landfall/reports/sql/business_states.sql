@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT state_name,
-        (SELECT count(*) FROM fact WHERE visa_type = 1 AND destination_state = state_code) AS visitors
+        (SELECT count(*) FROM fact WHERE visa_type = 1 AND destination_state = state_code)
+            AS visitors
     FROM states
 )
 SELECT *, (rank() OVER (ORDER BY visitors DESC))::INTEGER AS visitor_rank

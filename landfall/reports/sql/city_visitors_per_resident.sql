@@ -11,6 +11,7 @@ SELECT *, CASE WHEN population > 0 THEN 1000 * visitors / population END AS visi
 FROM (
     SELECT *,
         (SELECT max(population_once) FROM populations AS listed
-         WHERE upper(listed.city) = places.city AND upper(listed.state) = places.state) AS population
+         WHERE upper(listed.city) = places.city
+             AND upper(listed.state) = places.state) AS population
     FROM places
 )

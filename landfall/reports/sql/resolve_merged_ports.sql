@@ -19,4 +19,5 @@ SELECT arrival_port, final_port, hops, visitors,
     CASE WHEN final_port IS NOT NULL THEN sum(visitors) OVER (PARTITION BY final_port) END::BIGINT
         AS final_visitors
 FROM used
-LEFT JOIN (SELECT * FROM walks WHERE final_port NOT IN (SELECT code FROM mergers)) USING (arrival_port)
+LEFT JOIN (SELECT * FROM walks WHERE final_port NOT IN (SELECT code FROM mergers))
+    USING (arrival_port)

@@ -14,7 +14,8 @@ calendar AS (
 SELECT state_code, calendar_date,
     coalesce(sum(number) FILTER (arrival_date = calendar_date), 0)::BIGINT AS arrivals,
     coalesce(sum(number) FILTER (departure_date = calendar_date), 0)::BIGINT AS departures,
-    coalesce(sum(number) FILTER (departure_date IS DISTINCT FROM calendar_date), 0)::BIGINT AS present
+    coalesce(sum(number) FILTER (departure_date IS DISTINCT FROM calendar_date), 0)::BIGINT
+        AS present
 FROM calendar
 LEFT JOIN visits
     ON destination_state = state_code

@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT *,
-        (SELECT count(*) FROM fact WHERE visa_type = 1 AND destination_state = state_code) AS visitors
+        (SELECT count(*) FROM fact WHERE visa_type = 1 AND destination_state = state_code)
+            AS visitors
     FROM states
 )
 SELECT state_code, state_name, gdp,

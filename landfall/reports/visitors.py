@@ -111,7 +111,9 @@ def visitor_age_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def frequent_routes(fact: DataFrame, min_share: float = 0.001, counters: int = 1 << 15) -> DataFrame:
+def frequent_routes(
+    fact: DataFrame, min_share: float = 0.001, counters: int = 1 << 15
+) -> DataFrame:
     """The routes of origin, port and destination that at least `min_share` of all routes take.
 
     A first scan adds the records up in a fixed number of hashed counters. A frequent route can
@@ -129,7 +131,8 @@ def frequent_routes(fact: DataFrame, min_share: float = 0.001, counters: int = 1
     )
     if not full_counters:
         return count_by(routes.limit(0), *ROUTE)
-    candidates = routes.where(f"counter IN ({', '.join(str(row.counter) for row in full_counters)})")
+    numbers = ", ".join(str(row.counter) for row in full_counters)
+    candidates = routes.where(f"counter IN ({numbers})")
     return count_by(candidates, *ROUTE).where(F.col("visitors") >= full_counters[0].threshold)
 
 
@@ -218,9 +221,7 @@ def visitors_present_daily(fact: DataFrame, state_codes: DataFrame) -> DataFrame
     Stays are never unrolled into days. A running sum over each state's daily changes gives periods
     with a constant number present, and those are joined to the calendar month by month.
     """
-    calendar = checkpointed(
-        fact.where("arrival_date IS NOT NULL").selectExpr("arrival_date AS calendar_date").distinct()
-    )
+    calendar = checkpointed(fact.selectExpr("arrival_date AS calendar_date").dropna().distinct())
     first, last = calendar.select(F.min("calendar_date"), F.max("calendar_date")).first()
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
 

@@ -4,14 +4,14 @@ A delivery is kept as lines so that every parsed row can be traced to its file a
 parsers flag a bad line or document as `malformed`; none of them fails on one.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from landfall import files
 from landfall.functions.text import as_date, as_int, as_number, is_filled
 from landfall.schemas import RAW_SCHEMAS, text_schema
-from landfall.sources.delimited import LAYOUTS
+from landfall.sources.delimited import LAYOUTS, Layout
 
 # The feeds of a delivery that are delimited files, with the raw table whose layout each has.
 DELIMITED_FEEDS = {
@@ -82,7 +82,7 @@ def _fields(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _without_surplus_fields(layout):
+def _without_surplus_fields(layout: Layout) -> Column:
     """The line; if it is long enough to overrun the parser, with its ignored fields made one."""
     separator, quote = f"[{layout.separator}]", layout.quote
     field = f"(?:{quote}[^{quote}]*+{quote})*+[^{layout.separator}]*+"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import files
+from landfall.functions.dates import shift_month
 from landfall.schemas import ARRIVAL_FILE
 from landfall.sources.sas import read_sas
 
@@ -13,18 +14,6 @@ from landfall.sources.sas import read_sas
 MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 
 
-def shift_month(day: date, months: int) -> date:
-    """The first day of the month that lies so many months after the day's own."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, 1)
-
-
-def months_between(first: date, last: date) -> list[date]:
-    """The first day of every month from that of `first` through that of `last`."""
-    count = (last.year - first.year) * 12 + last.month - first.month + 1
-    return [shift_month(first, step) for step in range(count)]
-
-
 def month_file_name(run_date: date) -> str:
     """The file that belongs to a run date, without its extension: '2016/i94_jan16_sub'."""
     return f"{run_date.year}/i94_{MONTH_NAMES[run_date.month - 1]}{run_date.year % 100:02d}_sub"

@@ -69,14 +69,17 @@ def read_sas(
     )
 
 
-def _decode_slices(encoding: str | None, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_slices(
+    encoding: str | None, slices: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     fields = to_arrow_schema(ARRIVAL_FILE)
     for own in (row for batch in slices for row in batch.to_pylist()):
         reader = _open_slice(own["path"], own["start"], own["end"])
-        declared = "latin-1" if "unknown" in reader.inferred_encoding else reader.inferred_encoding
+        declared = reader.inferred_encoding
+        charset = encoding or ("latin-1" if "unknown" in declared else declared)
         for rows in reader:
             rows = rows.rename(columns=str.lower)
-            columns = [_typed(rows[field.name], field.type, encoding or declared) for field in fields]
+            columns = [_typed(rows[field.name], field.type, charset) for field in fields]
             file_month = pa.repeat(own["file_month"], len(rows))
             yield pa.record_batch([file_month, *columns], ARRIVAL_RECORDS.names)
 

@@ -1,7 +1,7 @@
 """The star schema, either as written in a warehouse or as derived from raw tables on the fly."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,16 @@ from landfall.sources.raw import RawTables
 DIMENSIONS = ("airlines", "country", "state", "city", "airports")
 STAR_TABLES = (*DIMENSIONS, "fact")
 
+# The raw tables that each table of the star is made of.
+RAW_SOURCES = {
+    "airlines": ["airline_codes"],
+    "country": ["country_codes"],
+    "state": ["state_codes", "state_gdp"],
+    "city": ["city_codes", "city_temperatures", "city_demographics"],
+    "airports": ["airport_codes"],
+    "fact": ["arrival_records"],
+}
+
 # How the warehouse's large tables are partitioned. The fact is partitioned by year below a folder
 # per source file, which is what allows one file's rows to be replaced.
 PARTITIONING = {
@@ -45,19 +55,20 @@ class DerivedStar:
         population_once: bool = False,
     ):
         self.raw = raw
-        self._builders = {
-            "airlines": lambda: dimensions.airlines(raw["airline_codes"]),
-            "country": lambda: dimensions.country(raw["country_codes"]),
-            "state": lambda: dimensions.state(raw["state_codes"], raw["state_gdp"], state_aliases),
-            "city": lambda: dimensions.city(
-                raw["city_codes"], raw["city_temperatures"], raw["city_demographics"], population_once
-            ),
-            "airports": lambda: dimensions.airports(raw["airport_codes"]),
-            "fact": lambda: shape_fact(raw["arrival_records"], keep=RECORD_KEY),
-        }
+        self.state_aliases = state_aliases
+        self.population_once = population_once
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._builders[name]()
+        sources = [self.raw[table] for table in RAW_SOURCES[name]]
+        build = {
+            "airlines": dimensions.airlines,
+            "country": dimensions.country,
+            "state": partial(dimensions.state, aliases=self.state_aliases),
+            "city": partial(dimensions.city, population_once=self.population_once),
+            "airports": dimensions.airports,
+            "fact": partial(shape_fact, keep=RECORD_KEY),
+        }[name]
+        return build(*sources)
 
     @cached_property
     def ports(self) -> DataFrame:

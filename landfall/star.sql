@@ -62,7 +62,8 @@ countries AS (
 ),
 states AS (
     SELECT state_code, state_name,
-        CASE WHEN regexp_full_match(gdp, ' *[+-]?[0-9]+ *') THEN TRY_CAST(gdp AS INTEGER) END AS gdp,
+        CASE WHEN regexp_full_match(gdp, ' *[+-]?[0-9]+ *') THEN TRY_CAST(gdp AS INTEGER) END
+            AS gdp,
         CASE WHEN regexp_full_match(gdp_per_capita, ' *[+-]?[0-9]+ *')
              THEN TRY_CAST(gdp_per_capita AS INTEGER) END AS gdp_per_capita,
         trim(string_split(region_name, '[')[1], ' ') AS region_name
@@ -105,7 +106,8 @@ cities AS (
     FROM ports
     LEFT JOIN seasonal ON upper(seasonal.city) = upper(ports.city)
     LEFT JOIN populations
-        ON upper(populations.city) = upper(ports.city) AND upper(populations.state) = upper(ports.state)
+        ON upper(populations.city) = upper(ports.city)
+            AND upper(populations.state) = upper(ports.state)
 ),
 dimension_sizes(table_name, row_count) AS (
     SELECT 'airlines', count(*) FROM airline_codes
@@ -118,7 +120,8 @@ label_entries AS (
     SELECT line.line_no, heading.line_text AS heading,
         regexp_replace(trim(split_part(line.line_text, '=', 1), ' ;' || chr(9)),
                        '^''(.*)''$', '\1', 's') AS code,
-        regexp_replace(trim(substr(line.line_text, strpos(line.line_text, '=') + 1), ' ;' || chr(9)),
+        regexp_replace(trim(substr(line.line_text, strpos(line.line_text, '=') + 1),
+            ' ;' || chr(9)),
                        '^''(.*)''$', '\1', 's') AS label
     FROM label_lines AS line
     ASOF JOIN (SELECT * FROM label_lines WHERE line_text LIKE '/*%') AS heading

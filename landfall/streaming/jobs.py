@@ -84,7 +84,9 @@ def start_port_daily_counts(
     return start_stream(marked, warehouse, "live_port_days", count, every)
 
 
-def _count_unseen(masks: DataFrame, batch: Batch, counts: StoredTable, counted: StoredTable) -> None:
+def _count_unseen(
+    masks: DataFrame, batch: Batch, counts: StoredTable, counted: StoredTable
+) -> None:
     """Add a batch's uncounted records to the counts, and only then mark them as counted.
 
     Only the marks of the batch's own monthly files are read and written. After a stop between the

@@ -6,22 +6,22 @@ from landfall.star import Warehouse
 from landfall.streaming import jobs
 
 
-def live_port_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def live_port_daily_counts(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """How many have arrived at each port on each day?"""
-    return jobs.port_daily_counts(Warehouse(spark, folder))
+    return jobs.port_daily_counts(Warehouse(spark, warehouse_folder))
 
 
-def live_airport_weekly_load(spark: SparkSession, folder: str) -> DataFrame:
+def live_airport_weekly_load(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """How many have flown in to each airport in every seven days in a row?"""
-    warehouse = Warehouse(spark, folder)
+    warehouse = Warehouse(spark, warehouse_folder)
     return jobs.airport_weekly_load(warehouse, warehouse["airports"])
 
 
-def live_open_stays(spark: SparkSession, folder: str) -> DataFrame:
+def live_open_stays(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """How many stays in each destination have no departure yet?"""
-    return jobs.open_stays(Warehouse(spark, folder))
+    return jobs.open_stays(Warehouse(spark, warehouse_folder))
 
 
-def live_late_records(spark: SparkSession, folder: str) -> DataFrame:
+def live_late_records(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """Which published months have later files reopened?"""
-    return jobs.late_records(Warehouse(spark, folder))
+    return jobs.late_records(Warehouse(spark, warehouse_folder))

@@ -174,7 +174,8 @@ def _delivered_lines(rng: random.Random) -> list[tuple]:
     }
     rows = []
     for feed, layout in layouts.items():
-        texts = [line(*layout) for _ in range(80)] + ["", "   ", "\t", layout[0], layout[0] * 25_000]
+        texts = [line(*layout) for _ in range(80)]
+        texts += ["", "   ", "\t", layout[0], layout[0] * 25_000]
         rows += [(f"{feed}/1.csv", number, feed, text) for number, text in enumerate(texts, 1)]
 
     ports = [{"city_code": "A", "city_name": city, "state": None, "more": [{}]} for city in CITIES]

@@ -31,7 +31,8 @@ def test_drift_is_measured_against_the_previous_delivered_file(spark):
 def test_filing_delays_add_up_to_all_records_with_both_dates(spark):
     filed = ["20151231", "20160101", "20160101", "20160201", "20160230", "2016-01-02", "x", None]
     rows = [record(1, dtadfile=day) for day in filed] + [record(2, arrdate=None)]
-    assert_rows(records.filing_delays(frame(spark, rows)), [("Air", 0, 3, 0.75), ("Air", 31, 1, 1.0)])
+    delays = records.filing_delays(frame(spark, rows))
+    assert_rows(delays, [("Air", 0, 3, 0.75), ("Air", 31, 1, 1.0)])
 
 
 def test_unknown_codes_point_to_listed_ones_that_differ_only_in_spelling(spark):
@@ -50,5 +51,6 @@ def test_unknown_codes_point_to_listed_ones_that_differ_only_in_spelling(spark):
             ("country", "7.5", 1, None),
         ],
     )
-    assert_rows(codes.orphan_codes(fact, code_lists), [("city", 1, 1, 3, 2), ("country", 1, 2, 2, 2)])
+    orphans = codes.orphan_codes(fact, code_lists)
+    assert_rows(orphans, [("city", 1, 1, 3, 2), ("country", 1, 2, 2, 2)])
     assert_rows(codes.repeated_codes(fact, code_lists), [("city", "AAA", 2, 1, 1)])

@@ -53,8 +53,9 @@ def describe(order: str, rows: int, packed: bool) -> list[tuple[bytes, int, int]
         names += struct.pack(f"{order}HHH2x", 0, len(text) + 2, len(name))
         attributes += struct.pack(f"{order}II2xBx", 8 * position, 8, 1 + (name in TEXTS))
         text += name.upper().encode()
+    sizes = (8 * count, rows, count, ROWS_PER_PAGE)
     contents = [
-        struct.pack(f"{order}4s16xII8xI20xI416x", b"\xf7" * 4, 8 * count, rows, count, ROWS_PER_PAGE),
+        struct.pack(f"{order}4s16xII8xI20xI416x", b"\xf7" * 4, *sizes),
         struct.pack(f"{order}4sI4x", b"\xf6" * 4, count),
         struct.pack(f"{order}iH", -3, len(text) + 2) + text,
         struct.pack(f"{order}i8x", -1) + names + bytes(8),

@@ -17,7 +17,8 @@ def source(tmp_path):
         'large,Elan Field,US,US-NO,Elan,AAA,"40.1, -99.2"\n',
         "country_codes.csv": "Code|Country\n101|'ARLAND'\n",
         "state_codes.csv": "state_code=state_name\n'NO'='NORTH'\n'SO'='S. LAND'\n",
-        "state_gdp.csv": "state,GDP,gdp_per_capita,Region\n North ,70,5,Coast\nSouth Land,9,3,Coast\n",
+        "state_gdp.csv": "state,GDP,gdp_per_capita,Region\n"
+        " North ,70,5,Coast\nSouth Land,9,3,Coast\n",
         "city_codes.json": '[\n{"city_code": "AAA", "city_name": "ELAN", "state": "NO"}\n]',
         "city_temperatures.csv": "dt,AverageTemperature,City,Country,Latitude,Longitude\n"
         "2015-04-01,10.5,Elan,United States,40N,99W\n",

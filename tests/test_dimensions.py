@@ -75,7 +75,9 @@ def test_a_port_appears_once_per_spelling_of_its_city(spark, once, population):
     )
 
 
-def test_a_stopped_build_resumes_at_the_half_written_dimension(spark, awkward, warehouse, monkeypatch):
+def test_a_stopped_build_resumes_at_the_half_written_dimension(
+    spark, awkward, warehouse, monkeypatch
+):
     star, publish = derive_star(spark, awkward), StoredTable.replace
 
     def stop_at_city(table, *arguments):
@@ -108,7 +110,8 @@ def test_rebuilding_leaves_the_same_rows(spark, awkward, warehouse):
 def test_a_country_revision_never_deletes_and_merges_only_once(spark, warehouse, tmp_path):
     stored = [("1", "KEPT"), ("2", "SAME "), ("3", "OLD"), (" 3", "OLDER"), ("x", "UNREADABLE")]
     labels = ["/* I94CIT", "2 = 'SAME'", "3 = 'DRAFT'", "3 = 'NEW'", "4 = 'ADDED' ;", "/* I94MODE"]
-    source = write_tables(tmp_path, country_codes=stored, label_lines=enumerate([*labels, "1='Air'"]))
+    labels.append("1='Air'")
+    source = write_tables(tmp_path, country_codes=stored, label_lines=enumerate(labels))
     star = derive_star(spark, source)
     build_dimensions(star, warehouse, ["country"])
 

@@ -92,7 +92,9 @@ def test_positions_are_read_strictly(spark):
 
 def test_great_circles_cross_the_date_line_and_reach_the_antipode(spark):
     legs = literal_frame(
-        spark, [(0, 179.5, 0, -179.5), (30, 10, -30, -170)], "a double, b double, c double, d double"
+        spark,
+        [(0, 179.5, 0, -179.5), (30, 10, -30, -170)],
+        "a double, b double, c double, d double",
     )
     kilometres = legs.select(F.round(great_circle_km("a", "b", "c", "d"), 1))
     assert_rows(kilometres, [(111.2,), (20015.1,)])

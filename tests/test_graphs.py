@@ -69,8 +69,8 @@ def test_components_are_those_of_merging_sets(spark, shape):
 )
 def test_pagerank_solves_the_linear_system(spark, edges):
     nodes = literal_frame(spark, "ABCDE", "node string")
-    scores = pagerank(nodes, literal_frame(spark, edges, "source string, target string, weight long"))
-    assert_rows(scores, exact_pagerank(list("ABCDE"), edges).items())
+    weighted = literal_frame(spark, edges, "source string, target string, weight long")
+    assert_rows(pagerank(nodes, weighted), exact_pagerank(list("ABCDE"), edges).items())
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])

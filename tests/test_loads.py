@@ -229,7 +229,8 @@ def test_a_validated_load_can_be_repeated_and_a_mended_file_leaves_quarantine(sp
 
 def test_reconciliation_tells_missing_repeated_and_changed_files(spark, warehouse):
     may, june, july = (date(2016, month, 1) for month in (5, 6, 7))
-    unchanged = [record(1), record(2, i94mode=None), record(1, FEB), record(2, FEB), record(1, july)]
+    unchanged = [record(1), record(2, i94mode=None), record(1, FEB), record(2, FEB)]
+    unchanged.append(record(1, july))
     stored = [record(1, APR, gender="F"), record(1, may), record(1, june), record(2, june)]
     stored += [record(1, FEB), record(2, FEB), record(2, july)]
     delivered = [record(1, MAR), record(1, APR, airline="F"), record(1, june), record(1, june)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import EPOCH
 from landfall.models import destinations, forecast, markets, queries, stays
+from landfall.models.queries import TRAIN_BEFORE
 from landfall.operators.fact import RECORD_KEY, shape_fact
 from landfall.session import literal_frame
 from landfall.star import derive_star
@@ -22,7 +23,7 @@ def medium(sample_data) -> str:
 
 
 def test_predicted_stays_beat_the_median_on_later_records(spark, medium):
-    fact = derive_star(spark, medium)["fact"].where(F.col("arrival_date") < queries.TRAIN_BEFORE)
+    fact = derive_star(spark, medium)["fact"].where(F.col("arrival_date") < TRAIN_BEFORE)
     stay = F.datediff("departure_date", "arrival_date")
     median = fact.where(stay >= 0).select(F.median(stay)).first()[0]
 
@@ -36,19 +37,21 @@ def test_predicted_stays_beat_the_median_on_later_records(spark, medium):
 
 def test_a_stay_model_can_be_saved_and_handles_unseen_codes(spark, tmp_path):
     columns = ", ".join(f"{name} string" for name in stays.FEATURES) + ", stay_days int"
-    training = [("2", "B2", "1", "7", 9)] * 5 + [("3", "F1", "1", "7", 99), ("3", "F1", "1", "7", -4)]
+    training = [("2", "B2", "1", "7", 9)] * 5
+    training += [("3", "F1", "1", "7", 99), ("3", "F1", "1", "7", -4)]
     stays.fit_stay_model(literal_frame(spark, training, columns)).save(str(tmp_path / "model"))
 
     asked = literal_frame(spark, [training[0], training[-1], ("9", "new"), ()], columns)
     model = PipelineModel.load(str(tmp_path / "model"))
-    tourist, student, *unseen = (row.predicted_days for row in stays.predict_stays(model, asked).collect())
+    predicted = stays.predict_stays(model, asked).collect()
+    tourist, student, *unseen = (row.predicted_days for row in predicted)
     assert (tourist, student) == pytest.approx((9, 99), rel=0.01)
     assert all(9 < days < 99 for days in unseen)
 
 
 def test_predicted_destinations_beat_each_ports_commonest_state(spark, medium):
     fact = derive_star(spark, medium)["fact"]
-    earlier = fact.where(F.col("arrival_date") < queries.TRAIN_BEFORE)
+    earlier = fact.where(F.col("arrival_date") < TRAIN_BEFORE)
     commonest = earlier.groupBy("arrival_port").agg(F.mode("destination_state").alias("usual"))
     judged = (
         queries.destination_state_model(spark, medium)
@@ -64,7 +67,8 @@ def test_ports_and_countries_vote_and_strangers_get_the_commonest_state(spark):
     columns = "arrival_port string, immigrant_country double, known_state string"
     training = [("AAA", 1, "NO")] * 6 + [("BBB", 2, "SO")] * 5 + [(None, 3, "EA")]
     model = destinations.fit_destination_model(literal_frame(spark, training, columns))
-    asked = [("BBB", 9, "SO"), ("new", 2, "SO"), (None, None, "EA"), ("BBB", 3, "SO"), ("new", 9, "NO")]
+    asked = [("BBB", 9, "SO"), ("new", 2, "SO"), (None, None, "EA")]
+    asked += [("BBB", 3, "SO"), ("new", 9, "NO")]
     predicted = destinations.predict_destinations(model, literal_frame(spark, asked, columns))
     assert_rows(predicted, [(*row, row[2]) for row in asked])
 
@@ -72,8 +76,8 @@ def test_ports_and_countries_vote_and_strangers_get_the_commonest_state(spark):
 @pytest.mark.parametrize(
     ("query", "first_day", "answer", "prediction"),
     [
-        (queries.stay_length_model, queries.TRAIN_BEFORE, {"depdate": 30000}, "predicted_days"),
-        (queries.destination_state_model, queries.TRAIN_BEFORE, {"i94addr": "WE"}, "predicted_state"),
+        (queries.stay_length_model, TRAIN_BEFORE, {"depdate": 30000}, "predicted_days"),
+        (queries.destination_state_model, TRAIN_BEFORE, {"i94addr": "WE"}, "predicted_state"),
         (queries.port_arrivals_forecast, DECEMBER, {"i94port": "BBB"}, "forecast"),
     ],
 )
@@ -85,7 +89,7 @@ def test_predictions_are_complete_and_blind_to_the_answers(
         row | answer if (row["arrdate"] or 0) >= (first_day - EPOCH).days else row
         for row in tables["arrival_records"]
     ]
-    original, altered = (query(spark, folder) for folder in (awkward, write_tables(tmp_path, **tables)))
+    original, altered = query(spark, awkward), query(spark, write_tables(tmp_path, **tables))
     columns = [*original.columns[:2], prediction]
     rows = original.select(columns).collect()
 
@@ -123,7 +127,8 @@ def test_the_forecast_recovers_weekdays_season_and_growth(spark, start, growth):
 
     days = [start + timedelta(days=offset) for offset in range((DECEMBER - start).days)]
     history = [("AAA", day, load(day)) for day in days]
-    port_days = literal_frame(spark, history, "arrival_port string, arrival_date date, visitors long")
+    columns = "arrival_port string, arrival_date date, visitors long"
+    port_days = literal_frame(spark, history, columns)
     rows = forecast.forecast_month(port_days, start, DECEMBER).collect()
 
     assert len(rows) == 31
@@ -154,22 +159,27 @@ def test_segments_are_a_settled_clustering(spark, request, tables):
 
 @pytest.mark.parametrize("mixes", [[[1], [1]], [[1], [1], [2], [1, 3]]])
 def test_fewer_distinct_mixes_than_segments_get_one_each(spark, mixes):
-    records = [record(1, i94res=code, i94visa=visa) for code, mix in enumerate(mixes) for visa in mix]
+    records = [
+        record(1, i94res=code, i94visa=visa) for code, mix in enumerate(mixes) for visa in mix
+    ]
     fact = shape_fact(raw_frame(spark, "arrival_records", records))
     assert_settled(markets.origin_country_segments(fact).collect(), len(mixes) - 1)
 
 
 def test_regression_recovers_elasticities_and_refuses_collinear_states(spark):
     figures = {"A": (1, 1), "B": (2, 1), "C": (1, 4), "D": (3, 9), "E": (2, 4)}
-    visits = [(1, code) for code, (gdp, head) in figures.items() for _ in range(gdp**2 * int(head**0.5))]
-    visits += [(2, code) for code in "ADDE"]
+    visits = [(2, code) for code in "ADDE"]
+    for code, (gdp, per_head) in figures.items():
+        visits += [(1, code)] * (gdp**2 * int(per_head**0.5))
     records = [record(1, i94visa=visa, i94addr=code) for visa, code in visits]
     state = literal_frame(
         spark,
         [(code, *pair) for code, pair in figures.items()],
         "state_code string, gdp int, gdp_per_capita int",
     )
+    fact = shape_fact(raw_frame(spark, "arrival_records", records))
+    no_fit = [None] * 4
     assert_rows(
-        markets.state_demand_regression(shape_fact(raw_frame(spark, "arrival_records", records)), state),
-        [("Business", 5, 0.0, 2.0, 0.5, 1.0), ("Pleasure", 3, *[None] * 4), ("Student", 0, *[None] * 4)],
+        markets.state_demand_regression(fact, state),
+        [("Business", 5, 0.0, 2.0, 0.5, 1.0), ("Pleasure", 3, *no_fit), ("Student", 0, *no_fit)],
     )

@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landfall.functions.dates import months_between, shift_month
 from landfall.schemas import ARRIVAL_FILE, RAW_SCHEMAS
 from landfall.session import session_settings
 from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources import lines
 from landfall.sources.delimited import LAYOUTS
-from landfall.sources.months import month_file_name, months_between, shift_month
+from landfall.sources.months import month_file_name
 from landfall.sources.raw import RawTables
 from tests.helpers import FEB, JAN, MAR, assert_rows, raw_frame, record, write_table, write_tables
 
@@ -30,7 +31,8 @@ def test_state_list_is_split_at_the_equals_sign(spark, tmp_path):
 
 
 def test_columns_are_found_by_header_in_another_edition(spark, tmp_path):
-    text = "\N{BYTE ORDER MARK}State Code;Veterans;CITY;State;Total Population\nNO;3;Élan, Old;N; 9\n"
+    text = "\N{BYTE ORDER MARK}State Code;Veterans;CITY;State;Total Population\n"
+    text += "NO;3;Élan, Old;N; 9\n"
     (tmp_path / "towns.csv.gz").write_bytes(gzip.compress(text.encode()))
     raw = RawTables(spark, f"{tmp_path}/", paths={"city_demographics": "towns.csv.gz"})
 
@@ -53,7 +55,8 @@ def test_an_unknown_table_cannot_be_given_a_path(spark, tmp_path):
 def test_ports_are_read_from_one_json_array(spark, tmp_path):
     ports = [{"city_code": "AAA", "city_name": "ÉLAN", "state": None, "note": 1}, {"state": "NO"}]
     (tmp_path / "city_codes.json").write_text(json.dumps(ports, indent=2))
-    assert_rows(RawTables(spark, tmp_path)["city_codes"], [("AAA", "ÉLAN", None), (None, None, "NO")])
+    expected = [("AAA", "ÉLAN", None), (None, None, "NO")]
+    assert_rows(RawTables(spark, tmp_path)["city_codes"], expected)
 
 
 @pytest.mark.parametrize("table", [*LAYOUTS, "city_codes"])

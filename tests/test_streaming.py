@@ -36,7 +36,9 @@ def test_each_landed_file_reaches_the_fact_once(land, warehouse):
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_batch_that_was_stopped_is_neither_lost_nor_doubled(land, warehouse, monkeypatch, published):
+def test_a_batch_that_was_stopped_is_neither_lost_nor_doubled(
+    land, warehouse, monkeypatch, published
+):
     publish = StoredTable.append
 
     def stop(*arguments):
@@ -119,7 +121,8 @@ def test_corrections_close_and_move_stays_but_older_records_do_not(spark, land,
 
 def test_lateness_is_measured_against_the_files_month(land, warehouse):
     land(jobs.start_late_records, [record(1, MAR, date(2016, 2, 28)), record(2, MAR)])
-    land(jobs.start_late_records, [record(3, MAR, FEB), record(1, FEB, JAN), record(2, arrdate=None)])
+    later = [record(3, MAR, FEB), record(1, FEB, JAN), record(2, arrdate=None)]
+    land(jobs.start_late_records, later)
     assert_rows(jobs.late_records(warehouse), [(MAR, FEB, 2, 29, 15.5), (FEB, JAN, 1, 31, 31.0)])
 
 
