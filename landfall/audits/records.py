@@ -29,25 +29,30 @@ CODED_COLUMNS = (
 )
 
 
-def _changes(name: str) -> Column:
-    """Aggregate: whether a column takes more than one value, null being a value."""
-    return varies(F.isnull(name)) | F.coalesce(varies(name), F.lit(False))
-
-
 def repeated_admissions(records: DataFrame) -> DataFrame:
-    """The admission numbers that stand on several rows; one version means they are all copies."""
-    # Counting each version apart first spreads a hot number over all tasks.
-    numbered = records.where("admnum IS NOT NULL")
-    versions = count_by(numbered, "admnum", *RECORD_KEY, "depdate", "i94addr", name="rows")
+    """The admission numbers that stand on several rows; one version means they are all copies.
+
+    Each version is counted apart first, which spreads a hot number over all tasks. Departures and
+    destinations are compared by their 64-bit hashes: null is then a value like any other, and the
+    aggregate needs no sort.
+    """
+    versions = count_by(
+        records.where("admnum IS NOT NULL"),
+        F.col("admnum").alias("immigration_id"),
+        *RECORD_KEY,
+        F.xxhash64("depdate").alias("departure"),
+        F.xxhash64("i94addr").alias("destination"),
+        name="rows",
+    )
     return (
-        versions.groupBy(F.col("admnum").alias("immigration_id"))
+        versions.groupBy("immigration_id")
         .agg(
             F.sum("rows").alias("row_count"),
             F.count("*").alias("versions"),
             F.min("file_month").alias("first_file"),
             F.max("file_month").alias("last_file"),
-            _changes("depdate").alias("departure_changed"),
-            _changes("i94addr").alias("destination_changed"),
+            varies("departure").alias("departure_changed"),
+            varies("destination").alias("destination_changed"),
         )
         .where("row_count > 1")
     )

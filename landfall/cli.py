@@ -23,6 +23,7 @@ from landfall.plans.reconciliation import require_reconciled
 from landfall.reports import queries as report_queries
 from landfall.session import build_session
 from landfall.sources import queries as source_queries
+from landfall.sources.months import month_slice
 from landfall.sources.raw import RawTables
 from landfall.star import DIMENSIONS, DerivedStar, Warehouse
 from landfall.streaming import jobs
@@ -89,7 +90,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
         loads.load_month(raw, warehouse, args.date, args.replace)
     elif (records := raw.month(args.date)) is not None:
         loads.load_validated(warehouse, records)
-    return loads.load_report(warehouse, args.date, args.date)
+    stored = month_slice(warehouse.fact_so_far(), args.date)
+    return stored.groupBy("file_month", "arrival_year").count().orderBy("arrival_year")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:

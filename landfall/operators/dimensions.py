@@ -123,10 +123,15 @@ def city(
         "upper(state) AS state_key",
         "population_once AS population" if population_once else "population",
     )
+    keyed = ports(city_codes).selectExpr(
+        "*", "upper(city) AS city_key", "upper(state) AS state_key"
+    )
+    # If the port list can be broadcast, Spark moves these semi-joins down to the scans, so that
+    # the rows of other towns are neither parsed nor shuffled.
+    temperatures = temperatures.join(keyed, "city_key", "left_semi")
+    residents = residents.join(keyed, "city_key", "left_semi")
     return (
-        ports(city_codes)
-        .selectExpr("*", "upper(city) AS city_key", "upper(state) AS state_key")
-        .join(temperatures, "city_key", "left")
+        keyed.join(temperatures, "city_key", "left")
         .join(residents, ["city_key", "state_key"], "left")
         .select("city_code", "city", "state", *SEASON_COLUMNS.values(), "population")
     )

@@ -19,12 +19,11 @@ from landfall.plans.loads import load_history, load_validated
 from landfall.plans.monthly import write_star
 from landfall.plans.reconciliation import reconcile
 from landfall.session import checkpointed, scratch_folder
+from landfall.sinks.database import trial_database
 from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources.raw import RawTables
 from landfall.star import Warehouse, derive_star
 
-TRIAL_DATABASE = "jdbc:derby:memory:landfall;create=true"
-
 VISITORS_BY_YEAR_ORIGIN_AND_DESTINATION = """
     WITH routes AS (
         SELECT arrival_year, immigrant_country, destination_state, count(*) AS visitors
@@ -165,15 +164,13 @@ def star_sql_views(
 
 
 def warehouse_database_load(
-    spark: SparkSession, source: str, target: str | None = None, url: str = TRIAL_DATABASE
+    spark: SparkSession, source: str, target: str | None = None, url: str | None = None
 ) -> DataFrame:
     """Write the star schema unless it is written, and copy it into new tables of a database.
 
-    Without a JDBC `url`, this is a trial run into the database that Spark has built in. Only the
-    session's own process sees that one, so a session with separate executors needs a `url`.
+    Without a JDBC `url`, this is a trial run that only a local session can make.
     """
-    if url == TRIAL_DATABASE and spark.sparkContext.master.split("[")[0] != "local":
-        raise ValueError("Give the JDBC url of a database that all executors can reach")
+    url = url or trial_database(spark)
     warehouse = Warehouse(spark, target)
     write_star(RawTables(spark, source), warehouse)
     return load_database(warehouse, url, prefix=f"star_{uuid4().hex[:12]}_")

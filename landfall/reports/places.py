@@ -99,14 +99,18 @@ def city_visitors_per_resident(
     fact: DataFrame, ports: DataFrame, city_demographics: DataFrame
 ) -> DataFrame:
     """Each port city's arrivals per 1,000 residents. Names are upper-cased and then pooled."""
-    residents = city_demographics.groupBy(
-        F.upper("city").alias("city"), F.upper("state_code").alias("state")
-    ).agg(F.max(as_number("total_population")).alias("population"))
+    port_cities = ports.where("city IS NOT NULL").selectExpr(
+        "upper(city) AS city", "upper(state) AS state", "city_code AS arrival_port"
+    )
+    residents = (
+        city_demographics.withColumns({"city": F.upper("city"), "state": F.upper("state_code")})
+        .groupBy("city", "state")
+        .agg(F.max(as_number("total_population")).alias("population"))
+        .join(port_cities, ["city", "state"], "left_semi")
+    )
     per_1000 = 1000 * F.col("visitors") / F.col("population")
     return (
-        ports.where("city IS NOT NULL")
-        .selectExpr("upper(city) AS city", "upper(state) AS state", "city_code AS arrival_port")
-        .distinct()
+        port_cities.distinct()
         .join(count_by(fact, "arrival_port"), "arrival_port", "left")
         .fillna(0, ["visitors"])
         .groupBy("city", "state")

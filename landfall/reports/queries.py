@@ -9,10 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import cleaning, dimensions
-from landfall.reports import networks, places, questions, staffing, visitors
+from landfall.reports import networks, places, questions, staffing, stays, visitors
 from landfall.sources.raw import RawTables
 from landfall.star import derive_star, open_star
 
+# The day on which open stays are judged, unless a query is given another.
+AS_OF = date(2017, 12, 31)
+
 
 def city_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Which cities do most people visit?"""
@@ -20,10 +23,10 @@ def city_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return questions.city_visitors(star["fact"], star.ports)
 
 
-def top_ports(spark: SparkSession, folder: str) -> DataFrame:
-    """Which ten ports do most travellers arrive at?"""
+def top_ports(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """Which ports do most travellers arrive at?"""
     star = open_star(spark, folder)
-    return questions.top_ports(star["fact"], star.ports)
+    return questions.top_ports(star["fact"], star.ports, count)
 
 
 def season_visitors(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,27 +177,25 @@ def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long are the typical and the longest stays, per purpose and country?"""
-    return visitors.stay_quantiles(open_star(spark, folder)["fact"])
+    return stays.stay_quantiles(open_star(spark, folder)["fact"])
 
 
-def stay_survival_curve(
-    spark: SparkSession, source: str, as_of: date = date(2017, 12, 31)
-) -> DataFrame:
+def stay_survival_curve(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """How likely is a visitor to still be in the country after so many days?"""
-    return visitors.stay_survival_curve(derive_star(spark, source)["fact"], as_of)
+    return stays.stay_survival_curve(open_star(spark, folder).admissions, as_of)
 
 
 def long_stay_rates(
-    spark: SparkSession, source: str, as_of: date = date(2017, 12, 31), limit_days: int = 90
+    spark: SparkSession, folder: str, as_of: date = AS_OF, limit_days: int = 90
 ) -> DataFrame:
     """What share of each country's visitors stays beyond a limit, per purpose of travel?"""
-    return visitors.long_stay_rates(derive_star(spark, source)["fact"], as_of, limit_days)
+    return stays.long_stay_rates(open_star(spark, folder).admissions, as_of, limit_days)
 
 
 def visitors_present_daily(spark: SparkSession, source: str) -> DataFrame:
     """How many visitors are in each state on each day?"""
     star = derive_star(spark, source)
-    return visitors.visitors_present_daily(star["fact"], star.raw["state_codes"])
+    return stays.visitors_present_daily(star["fact"], star.raw["state_codes"])
 
 
 def airport_nearest_station(spark: SparkSession, source: str) -> DataFrame:
@@ -203,10 +204,10 @@ def airport_nearest_station(spark: SparkSession, source: str) -> DataFrame:
     return networks.airport_nearest_station(star["airports"], star.raw["city_temperatures"])
 
 
-def airport_staffing_areas(spark: SparkSession, folder: str) -> DataFrame:
+def airport_staffing_areas(spark: SparkSession, folder: str, radius_km: float = 50) -> DataFrame:
     """Which airports lie close enough to share staff, and how busy is each such area?"""
     star = open_star(spark, folder)
-    return networks.airport_staffing_areas(star["fact"], star["airports"])
+    return networks.airport_staffing_areas(star["fact"], star["airports"], radius_km)
 
 
 def resolve_merged_ports(spark: SparkSession, source: str) -> DataFrame:

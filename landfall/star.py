@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall import files
 from landfall.operators import dimensions
-from landfall.operators.fact import RECORD_KEY, shape_fact
+from landfall.operators.fact import RECORD_KEY, current_admissions, shape_fact
 from landfall.schemas import ARRIVAL_RECORDS
 from landfall.session import literal_frame, scratch_folder
 from landfall.sinks.tables import StoredTable
@@ -75,6 +75,11 @@ class DerivedStar:
         """Port code, city and state, as the port list has them."""
         return dimensions.ports(self.raw["city_codes"])
 
+    @property
+    def admissions(self) -> DataFrame:
+        """The fact with one current row per admission number."""
+        return current_admissions(self["fact"])
+
 
 class Warehouse:
     """A folder of stored tables. `warehouse["city"]` reads one; `table("city")` can write it."""
@@ -102,6 +107,11 @@ class Warehouse:
         """Port code, city and state, once each: the city dimension repeats them per spelling."""
         return self["city"].select("city_code", "city", "state").distinct()
 
+    @property
+    def admissions(self) -> DataFrame:
+        """The fact with one current row per admission number, as far as files have been merged."""
+        return self["admissions"]
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced or abandoned loads of all tables."""
         tables = files.subfolders(self.spark, self.folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.operators.fact import RECORD_KEY, current_admissions, shape_fact
 from landfall.operators.lookups import join_lookup
 from landfall.plans.rewrites import with_names
-from landfall.reports import queries, questions, staffing, visitors
+from landfall.reports import queries, questions, staffing, stays, visitors
 from landfall.session import literal_frame, session_settings
 from landfall.star import derive_star
 from tests.helpers import FEB, JAN, assert_rows, physical_plan, raw_frame, record
@@ -78,7 +78,7 @@ def test_presence_follows_the_latest_correction(spark):
     calendar = [day(1), day(2), day(5), day(70)]
     north = [(1, 0, 1), (2, 1, 2), (1, 1, 1), (0, 0, 1)]
     assert_rows(
-        visitors.visitors_present_daily(fact_of(spark, records), states),
+        stays.visitors_present_daily(fact_of(spark, records), states),
         [("NO", on, *counts) for on, counts in zip(calendar, north)]
         + [("SO", on, 0, 0, 0) for on in calendar],
     )
@@ -87,7 +87,7 @@ def test_presence_follows_the_latest_correction(spark):
 def test_open_stays_count_as_at_risk_until_the_cutoff(spark):
     records = [record(1, stay=2), record(2, arrival=day(7)), record(3, stay=5), record(4, stay=99)]
     assert_rows(
-        visitors.stay_survival_curve(fact_of(spark, records), as_of=day(10)),
+        stays.stay_survival_curve(current_admissions(fact_of(spark, records)), as_of=day(10)),
         [("Pleasure", 2, 4, 1, 0.75), ("Pleasure", 5, 2, 1, 0.375)],
     )
 
@@ -96,7 +96,7 @@ def test_long_stays_are_judged_only_once_the_limit_has_passed(spark):
     records = [record(1, stay=5), record(2, stay=6), record(3), record(4, stay=50)]
     records += [record(5, arrival=day(5)), record(6, admnum=1), record(7, stay=1, admnum=1)]
     assert_rows(
-        visitors.long_stay_rates(fact_of(spark, records), as_of=day(10), limit_days=5),
+        stays.long_stay_rates(current_admissions(fact_of(spark, records)), day(10), limit_days=5),
         [("Pleasure", 101.0, 5, 1, 2, 0.6)],
     )
 
@@ -130,6 +130,16 @@ def test_nothing_is_broadcast_against_the_sessions_limit(spark, small, question)
         assert "Broadcast" not in physical_plan(question(spark, small))
 
 
+@pytest.mark.parametrize(
+    ("build", "sources"),
+    [(lambda *star: derive_star(*star)["city"], 2), (queries.city_visitors_per_resident, 1)],
+    ids=["city dimension", "visitors per resident"],
+)
+def test_towns_without_a_port_are_dropped_right_after_the_scan(spark, small, build, sources):
+    semi_join_on_a_scan = r"LeftSemi BuildRight.*\n(?:.*(?:Project|Filter).*\n)*.*Scan parquet"
+    assert len(re.findall(semi_join_on_a_scan, physical_plan(build(spark, small)))) == sources
+
+
 def test_names_are_the_same_whether_lookups_are_broadcast_or_salted(spark, awkward):
     broadcast = with_names(derive_star(spark, awkward))
     assert len(re.findall(r"\) BroadcastHashJoin", physical_plan(broadcast))) == 5
