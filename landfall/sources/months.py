@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import files
@@ -13,12 +13,22 @@ from landfall.sources.sas import read_sas
 # Month names as they stand in the file names, whatever the machine's language.
 MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 
+# Spark matches CSV columns by position, so it has to check them against the header.
+FORMAT_OPTIONS = {"csv": {"header": "true", "enforceSchema": "false", "escape": '"'}}
+
 
 def month_file_name(run_date: date) -> str:
     """The file that belongs to a run date, without its extension: '2016/i94_jan16_sub'."""
     return f"{run_date.year}/i94_{MONTH_NAMES[run_date.month - 1]}{run_date.year % 100:02d}_sub"
 
 
+def month_in_path(path: str) -> Column:
+    """The month that a column of monthly files' paths spells out; null for any other path."""
+    pattern = rf"/([1-9][0-9]{{3}})/i94_({'|'.join(MONTH_NAMES)})[0-9]{{2}}_sub\."
+    year, name = (F.regexp_extract(path, pattern, group) for group in (1, 2))
+    return F.make_date(year.try_cast("int"), F.array_position(F.lit(MONTH_NAMES), name), F.lit(1))
+
+
 def delivered_months(spark: SparkSession, folder: str) -> list[date]:
     """The months that have a file in the folder, in order."""
     months = []
@@ -58,9 +68,8 @@ def read_month(
     file_month = run_date.replace(day=1)
     if file_format == "sas7bdat":
         return read_sas(spark, {file_month: path})
-    reader = spark.read.format(file_format).schema(ARRIVAL_FILE)
-    if file_format == "csv":
-        reader = reader.options(header=True, enforceSchema=False, escape='"')
+    options = FORMAT_OPTIONS.get(file_format, {})
+    reader = spark.read.format(file_format).schema(ARRIVAL_FILE).options(**options)
     return reader.load(path).select(F.lit(file_month).alias("file_month"), "*")
 
 

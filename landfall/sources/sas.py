@@ -22,6 +22,7 @@ from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall import files
@@ -59,12 +60,24 @@ def read_sas(
         for file_month, month_file in month_files.items()
         for path, size in files.parts(spark, month_file)
     ]
+    listed = literal_frame(spark, parts, "file_month date, path string, size long")
     full_slices = sum(size for _, _, size in parts) // slice_bytes
+    return decode_files(listed, full_slices, encoding, slice_bytes)
+
+
+def decode_files(
+    listed: DataFrame, tasks: int = 1, encoding: str | None = None, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The records of the files that a table or a stream lists by file_month, path and size.
+
+    The slices are dealt out to `tasks` tasks, or to one per core if those are more.
+    """
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    starts = f"sequence(0, greatest(size - 1, 0), {slice_bytes})"
     return (
-        literal_frame(spark, parts, "file_month date, path string, size long")
-        .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {slice_bytes})) AS start")
-        .selectExpr("file_month", "path", "start", f"start + {slice_bytes} AS end")
-        .repartition(max(full_slices, spark.sparkContext.defaultParallelism))
+        listed.selectExpr("file_month", "path", f"explode({starts}) AS start")
+        .withColumn("end", F.col("start") + slice_bytes)
+        .repartition(max(tasks, cores))
         .mapInArrow(partial(_decode_slices, encoding), ARRIVAL_RECORDS)
     )
 

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall import files
 from landfall.operators.fact import latest_per_key
-from landfall.schemas import ARRIVAL_RECORDS
+from landfall.schemas import ARRIVAL_FILE, ARRIVAL_RECORDS
 from landfall.session import session_settings
 from landfall.sinks.tables import StoredTable
+from landfall.sources.months import FORMAT_OPTIONS, month_in_path
+from landfall.sources.sas import decode_files
 from landfall.star import Warehouse
 
 # State with one entry per admission outgrows the heap, so it is kept in RocksDB, and a batch saves
@@ -24,6 +26,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The fixed schema of Spark's source of binary files. Their content is not read unless it is used.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def watch_landing(
     spark: SparkSession,
@@ -31,13 +36,28 @@ def watch_landing(
     file_format: str = "parquet",
     max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The arrival records, with their `file_month`, of all files that land in or below a folder."""
-    reader = spark.readStream.format(file_format).schema(ARRIVAL_RECORDS)
+    """The arrival records of all files that land in or below a folder.
+
+    `file_format` is 'sas7bdat' or a Spark file format. A file that is not named like a monthly file
+    must have a `file_month` column, which CSV and sas7bdat files cannot.
+    """
     # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d", header=True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.load(folder)
+    unnamed = F.raise_error(F.concat(F.lit("Cannot tell the month of "), "path"))
+
+    if file_format == "sas7bdat":
+        landed = reader.load(folder, "binaryFile", BINARY_FILE)
+        file_month = F.coalesce(month_in_path("path"), unnamed).alias("file_month")
+        return decode_files(landed.select(file_month, "path", landed.length.alias("size")))
+
+    schema = ARRIVAL_FILE if file_format == "csv" else ARRIVAL_RECORDS
+    records = reader.load(folder, file_format, schema, **FORMAT_OPTIONS.get(file_format, {}))
+    stated = F.col("file_month") if "file_month" in schema.names else F.lit(None)
+    return records.withColumn("path", F.col("_metadata.file_path")).select(
+        F.coalesce(stated, month_in_path("path"), unnamed).alias("file_month"), *ARRIVAL_FILE.names
+    )
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,14 @@ from pandas.io.sas.sas_constants import magic
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from landfall.plans.loads import backfill
 from landfall.plans.rewrites import convert_binary_months
 from landfall.schemas import ARRIVAL_FILE
+from landfall.sources.months import month_file_name
 from landfall.sources.raw import RawTables
 from landfall.sources.sas import read_sas
+from landfall.streaming.jobs import start_fact_ingest
+from landfall.streaming.runner import watch_landing
 from tests.helpers import FEB, JAN, MAR, assert_rows, raw_frame, record
 
 HEADER_SIZE, PAGE_SIZE, ROWS_PER_PAGE, LATIN_1 = 1024, 4096, 7, 29
@@ -120,8 +124,7 @@ def test_slices_of_any_size_give_every_row_once(spark, tmp_path, order, packed,
 def test_binary_months_are_loaded_singly_and_converted_together(spark, tmp_path):
     months, deliveries = tmp_path / "arrival_records", {JAN: 20, FEB: 3, MAR: 0}
     for month, count in deliveries.items():
-        name = f"2016/i94_{month:%b}16_sub.sas7bdat".lower()
-        write_binary(months / name, some_records(count, month))
+        write_binary(months / f"{month_file_name(month)}.sas7bdat", some_records(count, month))
 
     february = raw_frame(spark, "arrival_records", some_records(3, FEB))
     assert_rows(RawTables(spark, tmp_path).month(FEB), february)
@@ -129,6 +132,18 @@ def test_binary_months_are_loaded_singly_and_converted_together(spark, tmp_path)
     assert_rows(converted, february.union(raw_frame(spark, "arrival_records", some_records(20))))
 
 
+def test_binary_months_are_streamed_and_then_left_alone_by_a_backfill(spark, warehouse, tmp_path):
+    source = tmp_path / "the source"
+    months = source / "arrival_records"
+    for month, count in {JAN: 20, FEB: 3}.items():
+        write_binary(months / f"{month_file_name(month)}.sas7bdat", some_records(count, month))
+        records = watch_landing(spark, str(months), "sas7bdat")
+        assert start_fact_ingest(records, warehouse).awaitTermination(300)
+
+    assert backfill(RawTables(spark, source), warehouse, JAN, MAR) == []
+    assert_rows(warehouse["fact"].groupBy("file_month").count(), [(JAN, 20), (FEB, 3)])
+
+
 def test_a_file_that_is_cut_off_fails_instead_of_losing_rows(spark, tmp_path):
     # The damage is made up for the test.
     path = Path(write_binary(tmp_path / "month.sas7bdat", some_records(45)))

@@ -7,7 +7,7 @@ from landfall.session import literal_frame
 from landfall.sinks.tables import StoredTable
 from landfall.streaming import jobs
 from landfall.streaming.runner import LARGE_STATE, Batch, LiveTable, watch_landing
-from tests.helpers import FEB, JAN, MAR, assert_rows, record, write_table
+from tests.helpers import FEB, JAN, MAR, assert_rows, raw_frame, record, write_table
 
 
 @pytest.fixture
@@ -35,6 +35,19 @@ def test_each_landed_file_reaches_the_fact_once(land, warehouse):
     )
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_monthly_file_gets_its_month_from_its_name(spark, land, warehouse, tmp_path, file_format):
+    def deliver(name: str) -> None:
+        records = raw_frame(spark, "arrival_records", [record(1)]).drop("file_month")
+        records.write.save(str(tmp_path / "landing" / name), file_format, header=True)
+        land(jobs.start_fact_ingest, file_format=file_format)
+
+    deliver(f"2016/i94_mar16_sub.{file_format}")
+    with pytest.raises(StreamingQueryException, match="Cannot tell the month of .*/stray/"):
+        deliver("2016/stray")
+    assert_rows(warehouse["fact"].select("file_month", "arrival_date"), [(MAR, JAN)])
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_that_was_stopped_is_neither_lost_nor_doubled(
     land, warehouse, monkeypatch, published
