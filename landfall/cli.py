@@ -132,7 +132,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """answer SQL over the views airlines, airports, country, state, city and fact"""
+    """answer SQL over the warehouse's tables, such as fact, city or country"""
     return Warehouse(spark, args.warehouse).sql(args.text)
 
 
@@ -174,6 +174,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(month)
 
 
+def _paths(spark: SparkSession, args: Namespace) -> None:
+    """list the Parquet folders that hold a table now, for other tools to read"""
+    for folder in Warehouse(spark, args.warehouse).table(args.table).paths():
+        print(folder)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """list the folders of replaced and abandoned loads, for a retention job"""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
@@ -249,6 +255,7 @@ def _parser() -> ArgumentParser:
     add("--options-file", type=Path, help="JDBC options, one NAME=VALUE per line")
 
     command(_compact, "warehouse")
+    command(_paths, "warehouse", "table")
     command(_unused, "warehouse")
     return parser
 

@@ -45,7 +45,7 @@ def origin_country_segments(fact: DataFrame, segments: int = 5, seed: int = 0) -
     if segments < 2:
         return countries.withColumn("segment", F.lit(0))
 
-    means = KMeans(k=segments, weightCol="countries", initMode="random", maxIter=1000, tol=0.0)
+    means = KMeans(k=segments, weightCol="countries", initMode="random", maxIter=1000, tol=1e-12)
     for start in range(MAX_STARTS):
         model = means.setSeed(seed + start).fit(points)
         if model.transform(points).select("prediction").distinct().count() == segments:

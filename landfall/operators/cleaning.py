@@ -47,8 +47,10 @@ def with_headings(label_lines: DataFrame, block_lines: int = 65536) -> DataFrame
     in_block = F.last("heading", ignorenulls=True).over(
         Window.partitionBy("block").orderBy("line_no")
     )
-    return lines.join(inherited, "block").select(
-        "line_no", "line_text", F.coalesce(in_block, "opening").alias("heading")
+    return (
+        lines.withColumn("heading", in_block)
+        .join(inherited, "block")
+        .select("line_no", "line_text", F.coalesce("heading", "opening").alias("heading"))
     )
 
 

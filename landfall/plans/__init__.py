@@ -1 +1 @@
-"""Jobs that write the warehouse. Each can be stopped at any point and simply run again."""
+"""Jobs that write the warehouse. One that stops half-way leaves no half-written table."""

@@ -24,16 +24,21 @@ from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources.raw import RawTables
 from landfall.star import Warehouse, derive_star
 
+# The count of a plain three-way join. Each table is counted first and the counts are multiplied, so
+# that neither a busy route nor a code that a dimension repeats makes the join any larger.
 VISITORS_BY_YEAR_ORIGIN_AND_DESTINATION = """
     WITH routes AS (
-        SELECT arrival_year, immigrant_country, destination_state, count(*) AS visitors
+        SELECT arrival_year, immigrant_country, destination_state, count(*) AS records
         FROM fact
         GROUP BY ALL
-    )
-    SELECT arrival_year, country.country, state_name, sum(visitors) AS visitors
+    ),
+    origins AS (SELECT code, country, count(*) AS entries FROM country GROUP BY ALL),
+    destinations AS (SELECT state_code, state_name, count(*) AS entries FROM state GROUP BY ALL)
+    SELECT arrival_year, country, state_name,
+        sum(records * origins.entries * destinations.entries) AS visitors
     FROM routes
-    JOIN country ON country.code = routes.immigrant_country
-    JOIN state ON state.state_code = routes.destination_state
+    JOIN origins ON origins.code = routes.immigrant_country
+    JOIN destinations ON destinations.state_code = routes.destination_state
     GROUP BY ALL
 """
 

@@ -124,7 +124,7 @@ def frequent_routes(
         .collect()
     )
     if not full_counters:
-        return count_by(routes.limit(0), *ROUTE)
+        return count_by(routes.where("false"), *ROUTE)
     numbers = ", ".join(str(row.counter) for row in full_counters)
     candidates = routes.where(f"counter IN ({numbers})")
     return count_by(candidates, *ROUTE).where(F.col("visitors") >= full_counters[0].threshold)

@@ -22,7 +22,6 @@ from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall import files
@@ -74,9 +73,11 @@ def decode_files(
     """
     cores = listed.sparkSession.sparkContext.defaultParallelism
     starts = f"sequence(0, greatest(size - 1, 0), {slice_bytes})"
+    # The last slice has no end, so that nothing is lost of a file that was listed while it grew.
+    end = f"start + {slice_bytes}"
     return (
-        listed.selectExpr("file_month", "path", f"explode({starts}) AS start")
-        .withColumn("end", F.col("start") + slice_bytes)
+        listed.selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr("file_month", "path", "start", f"IF({end} < size, {end}, {sys.maxsize}) AS end")
         .repartition(max(tasks, cores))
         .mapInArrow(partial(_decode_slices, encoding), ARRIVAL_RECORDS)
     )

@@ -17,6 +17,17 @@ from landfall.sources.raw import RawTables
 DIMENSIONS = ("airlines", "country", "state", "city", "airports")
 STAR_TABLES = (*DIMENSIONS, "fact")
 
+# What other jobs write for analysts.
+FURTHER_VIEWS = (
+    "admissions",
+    "arrivals_enriched",
+    "daily_totals",
+    "dashboard",
+    "fact_by_month",
+    "quarantine",
+    "unnumbered_records",
+)
+
 # The raw tables that each table of the star is made of.
 RAW_SOURCES = {
     "airlines": ["airline_codes"],
@@ -118,12 +129,13 @@ class Warehouse:
         return [folder for name in tables for folder in self.table(name).unused_folders()]
 
     def register_views(self) -> None:
-        """Offer the star's six tables to SQL as temporary views under their own names."""
-        for name in STAR_TABLES:
+        """Offer SQL the star's six tables, and the further ones written so far, as views."""
+        further = [name for name in FURTHER_VIEWS if self.table(name).exists()]
+        for name in (*STAR_TABLES, *further):
             self[name].createOrReplaceTempView(name)
 
     def sql(self, text: str) -> DataFrame:
-        """Answer any SQL over the views airlines, airports, country, state, city and fact."""
+        """Answer any SQL over the warehouse's tables, such as fact, city or country."""
         self.register_views()
         return self.spark.sql(text)
 

@@ -4,6 +4,8 @@ Records are filed up to years late and must still count, so no stream sets a wat
 not depend on the size or order of the batches, on restarts, or on the session's time zone.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from landfall.operators.fact import RECORD_KEY, shape_fact
 from landfall.operators.lookups import add_totals
 from landfall.sinks.tables import StoredTable
 from landfall.star import Warehouse
-from landfall.streaming.runner import Batch, LiveTable, start_stream
+from landfall.streaming.runner import LARGE_STATE, Batch, LiveTable, small_state, start_stream
 
 PORT_DAY = ["arrival_port", "arrival_date"]
 HAS_PORT_DAY = "arrival_port IS NOT NULL AND arrival_date IS NOT NULL"
@@ -33,8 +35,10 @@ def _live(warehouse: Warehouse, name: str) -> LiveTable:
     return LiveTable(warehouse.table(name), *LIVE_TABLES[name])
 
 
-def _keep(rows: DataFrame, warehouse: Warehouse, name: str, **options) -> StreamingQuery:
-    return start_stream(rows, warehouse, name, _live(warehouse, name).update, **options)
+def _keep(
+    rows: DataFrame, warehouse: Warehouse, name: str, every: str | None, settings: Mapping[str, str]
+) -> StreamingQuery:
+    return start_stream(rows, warehouse, name, _live(warehouse, name).update, every, settings)
 
 
 def start_fact_ingest(
@@ -81,7 +85,9 @@ def start_port_daily_counts(
         .selectExpr("*", "shiftright(cicid, 6) AS word", "shiftleft(1L, int(cicid & 63)) AS bit")
         .select(*WORD, "bit", *PORT_DAY, "arrival_mode")
     )
-    return start_stream(marked, warehouse, "live_port_days", count, every)
+    # Lets Spark size the cached batch's partitions by its data.
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    return start_stream(marked, warehouse, "live_port_days", count, every, settings)
 
 
 def _count_unseen(
@@ -95,7 +101,7 @@ def _count_unseen(
     months = [row.file_month for row in masks.select("file_month").distinct().collect()]
     marks = masks.selectExpr(*WORD, "records AS counted")
     stored, _ = counted.version().split(months)
-    earlier = counted.read(stored) if stored.folders else marks.limit(0)
+    earlier = counted.read(stored) if stored.folders else marks.where("false")
 
     if not batch.is_in(counts):
         totals = (
@@ -136,7 +142,7 @@ def start_airport_load(
             F.count_if(F.col("visa_type") == STUDENT).alias("students"),
         )
     )
-    return _keep(days, warehouse, "live_air_days", every=every)
+    return _keep(days, warehouse, "live_air_days", every, small_state(warehouse.spark))
 
 
 def airport_weekly_load(warehouse: Warehouse, airports: DataFrame, days: int = 7) -> DataFrame:
@@ -167,7 +173,7 @@ def start_open_stays(
         .select("immigration_id", "latest.*")
         .drop(*RECORD_KEY)
     )
-    return _keep(current, warehouse, "live_admissions", every=every, large_state=True)
+    return _keep(current, warehouse, "live_admissions", every, LARGE_STATE)
 
 
 def open_stays(warehouse: Warehouse) -> DataFrame:
@@ -200,7 +206,7 @@ def start_late_records(
             F.avg(days_late).alias("mean_days_late"),
         )
     )
-    return _keep(reopened, warehouse, "live_late_records", every=every)
+    return _keep(reopened, warehouse, "live_late_records", every, small_state(warehouse.spark))
 
 
 def late_records(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,6 @@
 """What all streams share: the landing folder, saved progress and the tables that they update."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,10 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every state partition writes a file per batch, so state with one entry per port and day or less
+# gets no more partitions than this, however many the session has for its shuffles.
+SMALL_STATE_PARTITIONS = 32
+
 # The fixed schema of Spark's source of binary files. Their content is not read unless it is used.
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -86,13 +90,13 @@ def start_stream(
     name: str,
     write_batch: Callable[[Batch], None],
     every: str | None = None,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each batch's new or changed rows to `write_batch`.
 
     Progress and state are saved beside the warehouse's tables under `name`, and a later start
     resumes from there. With `every`, such as '10 minutes', the stream keeps running; without it,
-    the stream takes in what has landed and stops.
+    the stream takes in what has landed and stops. `settings` apply to this stream alone.
     """
     spark = rows.sparkSession
 
@@ -107,10 +111,16 @@ def start_stream(
         .option("checkpointLocation", files.join(warehouse.folder, "_streams", name))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(spark, LARGE_STATE if large_state else {}):
+    with session_settings(spark, settings or {}):
         return writer.start()
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """The settings for a stream whose state does not grow with the number of records."""
+    partitions = min(SMALL_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 class LiveTable:
     """A stored table that holds the newest row per key of a streaming aggregate.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from landfall.plans.loads import backfill
 from landfall.plans.rewrites import convert_binary_months
 from landfall.schemas import ARRIVAL_FILE
+from landfall.session import literal_frame
 from landfall.sources.months import month_file_name
 from landfall.sources.raw import RawTables
-from landfall.sources.sas import read_sas
+from landfall.sources.sas import decode_files, read_sas
 from landfall.streaming.jobs import start_fact_ingest
 from landfall.streaming.runner import watch_landing
 from tests.helpers import FEB, JAN, MAR, assert_rows, raw_frame, record
@@ -144,6 +145,12 @@ def test_binary_months_are_streamed_and_then_left_alone_by_a_backfill(spark, war
     assert_rows(warehouse["fact"].groupBy("file_month").count(), [(JAN, 20), (FEB, 3)])
 
 
+def test_a_file_that_has_grown_since_it_was_listed_is_read_whole(spark, tmp_path):
+    path = write_binary(tmp_path / "month.sas7bdat", some_records(45))
+    listed = literal_frame(spark, [(JAN, path, 7000)], "file_month date, path string, size long")
+    assert decode_files(listed, slice_bytes=3000).count() == 45
+
+
 def test_a_file_that_is_cut_off_fails_instead_of_losing_rows(spark, tmp_path):
     # The damage is made up for the test.
     path = Path(write_binary(tmp_path / "month.sas7bdat", some_records(45)))

@@ -1,3 +1,4 @@
+import duckdb
 import pytest
 
 from landfall.cli import main
@@ -45,6 +46,8 @@ def test_from_native_files_to_answers(spark, landfall, source, warehouse, tmp_pa
     assert "skipped" in landfall("backfill", source, warehouse.folder, JAN, "2016-03-01")
     assert "fact/arrival_year=2016" in landfall("check", warehouse.folder)
     assert "10.5" in landfall("sql", warehouse.folder, "SELECT spring_temp FROM city")
+    landfall("publish", warehouse.folder)
+    assert "Winter" in landfall("sql", warehouse.folder, "SELECT label FROM dashboard")
 
     landfall("query", "top_ports", warehouse.folder, "--output", tmp_path / "ports")
     assert_rows(spark.read.parquet(str(tmp_path / "ports")), [("AAA", "ELAN", 2)])
@@ -77,8 +80,9 @@ def test_a_doubled_month_is_found_and_mended(landfall, source, warehouse, capsys
 
     landfall("load", source, warehouse.folder, FEB, "--validate")
     assert "equal" in landfall("reconcile", source, warehouse.folder)
-    landfall("publish", warehouse.folder)
-    assert_rows(warehouse["dashboard"].where("summary = 'ports'"), [("ports", "AAA", 2, None)])
+    folders = landfall("paths", warehouse.folder, "fact").splitlines()
+    fact = duckdb.read_parquet([f"{path}/*/*.parquet" for path in folders], hive_partitioning=True)
+    assert_rows(fact.select("file_month", "arrival_year").fetchall(), [(JAN, 2016), (FEB, 2016)])
 
 
 def test_a_stream_is_run_and_read(landfall, warehouse, tmp_path):
