@@ -87,11 +87,11 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """load one month's file into the fact"""
     raw, warehouse = _raw(spark, args), Warehouse(spark, args.warehouse)
     if not args.validate:
-        loads.load_month(raw, warehouse, args.date, args.replace)
+        loads.load_month(raw, warehouse, args.date, args.replace, args.drop_copies)
     elif (records := raw.month(args.date)) is not None:
-        loads.load_validated(warehouse, records)
+        loads.load_validated(warehouse, records.distinct() if args.drop_copies else records)
     stored = month_slice(warehouse.fact_so_far(), args.date)
-    return stored.groupBy("file_month", "arrival_year").count().orderBy("arrival_year")
+    return loads.periods_per_file(stored).orderBy("arrival_year", "arrival_month")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -225,6 +225,7 @@ def _parser() -> ArgumentParser:
     add = command(_load, "source", "warehouse", "date")
     add("--replace", action="store_true", help="replace the month's rows instead of appending")
     add("--validate", action="store_true", help="replace them, and quarantine invalid records")
+    add("--drop-copies", action="store_true", help="load a record that the file repeats only once")
 
     command(_backfill, "source", "warehouse", "first", "last")
     command(_merge, "source", "warehouse", "date")

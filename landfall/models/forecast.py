@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import shift_month
@@ -12,6 +12,10 @@ from landfall.functions.dates import shift_month
 # A port's own seasonal pattern counts as much as the national one at this many expected arrivals.
 SEASONAL_CAUTION = 20.0
 
+# No day counts for more than this many times the port's ninth decile. A greater load is a one-off,
+# such as a batch that was delivered over and over, and says nothing about the coming month.
+OUTLIER_FACTOR = 5
+
 # Growth compares days that are 52 weeks apart, so that their weekdays agree.
 YEAR_DAYS = 364
 
@@ -45,6 +49,8 @@ def forecast_month(port_days: DataFrame, history_start: date, month: date) -> Da
         season = history[-28:]
 
     known = port_days.where(F.col("arrival_date").between(history[0], history[-1]))
+    busy_day = F.percentile("visitors", 0.9).over(Window.partitionBy("arrival_port"))
+    known = known.withColumn("visitors", F.least("visitors", OUTLIER_FACTOR * busy_day))
     nation = _national_pattern(known, history, season)
     mean_day = F.sum("visitors") / len(history)
     level = mean_day * nation.growth
@@ -73,7 +79,7 @@ def _national_pattern(
         *(_visitors_where(F.weekday("arrival_date") == weekday) for weekday in range(7)),
     ).first()
 
-    def ratio_to_mean_day(visitors: int, days: int) -> float:
+    def ratio_to_mean_day(visitors: float, days: int) -> float:
         return visitors / days / (total / len(history)) if total and days else 1.0
 
     weekdays = [day.weekday() for day in history]

@@ -1,7 +1,8 @@
 """Writing jobs as functions of a session and a folder of raw tables; each returns what it wrote.
 
 Without a `target` folder, a job writes to a new folder in the session's scratch space, which makes
-it a trial run that touches no warehouse.
+it a trial run that touches no warehouse. A rehearsal always does so: it takes a job through a stop
+or a repeat, to show on real data what that would leave behind.
 """
 
 from datetime import date, timedelta
@@ -14,15 +15,15 @@ from landfall.operators.fact import FACT_COLUMNS
 from landfall.plans import dashboard, rewrites
 from landfall.plans.corrections import merge_corrections
 from landfall.plans.database import load_database
-from landfall.plans.dimensions import build_dimensions, merge_country_revision
-from landfall.plans.loads import load_history, load_validated
+from landfall.plans.dimensions import build_dimensions, build_report, merge_country_revision
+from landfall.plans.loads import load_history, load_month, load_validated, periods_per_file
 from landfall.plans.monthly import write_star
 from landfall.plans.reconciliation import reconcile
 from landfall.session import checkpointed, scratch_folder
 from landfall.sinks.database import trial_database
 from landfall.sinks.exports import export_delimited, export_json_lines
 from landfall.sources.raw import RawTables
-from landfall.star import Warehouse, derive_star
+from landfall.star import DIMENSIONS, Warehouse, derive_star
 
 # The count of a plain three-way join. Each table is counted first and the counts are multiplied, so
 # that neither a busy route nor a code that a dimension repeats makes the join any larger.
@@ -71,6 +72,17 @@ def extract_code_lists(spark: SparkSession, source: str, target: str | None = No
     return entries
 
 
+def dimensions_build_resume(
+    spark: SparkSession, source: str, stop_after: str = "state"
+) -> DataFrame:
+    """Rehearse a build of the dimensions that stops, is resumed, and is started once more."""
+    star, warehouse = derive_star(spark, source), Warehouse(spark)
+    build_dimensions(star, warehouse, DIMENSIONS[: DIMENSIONS.index(stop_after) + 1])
+    for _ in range(2):
+        build_dimensions(star, warehouse)
+    return build_report(warehouse)
+
+
 def country_codes_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the label file into the country dimension, and report what happened to each code."""
     star, warehouse = derive_star(spark, source), Warehouse(spark, target)
@@ -78,6 +90,17 @@ def country_codes_upsert(spark: SparkSession, source: str, target: str | None =
     return merge_country_revision(warehouse, star.raw["label_lines"])
 
 
+def fact_replace_month(
+    spark: SparkSession, source: str, month: date = date(2016, 7, 1)
+) -> DataFrame:
+    """Rehearse reloading a month without its copies, twice over, and count the resulting fact."""
+    raw, warehouse = RawTables(spark, source), Warehouse(spark)
+    load_history(raw, warehouse)
+    for _ in range(2):
+        load_month(raw, warehouse, month, replace=True, drop_copies=True)
+    return periods_per_file(warehouse["fact"])
+
+
 def fact_validate_quarantine(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:

@@ -135,6 +135,14 @@ def test_the_forecast_recovers_weekdays_season_and_growth(spark, start, growth):
     assert all(row.forecast == pytest.approx(load(row.arrival_date), rel=0.05) for row in rows)
 
 
+def test_one_freak_day_hardly_moves_the_forecast(spark):
+    days = [JAN + timedelta(days=offset) for offset in range((DECEMBER - JAN).days)]
+    history = [("AAA", day, 10**6 if day == date(2016, 12, 6) else 100) for day in days]
+    columns = "arrival_port string, arrival_date date, visitors long"
+    forecasts = forecast.forecast_month(literal_frame(spark, history, columns), JAN, DECEMBER)
+    assert all(100 <= row.forecast <= 120 for row in forecasts.collect())
+
+
 def assert_settled(countries: list, segments: int) -> None:
     """All segments are used, and every point lies nearest to the mean of its own."""
     points = np.array([row[2:5] for row in countries])
