@@ -58,7 +58,8 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     if JSON_FEED in feeds:
         documents = spark.read.text(files.join(folder, JSON_FEED), wholetext=True)
         lines = lines.union(documents.selectExpr("_metadata.file_path", "1L", "value"))
-    file_name = F.substring_index("file_path", "/", -2)
+    # Spark gives paths as URIs. In those, unlike in a web form, a plus sign is not a space.
+    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -2), '+', '%2B'))")
     return lines.select(
         file_name.alias("file_name"),
         "line_no",

@@ -54,7 +54,8 @@ class RawTables:
     def __getitem__(self, table: str) -> DataFrame:
         schema, path = RAW_SCHEMAS[table], self.path_of(table)
         if path.endswith(".parquet"):
-            return self.spark.read.schema(schema).parquet(path)
+            # Spark lists a folder's partition columns last, whatever the schema says.
+            return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
         if table in LAYOUTS:
             return read_delimited(self.spark, path, LAYOUTS[table])
         if table == "city_codes":

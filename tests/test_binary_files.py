@@ -10,6 +10,7 @@ from pandas.io.sas.sas_constants import magic
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from landfall.cli import main
 from landfall.plans.loads import backfill
 from landfall.plans.rewrites import convert_binary_months
 from landfall.schemas import ARRIVAL_FILE
@@ -133,6 +134,16 @@ def test_binary_months_are_loaded_singly_and_converted_together(spark, tmp_path)
     assert_rows(converted, february.union(raw_frame(spark, "arrival_records", some_records(20))))
 
 
+def test_a_converted_table_takes_the_place_of_the_monthly_files(spark, tmp_path):
+    months, table = tmp_path / "arrival_records", tmp_path / "arrival_records.parquet"
+    write_binary(months / f"{month_file_name(FEB)}.sas7bdat", some_records(3, FEB))
+    assert main(["convert", str(months), str(table)]) == 0
+
+    raw = RawTables(spark, tmp_path)
+    assert raw.path_of("arrival_records") == str(table)
+    assert_rows(raw.month(FEB), raw_frame(spark, "arrival_records", some_records(3, FEB)))
+
+
 def test_binary_months_are_streamed_and_then_left_alone_by_a_backfill(spark, warehouse, tmp_path):
     source = tmp_path / "the source"
     months = source / "arrival_records"

@@ -156,3 +156,10 @@ def test_delivered_files_are_parsed_and_bad_lines_flagged(spark, tmp_path):
         lines.parse_port_lists(delivered),
         [("cities/a.json", "AAA", "ÉLAN", None, False), ("cities/b.json", None, None, None, True)],
     )
+
+
+def test_a_delivery_may_hold_nothing_but_port_lists(spark, tmp_path):
+    (tmp_path / "cities").mkdir()
+    (tmp_path / "cities" / "ports + 5% é.json").write_text('[{"city_code": "AAA"}]')
+    ports = lines.parse_port_lists(lines.read_delivery(spark, str(tmp_path)))
+    assert_rows(ports, [("cities/ports + 5% é.json", "AAA", None, None, False)])

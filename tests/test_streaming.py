@@ -139,6 +139,20 @@ def test_lateness_is_measured_against_the_files_month(land, warehouse):
     assert_rows(jobs.late_records(warehouse), [(MAR, FEB, 2, 29, 15.5), (FEB, JAN, 1, 31, 31.0)])
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = jobs.start_fact_ingest(watch_landing(spark, str(landing)), warehouse, "1 second")
+    try:
+        for number in (1, 2):
+            write_table(tmp_path / "upload", "arrival_records", [record(number)])
+            (tmp_path / "upload").rename(landing / f"{number}.parquet")
+            stream.processAllAvailable()
+            assert warehouse["fact"].count() == number
+    finally:
+        stream.stop()
+
+
 def port_counts(spark, number: int, *rows: tuple) -> Batch:
     return Batch(literal_frame(spark, rows, "port string, visitors int"), "counts", number)
 
