@@ -115,9 +115,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """add the filings through a date to the dashboard's daily totals"""
+    """add one day's filings to the dashboard's daily totals"""
     records = _raw(spark, args)["arrival_records"]
-    dashboard.refresh_through(Warehouse(spark, args.warehouse), records, args.date)
+    dashboard.refresh_day(Warehouse(spark, args.warehouse), records, args.date)
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -75,28 +75,37 @@ def daily_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def refresh_through(warehouse: Warehouse, records: DataFrame, last_day: date | None) -> bool:
-    """Add to `daily_totals` the records filed since the last refresh, through `last_day`.
+def refresh_day(warehouse: Warehouse, records: DataFrame, day: date) -> bool:
+    """Add the records filed on a day to `daily_totals`; return False if it holds them already.
 
-    The first refresh also takes the records without a day of filing, and a missed night is caught
-    up by the next. With None for the day, all remaining records are added and the table is closed.
-    Earlier filings are skipped by the scan; a late record simply adds to its old arrival date. The
-    day is published in one step with the totals, so a repeated night does nothing but return False.
+    The very first refresh starts the table from all earlier filings and those without a day. After
+    that, the scan skips other days, and missed nights can be made up for in any order.
     """
     table = warehouse.table("daily_totals")
-    current = table.version()
-    done, through = current.notes.get("filed_through"), last_day and f"{last_day:%Y%m%d}"
-    if current.number and (done is None or (through is not None and through <= done)):
-        log.info("Skipped the filings through %s: they have been added before", last_day)
+    filed, filing_day = F.col("dtadfile"), f"{day:%Y%m%d}"
+    if not table.exists():
+        earlier = records.where(filed.isNull() | (filed < filing_day))
+        table.replace(daily_totals(shape_fact(earlier)), {"first_night": filing_day})
+    if filing_day < table.version().notes["first_night"]:
+        log.info("Skipped %s: the totals were started with it", filing_day)
         return False
+    return add_batch(warehouse, filing_day, records.where(filed == filing_day))
+
 
-    filed = F.col("dtadfile")
-    due = F.lit(True) if through is None else filed <= through
-    due = due & (filed > done) if current.number else due | filed.isNull()
-    totals = daily_totals(shape_fact(records.where(due)))
-    if current.number:
-        totals = add_totals(totals, table.read(current), ["arrival_date", "arrival_port"])
-    table.replace(totals, {"filed_through": through})
+def add_batch(warehouse: Warehouse, name: str, records: DataFrame) -> bool:
+    """Add any batch of records to `daily_totals`, unless one of that name is in it already.
+
+    A late record simply adds to its old arrival date. The batch's name is published in one step
+    with the totals, so no restart can add it twice.
+    """
+    table = warehouse.table("daily_totals")
+    current = table.version()
+    if name in current.notes:
+        log.info("Skipped batch %s: it has been merged before", name)
+        return False
+    key = ["arrival_date", "arrival_port"]
+    totals = add_totals(table.read(current), daily_totals(shape_fact(records)), key)
+    table.replace(totals, {name: "merged"})
     return True
 
 

@@ -164,9 +164,11 @@ def dashboard_daily_refresh(
     The totals start from the filings before `since`. Two nights follow, and then all the rest.
     """
     records, warehouse = RawTables(spark, source)["arrival_records"], Warehouse(spark)
-    eve, second_night = since - timedelta(days=1), since + timedelta(days=1)
-    for last_day in (eve, since, second_night, second_night, None):
-        dashboard.refresh_through(warehouse, records, last_day)
+    second_night = since + timedelta(days=1)
+    for day in (since, second_night, second_night):
+        dashboard.refresh_day(warehouse, records, day)
+    rest = records.where(f"dtadfile > '{since:%Y%m%d}' AND dtadfile <> '{second_night:%Y%m%d}'")
+    dashboard.add_batch(warehouse, "rest", rest)
     return warehouse["daily_totals"]
 
 

@@ -227,6 +227,19 @@ def test_a_validated_load_can_be_repeated_and_a_mended_file_leaves_quarantine(sp
     assert_rows(verdicts.where("table_name = 'quarantine'"), [("quarantine", 0, True)])
 
 
+def test_replacing_a_month_also_releases_its_quarantined_records(raw, warehouse):
+    assert loads.load_validated(warehouse, raw["arrival_records"]).count() == 1
+    loads.load_month(raw, warehouse, JAN, replace=True)
+    assert warehouse["quarantine"].isEmpty()
+    require_reconciled(warehouse, raw["arrival_records"])
+
+
+def test_history_fills_a_fact_that_is_there_but_empty(raw, warehouse):
+    warehouse.table("fact").append(warehouse.fact_so_far())
+    loads.load_history(raw, warehouse)
+    assert_rows(rows_per_file(warehouse), [(JAN, 3), (FEB, 3), (APR, 1)])
+
+
 def test_reconciliation_tells_missing_repeated_and_changed_files(spark, warehouse):
     may, june, july = (date(2016, month, 1) for month in (5, 6, 7))
     unchanged = [record(1), record(2, i94mode=None), record(1, FEB), record(2, FEB)]
