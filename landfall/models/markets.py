@@ -113,8 +113,11 @@ def travel_pattern_rules(
     kinds of condition are then added up from those counts.
     """
     going = fact.where("destination_state IS NOT NULL")
-    destinations = count_by(going, "destination_state", name="bound_there").withColumn(
-        "everyone", F.sum("bound_there").over(Window.partitionBy())
+    counts = count_by(going, *RULE_COLUMNS, "destination_state")
+    destinations = (
+        counts.groupBy("destination_state")
+        .agg(F.sum("visitors").alias("bound_there"))
+        .withColumn("everyone", F.sum("bound_there").over(Window.partitionBy()))
     )
     conditions = [
         [*chosen, "destination_state"]
@@ -126,8 +129,7 @@ def travel_pattern_rules(
     )
     meeting_condition = F.sum("visitors").over(Window.partitionBy(RULE_COLUMNS))
     return (
-        count_by(going, *RULE_COLUMNS, "destination_state")
-        .groupingSets(conditions, *RULE_COLUMNS, "destination_state")
+        counts.groupingSets(conditions, *RULE_COLUMNS, "destination_state")
         .agg(F.sum("visitors").alias("visitors"), F.expr(fixes_values).alias("valid"))
         .where("valid")
         .withColumn("confidence", F.col("visitors") / meeting_condition)

@@ -6,8 +6,8 @@ WITH chosen AS (
         PARTITION BY state_code ORDER BY gdp DESC NULLS LAST, region_name NULLS LAST) = 1
 ),
 regions AS (
-    SELECT region_name, count(*) AS states, sum(gdp)::BIGINT AS gdp, sum(visitors)::BIGINT
-        AS visitors
+    SELECT region_name, count(*) AS states, sum(gdp)::BIGINT AS gdp,
+        sum(visitors)::BIGINT AS visitors
     FROM chosen
     GROUP BY region_name
 )

@@ -13,6 +13,6 @@ steps AS (
     WHERE ended
     GROUP BY visa, duration
 )
-SELECT *, product(1 - departed / at_risk) OVER (PARTITION BY visa ORDER BY stay_days)
-    AS still_present
+SELECT *,
+    product(1 - departed / at_risk) OVER (PARTITION BY visa ORDER BY stay_days) AS still_present
 FROM steps

@@ -120,8 +120,7 @@ label_entries AS (
     SELECT line.line_no, heading.line_text AS heading,
         regexp_replace(trim(split_part(line.line_text, '=', 1), ' ;' || chr(9)),
                        '^''(.*)''$', '\1', 's') AS code,
-        regexp_replace(trim(substr(line.line_text, strpos(line.line_text, '=') + 1),
-            ' ;' || chr(9)),
+        regexp_replace(trim(line.line_text[strpos(line.line_text, '=') + 1:], ' ;' || chr(9)),
                        '^''(.*)''$', '\1', 's') AS label
     FROM label_lines AS line
     ASOF JOIN (SELECT * FROM label_lines WHERE line_text LIKE '/*%') AS heading
