@@ -35,19 +35,21 @@ def code_usage(fact: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFram
 
     The fact is scanned once for all dimensions.
     """
+    columns = sorted({STAR_KEYS[dimension][0] for dimension in code_lists})
+    counts = fact.groupingSets([[name] for name in columns], *columns).agg(
+        F.count("*").alias("fact_rows"),
+        *((F.grouping(name) == 0).alias(f"by_{name}") for name in columns),
+    )
     usages, listed = [], []
     for dimension, rows in code_lists.items():
-        fact_column, code = STAR_KEYS[dimension]
-        label = F.lit(dimension).alias("dimension")
-        usage = F.struct(label, _as_text(fact, fact_column).alias("code"))
-        usages.append(F.when(F.grouping(fact_column) == 0, usage))
-        listed.append(rows.select(label, F.col(code).cast("string"), F.lit(1), F.lit(0)))
-
-    columns = sorted({STAR_KEYS[dimension][0] for dimension in code_lists})
+        fact_column, own_column = STAR_KEYS[dimension]
+        label, code = F.lit(dimension).alias("dimension"), _as_text(fact, fact_column).alias("code")
+        usages.append(F.struct(label, code, F.col(f"by_{fact_column}").alias("applies")))
+        listed.append(rows.select(label, F.col(own_column).cast("string"), F.lit(1), F.lit(0)))
     used = (
-        fact.groupingSets([[name] for name in columns], *columns)
-        .agg(F.array_compact(F.array(*usages)).alias("codes"), F.count("*").alias("fact_rows"))
-        .selectExpr("inline(codes)", "0 AS entries", "fact_rows")
+        counts.select(F.inline(F.array(*usages)), "fact_rows")
+        .where("applies")
+        .selectExpr("dimension", "code", "0 AS entries", "fact_rows")
     )
     return (
         reduce(DataFrame.union, listed, used)
