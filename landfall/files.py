@@ -1,10 +1,11 @@
 """Folders and small control files on any file system that Spark can reach.
 
 Everything goes through Hadoop's file system API, so a path may be local, on HDFS or in an object
-store. Nothing here deletes or overwrites.
+store. Nothing here overwrites, and only `temporary_folder` deletes: the folder that it made itself.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -107,3 +108,15 @@ def create_text(spark: SparkSession, folder: str, name: str, content: str) -> No
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{join(folder, name)} was created by another writer")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below `parent` that is removed, with all it holds, when the block ends."""
+    folder = join(parent, f"temporary-{uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

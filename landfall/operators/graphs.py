@@ -7,7 +7,7 @@ most one pass. Only a number that decides whether to go on ever leaves the clust
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.session import checkpointed
+from landfall.session import Keep, checkpointed, interim_tables
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -45,14 +45,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris and others, "Connected Components in MapReduce and Beyond" (2014): the number of passes
     grows with the logarithm of a component's size, and the number of links never grows.
     """
-    links = checkpointed(_downward(links))
-    while not _is_star_forest(links):
-        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        upward = _with_lowest(both_ways).where("other > node")
-        links = upward.selectExpr("other AS node", "lowest AS other")
-        relinked = _with_lowest(links).selectExpr("IF(other = lowest, node, other)", "lowest")
-        links = checkpointed(_downward(relinked))
-    return links.toDF("node", "component")
+    with interim_tables(links.sparkSession) as keep:
+        links = keep(_downward(links))
+        while not _is_star_forest(links):
+            both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+            upward = _with_lowest(both_ways, keep).where("other > node")
+            links = upward.selectExpr("other AS node", "lowest AS other")
+            lowered = _with_lowest(links, keep)
+            links = keep(_downward(lowered.selectExpr("IF(other = lowest, node, other)", "lowest")))
+        return checkpointed(links.toDF("node", "component"))
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -65,10 +66,11 @@ def _downward(links: DataFrame) -> DataFrame:
     )
 
 
-def _with_lowest(links: DataFrame) -> DataFrame:
+def _with_lowest(links: DataFrame, keep: Keep) -> DataFrame:
     """Links plus the smallest of their node and its partners."""
     lowest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
-    return links.join(lowest, "node")
+    # Spark splits a hub's links over many tasks only if the other side is a table of its own.
+    return links.join(keep(lowest), "node")
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -17,6 +17,7 @@ from landfall import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,11 +45,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that the cluster names in `spark.checkpoint.dir`.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -56,7 +53,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
         root = context.getCheckpointDir()
-    return files.join(root, "landfall", f"{purpose}-{uuid4().hex}")
+    return files.join(root, "landfall")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
+    return files.join(_scratch_root(spark), f"{purpose}-{uuid4().hex}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -65,10 +70,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
     true size of the rows, so that later joins broadcast them only if they really are small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "checkpoint")
+    return _written(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `checkpointed` whose tables are removed when the block ends.
+
+    It is for the passes of a job. What the job returns must not depend on them any more.
+    """
+    with files.temporary_folder(spark, _scratch_root(spark)) as folder:
+        yield lambda rows: _written(rows, files.join(folder, uuid4().hex))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def literal_frame(
