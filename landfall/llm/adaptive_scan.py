@@ -60,13 +60,14 @@ class Scan:
     """The best `count` candidates of some queries over the lists scanned so far.
 
     `scores` and `ids` have a row per query, best first; unused places score minus infinity.
+    `blocks_compared` counts the work done, in blocks of pairs.
     """
 
     def __init__(self, queries: Vectors, count: int, shares: np.ndarray):
         self.queries, self.shares = queries, shares
         self.scores = np.full((len(queries.ids), count), -np.inf)
         self.ids = np.zeros(self.scores.shape, np.int64)
-        self.fully_scored = 0
+        self.blocks_compared = 0
 
     def probe(self, askers: np.ndarray, candidates: Vectors) -> None:
         """Scan one list for the queries in the given rows."""
@@ -76,7 +77,6 @@ class Scan:
             # Adding in the order of the dimensions gives equal vectors exactly equal scores.
             products = self.queries.originals[rows] * candidates.originals[found]
             scores = products.cumsum(axis=1, out=products)[:, -1]
-            self.fully_scored += len(scores)
             good = scores >= self.scores[rows, -1]
             self._admit(rows[good], candidates.ids[found[good]], scores[good])
 
@@ -90,10 +90,12 @@ class Scan:
         distances = _squares(own)[:, None] + _squares(other) - 2 * own @ other.T
         is_other = queries.ids[askers, None] != candidates.ids
         alive = is_other & (distances <= allowed * self.shares[0])
+        self.blocks_compared += alive.size
         rows, found = np.nonzero(alive)
         rows, distances, allowed = askers[rows], distances[alive], allowed[alive]
 
         for own, other, share in zip(queries.blocks[1:], candidates.blocks[1:], self.shares[1:]):
+            self.blocks_compared += len(rows)
             distances += _squares(own.take(rows, axis=0) - other.take(found, axis=0))
             alive = np.flatnonzero(distances <= allowed * share)
             rows, found, distances, allowed = (x[alive] for x in (rows, found, distances, allowed))

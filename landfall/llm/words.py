@@ -51,7 +51,7 @@ def verbatim_words(texts: pa.Array) -> Words:
 
 
 def normalised_words(texts: pa.Array) -> Words:
-    """Runs of letters, marks and digits of any script, in lower case and normal form NFKC.
+    """Runs of letters, marks and digits of any script, in lower case and normal form NFKD.
 
     In scripts that are written without spaces, each character counts as a word.
     """
@@ -70,7 +70,7 @@ def normalised_words(texts: pa.Array) -> Words:
     firsts = wide[edges[:-1][alone]]
     breaks = np.concatenate([offsets, firsts, firsts + widths[alone]])
     spellings, *places = _cut(data, offsets, inside, breaks)
-    return Words(pc.utf8_lower(pc.utf8_normalize(spellings, "NFKC")), *places)
+    return Words(pc.utf8_lower(pc.utf8_normalize(spellings, "NFKD")), *places)
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> tuple:
