@@ -29,7 +29,7 @@ from landfall.llm.rans import FrequencyTable, decode_block, encode_block
 from landfall.llm.tokenizing import TextEncoder
 
 SHARD_BYTES = 256 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BLOCKS, _MANIFEST = "blocks", "manifest.json"
 _CONTENTS = "doc_ids array<long>, lengths array<long>"

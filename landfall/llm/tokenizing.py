@@ -5,20 +5,28 @@ text may be cut wherever that pattern is sure to split, and the ids of its piece
 exactly the ids of the text. Most pieces have been seen before, and their ids are remembered.
 """
 
-import json
-from itertools import chain, repeat
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from landfall.llm.arrays import offsets_of, ranges, utf8_bytes, utf8_strings
+from landfall.llm.arrays import offsets_of, ranges, scrambled, utf8_bytes, utf8_strings
 
-# A task forgets all pieces once they take about this much memory.
-MEMO_BYTES = 128 << 20
-_ENTRY_BYTES = 120
-_PIECES_PER_CALL = 4096
+# The memory has a fixed size: so many slots, each for one piece of few bytes and few ids.
+MEMO_SLOTS = 1 << 20
+_KEY_BYTES, _SLOT_IDS = 24, 12
+
+# A word of Latin or basic Cyrillic letters, which the split pattern leaves whole.
+_ONE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+\z"
+# How a byte-level vocabulary spells bytes: printable ones as they are, the others from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_BYTE_SPELLING = dict(enumerate(range(256))) | dict(zip(_UNPRINTABLE, count(0x100)))
 
 # Kinds of bytes, as bit flags. A byte is visible if it cannot start a white-space character: the
 # four exceptions are the first bytes of Unicode's further spaces in UTF-8.
@@ -45,28 +53,53 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        splitter = self._tokenizer.pre_tokenizer
         self._may_cut = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
         )
-        self._forget()
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added_tokens = [token.content for token in added.values()]
+        self._memo = _Memo(np.min_scalar_type(max([self._tokenizer.get_vocab_size(), *added])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that bound each text. Null is empty."""
         data, offsets = utf8_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = utf8_strings(data, cuts).dictionary_encode()
-        entries = self._entries(pieces.dictionary)
-        starts, ends = self._bounds[entries], self._bounds[entries + 1]
+        keys = _keys(pieces.dictionary)
+        remembered, lengths = self._memo.recall(keys)
+        starts, new = np.arange(len(keys)) * _SLOT_IDS, np.flatnonzero(lengths == 0)
+
+        encoded = list(self._ask_tokenizer(pieces.dictionary.take(new)))
+        new_ids = np.fromiter(chain.from_iterable(encoded), remembered.dtype)
+        lengths[new] = list(map(len, encoded))
+        starts[new] = remembered.size + offsets_of(lengths[new])[:-1]
+        self._memo.remember(keys[new], new_ids, lengths[new])
+
         which = pieces.indices.to_numpy().astype(np.intp)
-        lengths = (ends - starts)[which]
-        ids = self._ids[ranges(starts[which], lengths)]
-        return ids, offsets_of(lengths)[cuts.searchsorted(offsets)]
+        ids = np.append(remembered, new_ids)[ranges(starts[which], lengths[which])]
+        return ids, offsets_of(lengths[which])[cuts.searchsorted(offsets)]
+
+    def _ask_tokenizer(self, pieces: pa.Array) -> Iterator[list[int]]:
+        """Each piece's ids. A single word needs no splitting and goes straight to the merges."""
+        is_word = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & ~self._holds_added_token(pieces) & self._may_cut
+        merge = self._tokenizer.model.tokenize
+        for piece, single in zip(pieces.to_numpy(zero_copy_only=False), is_word.tolist()):
+            if single:
+                spelt = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+                yield [token.id for token in merge(spelt)]
+            else:
+                yield self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _holds_added_token(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for token in self._added_tokens:
+            found |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        return found
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -79,40 +112,50 @@ class TextEncoder:
             is_cut[1:-1] = word_ends | last_blank & (data[:-1] == ord("\n"))
             is_cut[:-2] |= last_blank
             # The library finds added tokens before it splits, so such a text must stay whole.
-            for token in self._added_tokens:
-                for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    is_cut[offsets[row] : offsets[row + 1]] = False
+            for row in np.flatnonzero(self._holds_added_token(texts)):
+                is_cut[offsets[row] : offsets[row + 1]] = False
             # A text's last byte was judged above by the first byte of the next text.
             is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _entries(self, pieces: pa.Array) -> np.ndarray:
-        """The number under which each of some distinct pieces is remembered, from now on."""
-        if self._memo_bytes > MEMO_BYTES:
-            self._forget()
-        spellings = pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, spellings, repeat(-1)), np.int64)
-        is_new = entries < 0
-        new = spellings[is_new]
-        numbers = range(len(self._known), len(self._known) + len(new))
-        entries[is_new] = numbers
-        self._known.update(zip(new, numbers))
-
-        ids, lengths = [self._ids], []
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            some = [piece.decode() for piece in new[first : first + _PIECES_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.extend(map(len, encoded))
-        ends = len(self._ids) + np.cumsum(lengths, dtype=np.int64)
-        self._ids, self._bounds = np.concatenate(ids), np.append(self._bounds, ends)
-        self._memo_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + 4 * sum(lengths)
-        return entries
-
-    def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self._bounds = np.zeros(1, np.int64)
-        self._memo_bytes = 0
+
+def _keys(pieces: pa.Array) -> np.ndarray:
+    """Each piece's leading bytes and, in the last byte, its length, as a row of 64-bit integers."""
+    data, offsets = utf8_bytes(pieces)
+    keys = _padded_rows(data, np.diff(offsets), _KEY_BYTES)
+    keys[:, -1] = np.minimum(np.diff(offsets), _KEY_BYTES)
+    return keys.view(np.uint64)
+
+
+def _padded_rows(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Successive runs of values as rows that are cut or filled up with zeros."""
+    windows = sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[offsets_of(lengths)[:-1]] * (np.arange(width) < lengths[:, None])
+
+
+class _Memo:
+    """The ids of recent pieces. A piece has one possible slot, and displaces what is there."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((MEMO_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((MEMO_SLOTS, _SLOT_IDS), id_type)
+        self._lengths = np.zeros(MEMO_SLOTS, np.uint8)
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of ids for each key, and how many of them are its own: 0 if it is not known."""
+        slots = self._slots(keys)
+        known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        return self._ids.take(slots, axis=0), self._lengths[slots] * known.astype(np.int64)
+
+    def remember(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Store those pieces whose whole text fits a key and whose ids fit a slot."""
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] < _KEY_BYTES) & (lengths <= _SLOT_IDS))
+        slots, firsts = np.unique(self._slots(keys[fitting]), return_index=True)
+        chosen = fitting[firsts]
+        self._keys[slots], self._lengths[slots] = keys[chosen], lengths[chosen]
+        self._ids[slots] = _padded_rows(ids, lengths, _SLOT_IDS)[chosen]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        mixed = reduce(lambda so_far, part: scrambled(so_far + part), keys.T, np.uint64(0))
+        return (mixed % np.uint64(len(self._keys))).astype(np.intp)

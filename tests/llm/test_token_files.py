@@ -72,7 +72,7 @@ def test_damage_a_wrong_table_and_an_uncounted_id_are_noticed():
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 100_000)
+    monkeypatch.setattr(tokenizing, "MEMO_SLOTS", 500)
     plain, chance = Tokenizer.from_file(tokenizer_file(name)), random.Random(8)
     encoder = TextEncoder(plain.to_str())
     for _ in range(40):
