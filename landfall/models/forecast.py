@@ -12,10 +12,6 @@ from landfall.functions.dates import shift_month
 # A port's own seasonal pattern counts as much as the national one at this many expected arrivals.
 SEASONAL_CAUTION = 20.0
 
-# No day counts for more than this many times the port's ninth decile. A greater load is a one-off,
-# such as a batch that was delivered over and over, and says nothing about the coming month.
-OUTLIER_FACTOR = 5
-
 # Growth compares days that are 52 weeks apart, so that their weekdays agree.
 YEAR_DAYS = 364
 
@@ -32,13 +28,18 @@ class NationalPattern:
     weekday_factors: list[float]
 
 
-def forecast_month(port_days: DataFrame, history_start: date, month: date) -> DataFrame:
+def forecast_month(
+    port_days: DataFrame, history_start: date, month: date, clip_factor: float | None = None
+) -> DataFrame:
     """Per port with history and day of the month: its `expected` and its median (`forecast`) load.
 
     `port_days` has visitors per arrival_port and arrival_date; only days from `history_start` up to
     the month are used. The model multiplies a port's mean day by its seasonal ratio, the national
     weekday factor and the national growth on the year before. The seasonal ratio comes from the
     same month a year earlier or, with less history, from the last four weeks.
+
+    Every day counts in full. Where the history is known to hold one-offs, such as a batch that was
+    delivered over and over, `clip_factor` limits a day to so many times its port's ninth decile.
     """
     month = month.replace(day=1)
     history = _days(history_start, month)
@@ -49,8 +50,9 @@ def forecast_month(port_days: DataFrame, history_start: date, month: date) -> Da
         season = history[-28:]
 
     known = port_days.where(F.col("arrival_date").between(history[0], history[-1]))
-    busy_day = F.percentile("visitors", 0.9).over(Window.partitionBy("arrival_port"))
-    known = known.withColumn("visitors", F.least("visitors", OUTLIER_FACTOR * busy_day))
+    if clip_factor is not None:
+        busy_day = F.percentile("visitors", 0.9).over(Window.partitionBy("arrival_port"))
+        known = known.withColumn("visitors", F.least("visitors", clip_factor * busy_day))
     nation = _national_pattern(known, history, season)
     mean_day = F.sum("visitors") / len(history)
     level = mean_day * nation.growth

@@ -56,12 +56,13 @@ def port_arrivals_forecast(
     folder: str,
     month: date = date(2017, 12, 1),
     history_start: date = date(2016, 1, 1),
+    clip_factor: float | None = None,
 ) -> DataFrame:
     """How many will arrive at each port on each day of a month? Forecast and actual counts."""
     days = checkpointed(port_days(open_star(spark, folder)["fact"]))
     actual = days.where(days.arrival_date >= month.replace(day=1))
     return (
-        forecast.forecast_month(days, history_start, month)
+        forecast.forecast_month(days, history_start, month, clip_factor)
         .join(actual, ["arrival_port", "arrival_date"], "left")
         .selectExpr("arrival_port", "arrival_date", "nvl(visitors, 0) AS actual", "forecast")
     )

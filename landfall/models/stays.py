@@ -12,15 +12,16 @@ from landfall.session import checkpointed
 # What is known at the border and bears on the length of a stay.
 FEATURES = ["visa_type", "visa_classification", "arrival_mode", "immigrant_country"]
 
-# The most feature values that get a coefficient. Rarer ones are treated like unseen ones.
-MAX_COEFFICIENTS = 2000
+# CountVectorizer cuts its vocabulary unless it is given the greatest possible size.
+_WHOLE_VOCABULARY = 2**31 - 1
 
 
 def fit_stay_model(training: DataFrame, shrinkage: float = 0.002) -> PipelineModel:
     """Fit a ridge regression of log(1 + `stay_days`) on the features, ignoring negative stays.
 
     Records are first reduced to one weighted row per combination of features, which gives the same
-    coefficients as fitting on every record. The model can be saved and loaded like any in MLlib.
+    coefficients as fitting on every record. Every value that occurs gets a coefficient. The model
+    can be saved and loaded like any in MLlib.
     """
     groups = checkpointed(
         training.where("stay_days >= 0")
@@ -32,9 +33,9 @@ def fit_stay_model(training: DataFrame, shrinkage: float = 0.002) -> PipelineMod
         no_stay = SQLTransformer(statement="SELECT *, 0.0D AS prediction FROM __THIS__")
         return PipelineModel([no_stay])
     encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=MAX_COEFFICIENTS
+        inputCol="traits", outputCol="features", vocabSize=_WHOLE_VOCABULARY
     ).fit(groups)
-    regression = LinearRegression(weightCol="stays", regParam=shrinkage, solver="normal")
+    regression = LinearRegression(weightCol="stays", regParam=shrinkage, solver="l-bfgs")
     return PipelineModel([encoder, regression.fit(encoder.transform(groups))])
 
 

@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from landfall import files
 from landfall.functions.text import as_date, as_int, as_number, is_filled
-from landfall.schemas import RAW_SCHEMAS, text_schema
-from landfall.sources.delimited import LAYOUTS, Layout
+from landfall.schemas import RAW_SCHEMAS
+from landfall.sources.delimited import LAYOUTS
 
 # The feeds of a delivery that are delimited files, with the raw table whose layout each has.
 DELIMITED_FEEDS = {
@@ -22,9 +22,6 @@ DELIMITED_FEEDS = {
 }
 JSON_FEED = "cities"
 
-# Spark's CSV parser fails the job on a line with more fields than this.
-_MAX_FIELDS = 20480
-
 
 def read_numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of text files: file_path, line_no from 1 in each file, and line_text.
@@ -69,27 +66,32 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields(lines: DataFrame, feed: str) -> DataFrame:
-    """A feed's data lines as text fields; a line with too few or too many is malformed."""
+    """A feed's data lines as text fields; a line with too few or too many is malformed.
+
+    One rule holds for lines of any length. A field is quoted if it starts with a quote and has a
+    closing one with only spaces after it; a doubled quote inside stands for one. Any other field
+    runs to the next separator, and its quotes are plain text.
+    """
     layout = LAYOUTS[DELIMITED_FEEDS[feed]]
-    parsed = F.from_csv(
-        _without_surplus_fields(layout),
-        text_schema(*layout.columns, "bad_line").simpleString(),
-        {**layout.options, "columnNameOfCorruptRecord": "bad_line"},
-    )
-    return (
-        lines.where((lines.feed == feed) & (lines.line_no > 1) & is_filled("line_text"))
-        .withColumn("fields", parsed)
-        .selectExpr("file_name", "line_no", "fields.*", "fields.bad_line IS NOT NULL AS malformed")
-    )
+    separator, quote = layout.separator, layout.quote
+    quoted = f"{quote}((?:[^{quote}]++|{quote}{quote})*+){quote} *"
+    field = f"(?:{quoted}|([^{separator}]*+))[{separator}]"
+    closed = F.concat("line_text", F.lit(separator))
 
+    def value(position: int) -> Column:
+        unescaped = F.replace(F.get("inside_quotes", position), F.lit(quote * 2), F.lit(quote))
+        return F.nullif(F.concat(unescaped, F.get("bare", position)), F.lit(""))
 
-def _without_surplus_fields(layout: Layout) -> Column:
-    """The line; if it is long enough to overrun the parser, with its ignored fields made one."""
-    separator, quote = f"[{layout.separator}]", layout.quote
-    field = f"(?:{quote}[^{quote}]*+{quote})*+[^{layout.separator}]*+"
-    declared_fields = rf"(?s)\A((?:{field}{separator}){{{len(layout.columns)}}}).*"
-    return F.when(F.octet_length("line_text") < _MAX_FIELDS, F.col("line_text")).otherwise(
-        F.regexp_replace("line_text", declared_fields, "$1")
+    return (
+        lines.where((lines.feed == feed) & (lines.line_no > 1) & is_filled("line_text"))
+        .withColumn("inside_quotes", F.regexp_extract_all(closed, F.lit(field), 1))
+        .withColumn("bare", F.regexp_extract_all(closed, F.lit(field), 2))
+        .select(
+            "file_name",
+            "line_no",
+            *(value(position).alias(name) for position, name in enumerate(layout.columns)),
+            (F.size("bare") != len(layout.columns)).alias("malformed"),
+        )
     )
 
 
@@ -130,7 +132,7 @@ def parse_countries(lines: DataFrame) -> DataFrame:
 
 def parse_states(lines: DataFrame) -> DataFrame:
     """Entries of the state lists, whose fields are separated by an equals sign."""
-    return _fields(lines, "states").drop("bad_line")
+    return _fields(lines, "states")
 
 
 def parse_port_lists(lines: DataFrame) -> DataFrame:

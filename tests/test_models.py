@@ -49,6 +49,19 @@ def test_a_stay_model_can_be_saved_and_handles_unseen_codes(spark, tmp_path):
     assert all(9 < days < 99 for days in unseen)
 
 
+def test_every_one_of_very_many_feature_values_gets_a_coefficient(spark):
+    training = spark.range(55_000).selectExpr(
+        *(f"'same' AS {name}" for name in stays.FEATURES if name != "visa_classification"),
+        "IF(id < 5000, string(id), 'common') AS visa_classification",
+        "IF(id < 5000, 3, 200) AS stay_days",
+    )
+    model = stays.fit_stay_model(training)
+    assert len(model.stages[1].coefficients) == 5001 + 3
+    asked = training.where("visa_classification IN ('17', 'common')").distinct()
+    for row in stays.predict_stays(model, asked).collect():
+        assert row.predicted_days == pytest.approx(row.stay_days, rel=0.05)
+
+
 def test_predicted_destinations_beat_each_ports_commonest_state(spark, medium):
     fact = derive_star(spark, medium)["fact"]
     earlier = fact.where(F.col("arrival_date") < TRAIN_BEFORE)
@@ -135,12 +148,14 @@ def test_the_forecast_recovers_weekdays_season_and_growth(spark, start, growth):
     assert all(row.forecast == pytest.approx(load(row.arrival_date), rel=0.05) for row in rows)
 
 
-def test_one_freak_day_hardly_moves_the_forecast(spark):
+def test_a_yearly_peak_counts_in_full_unless_clipping_is_asked_for(spark):
     days = [JAN + timedelta(days=offset) for offset in range((DECEMBER - JAN).days)]
     history = [("AAA", day, 10**6 if day == date(2016, 12, 6) else 100) for day in days]
-    columns = "arrival_port string, arrival_date date, visitors long"
-    forecasts = forecast.forecast_month(literal_frame(spark, history, columns), JAN, DECEMBER)
-    assert all(100 <= row.forecast <= 120 for row in forecasts.collect())
+    history = literal_frame(spark, history, "arrival_port string, arrival_date date, visitors long")
+    whole = forecast.forecast_month(history, JAN, DECEMBER)
+    assert sum(row.forecast for row in whole.collect()) > 0.8 * 10**6
+    clipped = forecast.forecast_month(history, JAN, DECEMBER, clip_factor=5)
+    assert all(100 <= row.forecast <= 120 for row in clipped.collect())
 
 
 def assert_settled(countries: list, segments: int) -> None:

@@ -158,6 +158,22 @@ def test_delivered_files_are_parsed_and_bad_lines_flagged(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("length", [5, 30_000])
+def test_a_line_is_split_by_the_same_rule_at_any_length(spark, length):
+    # The faulty lines are made up for the test.
+    name, quotes = "N" * length, "'" * length
+    parsed_as = {
+        f"1|'{name}": (f"'{name}", False),
+        f"1|'AB|{name}": ("'AB", True),
+        f"1|'AB|{name}'  ": (f"AB|{name}", False),
+        f"1|'{quotes}{quotes}'": (quotes, False),
+        f"1|{name}{'|' * length}": (name, True),
+    }
+    delivered = [("list", 2, "countries", line) for line in parsed_as]
+    parsed = lines.parse_countries(raw_frame(spark, "delivered_lines", delivered))
+    assert_rows(parsed.select("country", "malformed"), parsed_as.values())
+
+
 def test_a_delivery_may_hold_nothing_but_port_lists(spark, tmp_path):
     (tmp_path / "cities").mkdir()
     (tmp_path / "cities" / "ports + 5% é.json").write_text('[{"city_code": "AAA"}]')
