@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregates.
 
 Each pass is written to the shared scratch space, so plans stay short and a lost executor costs at
-most one pass. Only a number that decides whether to go on ever leaves the cluster.
+most one pass. Only the result stays there, and only a number that decides whether to go on ever
+leaves the cluster.
 """
 
 from pyspark.sql import DataFrame
@@ -16,26 +17,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns code, `final` and `hops`; both are null where the chain runs into a loop. Each pass
     doubles the distance covered, so a chain of n links takes about log2(n) passes.
     """
-    paths = checkpointed(
-        links.selectExpr("code", "successor AS final", "1L AS hops", "false AS ended")
-    )
-    unfinished = None
-    while True:
-        onward = paths.toDF("final", "next_final", "next_hops", "next_ended")
-        paths = checkpointed(
-            paths.join(onward, "final", "left").selectExpr(
-                "code",
-                "coalesce(next_final, final) AS final",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_ended, true) AS ended",
-            )
-        )
+    with interim_tables(links.sparkSession) as keep:
+        paths = keep(links.selectExpr("code", "successor AS final", "1L AS hops", "false AS ended"))
+        earlier, unfinished = None, -1
         # An unfinished chain with an end always has a code that the next pass finishes.
-        earlier, unfinished = unfinished, paths.where("NOT ended").count()
-        if unfinished in (0, earlier):
-            return paths.selectExpr(
-                "code", "IF(ended, final, NULL) AS final", "IF(ended, hops, NULL) AS hops"
+        while unfinished not in (0, earlier):
+            onward = paths.toDF("final", "next_final", "next_hops", "next_ended")
+            paths = keep(
+                paths.join(onward, "final", "left").selectExpr(
+                    "code",
+                    "coalesce(next_final, final) AS final",
+                    "hops + coalesce(next_hops, 0) AS hops",
+                    "coalesce(next_ended, true) AS ended",
+                )
             )
+            earlier, unfinished = unfinished, paths.where("NOT ended").count()
+        ends = "IF(ended, final, NULL) AS final", "IF(ended, hops, NULL) AS hops"
+        return checkpointed(paths.selectExpr("code", *ends))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -94,8 +92,6 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    moves = checkpointed(_moves(nodes, edges, damping))
-    scores = moves.where("source.is_hub").selectExpr("target AS place", "chance AS score")
 
     def step(current: DataFrame) -> DataFrame:
         moved = moves.join(current.withColumnRenamed("place", "source"), "source")
@@ -104,17 +100,20 @@ def pagerank(
     def total(parts: DataFrame) -> DataFrame:
         return parts.groupBy("place").agg(F.sum("score").alias("score"))
 
-    change = 1.0
-    while change > tolerance:
-        for _ in range(steps_per_pass):
-            scores = total(step(scores))
-        scores = checkpointed(scores)
-        differences = total(step(scores).union(scores.selectExpr("place", "-score")))
-        change = differences.selectExpr("coalesce(sum(abs(score)), 0.0D)").first()[0]
-
-    scores = scores.where("NOT place.is_hub")
-    overall = scores.select(F.sum("score")).scalar()
-    return scores.select("place.node", (F.col("score") / overall).alias("score"))
+    with interim_tables(nodes.sparkSession) as keep:
+        moves = keep(_moves(nodes, edges, damping))
+        scores = moves.where("source.is_hub").selectExpr("target AS place", "chance AS score")
+        change = 1.0
+        while change > tolerance:
+            for _ in range(steps_per_pass):
+                scores = total(step(scores))
+            scores = keep(scores)
+            differences = total(step(scores).union(scores.selectExpr("place", "-score")))
+            change = differences.selectExpr("coalesce(sum(abs(score)), 0.0D)").first()[0]
+
+        scores = scores.where("NOT place.is_hub")
+        overall = scores.select(F.sum("score")).scalar()
+        return checkpointed(scores.select("place.node", (F.col("score") / overall).alias("score")))
 
 
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
