@@ -14,10 +14,10 @@ from landfall.audits import queries as audit_queries
 from landfall.models import queries as model_queries
 from landfall.plans import dashboard, loads, rewrites
 from landfall.plans import queries as plan_queries
-from landfall.plans.corrections import merge_corrections
+from landfall.plans.corrections import merge_deliveries
 from landfall.plans.database import load_database
 from landfall.plans.dimensions import build_dimensions, build_report
-from landfall.plans.monthly import run_month
+from landfall.plans.monthly import run_month, run_night
 from landfall.plans.quality import DataQualityError, check_warehouse
 from landfall.plans.reconciliation import require_reconciled
 from landfall.reports import queries as report_queries
@@ -25,7 +25,7 @@ from landfall.session import build_session
 from landfall.sources import queries as source_queries
 from landfall.sources.months import month_slice
 from landfall.sources.raw import RawTables
-from landfall.star import DIMENSIONS, DerivedStar, Warehouse
+from landfall.star import DIMENSIONS, MAY_BE_EMPTY, DerivedStar, StaleTableError, Warehouse
 from landfall.streaming import jobs
 from landfall.streaming import queries as live_queries
 from landfall.streaming.runner import watch_landing
@@ -52,6 +52,7 @@ FOLDER_KINDS = {"source": "source", "warehouse_folder": "warehouse", "folder": "
 
 # How a query's parameter is read from the command line, by its type. Others stay text.
 SETTING_PARSERS = {date: date.fromisoformat, int: int, float: float}
+SETTING_PARSERS |= {kind | None: parse for kind, parse in SETTING_PARSERS.items()}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -75,6 +76,11 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_month(spark, _raw(spark, args), args.warehouse, args.date, args.replace)
 
 
+def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
+    """load new and changed files, update the daily totals and check the warehouse"""
+    return run_night(spark, _raw(spark, args), args.warehouse)
+
+
 def _dimensions(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the dimensions that are not built yet"""
     star = DerivedStar(_raw(spark, args), dict(args.state_alias), args.population_once)
@@ -89,7 +95,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.validate:
         loads.load_month(raw, warehouse, args.date, args.replace, args.drop_copies)
     elif (records := raw.month(args.date)) is not None:
-        loads.load_validated(warehouse, records.distinct() if args.drop_copies else records)
+        records = records.distinct() if args.drop_copies else records
+        loads.load_validated(warehouse, records, raw.fingerprint(args.date))
     stored = month_slice(warehouse.fact_so_far(), args.date)
     return loads.periods_per_file(stored).orderBy("arrival_year", "arrival_month")
 
@@ -102,10 +109,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """merge one month's file into the table of current admissions"""
-    records = _raw(spark, args).month(args.date)
-    if records is not None:
-        merge_corrections(Warehouse(spark, args.warehouse), records)
+    """merge new and changed files into the table of current admissions"""
+    merge_deliveries(_raw(spark, args), Warehouse(spark, args.warehouse), args.through)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -115,14 +120,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """add one day's filings to the dashboard's daily totals"""
-    records = _raw(spark, args)["arrival_records"]
-    dashboard.refresh_day(Warehouse(spark, args.warehouse), records, args.date)
+    """update the dashboard's daily totals from new and changed files, without loading them"""
+    dashboard.refresh_from_files(_raw(spark, args), Warehouse(spark, args.warehouse))
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """fail if a table or partition of the warehouse is empty"""
-    return check_warehouse(spark, args.warehouse)
+    return check_warehouse(spark, args.warehouse, may_be_empty=[*MAY_BE_EMPTY, *args.may_be_empty])
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -168,20 +172,14 @@ def _database(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_database(warehouse, args.url, args.prefix, args.connections, options)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """gather the small files of the months that came in several loads"""
-    for month in rewrites.compact_fact(Warehouse(spark, args.warehouse)):
-        print(month)
-
-
-def _paths(spark: SparkSession, args: Namespace) -> None:
-    """list the Parquet folders that hold a table now, for other tools to read"""
-    for folder in Warehouse(spark, args.warehouse).table(args.table).paths():
-        print(folder)
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """gather the fact's small files, by default in all months but the latest"""
+    months = args.month and [day.replace(day=1) for day in args.month]
+    return rewrites.compact_months(spark, args.warehouse, months).orderBy("file_month")
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """list the folders of replaced and abandoned loads, for a retention job"""
+    """list the folders of retired files and abandoned loads, for a retention job"""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
         print(folder)
 
@@ -228,10 +226,16 @@ def _parser() -> ArgumentParser:
     add("--drop-copies", action="store_true", help="load a record that the file repeats only once")
 
     command(_backfill, "source", "warehouse", "first", "last")
-    command(_merge, "source", "warehouse", "date")
+    command(_nightly, "source", "warehouse")
+    command(_refresh, "source", "warehouse")
     command(_publish, "warehouse")
-    command(_refresh, "source", "warehouse", "date")
-    command(_check, "warehouse")
+
+    add = command(_merge, "source", "warehouse")
+    add("--through", default=date.max, **day)
+
+    add = command(_check, "warehouse")
+    add("--may-be-empty", metavar="TABLE", action="append", default=[], help="let it have no rows")
+
     command(_reconcile, "source", "warehouse")
     command(_sql, "warehouse", "text")
 
@@ -255,14 +259,15 @@ def _parser() -> ArgumentParser:
     add("--connections", type=int, default=16)
     add("--options-file", type=Path, help="JDBC options, one NAME=VALUE per line")
 
-    command(_compact, "warehouse")
-    command(_paths, "warehouse", "table")
+    add = command(_compact, "warehouse")
+    add("--month", action="append", **day)
+
     command(_unused, "warehouse")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a data quality check fails."""
+    """Run one command. The exit code is 1 if a data quality check fails or a table is stale."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in named_queries().items():
@@ -274,7 +279,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("landfall").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(dict(args.conf)), args)
-    except DataQualityError as error:
+    except (DataQualityError, StaleTableError) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and args.output:

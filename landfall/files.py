@@ -1,18 +1,24 @@
 """Folders and small control files on any file system that Spark can reach.
 
 Everything goes through Hadoop's file system API, so a path may be local, on HDFS or in an object
-store. Nothing here overwrites, and only `temporary_folder` deletes: the folder that it made itself.
+store. Nothing here overwrites, and nothing is deleted that this process has not made itself.
 """
 
+import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The glob for names that Spark does not treat as hidden.
 VISIBLE = "[^_.]*"
 
+# The paths that `new_folder` has handed out, which alone may be discarded.
+_own_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, whether or not the folder ends in a slash."""
@@ -45,23 +51,47 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def parts(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
-    """The absolute path and size in bytes of a file, or of each visible file in a folder."""
+def _parts(spark: SparkSession, path: str):
     file_system, location = _locate(spark, path)
     entry = file_system.getFileStatus(location)
-    for part in _matches(spark, path, VISIBLE) if entry.isDirectory() else [entry]:
-        yield part.getPath().toString(), part.getLen()
+    return _matches(spark, path, VISIBLE) if entry.isDirectory() else [entry]
+
+
+def parts(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The absolute path and size in bytes of a file, or of each visible file in a folder."""
+    return ((part.getPath().toString(), part.getLen()) for part in _parts(spark, path))
+
+
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file, or anything visible in a folder, was last changed, in milliseconds."""
+    return max((part.getModificationTime() for part in _parts(spark, path)), default=0)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes with the name, size or time of a file or of a folder's files."""
+    described = [
+        (part.getPath().getName(), part.getLen(), part.getModificationTime())
+        for part in _parts(spark, path)
+    ]
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
 
 
 def names(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> list[str]:
-    """The sorted names in a folder that match a glob; by default all but the hidden ones."""
-    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
+    """The sorted names in a folder that match a glob; by default all but the hidden ones.
+
+    A glob of several levels gives paths of as many levels.
+    """
+    return [_relative(entry, pattern) for entry in _matches(spark, folder, pattern)]
 
 
 def subfolders(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> list[str]:
     """Like `names`, but without plain files."""
     entries = _matches(spark, folder, pattern)
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return [_relative(entry, pattern) for entry in entries if entry.isDirectory()]
+
+
+def _relative(entry, pattern: str) -> str:
+    return "/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :])
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str = VISIBLE) -> str | None:
@@ -98,25 +128,72 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, content: str) -> None:
-    """Create a small control file that appears whole or not at all, and fail if it exists."""
+    """Create a small control file that appears whole or not at all, and fail if it exists.
+
+    Of two writers only one succeeds, on mounted folders and wherever a rename is atomic.
+    """
     file_system, target = _locate(spark, join(folder, name))
     _, draft = _locate(spark, join(folder, f".draft-{uuid4().hex}"))
+    if file_system.getUri().getScheme() == "file":
+        _link_text(Path(draft.toUri().getPath()), name, content)
+        return
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(content.encode()))
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"{join(folder, name)} was created by another writer")
+        file_system.delete(draft, False)
+        fault = FileExistsError if file_system.exists(target) else OSError
+        raise fault(f"Could not create {join(folder, name)}")
+
+
+def _link_text(draft: Path, name: str, content: str) -> None:
+    """On a mounted folder a rename replaces its target, whereas a hard link refuses to."""
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(content.encode())
+    try:
+        draft.with_name(name).hardlink_to(draft)
+    finally:
+        draft.unlink()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, unless someone has done so already."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if file_system.exists(new):
+        return
+    file_system.mkdirs(new.getParent())
+    try:
+        if not file_system.rename(old, new):
+            raise OSError(f"Could not move {source} to {target}")
+    except (OSError, Py4JJavaError):
+        if file_system.exists(old):
+            raise
+
+
+def new_folder(parent: str) -> str:
+    """An unused path below `parent` that this process may fill and later `discard`."""
+    folder = join(parent, uuid4().hex)
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from `new_folder` with all that it holds. Any other path is refused."""
+    if folder not in _own_folders:
+        raise PermissionError(f"{folder} was not made by this process")
+    _own_folders.remove(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder below `parent` that is removed, with all it holds, when the block ends."""
-    folder = join(parent, f"temporary-{uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    """A `new_folder` that is discarded when the block ends."""
+    folder = new_folder(parent)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        discard(spark, folder)

@@ -21,10 +21,10 @@ def count_by(rows: DataFrame, *keys: Column | str, name: str = "visitors") -> Da
     return rows.groupBy(*keys).count().withColumnRenamed("count", name)
 
 
-def add_totals(totals: DataFrame, more: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Two tables of totals as one: every column outside the key is added up."""
+def sum_totals(totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partial totals as one row per key: every column outside the key is added up."""
     sums = [F.sum(name).alias(name) for name in totals.columns if name not in key]
-    return totals.unionByName(more).groupBy(*key).agg(*sums)
+    return totals.groupBy(*key).agg(*sums)
 
 
 def one_name_per_code(code_list: DataFrame, code: str, name: str) -> DataFrame:

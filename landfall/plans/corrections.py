@@ -1,58 +1,95 @@
 """The `admissions` table: the fact with one current row per admission number."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.fact import RECORD_KEY, current_admissions, shape_fact
-from landfall.session import checkpointed, side_by_side
-from landfall.sinks.tables import StoredTable
+from landfall.session import interim_tables, side_by_side
+from landfall.sinks.tables import Notes, StoredTable
+from landfall.sources.raw import RawTables
 from landfall.star import Warehouse
 
 
-def merge_corrections(warehouse: Warehouse, records: DataFrame) -> None:
+def merge_deliveries(raw: RawTables, warehouse: Warehouse, through: date = date.max) -> list[date]:
+    """Merge the monthly files up to a date that `admissions` lacks; return the months read.
+
+    If a merged file has been delivered again, the table is made anew from all files: a correction
+    that the file no longer holds must give way to the record that it had replaced.
+    """
+    merged = warehouse.table("admissions").version().notes
+    wanted = [month for month in raw.delivered() if month <= through or str(month) in merged]
+    fingerprints = {month: raw.fingerprint(month) for month in wanted}
+    anew = any(merged.get(str(month)) not in (None, own) for month, own in fingerprints.items())
+    due = {month: own for month, own in fingerprints.items() if anew or merged.get(str(month)) != own}
+    if due:
+        merge_corrections(warehouse, raw.months(due), due, anew)
+    return list(due)
+
+
+def merge_corrections(
+    warehouse: Warehouse,
+    records: DataFrame,
+    fingerprints: Mapping[date, str] | None = None,
+    anew: bool = False,
+) -> None:
     """Merge arrival records into `admissions`, where the latest filed record of a number wins.
 
     Records without a number go to `unnumbered_records`. Stored rows keep their record key, so
-    neither the order of the files nor merging one twice changes either table.
+    neither the order of the files nor merging one twice changes either table. The records' months
+    are noted as merged, with their `fingerprints` if known. With `anew`, both tables start afresh.
     """
-    incoming = current_admissions(shape_fact(records, keep=RECORD_KEY))
-    side_by_side(
-        warehouse.spark,
-        lambda: _upsert(warehouse.table("admissions"), incoming),
-        lambda: _set_aside(warehouse.table("unnumbered_records"), records.where("admnum IS NULL")),
-    )
 
+    def months() -> Mapping[date, str | None]:
+        listed = records.select("file_month").distinct()
+        return fingerprints or {row.file_month: None for row in listed.collect()}
 
-def _upsert(table: StoredTable, incoming: DataFrame) -> None:
-    """Insert new admissions and replace those whose incoming record was filed later.
+    table, unnumbered = warehouse.table("admissions"), records.where("admnum IS NULL")
+    with interim_tables(warehouse.spark) as keep:
+        incoming, merged, _ = side_by_side(
+            warehouse.spark,
+            lambda: keep(current_admissions(shape_fact(records, keep=RECORD_KEY))),
+            months,
+            lambda: _set_aside(warehouse.table("unnumbered_records"), unnumbered, anew),
+        )
+        notes = {str(month): fingerprint for month, fingerprint in merged.items()}
+        if anew or not table.exists():
+            table.replace(incoming.hint("rebalance", *table.partition_by), notes)
+        else:
+            _upsert(table, incoming, keep(_clashes(table, incoming)), notes)
 
-    Only keys are shuffled to find the few numbers that both sides hold. The wide stored rows are
-    then read just in the years that lose a row.
-    """
-    current = table.version()
-    if not current.number:
-        table.replace(incoming)
-        return
 
+def _clashes(table: StoredTable, incoming: DataFrame) -> DataFrame:
+    """The numbers that both sides hold, where they are stored, and whether they are `corrected`."""
     filed = F.struct(*RECORD_KEY)
-    clashes = checkpointed(
-        table.read(current)
+    corrected = (F.col("incoming") > filed).alias("corrected")
+    return (
+        table.read()
         .join(incoming.select("immigration_id", filed.alias("incoming")), "immigration_id")
-        .select("immigration_id", "arrival_year", (F.col("incoming") > filed).alias("corrected"))
+        .select("immigration_id", *table.partition_by, corrected)
     )
+
+
+def _upsert(table: StoredTable, incoming: DataFrame, clashes: DataFrame, notes: Notes) -> None:
+    """Insert new admissions and replace corrected ones.
+
+    Only keys were compared. The wide stored rows are read just in the folders that lose a row.
+    """
+    place = list(table.partition_by)
     corrected, outdated = clashes.where("corrected"), clashes.where("NOT corrected")
-    # One value per partition folder at most.
-    years = [row.arrival_year for row in corrected.select("arrival_year").distinct().collect()]
-    affected, _ = current.split(years)
+    # One row per partition folder at most.
+    affected = table.content().in_partitions(place, corrected.select(place).distinct().collect())
     kept = table.read(affected).join(corrected, "immigration_id", "left_anti")
     added = incoming.join(outdated, "immigration_id", "left_anti")
-    table.replace_partitions(years, kept.unionByName(added), based_on=current)
+    table.rewrite(affected, kept.unionByName(added).hint("rebalance", *place), notes)
 
 
-def _set_aside(table: StoredTable, records: DataFrame) -> None:
+def _set_aside(table: StoredTable, records: DataFrame, anew: bool) -> None:
     """Add the records that the side table does not hold yet, once each."""
     records = records.distinct()
-    if table.exists():
-        unseen = records.join(table.read(), RECORD_KEY, "left_anti")
-        records = unseen.select(records.columns)
-    table.append(records)
+    if anew or not table.exists():
+        table.replace(records)
+    else:
+        table.append(records.join(table.read(), RECORD_KEY, "left_anti").select(records.columns))

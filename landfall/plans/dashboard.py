@@ -1,7 +1,10 @@
 """Stored summaries, so that a dashboard never has to read the fact."""
 
 import logging
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +12,16 @@ from pyspark.sql import functions as F
 from landfall.functions.codes import BUSINESS, STUDENT, visa_label
 from landfall.functions.dates import season, stay_days
 from landfall.operators.fact import shape_fact
-from landfall.operators.lookups import add_totals
-from landfall.star import Warehouse
+from landfall.operators.lookups import sum_totals
+from landfall.plans.loads import noted_files
+from landfall.session import interim_tables, side_by_side
+from landfall.sources.raw import RawTables
+from landfall.star import SUMMARY_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
+PORT_DAY = ["arrival_date", "arrival_port"]
+
 # Each sketch has 2 ** 14 registers: at most about 8 KB, for a standard error below 1 %.
 SKETCH_PRECISION = 14
 
@@ -51,23 +59,32 @@ def summarize(fact: DataFrame) -> DataFrame:
 
 
 def publish_summaries(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Write each summary as a Parquet table of its own below `dashboard`, and switch to them.
+    """Replace the eight tables `dashboard_<summary>`, also those without rows, from one scan.
 
-    All eight become current in one step. Until then, and if the job fails, readers get the
-    previous eight.
+    None is replaced until all eight are written, so a job that fails leaves the previous ones.
     """
-    warehouse.table("dashboard").replace(summarize(fact))
-
-
-def read_summary(warehouse: Warehouse, name: str) -> DataFrame:
-    """One published summary; only its own folder is read."""
-    return warehouse["dashboard"].where(F.col("summary") == name).drop("summary")
+    spark, tables = warehouse.spark, list(map(warehouse.table, SUMMARY_TABLES.values()))
+    with interim_tables(spark) as keep:
+        rows = keep(summarize(fact))
+        parts = [rows.where(rows["summary"] == name).drop("summary") for name in SUMMARY_TABLES]
+        loads = side_by_side(spark, *(partial(table.stage, own) for table, own in zip(tables, parts)))
+    for table, load in zip(tables, loads):
+        table.replace(load)
+
+
+def read_summaries(warehouse: Warehouse) -> DataFrame:
+    """The rows of all eight published summaries, each with the name of its `summary`."""
+    named = (
+        warehouse[table].select(F.lit(name).alias("summary"), "*")
+        for name, table in SUMMARY_TABLES.items()
+    )
+    return reduce(DataFrame.union, named)
 
 
-def daily_totals(fact: DataFrame) -> DataFrame:
-    """Totals per arrival date and port. They are all sums, so those of batches can be added."""
+def daily_totals(fact: DataFrame, *keys: str) -> DataFrame:
+    """Totals per arrival date, port and further keys. They are all sums, so they can be added."""
     stay = stay_days()
-    return fact.groupBy("arrival_date", "arrival_port").agg(
+    return fact.groupBy(*PORT_DAY, *keys).agg(
         F.count("*").alias("visitors"),
         F.count_if(F.col("visa_type") == STUDENT).alias("students"),
         F.count(stay).alias("departed"),
@@ -75,38 +92,70 @@ def daily_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def refresh_day(warehouse: Warehouse, records: DataFrame, day: date) -> bool:
-    """Add the records filed on a day to `daily_totals`; return False if it holds them already.
+def add_batch(warehouse: Warehouse, name: str, records: DataFrame) -> bool:
+    """Add a finished batch of records to `daily_totals`, unless one of that name is in it already.
+
+    A late record simply adds to its old arrival date.
+    """
+    rows = shape_fact(records).withColumn("batch", F.lit(name))
+    return bool(_merge_batches(warehouse, {name: "added"}, lambda due: rows))
+
 
-    The very first refresh starts the table from all earlier filings and those without a day. After
-    that, the scan skips other days, and missed nights can be made up for in any order.
+def refresh_from_files(raw: RawTables, warehouse: Warehouse) -> list[str]:
+    """Bring `daily_totals` up to date with the delivered files; return the months that were read.
+
+    Only new and changed files are opened, and a changed one replaces what it had added before. What
+    counts is that a record has been delivered, however old or absent its day of filing is.
     """
-    table = warehouse.table("daily_totals")
-    filed, filing_day = F.col("dtadfile"), f"{day:%Y%m%d}"
-    if not table.exists():
-        earlier = records.where(filed.isNull() | (filed < filing_day))
-        table.replace(daily_totals(shape_fact(earlier)), {"first_night": filing_day})
-    if filing_day < table.version().notes["first_night"]:
-        log.info("Skipped %s: the totals were started with it", filing_day)
-        return False
-    return add_batch(warehouse, filing_day, records.where(filed == filing_day))
 
+    def rows_of(months: list[str]) -> DataFrame:
+        records = raw.months(map(date.fromisoformat, months))
+        return _batched_by_file(shape_fact(records, keep=["file_month"]))
 
-def add_batch(warehouse: Warehouse, name: str, records: DataFrame) -> bool:
-    """Add any batch of records to `daily_totals`, unless one of that name is in it already.
+    states = {str(month): raw.fingerprint(month) for month in raw.delivered()}
+    return _merge_batches(warehouse, states, rows_of)
+
+
+def refresh_from_fact(warehouse: Warehouse) -> list[str]:
+    """Bring `daily_totals` up to date with the stored fact; return the months that were counted.
+
+    Only the months are counted whose data files have changed, whichever job has changed them.
+    """
+    fact = warehouse.table("fact")
+    content = fact.content()
+    states = {
+        month: sha256("".join(content.within("file_month", [month]).paths).encode()).hexdigest()
+        for month in content.values("file_month") | set(noted_files(fact.version()))
+    }
+    return _merge_batches(
+        warehouse, states, lambda due: _batched_by_file(fact.read(content.within("file_month", due)))
+    )
+
+
+def _batched_by_file(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("batch", F.col("file_month").cast("string"))
+
+
+def _merge_batches(
+    warehouse: Warehouse, states: Mapping[str, str], rows_of: Callable[[list[str]], DataFrame]
+) -> list[str]:
+    """Count the batches whose state is not the one on record, and return their names.
 
-    A late record simply adds to its old arrival date. The batch's name is published in one step
-    with the totals, so no restart can add it twice.
+    `batch_totals` keeps each batch's own totals, published in one step with its state, so that no
+    restart adds a batch twice. `daily_totals` is their sum, which takes no record to work out.
     """
-    table = warehouse.table("daily_totals")
-    current = table.version()
-    if name in current.notes:
-        log.info("Skipped batch %s: it has been merged before", name)
-        return False
-    key = ["arrival_date", "arrival_port"]
-    totals = add_totals(table.read(current), daily_totals(shape_fact(records)), key)
-    table.replace(totals, {name: "merged"})
-    return True
+    ledger, summary = warehouse.table("batch_totals"), warehouse.table("daily_totals")
+    merged = ledger.version().notes
+    due = sorted(name for name, state in states.items() if merged.get(name) != state)
+    if due or not ledger.exists():
+        totals = daily_totals(rows_of(due), "batch").hint("rebalance", "batch")
+        ledger.replace_partitions("batch", due, totals, {name: states[name] for name in due})
+    log.info("Merged %d of %d batches; the others had been merged before", len(due), len(states))
+
+    current = ledger.version().number
+    if summary.version().notes.get("batch_totals", 0) != current:
+        summary.replace(sum_totals(ledger.read().drop("batch"), PORT_DAY), {"batch_totals": current})
+    return due
 
 
 def store_admission_sketches(warehouse: Warehouse, fact_rows: DataFrame) -> None:

@@ -72,6 +72,12 @@ def extract_code_lists(spark: SparkSession, source: str, target: str | None = No
     return entries
 
 
+def read_binary_month_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Convert the sas7bdat files kept in the table `month_files` to Parquet; return the records."""
+    stored = RawTables(spark, source)["month_files"]
+    return rewrites.convert_stored_months(stored, target or scratch_folder(spark, "converted"))
+
+
 def dimensions_build_resume(
     spark: SparkSession, source: str, stop_after: str = "state"
 ) -> DataFrame:
@@ -153,7 +159,7 @@ def dashboard_summaries_publish(
     """Publish the eight summaries behind the standard questions."""
     warehouse = Warehouse(spark, target)
     dashboard.publish_summaries(warehouse, derive_star(spark, source)["fact"])
-    return warehouse["dashboard"]
+    return dashboard.read_summaries(warehouse)
 
 
 def dashboard_daily_refresh(
@@ -164,11 +170,15 @@ def dashboard_daily_refresh(
     The totals start from the filings before `since`. Two nights follow, and then all the rest.
     """
     records, warehouse = RawTables(spark, source)["arrival_records"], Warehouse(spark)
-    second_night = since + timedelta(days=1)
-    for day in (since, second_night, second_night):
-        dashboard.refresh_day(warehouse, records, day)
-    rest = records.where(f"dtadfile > '{since:%Y%m%d}' AND dtadfile <> '{second_night:%Y%m%d}'")
-    dashboard.add_batch(warehouse, "rest", rest)
+    filed = records.dtadfile
+    first, second = (f"{day:%Y%m%d}" for day in (since, since + timedelta(days=1)))
+    batches = [
+        ("start", filed.isNull() | (filed < first)),
+        *((night, filed == night) for night in (first, second, second)),
+        ("rest", (filed > first) & (filed != second)),
+    ]
+    for name, belongs in batches:
+        dashboard.add_batch(warehouse, name, records.where(belongs))
     return warehouse["daily_totals"]
 
 

@@ -1,6 +1,7 @@
 """Jobs that rewrite all arrivals in another form, and check that no row is lost on the way."""
 
-from collections import Counter
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +11,86 @@ from landfall.functions.dates import stay_days
 from landfall.operators.fact import FACT_COLUMNS, RECORD_KEY
 from landfall.operators.lookups import join_lookup, one_name_per_code
 from landfall.plans.quality import require_equal_counts
-from landfall.sources.months import delivered_months, find_month_file
-from landfall.sources.sas import read_sas
+from landfall.session import checkpointed
+from landfall.sources.months import delivered_months, find_month_file, month_in_path
+from landfall.sources.sas import decode_contents, read_sas
 from landfall.star import DerivedStar, Warehouse
 
 PERIOD = ["arrival_year", "arrival_month"]
 
+# So many rows of the fact make a file of about 128 MB.
+ROWS_PER_FILE = 6_000_000
 
-def compact_fact(warehouse: Warehouse) -> list[str]:
-    """Rewrite each monthly file whose rows are spread over several loads; return those months.
+COMPACTION_REPORT = [
+    "file_month",
+    "compacted",
+    "rows_before",
+    "rows_after",
+    "admissions",
+    "files_before",
+    "files_after",
+]
 
-    A stream adds a load of small files with every batch. Other months are not touched.
+
+def compact_fact(
+    warehouse: Warehouse, months: Collection[date], rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Gather the small files that appends have left of some source files' rows, in place.
+
+    Only folders with more files than their rows need are rewritten, so a second run does nothing.
+    A stream may go on appending meanwhile, also to the same months.
     """
     table = warehouse.table("fact")
-    current = table.version()
-    months = sorted(month for month, loads in Counter(current.partitions).items() if loads > 1)
-    if months:
-        scattered, _ = current.split(months)
-        rows = table.read(scattered)
-        load = table.stage(rows.hint("rebalance", *table.partition_by))
+    place, chosen = list(table.partition_by), table.content().within("file_month", months)
+    if not chosen.paths:
+        return
+    needed = F.ceil(F.col("rows") / rows_per_file).alias("needed")
+    crowded = _folder_sizes(table.read(chosen), place).where(F.col("files") > needed)
+    # One small row per folder, which is also what bounds the broadcast below.
+    crowded = checkpointed(crowded.select(*place, needed))
+    old = chosen.in_partitions(place, crowded.select(place).collect())
+    if old.paths:
+        rows = table.read(old)
+        sizes = F.broadcast(crowded.select(F.struct(*place).alias("place"), "needed"))
+        sized = rows.withColumn("place", F.struct(*place)).join(sizes, "place")
+        pieces = sized.withColumn("piece", F.spark_partition_id() % F.col("needed"))
+        load = table.stage(pieces.repartition(*place, "piece").select(rows.columns))
         require_equal_counts("the old files", rows, "the new files", table.read(load))
-        table.replace_partitions(months, load, based_on=current)
-    return months
+        table.rewrite(old, load)
+
+
+def compact_months(
+    spark: SparkSession, warehouse_folder: str, months: Collection[date] | None = None
+) -> DataFrame:
+    """Compact the given months of the fact, by default all but the latest, which is still filling.
+
+    Returns each month's rows and data files before and after, and its distinct admissions, as any
+    Parquet reader finds them in the fact's folder.
+    """
+    warehouse = Warehouse(spark, warehouse_folder)
+    if months is None:
+        stored = sorted(warehouse.table("fact").content().values("file_month"))
+        months = [date.fromisoformat(month) for month in stored[:-1]]
+
+    def sizes(when: str) -> DataFrame:
+        counted = _folder_sizes(warehouse["fact"], ["file_month"])
+        return counted.toDF("file_month", f"rows_{when}", f"files_{when}")
+
+    before = checkpointed(sizes("before"))
+    compact_fact(warehouse, months)
+    admissions = F.count_distinct("immigration_id").alias("admissions")
+    return (
+        before.join(sizes("after"), "file_month", "full")
+        .join(warehouse["fact"].groupBy("file_month").agg(admissions), "file_month", "left")
+        .withColumn("compacted", F.col("file_month").isin(list(months)))
+        .select(COMPACTION_REPORT)
+    )
+
+
+def _folder_sizes(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The `rows` and data `files` per value of some partition columns."""
+    per_file = stored.select(*keys, "_metadata.file_path").groupBy(*keys, "file_path").count()
+    return per_file.groupBy(keys).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
 
 
 def repartition_by_month(warehouse: Warehouse) -> None:
@@ -75,24 +134,28 @@ def describe_month_partitions(warehouse: Warehouse) -> DataFrame:
 
 def with_names(star: DerivedStar) -> DataFrame:
     """Every arrival, exactly once, with readable labels and the names from all five code lists."""
-    lists = [
-        ("immigrant_country", "country_name", star["country"], "code", "country"),
-        ("arrival_port", "port_city", star.ports, "city_code", "city"),
-        ("destination_state", "state_name", star.raw["state_codes"], "state_code", "state_name"),
-        ("airline", "airline_name", star["airlines"], "iata_code", "airline"),
-        ("arrival_port", "airport_name", star["airports"], "iata_code", "airport_name"),
-    ]
+
+    def lookup(code_list: DataFrame, code: str, name: str, *new_names: str) -> DataFrame:
+        return one_name_per_code(code_list, code, name).toDF(*new_names)
+
+    cities = lookup(star.ports, "city_code", "city", "arrival_port", "port_city")
+    airports = lookup(star["airports"], "iata_code", "airport_name", "arrival_port", "airport_name")
+    states = star.raw["state_codes"]
     arrivals = star["fact"]
-    for fact_column, new_column, code_list, code, name in lists:
-        lookup = one_name_per_code(code_list, code, name).toDF(fact_column, new_column)
-        arrivals = join_lookup(arrivals, lookup, [fact_column])
+    for names in (
+        lookup(star["country"], "code", "country", "immigrant_country", "country_name"),
+        checkpointed(cities.join(airports, "arrival_port", "full")),
+        lookup(states, "state_code", "state_name", "destination_state", "state_name"),
+        lookup(star["airlines"], "iata_code", "airline", "airline", "airline_name"),
+    ):
+        arrivals = join_lookup(arrivals, names, names.columns[:1])
     return arrivals.select(
         *RECORD_KEY,
         "arrival_date",
         stay_days().alias("stay_days"),
         visa_label().alias("visa"),
         mode_label().alias("travel_mode"),
-        *(new_column for _, new_column, *_ in lists),
+        *("country_name", "port_city", "state_name", "airline_name", "airport_name"),
     )
 
 
@@ -108,12 +171,25 @@ def convert_binary_months(spark: SparkSession, months_folder: str, target: str)
     """Convert all sas7bdat files of a folder into one new Parquet table, and return its rows.
 
     The table is partitioned by `file_month`. Written as `arrival_records.parquet` in a source
-    folder, it takes the place of the monthly files for every job.
+    folder, it takes the place of these monthly files for every job. Later ones are still read.
     """
     month_files = {
         month: find_month_file(spark, months_folder, month, "sas7bdat")
         for month in delivered_months(spark, months_folder)
     }
-    records = read_sas(spark, month_files)
+    return _written_by_month(read_sas(spark, month_files), target)
+
+
+def convert_stored_months(month_files: DataFrame, target: str) -> DataFrame:
+    """Like `convert_binary_months`, for a table that holds whole files as (file_name, content).
+
+    Each record keeps its `file_name`, since several deliveries may have a file for the same month.
+    """
+    dated = month_files.withColumn("path", F.concat(F.lit("/"), "file_name"))
+    dated = dated.select("file_name", month_in_path("path").alias("file_month"), "content")
+    return _written_by_month(decode_contents(dated), target)
+
+
+def _written_by_month(records: DataFrame, target: str) -> DataFrame:
     records.write.partitionBy("file_month").parquet(target)
-    return spark.read.schema(records.schema).parquet(target).select(records.columns)
+    return records.sparkSession.read.schema(records.schema).parquet(target).select(records.columns)

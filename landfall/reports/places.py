@@ -71,6 +71,34 @@ def weather_visits_correlation(
     )
 
 
+def port_weather_profile(fact: DataFrame, ports: DataFrame, city: DataFrame) -> DataFrame:
+    """Per port code: how its arrivals correlate with its temperature over the four seasons.
+
+    `listings` counts the code's rows in the port list and `seasons` those with a temperature; of
+    several spellings, the warmest counts. The correlation takes three seasons at least.
+    """
+    code = F.col("arrival_port").alias("city_code")
+    visits = fact.groupBy(code).agg(*(F.count_if(season() == name).alias(name) for name in SEASONS))
+    warmest = (F.max(column).alias(column) for column in SEASON_COLUMNS.values())
+    points = (
+        F.struct(F.col(column).alias("temperature"), F.zeroifnull(name).alias("visits"))
+        for name, column in SEASON_COLUMNS.items()
+    )
+    seasons = F.count("temperature")
+    return (
+        count_by(ports.where("city_code IS NOT NULL"), "city_code", name="listings")
+        .join(city.groupBy("city_code").agg(*warmest), "city_code", "left")
+        .join(visits, "city_code", "left")
+        .select("city_code", "listings", F.inline(F.array(*points)))
+        .groupBy("city_code", "listings")
+        .agg(
+            F.sum("visits").alias("visitors"),
+            seasons.cast("int").alias("seasons"),
+            F.when(seasons >= 3, F.round(pearson("temperature", "visits"), 6)).alias("correlation"),
+        )
+    )
+
+
 def region_wealth_and_visits(fact: DataFrame, state_with_region: DataFrame) -> DataFrame:
     """Each region's share of GDP beside its share of visitors.
 

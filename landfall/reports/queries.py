@@ -13,7 +13,7 @@ from landfall.reports import networks, places, questions, staffing, stays, visit
 from landfall.sources.raw import RawTables
 from landfall.star import derive_star, open_star
 
-# The day on which open stays are judged, unless a query is given another.
+# The day on which the survival curve judges open stays, unless it is given another.
 AS_OF = date(2017, 12, 31)
 
 
@@ -125,6 +125,12 @@ def weather_visits_correlation(spark: SparkSession, source: str) -> DataFrame:
     return places.weather_visits_correlation(star["fact"], star.ports, temperatures)
 
 
+def port_weather_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Does a port get more visitors in its warmer seasons?"""
+    star = open_star(spark, folder)
+    return places.port_weather_profile(star["fact"], star.ports, star["city"])
+
+
 def region_wealth_and_visits(spark: SparkSession, source: str) -> DataFrame:
     """Does each region get the share of visitors that its GDP would suggest?"""
     star = derive_star(spark, source)
@@ -186,10 +192,15 @@ def stay_survival_curve(spark: SparkSession, folder: str, as_of: date = AS_OF) -
 
 
 def long_stay_rates(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, limit_days: int = 90
+    spark: SparkSession, folder: str, as_of: date | None = None, limit_days: int = 90
 ) -> DataFrame:
-    """What share of each country's visitors stays beyond a limit, per purpose of travel?"""
-    return stays.long_stay_rates(open_star(spark, folder).admissions, as_of, limit_days)
+    """What share of each country's visitors stays beyond a limit, per purpose of travel?
+
+    Visits are judged on `as_of`, by default the last day of the latest monthly file.
+    """
+    star = open_star(spark, folder)
+    as_of = as_of or star["fact"].selectExpr("last_day(max(file_month))").first()[0]
+    return stays.long_stay_rates(star.admissions, as_of, limit_days)
 
 
 def visitors_present_daily(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT visa, immigrant_country, count(*) AS visits,
-    count(*) FILTER (stay > 90 AND departure_date <= DATE '2017-12-31') AS left_late,
-    count(*) FILTER (departure_date IS NULL OR departure_date > DATE '2017-12-31') AS still_open,
+    count(*) FILTER (stay > 90 AND departure_date <= as_of) AS left_late,
+    count(*) FILTER (departure_date IS NULL OR departure_date > as_of) AS still_open,
     (left_late + still_open) / visits AS long_stay_rate
-FROM admissions
-WHERE coalesce(stay, 0) >= 0 AND arrival_date < DATE '2017-12-31' - 90
+FROM admissions, (SELECT last_day(max(file_month)) AS as_of FROM fact)
+WHERE coalesce(stay, 0) >= 0 AND arrival_date < as_of - 90
 GROUP BY visa, immigrant_country

@@ -1,6 +1,14 @@
 """Declared schemas of the raw inputs. Nothing in the library infers a schema from data."""
 
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 
 def text_schema(*names: str) -> StructType:
@@ -91,4 +99,7 @@ RAW_SCHEMAS = {
             StructField("line_text", StringType()),
         ]
     ),
+    "month_files": StructType(
+        [StructField("file_name", StringType()), StructField("content", BinaryType())]
+    ),
 }

@@ -1,16 +1,17 @@
 """A folder of raw inputs, as the publishers deliver them or as a Parquet snapshot."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import files
-from landfall.schemas import RAW_SCHEMAS
+from landfall.schemas import ARRIVAL_RECORDS, RAW_SCHEMAS
+from landfall.session import literal_frame
 from landfall.sources.delimited import LAYOUTS, read_delimited
 from landfall.sources.lines import read_delivery, read_numbered_lines
-from landfall.sources.months import delivered_months, month_slice, read_month
+from landfall.sources.months import delivered_months, find_month_file, month_slice, read_month
 
 # What follows a table's name in the folder when it is not Parquet, in order of preference.
 _NATIVE_ENDINGS = {
@@ -19,6 +20,7 @@ _NATIVE_ENDINGS = {
     "label_lines": (".txt",),
     "arrival_records": ("",),
     "delivered_lines": ("",),
+    "month_files": (),
 }
 
 
@@ -33,6 +35,11 @@ class RawTables:
     * `arrival_records/<YYYY>/i94_<mon><yy>_sub.<extension>`, read as `month_format`;
     * `delivered_lines/<feed>/`, further deliveries that are still unparsed.
 
+    `month_files`, whole sas7bdat files as rows, has no native form.
+
+    Monthly files beside `arrival_records.parquet` still count: one is read in its place if the table
+    lacks that month, or if the file was delivered after the table was written.
+
     `paths` gives other locations for single tables, absolute or relative to the folder.
     """
 
@@ -53,9 +60,10 @@ class RawTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         schema, path = RAW_SCHEMAS[table], self.path_of(table)
-        if path.endswith(".parquet"):
-            # Spark lists a folder's partition columns last, whatever the schema says.
-            return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+        if table == "arrival_records":
+            return self._all_records()
+        if path.endswith(".parquet") or table == "month_files":
+            return self._parquet(table)
         if table in LAYOUTS:
             return read_delimited(self.spark, path, LAYOUTS[table])
         if table == "city_codes":
@@ -63,20 +71,35 @@ class RawTables:
             return self.spark.read.schema(schema).json(path, multiLine=one_array, mode="FAILFAST")
         if table == "label_lines":
             return read_numbered_lines(self.spark, path).select(schema.names)
-        if table == "delivered_lines":
-            return read_delivery(self.spark, path)
-        months = delivered_months(self.spark, path)
-        if not months:
-            raise FileNotFoundError(f"There are no monthly arrival files in {path}")
-        return reduce(DataFrame.union, map(self.month, months))
+        return read_delivery(self.spark, path)
 
     def month(self, run_date: date) -> DataFrame | None:
         """The records of the run date's monthly file, or None if there is no such file."""
-        path = self.path_of("arrival_records")
-        if not path.endswith(".parquet"):
-            return read_month(self.spark, path, run_date, self.month_format)
-        records = month_slice(self["arrival_records"], run_date)
-        return None if records.isEmpty() else records
+        snapshot, folder = self._record_sources()
+        if snapshot and not self._is_newer(run_date, folder, snapshot):
+            records = month_slice(self._parquet("arrival_records"), run_date)
+            if not records.isEmpty():
+                return records
+        return read_month(self.spark, folder, run_date, self.month_format)
+
+    def months(self, months: Iterable[date]) -> DataFrame:
+        """The records of some months that have been delivered."""
+        frames = list(map(self.month, months)) or [literal_frame(self.spark, [], ARRIVAL_RECORDS)]
+        return reduce(DataFrame.union, frames)
+
+    def delivered(self) -> list[date]:
+        """The months that have been delivered, in order."""
+        snapshot, folder = self._record_sources()
+        return sorted({*delivered_months(self.spark, folder), *self._snapshot_months(snapshot)})
+
+    def fingerprint(self, month: date) -> str | None:
+        """A text that changes when the month is delivered again. No record is read for it."""
+        snapshot, folder = self._record_sources()
+        path = find_month_file(self.spark, folder, month, self.month_format)
+        if snapshot and not path:
+            partition = files.join(snapshot, f"file_month={month.replace(day=1)}")
+            path = partition if files.exists(self.spark, partition) else snapshot
+        return path and files.fingerprint(self.spark, path)
 
     def path_of(self, table: str) -> str:
         """Where a table is read from."""
@@ -86,3 +109,39 @@ class RawTables:
         endings = (".parquet", *_NATIVE_ENDINGS[table])
         candidates = [files.join(self.folder, table + ending) for ending in endings]
         return next((path for path in candidates if files.exists(self.spark, path)), candidates[-1])
+
+    def _parquet(self, table: str) -> DataFrame:
+        schema = RAW_SCHEMAS[table]
+        # Spark lists a folder's partition columns last, whatever the schema says.
+        return self.spark.read.schema(schema).parquet(self.path_of(table)).selectExpr(*schema.names)
+
+    def _record_sources(self) -> tuple[str | None, str]:
+        """The Parquet snapshot of the records, if there is one, and the folder of monthly files."""
+        path = self.path_of("arrival_records")
+        return path if path.endswith(".parquet") else None, path.removesuffix(".parquet")
+
+    def _all_records(self) -> DataFrame:
+        snapshot, folder = self._record_sources()
+        own = delivered_months(self.spark, folder)
+        if not snapshot:
+            if not own:
+                raise FileNotFoundError(f"There are no monthly arrival files in {folder}")
+            return self.months(own)
+        held = self._snapshot_months(snapshot) if own else []
+        own = [month for month in own if month not in held or self._is_newer(month, folder, snapshot)]
+        records = self._parquet("arrival_records")
+        return records.where(~records.file_month.isin(own)).union(self.months(own)) if own else records
+
+    def _snapshot_months(self, snapshot: str | None) -> list[date]:
+        if not snapshot:
+            return []
+        if partitions := files.subfolders(self.spark, snapshot, "file_month=*"):
+            return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
+        months = self._parquet("arrival_records").select("file_month").distinct()
+        return [row.file_month for row in months.collect()]
+
+    def _is_newer(self, month: date, folder: str, snapshot: str) -> bool:
+        """Whether the month has a file of its own that came after the snapshot."""
+        path = find_month_file(self.spark, folder, month, self.month_format)
+        changed_at = partial(files.changed_at, self.spark)
+        return path is not None and changed_at(path) > changed_at(snapshot)

@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landfall import files
 from landfall.schemas import ARRIVAL_FILE, ARRIVAL_RECORDS
@@ -83,19 +84,42 @@ def decode_files(
     )
 
 
+def decode_contents(stored: DataFrame) -> DataFrame:
+    """The records, each with its `file_name`, of rows (file_name, file_month, content).
+
+    This is for files small enough to be kept whole in a table; each is decoded by one task.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = StructType([stored.schema["file_name"], *ARRIVAL_RECORDS])
+    return stored.repartition(tasks, "file_name").mapInArrow(_decode_contents, schema)
+
+
+def _decode_contents(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for own in (row for batch in stored for row in batch.to_pylist()):
+        reader = pd.read_sas(io.BytesIO(own["content"]), format="sas7bdat", chunksize=BATCH_ROWS)
+        for records in _records(reader, own["file_month"], None):
+            yield records.add_column(0, "file_name", pa.repeat(own["file_name"], len(records)))
+
+
 def _decode_slices(
     encoding: str | None, slices: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    fields = to_arrow_schema(ARRIVAL_FILE)
     for own in (row for batch in slices for row in batch.to_pylist()):
         reader = _open_slice(own["path"], own["start"], own["end"])
-        declared = reader.inferred_encoding
-        charset = encoding or ("latin-1" if "unknown" in declared else declared)
-        for rows in reader:
-            rows = rows.rename(columns=str.lower)
-            columns = [_typed(rows[field.name], field.type, charset) for field in fields]
-            file_month = pa.repeat(own["file_month"], len(rows))
-            yield pa.record_batch([file_month, *columns], ARRIVAL_RECORDS.names)
+        yield from _records(reader, own["file_month"], encoding)
+
+
+def _records(
+    reader: SAS7BDATReader, file_month: date, encoding: str | None
+) -> Iterator[pa.RecordBatch]:
+    fields, declared = to_arrow_schema(ARRIVAL_FILE), reader.inferred_encoding
+    charset = encoding or ("latin-1" if "unknown" in declared else declared)
+    for rows in reader:
+        rows = rows.rename(columns=str.lower)
+        columns = [_typed(rows[field.name], field.type, charset) for field in fields]
+        months = pa.repeat(pa.scalar(file_month, pa.date32()), len(rows))
+        yield pa.record_batch([months, *columns], ARRIVAL_RECORDS.names)
 
 
 def _typed(values: pd.Series, data_type: pa.DataType, encoding: str) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import cached_property, partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,29 @@ from landfall.sources.raw import RawTables
 DIMENSIONS = ("airlines", "country", "state", "city", "airports")
 STAR_TABLES = (*DIMENSIONS, "fact")
 
-# What other jobs write for analysts.
+# The summaries that a dashboard reads, each in a table `dashboard_<summary>`.
+SUMMARIES = (
+    "ports",
+    "airlines",
+    "visas",
+    "seasons",
+    "business_states",
+    "student_states",
+    "student_genders",
+    "student_countries",
+)
+SUMMARY_TABLES = {summary: f"dashboard_{summary}" for summary in SUMMARIES}
+
+# What else is written for analysts.
 FURTHER_VIEWS = (
+    "ports",
     "admissions",
     "arrivals_enriched",
     "daily_totals",
-    "dashboard",
     "fact_by_month",
     "quarantine",
     "unnumbered_records",
+    *SUMMARY_TABLES.values(),
 )
 
 # The raw tables that each table of the star is made of.
@@ -35,22 +50,36 @@ RAW_SOURCES = {
     "state": ["state_codes", "state_gdp"],
     "city": ["city_codes", "city_temperatures", "city_demographics"],
     "airports": ["airport_codes"],
+    "ports": ["city_codes"],
     "fact": ["arrival_records"],
 }
 
-# How the warehouse's large tables are partitioned. The fact is partitioned by year below a folder
-# per source file, which is what allows one file's rows to be replaced.
+# How the warehouse's large tables are partitioned. Within each year, the fact has a folder per
+# source file, which is what allows one file's rows to be replaced.
 PARTITIONING = {
-    "fact": ("file_month", "arrival_year"),
+    "fact": ("arrival_year", "file_month"),
     "fact_by_month": ("arrival_year", "arrival_month"),
-    "admissions": ("arrival_year",),
+    "admissions": ("arrival_year", "file_month"),
     "quarantine": ("file_month",),
+    "batch_totals": ("batch",),
     "counted_records": ("file_month",),
-    "dashboard": ("summary",),
+    "live_port_days": ("arrival_month",),
 }
 
-# Tables of exceptions. Unlike all others, they are in good order when they have no rows.
-EXCEPTION_TABLES = ("quarantine", "unnumbered_records", "live_late_records")
+# Tables that only serve others. They lie in a folder of their own, which the quality gate skips.
+SUPPORTING_TABLES = ("ports", "batch_totals", "counted_records", "admission_history")
+
+# Tables of exceptions or of a few travellers, which are in good order when they have no rows.
+MAY_BE_EMPTY = (
+    "quarantine",
+    "unnumbered_records",
+    "live_late_records",
+    *(SUMMARY_TABLES[name] for name in SUMMARIES if name.startswith(("business", "student"))),
+)
+
+
+class StaleTableError(LookupError):
+    """A table that is derived from the monthly files lags behind the fact."""
 
 
 class DerivedStar:
@@ -77,6 +106,7 @@ class DerivedStar:
             "state": partial(dimensions.state, aliases=self.state_aliases),
             "city": partial(dimensions.city, population_once=self.population_once),
             "airports": dimensions.airports,
+            "ports": dimensions.ports,
             "fact": partial(shape_fact, keep=RECORD_KEY),
         }[name]
         return build(*sources)
@@ -84,7 +114,7 @@ class DerivedStar:
     @cached_property
     def ports(self) -> DataFrame:
         """Port code, city and state, as the port list has them."""
-        return dimensions.ports(self.raw["city_codes"])
+        return self["ports"]
 
     @property
     def admissions(self) -> DataFrame:
@@ -105,7 +135,8 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The stored table of that name, whether or not it has been written yet."""
-        return StoredTable(self.spark, files.join(self.folder, name), PARTITIONING.get(name, ()))
+        place = f"_supporting/{name}" if name in SUPPORTING_TABLES else name
+        return StoredTable(self.spark, files.join(self.folder, place), PARTITIONING.get(name, ()))
 
     def fact_so_far(self) -> DataFrame:
         """The fact, which has no rows if nothing has been loaded yet."""
@@ -115,17 +146,30 @@ class Warehouse:
 
     @property
     def ports(self) -> DataFrame:
-        """Port code, city and state, once each: the city dimension repeats them per spelling."""
-        return self["city"].select("city_code", "city", "state").distinct()
+        """Port code, city and state, as the port list had them when `city` was built."""
+        return self["ports"]
 
     @property
     def admissions(self) -> DataFrame:
-        """The fact with one current row per admission number, as far as files have been merged."""
+        """The fact with one current row per admission number.
+
+        Raises `StaleTableError` unless every file of the fact has been merged as it was loaded.
+        """
+        fact, merged = self.table("fact"), self.table("admissions").version().notes
+        loaded = fact.version().notes
+
+        def is_merged(month: str) -> bool:
+            deliveries = {merged.get(month), loaded.get(month, {}).get("fingerprint")}
+            return month in merged and len(deliveries - {None}) < 2
+
+        behind = sorted(filterfalse(is_merged, fact.content().values("file_month")))
+        if behind:
+            raise StaleTableError(f"admissions lacks the files of {', '.join(behind)}; run `merge`")
         return self["admissions"]
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced or abandoned loads of all tables."""
-        tables = files.subfolders(self.spark, self.folder)
+        """The folders of retired files and abandoned loads of all tables."""
+        tables = [*files.subfolders(self.spark, self.folder), *SUPPORTING_TABLES]
         return [folder for name in tables for folder in self.table(name).unused_folders()]
 
     def register_views(self) -> None:

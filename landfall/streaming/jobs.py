@@ -4,18 +4,18 @@ Records are filed up to years late and must still count, so no stream sets a wat
 not depend on the size or order of the batches, on restarts, or on the session's time zone.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.codes import AIR, STUDENT
 from landfall.operators.fact import RECORD_KEY, shape_fact
-from landfall.operators.lookups import add_totals
+from landfall.operators.lookups import sum_totals
+from landfall.plans.loads import loaded_files
+from landfall.session import interim_tables
 from landfall.sinks.tables import StoredTable
 from landfall.star import Warehouse
-from landfall.streaming.runner import LARGE_STATE, Batch, LiveTable, small_state, start_stream
+from landfall.streaming.runner import Batch, LiveTable, small_state, start_stream
 
 PORT_DAY = ["arrival_port", "arrival_date"]
 HAS_PORT_DAY = "arrival_port IS NOT NULL AND arrival_date IS NOT NULL"
@@ -23,39 +23,44 @@ HAS_PORT_DAY = "arrival_port IS NOT NULL AND arrival_date IS NOT NULL"
 # A word is 64 consecutive record numbers of one file. A set of its records is a 64-bit mask.
 WORD = ["file_month", "word"]
 
-# The tables of streaming aggregates: each one's key, and how many unmerged loads it may have.
-LIVE_TABLES = {
-    "live_air_days": (PORT_DAY, 1),
-    "live_late_records": (["file_month", "reopened_month"], 1),
-    "live_admissions": (["immigration_id"], 32),
-}
+STAY_GROUP = ["destination_state", "is_open", "open_since"]
+
+# The tables of streaming aggregates, and the key of each.
+LIVE_TABLES = {"live_air_days": PORT_DAY, "live_late_records": ["file_month", "reopened_month"]}
 
 
 def _live(warehouse: Warehouse, name: str) -> LiveTable:
-    return LiveTable(warehouse.table(name), *LIVE_TABLES[name])
+    return LiveTable(warehouse.table(name), LIVE_TABLES[name])
 
 
-def _keep(
-    rows: DataFrame, warehouse: Warehouse, name: str, every: str | None, settings: Mapping[str, str]
-) -> StreamingQuery:
+def _keep(rows: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+    settings = small_state(warehouse.spark)
     return start_stream(rows, warehouse, name, _live(warehouse, name).update, every, settings)
 
 
+def _stored_or_none(table: StoredTable, alike: DataFrame) -> DataFrame:
+    """A table's rows or, before its first batch, no rows of the same shape."""
+    return table.read() if table.exists() else alike.limit(0)
+
+
 def start_fact_ingest(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append every landed record to the warehouse's fact exactly once.
+    """Append every record from `watch_landing` to the warehouse's fact exactly once.
 
     A batch's number is published in one step with its rows, so a batch that Spark repeats after a
-    stop is recognized and passed over.
+    stop is recognized and passed over. So is a monthly file that a batch job has loaded already.
     """
     fact = warehouse.table("fact")
 
     def append(batch: Batch) -> None:
         if not batch.is_in(fact):
-            fact.append(batch.rows, batch.note)
+            is_loaded = F.col("file_month").cast("string").isin(loaded_files(fact.version()))
+            new = batch.rows.where(~(F.col("in_month_file") & is_loaded))
+            fact.append(new.drop("in_month_file"), batch.note)
 
-    return start_stream(shape_fact(records, keep=["file_month"]), warehouse, "fact", append, every)
+    rows = shape_fact(records, keep=["file_month", "in_month_file"])
+    return start_stream(rows, warehouse, "fact", append, every)
 
 
 def start_port_daily_counts(
@@ -74,10 +79,8 @@ def start_port_daily_counts(
             F.bit_or("bit").alias("records"),
             F.expr(f"bit_or(IF(arrival_mode = {AIR}, bit, 0)) AS air_records"),
         )
-        try:
-            _count_unseen(masks.persist(), batch, counts, counted)
-        finally:
-            masks.unpersist()
+        with interim_tables(warehouse.spark) as keep:
+            _add_counts(keep(_unseen(keep(masks), counted)), batch, counts, counted)
 
     marked = (
         shape_fact(records, keep=RECORD_KEY)
@@ -85,44 +88,49 @@ def start_port_daily_counts(
         .selectExpr("*", "shiftright(cicid, 6) AS word", "shiftleft(1L, int(cicid & 63)) AS bit")
         .select(*WORD, "bit", *PORT_DAY, "arrival_mode")
     )
-    # Lets Spark size the cached batch's partitions by its data.
-    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    return start_stream(marked, warehouse, "live_port_days", count, every, settings)
+    return start_stream(marked, warehouse, "live_port_days", count, every)
 
 
-def _count_unseen(
-    masks: DataFrame, batch: Batch, counts: StoredTable, counted: StoredTable
-) -> None:
-    """Add a batch's uncounted records to the counts, and only then mark them as counted.
+def _values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column by which a table is partitioned."""
+    return [row[column] for row in rows.select(column).distinct().collect()]
 
-    Only the marks of the batch's own monthly files are read and written. After a stop between the
-    two steps, the batch's note on the counts keeps the first from being repeated.
-    """
-    months = [row.file_month for row in masks.select("file_month").distinct().collect()]
-    marks = masks.selectExpr(*WORD, "records AS counted")
-    stored, _ = counted.version().split(months)
-    earlier = counted.read(stored) if stored.folders else marks.where("false")
 
+def _unseen(masks: DataFrame, counted: StoredTable) -> DataFrame:
+    """The masks without the records counted before. Only their own files' marks are read."""
+    earlier = (
+        _stored_or_none(counted, masks.select(*WORD, "records"))
+        .where(F.col("file_month").isin(_values(masks, "file_month")))
+        .groupBy(WORD)
+        .agg(F.bit_or("records").alias("counted"))
+    )
+    fresh = {name: F.expr(f"{name} & ~nvl(counted, 0)") for name in ("records", "air_records")}
+    return masks.join(earlier, WORD, "left").withColumns(fresh).where("records <> 0")
+
+
+def _add_counts(unseen: DataFrame, batch: Batch, counts: StoredTable, counted: StoredTable) -> None:
+    """Add records to the counts of their own months, and only then append their marks.
+
+    After a stop between the two steps, the batch's note keeps the first from being repeated.
+    """
     if not batch.is_in(counts):
-        totals = (
-            masks.join(earlier, WORD, "left")
-            .groupBy(PORT_DAY)
-            .agg(
-                F.expr("sum(bit_count(records & ~nvl(counted, 0))) AS visitors"),
-                F.expr("sum(bit_count(air_records & ~nvl(counted, 0))) AS by_air"),
-            )
+        added = unseen.select(
+            *PORT_DAY,
+            F.bit_count("records").alias("visitors"),
+            F.bit_count("air_records").alias("by_air"),
+            (F.year("arrival_date") * 100 + F.month("arrival_date")).alias("arrival_month"),
         )
-        if counts.exists():
-            totals = add_totals(totals, counts.read(), PORT_DAY)
-        counts.replace(totals, batch.note)
-
-    merged = marks.union(earlier).groupBy(WORD).agg(F.bit_or("counted").alias("counted"))
-    counted.replace_partitions(months, merged)
+        months = _values(added, "arrival_month")
+        so_far = _stored_or_none(counts, added).where(F.col("arrival_month").isin(months))
+        totals = sum_totals(added.unionByName(so_far), [*PORT_DAY, "arrival_month"])
+        totals = totals.hint("rebalance", "arrival_month")
+        counts.replace_partitions("arrival_month", months, totals, batch.note)
+    counted.append(unseen.groupBy(WORD).agg(F.bit_or("records").alias("records")))
 
 
 def port_daily_counts(warehouse: Warehouse) -> DataFrame:
     """Visitors, and those who came by air, per port and arrival date."""
-    return warehouse["live_port_days"]
+    return warehouse["live_port_days"].drop("arrival_month")
 
 
 def start_airport_load(
@@ -142,7 +150,7 @@ def start_airport_load(
             F.count_if(F.col("visa_type") == STUDENT).alias("students"),
         )
     )
-    return _keep(days, warehouse, "live_air_days", every, small_state(warehouse.spark))
+    return _keep(days, warehouse, "live_air_days", every)
 
 
 def airport_weekly_load(warehouse: Warehouse, airports: DataFrame, days: int = 7) -> DataFrame:
@@ -163,30 +171,61 @@ def airport_weekly_load(warehouse: Warehouse, airports: DataFrame, days: int = 7
 def start_open_stays(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each admission's latest record. An older record that lands later changes nothing."""
-    stay = F.struct(*RECORD_KEY, "destination_state", "arrival_date", "departure_date")
-    current = (
-        shape_fact(records, keep=RECORD_KEY)
-        .where("immigration_id IS NOT NULL")
+    """Keep count of admissions and open stays, each by its latest record.
+
+    `admission_history` gets each record that becomes its admission's latest; an older one that lands
+    later changes nothing. The counts take back what the record before it had added. So a batch
+    writes only its own admissions, and the report reads one row per destination and day.
+    """
+    history, totals = warehouse.table("admission_history"), warehouse.table("live_stays")
+
+    def update(batch: Batch) -> None:
+        latest = batch.rows.groupBy("immigration_id").agg(F.max("stay").alias("stay"))
+        with interim_tables(warehouse.spark) as keep:
+            changes = keep(_changed_stays(keep(latest), history))
+            if not batch.is_in(totals):
+                deltas = changes.selectExpr("stack(2, stay, 1L, earlier, -1L) AS (stay, admissions)")
+                deltas = deltas.where("stay IS NOT NULL").select(
+                    *(f"stay.{name}" for name in STAY_GROUP), "admissions"
+                )
+                summed = sum_totals(deltas.union(_stored_or_none(totals, deltas)), STAY_GROUP)
+                totals.replace(summed.where("admissions <> 0"), batch.note)
+            history.append(changes.drop("earlier").sortWithinPartitions("immigration_id"))
+
+    is_open = F.isnull("departure_date")
+    stay = F.struct(
+        *RECORD_KEY,
+        "destination_state",
+        is_open.alias("is_open"),
+        F.when(is_open, F.col("arrival_date")).alias("open_since"),
+    )
+    stays = shape_fact(records, keep=RECORD_KEY).select("immigration_id", stay.alias("stay"))
+    return start_stream(stays.dropna(), warehouse, "live_stays", update, every)
+
+
+def _changed_stays(incoming: DataFrame, history: StoredTable) -> DataFrame:
+    """The incoming stays that are their admission's latest, each with the `earlier` latest."""
+    # Admissions are stored in the order of their numbers, so a range skips most of the history.
+    least, greatest = incoming.select(F.min("immigration_id"), F.max("immigration_id")).first()
+    earlier = (
+        _stored_or_none(history, incoming)
+        .where(F.col("immigration_id").between(least, greatest))
+        .join(incoming, "immigration_id", "left_semi")
         .groupBy("immigration_id")
-        .agg(F.max(stay).alias("latest"))
-        .select("immigration_id", "latest.*")
-        .drop(*RECORD_KEY)
+        .agg(F.max("stay").alias("earlier"))
     )
-    return _keep(current, warehouse, "live_admissions", every, LARGE_STATE)
+    return incoming.join(earlier, "immigration_id", "left").where("earlier IS NULL OR stay > earlier")
 
 
 def open_stays(warehouse: Warehouse) -> DataFrame:
     """Per destination: its admissions, those without a departure, and the oldest of these."""
-    is_open = F.isnull("departure_date")
     return (
-        _live(warehouse, "live_admissions")
-        .read()
+        warehouse["live_stays"]
         .groupBy("destination_state")
         .agg(
-            F.count("*").alias("admissions"),
-            F.count_if(is_open).alias("open_stays"),
-            F.min(F.when(is_open, F.col("arrival_date"))).alias("oldest_open"),
+            F.sum("admissions").alias("admissions"),
+            F.expr("sum(IF(is_open, admissions, 0)) AS open_stays"),
+            F.min("open_since").alias("oldest_open"),
         )
     )
 
@@ -206,7 +245,7 @@ def start_late_records(
             F.avg(days_late).alias("mean_days_late"),
         )
     )
-    return _keep(reopened, warehouse, "live_late_records", every, small_state(warehouse.spark))
+    return _keep(reopened, warehouse, "live_late_records", every)
 
 
 def late_records(warehouse: Warehouse) -> DataFrame:

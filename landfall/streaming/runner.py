@@ -16,16 +16,6 @@ from landfall.sources.months import FORMAT_OPTIONS, month_in_path
 from landfall.sources.sas import decode_files
 from landfall.star import Warehouse
 
-# State with one entry per admission outgrows the heap, so it is kept in RocksDB, and a batch saves
-# only its changes. Spark remembers the provider from a stream's first start.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Every state partition writes a file per batch, so state with one entry per port and day or less
 # gets no more partitions than this, however many the session has for its shuffles.
 SMALL_STATE_PARTITIONS = 32
@@ -43,7 +33,8 @@ def watch_landing(
     """The arrival records of all files that land in or below a folder.
 
     `file_format` is 'sas7bdat' or a Spark file format. A file that is not named like a monthly file
-    must have a `file_month` column, which CSV and sas7bdat files cannot.
+    must have a `file_month` column, which CSV and sas7bdat files cannot. The further column
+    `in_month_file` says whether a record's file is named so.
     """
     # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -54,13 +45,16 @@ def watch_landing(
     if file_format == "sas7bdat":
         landed = reader.load(folder, "binaryFile", BINARY_FILE)
         file_month = F.coalesce(month_in_path("path"), unnamed).alias("file_month")
-        return decode_files(landed.select(file_month, "path", landed.length.alias("size")))
+        records = decode_files(landed.select(file_month, "path", landed.length.alias("size")))
+        return records.withColumn("in_month_file", F.lit(True))
 
     schema = ARRIVAL_FILE if file_format == "csv" else ARRIVAL_RECORDS
     records = reader.load(folder, file_format, schema, **FORMAT_OPTIONS.get(file_format, {}))
     stated = F.col("file_month") if "file_month" in schema.names else F.lit(None)
     return records.withColumn("path", F.col("_metadata.file_path")).select(
-        F.coalesce(stated, month_in_path("path"), unnamed).alias("file_month"), *ARRIVAL_FILE.names
+        F.coalesce(stated, month_in_path("path"), unnamed).alias("file_month"),
+        *ARRIVAL_FILE.names,
+        month_in_path("path").isNotNull().alias("in_month_file"),
     )
 
 
@@ -122,35 +116,20 @@ def small_state(spark: SparkSession) -> dict[str, str]:
 
 
 class LiveTable:
-    """A stored table that holds the newest row per key of a streaming aggregate.
-
-    A batch's changed rows are added as a load of their own, until the table has `max_loads` of
-    them; the next batch merges all into one. So a small table can be kept merged at all times,
-    while a batch for a large one costs only its own size. Repeating a batch does no harm.
-    """
+    """A small stored table that holds the newest row per key of a streaming aggregate."""
 
-    def __init__(self, table: StoredTable, key: Sequence[str], max_loads: int = 1):
+    def __init__(self, table: StoredTable, key: Sequence[str]):
         self.table = table
         self.key = list(key)
-        self.max_loads = max_loads
 
     def update(self, batch: Batch) -> None:
-        """Store the rows that a batch has changed."""
-        changed = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("bigint"))
-        current = self.table.version()
-        if batch.number == 0:
-            # A stream without saved progress reads all files again, so earlier rows are void.
-            self.table.replace(changed)
-        elif len(current.folders) < self.max_loads:
-            self.table.append(changed)
-        else:
-            self.table.replace(self._newest(changed.union(self.table.read(current))))
+        """Store the rows that a batch has changed. Repeating a batch does no harm."""
+        rows = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("bigint"))
+        # A stream without saved progress reads all files again, so earlier rows are void.
+        if batch.number and self.table.exists():
+            rows = latest_per_key(rows.union(self.table.read()), self.key, ["batch_id"])
+        self.table.replace(rows)
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        current = self.table.version()
-        rows = self.table.read(current)
-        return (self._newest(rows) if len(current.folders) > 1 else rows).drop("batch_id")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, ["batch_id"])
+        return self.table.read().drop("batch_id")

@@ -1,6 +1,7 @@
 """Building small raw tables and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from landfall.functions.dates import EPOCH
 from landfall.schemas import RAW_SCHEMAS
 from landfall.session import literal_frame
+from landfall.sinks.tables import StoredTable
+from landfall.sources.months import month_file_name
 
 JAN, FEB, MAR, APR = (date(2016, month, 1) for month in (1, 2, 3, 4))
 
@@ -57,6 +60,20 @@ def write_table(path: Path, name: str, rows: Iterable[dict | Sequence]) -> None:
     pq.write_table(_arrow(name, rows), path)
 
 
+def deliver(folder: Path, month: date, records: list[dict]) -> Path:
+    """Put a month's file into a source folder, in place of any that is there."""
+    path = folder / "arrival_records" / f"{month_file_name(month)}.parquet"
+    write_table(path, "arrival_records", records)
+    return path
+
+
+def make_unreadable(path: Path) -> None:
+    """Spoil a file but keep its size and time, so that only a job that opens it can notice."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     """A Parquet snapshot of all raw tables; those not given are empty."""
     for name in RAW_SCHEMAS:
@@ -97,6 +114,15 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
         assert len(row) == len(other) and all(map(_close, row, other)), (row, other)
 
 
+def assert_plain_parquet(table: StoredTable) -> None:
+    """Spark and DuckDB, given nothing but the table's folder, find exactly its current rows."""
+    current = table.read()
+    rows = current.collect()
+    assert_rows(table.spark.read.parquet(table.path).select(current.columns), rows)
+    levels = "".join(f"/{column}=*" for column in table.partition_by)
+    assert len(duckdb.read_parquet(f"{table.path}{levels}/*.parquet").fetchall()) == len(rows)
+
+
 def assert_matches_sql(result: DataFrame, folder: str, text: str) -> None:
     columns, rows = run_sql(folder, text)
     assert result.columns == columns

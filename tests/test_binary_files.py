@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.cli import main
 from landfall.plans.loads import backfill
+from landfall.plans.queries import read_binary_month_files
 from landfall.plans.rewrites import convert_binary_months
 from landfall.schemas import ARRIVAL_FILE
 from landfall.session import literal_frame
@@ -156,6 +157,21 @@ def test_binary_months_are_streamed_and_then_left_alone_by_a_backfill(spark, war
     assert_rows(warehouse["fact"].groupBy("file_month").count(), [(JAN, 20), (FEB, 3)])
 
 
+def test_files_of_another_encoder_read_alike_whole_and_in_slices(spark, sample_data, tmp_path):
+    folder = sample_data / "sf0.01"
+    stored = pd.read_parquet(folder / "month_files.parquet")
+    for name, content in zip(stored.file_name, stored.content):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    whole = read_binary_month_files(spark, str(folder))
+
+    sizes = [(name, len(pd.read_sas(tmp_path / name))) for name in stored.file_name]
+    assert_rows(whole.groupBy("file_name").count(), [size for size in sizes if size[1]])
+    named = whole.select("file_month", "file_name").distinct().collect()
+    sliced = read_sas(spark, {month: str(tmp_path / name) for month, name in named}, None, 20_000)
+    assert_rows(sliced, whole.drop("file_name"))
+
+
 def test_a_file_that_has_grown_since_it_was_listed_is_read_whole(spark, tmp_path):
     path = write_binary(tmp_path / "month.sas7bdat", some_records(45))
     listed = literal_frame(spark, [(JAN, path, 7000)], "file_month date, path string, size long")

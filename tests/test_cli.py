@@ -47,7 +47,7 @@ def test_from_native_files_to_answers(spark, landfall, source, warehouse, tmp_pa
     assert "fact/arrival_year=2016" in landfall("check", warehouse.folder)
     assert "10.5" in landfall("sql", warehouse.folder, "SELECT spring_temp FROM city")
     landfall("publish", warehouse.folder)
-    assert "Winter" in landfall("sql", warehouse.folder, "SELECT label FROM dashboard")
+    assert "Winter" in landfall("sql", warehouse.folder, "SELECT label FROM dashboard_seasons")
 
     landfall("query", "top_ports", warehouse.folder, "--output", tmp_path / "ports")
     assert_rows(spark.read.parquet(str(tmp_path / "ports")), [("AAA", "ELAN", 2)])
@@ -60,13 +60,14 @@ def test_a_dimension_is_rebuilt_with_an_alias(landfall, source, warehouse):
     assert landfall("unused", warehouse.folder) == ""
     landfall(*only_state, "--rebuild", "--state-alias", "S. LAND=SOUTH LAND")
     assert warehouse["state"].count() == 2
-    assert landfall("unused", warehouse.folder).startswith(f"{warehouse.folder}/state/load=")
+    assert landfall("unused", warehouse.folder).startswith(f"{warehouse.folder}/state/_retired/")
 
 
 def test_incremental_commands(landfall, source, warehouse):
     for day in (JAN, FEB, FEB):
-        landfall("merge", source, warehouse.folder, day)
-        landfall("refresh", source, warehouse.folder, day)
+        landfall("merge", source, warehouse.folder, "--through", day)
+        landfall("refresh", source, warehouse.folder)
+    assert "daily_totals" in landfall("nightly", source, warehouse.folder)
     assert_rows(warehouse["admissions"].select("immigration_id", "arrival_date"), [(5.0, FEB)])
     assert_rows(warehouse["daily_totals"].select("arrival_date", "visitors"), [(JAN, 1), (FEB, 1)])
 
@@ -74,14 +75,13 @@ def test_incremental_commands(landfall, source, warehouse):
 def test_a_doubled_month_is_found_and_mended(landfall, source, warehouse, capsys):
     for day in (JAN, FEB, FEB):
         landfall("load", source, warehouse.folder, day)
-    assert landfall("compact", warehouse.folder) == f"{FEB}\n"
+    assert f"{FEB}|true" in landfall("compact", warehouse.folder, "--month", FEB)
     assert main(["reconcile", str(source), warehouse.folder]) == 1
     assert f"{FEB} is repeated" in capsys.readouterr().err
 
     landfall("load", source, warehouse.folder, FEB, "--validate")
     assert "equal" in landfall("reconcile", source, warehouse.folder)
-    folders = landfall("paths", warehouse.folder, "fact").splitlines()
-    fact = duckdb.read_parquet([f"{path}/*/*.parquet" for path in folders], hive_partitioning=True)
+    fact = duckdb.read_parquet(f"{warehouse.folder}/fact/*/*/*.parquet", hive_partitioning=True)
     assert_rows(fact.select("file_month", "arrival_year").fetchall(), [(JAN, 2016), (FEB, 2016)])
 
 

@@ -8,7 +8,7 @@ from landfall.plans.dimensions import build_dimensions, build_report, merge_coun
 from landfall.sinks.tables import StoredTable
 from landfall.sources.raw import RawTables
 from landfall.star import DIMENSIONS, derive_star
-from tests.helpers import assert_rows, raw_frame, write_tables
+from tests.helpers import assert_plain_parquet, assert_rows, raw_frame, write_tables
 
 HOME = "United States"
 
@@ -105,6 +105,7 @@ def test_rebuilding_leaves_the_same_rows(spark, awkward, warehouse):
         assert build_dimensions(star, warehouse, rebuild=True) == list(DIMENSIONS)
     for name in DIMENSIONS:
         assert_rows(warehouse[name], star[name])
+        assert_plain_parquet(warehouse.table(name))
 
 
 def test_a_country_revision_never_deletes_and_merges_only_once(spark, warehouse, tmp_path):

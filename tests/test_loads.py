@@ -5,13 +5,13 @@ import pytest
 
 from landfall.operators.fact import FACT_COLUMNS, shape_fact
 from landfall.plans import loads, queries, rewrites
-from landfall.plans.corrections import merge_corrections
+from landfall.plans.corrections import merge_corrections, merge_deliveries
 from landfall.plans.quality import DataQualityError, check_warehouse
 from landfall.plans.reconciliation import reconcile, require_reconciled
 from landfall.session import session_settings
 from landfall.sinks.tables import StoredTable
-from landfall.sources.months import month_file_name
 from landfall.sources.raw import RawTables
+from landfall.star import StaleTableError
 from landfall.statements import statement
 from tests.helpers import (
     APR,
@@ -19,20 +19,16 @@ from tests.helpers import (
     JAN,
     MAR,
     assert_matches_sql,
+    assert_plain_parquet,
     assert_rows,
+    deliver,
     raw_frame,
     record,
-    write_table,
 )
 
 NEW_YEARS_EVE = date(2015, 12, 31)
 
 
-def deliver(folder: Path, month: date, records: list[dict]) -> None:
-    path = folder / "arrival_records" / f"{month_file_name(month)}.parquet"
-    write_table(path, "arrival_records", records)
-
-
 @pytest.fixture
 def raw(spark, tmp_path) -> RawTables:
     """January with a copy, February with two late records, no March, and April."""
@@ -82,7 +78,7 @@ def test_appending_a_month_again_doubles_it_and_leaves_other_files_alone(raw, wa
 
     assert_rows(rows_per_file(warehouse), [(JAN, 3), (FEB, 6)])
     assert january_files < set(warehouse["fact"].inputFiles())
-    assert all("/arrival_year=" in path for path in january_files)
+    assert all("/fact/arrival_year=" in path for path in january_files)
 
 
 def test_replacing_removes_exactly_the_rows_of_that_file(raw, warehouse, tmp_path):
@@ -93,16 +89,17 @@ def test_replacing_removes_exactly_the_rows_of_that_file(raw, warehouse, tmp_pat
         loads.load_month(raw, warehouse, FEB, replace=True)
 
     assert_rows(rows_per_file(warehouse), [(JAN, 3), (FEB, 1), (APR, 1)])
-    assert warehouse["fact"].where("arrival_year = 2015").isEmpty()
+    assert not Path(warehouse.folder, "fact", "arrival_year=2015").exists()
+    assert_plain_parquet(warehouse.table("fact"))
 
 
 def test_a_backfill_stopped_within_a_month_neither_loses_nor_doubles(raw, warehouse, monkeypatch):
     publish = StoredTable.append
 
-    def stop_in_february(table, load, notes):
+    def stop_in_february(table, load, notes, based_on):
         if str(FEB) in notes:
             raise InterruptedError
-        publish(table, load, notes)
+        publish(table, load, notes, based_on)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "append", stop_in_february)
@@ -127,6 +124,27 @@ def test_a_backfill_takes_only_what_no_other_load_has(raw, warehouse, tmp_path):
     assert loads.backfill(raw, warehouse, JAN, APR) == [MAR]
 
 
+def test_a_backfill_comes_back_for_a_file_that_was_empty(raw, warehouse, tmp_path):
+    deliver(tmp_path, MAR, [])
+    assert loads.backfill(raw, warehouse, MAR, MAR) == []
+    deliver(tmp_path, MAR, [record(1, MAR)])
+    assert [loads.backfill(raw, warehouse, MAR, MAR) for _ in range(2)] == [[MAR], []]
+    assert_rows(rows_per_file(warehouse), [(MAR, 1)])
+
+
+def test_files_that_come_after_a_snapshot_of_the_records_are_loaded(raw, warehouse, tmp_path):
+    snapshot = str(tmp_path / "arrival_records.parquet")
+    raw["arrival_records"].write.parquet(snapshot, partitionBy="file_month")
+    deliver(tmp_path, MAR, [record(1, MAR)])
+    deliver(tmp_path, APR, [record(1, APR), record(2, APR)])
+
+    expected = [(JAN, 3), (FEB, 3), (MAR, 1), (APR, 2)]
+    assert all(snapshot in path for path in raw.month(JAN).inputFiles())
+    assert_rows(raw["arrival_records"].groupBy("file_month").count(), expected)
+    assert loads.backfill(raw, warehouse, JAN, APR) == raw.delivered()
+    assert_rows(rows_per_file(warehouse), expected)
+
+
 def test_invalid_records_are_quarantined_whole_with_all_reasons(spark, warehouse):
     records = [
         record(1, stay=0, i94bir=120, i94mode=9),
@@ -172,15 +190,39 @@ def test_corrections_win_in_any_order_also_across_years(spark, warehouse, order)
     assert_rows(warehouse["unnumbered_records"].select("file_month", "cicid"), [(JAN, 4)])
 
 
-def test_a_merge_rewrites_only_years_that_lose_a_row(spark, warehouse):
-    first = [record(1, arrival=NEW_YEARS_EVE), record(2, admnum=2)]
+def test_one_correction_rewrites_only_the_folder_that_loses_a_row(spark, warehouse):
+    first = [record(1, arrival=NEW_YEARS_EVE), record(2, admnum=2), record(3), record(1, FEB)]
     merge_corrections(warehouse, raw_frame(spark, "arrival_records", first))
     before = set(warehouse["admissions"].inputFiles())
-    second = [record(1, FEB, NEW_YEARS_EVE), record(2, FEB, admnum=2)]
-    merge_corrections(warehouse, raw_frame(spark, "arrival_records", second))
+    merge_corrections(warehouse, raw_frame(spark, "arrival_records", [record(1, MAR, admnum=2)]))
+
+    [rewritten] = before - set(warehouse["admissions"].inputFiles())
+    assert len(before) == 3 and f"/arrival_year=2016/file_month={JAN}/" in rewritten
+    assert warehouse["admissions"].count() == 4
+    assert_plain_parquet(warehouse.table("admissions"))
+
+
+def test_admissions_that_lag_behind_the_fact_give_no_answer(spark, warehouse, tmp_path):
+    raw = RawTables(spark, tmp_path)
+    deliver(tmp_path, JAN, [record(1, admnum=7)])
+    deliver(tmp_path, FEB, [record(1, FEB, admnum=7)])
+    loads.load_changed(raw, warehouse)
 
-    untouched = before & set(warehouse["admissions"].inputFiles())
-    assert ["arrival_year=2015" in path for path in untouched] == [True]
+    def current_records():
+        return warehouse.admissions.select("immigration_id", "file_month")
+
+    assert merge_deliveries(raw, warehouse, through=JAN) == [JAN]
+    with pytest.raises(StaleTableError, match=f"files of {FEB};"):
+        current_records()
+    assert merge_deliveries(raw, warehouse) == [FEB]
+    assert_rows(current_records(), [(7.0, FEB)])
+
+    deliver(tmp_path, FEB, [record(2, FEB, admnum=8)])
+    loads.load_changed(raw, warehouse)
+    with pytest.raises(StaleTableError, match=f"files of {FEB};"):
+        current_records()
+    assert merge_deliveries(raw, warehouse) == [JAN, FEB]
+    assert_rows(current_records(), [(7.0, JAN), (8.0, FEB)])
 
 
 def test_repartitioning_gathers_a_months_small_files(raw, warehouse):
@@ -223,8 +265,10 @@ def test_a_validated_load_can_be_repeated_and_a_mended_file_leaves_quarantine(sp
 
     load(record(1), record(2))
     assert_rows(rows_per_file(warehouse), [(JAN, 2), (FEB, 1)])
-    verdicts = check_warehouse(spark, warehouse.folder)
-    assert_rows(verdicts.where("table_name = 'quarantine'"), [("quarantine", 0, True)])
+    verdicts = check_warehouse(spark, warehouse.folder, may_be_empty=["quarantine"])
+    assert_rows(verdicts.where("NOT passed"), [("quarantine", 0, False)])
+    with pytest.raises(DataQualityError, match="No rows in: quarantine$"):
+        check_warehouse(spark, warehouse.folder)
 
 
 def test_replacing_a_month_also_releases_its_quarantined_records(raw, warehouse):
@@ -266,13 +310,30 @@ def test_reconciliation_tells_missing_repeated_and_changed_files(spark, warehous
         require_reconciled(warehouse, records)
 
 
-def test_compaction_gathers_only_the_months_that_came_in_several_loads(raw, warehouse):
-    for month in (JAN, FEB, FEB, FEB):
+def test_compaction_changes_no_row_and_no_other_months_files(spark, raw, warehouse):
+    for month in (JAN, JAN, FEB, FEB, FEB, APR, APR):
         loads.load_month(raw, warehouse, month)
-    before = warehouse["fact"]
+    fact = warehouse.table("fact")
+    rows, others = fact.read().collect(), fact.content().within("file_month", [JAN, APR])
 
-    assert rewrites.compact_fact(warehouse) == [str(FEB)]
-    assert rewrites.compact_fact(warehouse) == []
-    assert_rows(warehouse["fact"], before)
-    rewritten = set(warehouse["fact"].inputFiles()) - set(before.inputFiles())
-    assert [f"file_month={FEB}" in path for path in rewritten] == [True, True]
+    assert_rows(
+        rewrites.compact_months(spark, warehouse.folder, [FEB]),
+        [(JAN, False, 6, 6, 2, 4, 4), (FEB, True, 9, 9, 3, 6, 2), (APR, False, 2, 2, 1, 2, 2)],
+    )
+    assert fact.content().within("file_month", [JAN, APR]) == others
+    by_default = rewrites.compact_months(spark, warehouse.folder)
+    assert_rows(by_default.select("compacted", "files_after"), [(True, 2), (True, 2), (False, 2)])
+
+    compacted = fact.version()
+    rewrites.compact_fact(warehouse, [JAN, FEB, MAR])
+    assert fact.version() == compacted
+    assert_rows(fact.read(), rows)
+    assert_plain_parquet(fact)
+
+
+def test_compaction_leaves_a_large_month_in_several_files(spark, raw, warehouse):
+    for _ in range(6):
+        loads.load_month(raw, warehouse, APR)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rewrites.compact_fact(warehouse, [APR], rows_per_file=2)
+    assert len(warehouse["fact"].inputFiles()) in (2, 3) and warehouse["fact"].count() == 6

@@ -3,11 +3,23 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.plans.loads import backfill
 from landfall.session import literal_frame
 from landfall.sinks.tables import StoredTable
+from landfall.sources.raw import RawTables
 from landfall.streaming import jobs
-from landfall.streaming.runner import LARGE_STATE, Batch, LiveTable, watch_landing
-from tests.helpers import FEB, JAN, MAR, assert_rows, raw_frame, record, write_table
+from landfall.streaming.runner import Batch, LiveTable, watch_landing
+from tests.helpers import (
+    FEB,
+    JAN,
+    MAR,
+    assert_rows,
+    deliver,
+    physical_plan,
+    raw_frame,
+    record,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -25,6 +37,21 @@ def land(spark, warehouse, tmp_path):
     return run
 
 
+def interrupt(*arguments):
+    raise InterruptedError
+
+
+def test_a_stream_passes_over_the_files_that_a_backfill_has_loaded(spark, warehouse, tmp_path):
+    deliver(tmp_path, JAN, [record(1), record(2)])
+    deliver(tmp_path, FEB, [])
+    backfill(RawTables(spark, tmp_path), warehouse, JAN, FEB)
+    landing = deliver(tmp_path, FEB, [record(1, FEB)]).parents[1]
+    write_table(landing / "supplement.parquet", "arrival_records", [record(3)])
+
+    assert jobs.start_fact_ingest(watch_landing(spark, str(landing)), warehouse).awaitTermination(300)
+    assert_rows(warehouse["fact"].groupBy("file_month").count(), [(JAN, 3), (FEB, 1)])
+
+
 def test_each_landed_file_reaches_the_fact_once(land, warehouse):
     land(jobs.start_fact_ingest, [record(1), record(1)], [record(1, FEB)], max_bytes_per_batch=1)
     land(jobs.start_fact_ingest)
@@ -86,17 +113,25 @@ def test_every_record_number_has_a_bit_of_its_own(land, warehouse):
     land(jobs.start_port_daily_counts, records[::2], records, max_bytes_per_batch=1)
 
     assert_rows(jobs.port_daily_counts(warehouse), [("AAA", JAN, len(numbers), len(numbers))])
-    assert warehouse["counted_records"].count() == 8
+    marks = warehouse["counted_records"].selectExpr("count(DISTINCT word)", "sum(bit_count(records))")
+    assert_rows(marks, [(8, len(numbers))])
 
 
-@pytest.mark.parametrize("step", ["replace", "replace_partitions"], ids=["counts", "marks"])
-def test_counting_survives_a_stop_before_either_of_its_steps(land, warehouse, monkeypatch, step):
-    def stop(*arguments):
-        raise InterruptedError
+def test_a_batch_of_one_record_rewrites_only_its_own_months_counts(land, warehouse):
+    def stored_files() -> set[str]:
+        return {*warehouse["live_port_days"].inputFiles(), *warehouse["counted_records"].inputFiles()}
 
+    land(jobs.start_port_daily_counts, [record(1, month) for month in (JAN, FEB, MAR)])
+    before = stored_files()
+    land(jobs.start_port_daily_counts, [record(2, FEB)])
+    assert ["/arrival_month=201602/" in path for path in before - stored_files()] == [True]
+
+
+@pytest.mark.parametrize("step", ["replace_partitions", "append"], ids=["counts", "marks"])
+def test_counting_survives_a_stop_before_either_of_its_steps(land, warehouse, monkeypatch, step):
     land(jobs.start_port_daily_counts, [record(1)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, step, stop)
+        patch.setattr(StoredTable, step, interrupt)
         land(jobs.start_port_daily_counts, [record(1), record(2)])
     land(jobs.start_port_daily_counts, [record(2), record(3)])
     assert_rows(jobs.port_daily_counts(warehouse), [("AAA", JAN, 3, 3)])
@@ -119,8 +154,7 @@ def test_a_record_lies_in_seven_windows_even_when_clocks_change(spark, land, war
     )
 
 
-def test_corrections_close_and_move_stays_but_older_records_do_not(spark, land, warehouse):
-    settings = {key: spark.conf.get(key, None) for key in LARGE_STATE}
+def test_corrections_close_and_move_stays_but_older_records_do_not(land, warehouse):
     land(jobs.start_open_stays, [record(number, FEB, admnum=number) for number in (1, 2, 3)])
     land(
         jobs.start_open_stays,
@@ -129,7 +163,21 @@ def test_corrections_close_and_move_stays_but_older_records_do_not(spark, land,
         max_bytes_per_batch=1,
     )
     assert_rows(jobs.open_stays(warehouse), [("NO", 2, 1, FEB), (None, 1, 1, JAN)])
-    assert settings == {key: spark.conf.get(key, None) for key in LARGE_STATE}
+    assert "immigration_id" not in physical_plan(jobs.open_stays(warehouse))
+
+
+@pytest.mark.parametrize("step", ["replace", "append"], ids=["totals", "history"])
+def test_open_stays_survive_a_stop_before_either_step(land, warehouse, monkeypatch, step):
+    land(jobs.start_open_stays, [record(1, admnum=1), record(2, arrival=FEB, admnum=2)])
+    first_files = set(warehouse["admission_history"].inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, step, interrupt)
+        land(jobs.start_open_stays, [record(3, stay=2, admnum=1)])
+    land(jobs.start_open_stays, [record(3, stay=2, admnum=1)])
+
+    assert_rows(jobs.open_stays(warehouse), [("NO", 2, 1, FEB)])
+    assert first_files < set(warehouse["admission_history"].inputFiles())
+    assert warehouse["admission_history"].count() == 3
 
 
 def test_lateness_is_measured_against_the_files_month(land, warehouse):
@@ -157,12 +205,11 @@ def port_counts(spark, number: int, *rows: tuple) -> Batch:
     return Batch(literal_frame(spark, rows, "port string, visitors int"), "counts", number)
 
 
-def test_a_live_table_merges_its_loads_and_ignores_a_repeated_batch(spark, warehouse):
-    live = LiveTable(warehouse.table("live"), ["port"], max_loads=2)
+def test_a_live_table_keeps_the_newest_rows_and_ignores_a_repeated_batch(spark, warehouse):
+    live = LiveTable(warehouse.table("live"), ["port"])
     batches = [(0, [("A", 5), (None, 1)]), (1, [("A", 2)]), (1, [("A", 2)]), (2, [(None, 0)])]
     for number, rows in batches:
         live.update(port_counts(spark, number, *rows))
-        assert len(live.table.version().folders) <= 2
     assert_rows(live.read(), [("A", 2), (None, 0)])
 
 
