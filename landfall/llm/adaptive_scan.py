@@ -34,7 +34,8 @@ class Vectors:
     def rotated(cls, ids: np.ndarray, originals: np.ndarray, rotation: np.ndarray) -> "Vectors":
         """The vectors under a `random_rotation`."""
         norms = np.maximum(np.linalg.norm(originals, axis=1), np.finfo(float).tiny)
-        return cls(ids, originals, norms, (originals / norms[:, None] @ rotation).astype(np.float32))
+        blocks = (originals / norms[:, None]) @ rotation
+        return cls(ids, originals, norms, blocks.astype(np.float32))
 
 
 def random_rotation(dimensions: int, block_width: int, seed: int) -> np.ndarray:

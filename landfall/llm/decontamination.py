@@ -50,7 +50,7 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. Any
     `window` successive words of an item are a window, and so is a whole item of fewer words.
-    Positions count words from 0. The columns are doc_id and:
+    Positions count words from 0. The columns are doc_id, its `document_key`, and:
 
     * `n_words`, and `n_hit`, those of them that lie inside an occurrence of any window;
     * `contaminated`: whether any word is hit;
@@ -85,7 +85,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds no window of the benchmark."""
     found = find_contamination(documents, benchmark, window)
     affected = checkpointed(found.where("contaminated").select("doc").distinct())
@@ -165,8 +167,8 @@ class _Shard(_Sequence):
         super().__init__(texts, _TEXT_END)
         self.suffixes = sorted_suffixes(self.symbols, depth)
 
-    def search(self, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For 1, 2, ... words: the suffixes of `wanted` that match so far, and their ranges."""
+    def search(self, wanted: np.ndarray) -> Iterator[tuple]:
+        """Each length, with the suffixes of `wanted` that match so far, and their ranges' ends."""
         probes, length = np.arange(len(wanted)), 0
         low, high = np.zeros_like(probes), np.full_like(probes, len(self.suffixes))
         while len(probes):

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.text import column
 from landfall.session import Keep, interim_tables, session_settings
 
 DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
@@ -13,8 +14,6 @@ DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
 _PASS_SETTINGS = {
     # A pass ends in a written table, so its shuffle files are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # If a lost task gives other rows when it runs again, whatever read the first ones runs again.
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     # A hot join key is split over many tasks, even where that takes a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row may hold a whole text or a block of ids, so buffers are bounded in bytes, not in rows.
@@ -56,7 +55,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
-    """`doc`, and all columns wrapped in `row`, where their names cannot clash with an operator's."""
+    """`doc`, and all columns wrapped in `row`, where their names cannot clash."""
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
@@ -72,8 +71,9 @@ def with_totals_before(
     A plain window would pass a whole group through one task. Here the ordered rows are cut into
     ranges, each range is summed by itself, and only one total per range meets in one place.
     """
+    amounts = {name: column(amount) for name, amount in totals.items()}
     ranged = rows.repartitionByRange(*within, *order)
-    ranged = keep(ranged.withColumns({"range": F.spark_partition_id(), **_columns(totals)}))
+    ranged = keep(ranged.withColumns({"range": F.spark_partition_id(), **amounts}))
     place = [*within, "range"]
 
     def earlier(name: str, partition: Sequence[str], by: Sequence[Column | str]) -> Column:
@@ -83,12 +83,6 @@ def with_totals_before(
 
     sums = ranged.groupBy(*place).agg(*(F.sum(name).alias(name) for name in totals))
     carried = F.struct(*(earlier(name, within, ["range"]).alias(name) for name in totals))
-    return (
-        ranged.join(sums.select(*place, carried.alias("carried")), place)
-        .withColumns({name: F.col("carried")[name] + earlier(name, place, order) for name in totals})
-        .drop("range", "carried")
-    )
-
-
-def _columns(named: Mapping[str, Column | str]) -> dict[str, Column]:
-    return {name: F.col(value) if isinstance(value, str) else value for name, value in named.items()}
+    running = {name: F.col("carried")[name] + earlier(name, place, order) for name in totals}
+    with_carry = ranged.join(sums.select(*place, carried.alias("carried")), place)
+    return with_carry.withColumns(running).drop("range", "carried")

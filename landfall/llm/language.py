@@ -29,7 +29,7 @@ _PIECE_BYTES = 2048
 # Longer runs of letters, as in scripts without spaces, are counted as several words.
 _WORD = r"[\p{L}\p{M}]{1,24}"
 
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 def fit_dictionaries(
@@ -55,8 +55,8 @@ def fit_dictionaries(
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
         sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
         words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-        usage = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-        common = leading(usage, dictionary_words, F.desc("count"), "word")
+        used = sample.select("lang", F.explode(words).alias("word"))
+        common = leading(used.groupBy("lang", "word").count(), dictionary_words, F.desc("count"), "word")
         listed = common.select("lang", "place", "word").toArrow().sort_by([("place", "descending")])
 
     entries = defaultdict(list)

@@ -133,7 +133,7 @@ def _candidates(texts: DataFrame, wordings: DataFrame, threshold: float) -> Data
 
 
 def _nearest_wordings(candidates: DataFrame, wordings: DataFrame, licenses: int) -> DataFrame:
-    """Per distinct passage: the `score` and `license` of the nearest wording, and its own `norm`."""
+    """Per distinct passage: the `score` and `license` of the nearest wording, and its `norm`."""
     counts = (
         candidates.select("passage_id", "passage")
         .distinct()

@@ -51,11 +51,12 @@ def plan_mix(
 
     A null source is a source. A source without a positive weight gets nothing, and repeated weights
     add up. A document without words or without a positive priority gets only its source's whole
-    copies. Rows equal in doc_id and text all count and are drawn together. Other columns are ignored.
+    copies. Rows equal in doc_id and text all count and are drawn together. Other columns are
+    ignored.
     """
     planned = _planned(documents, weights, budget, max_copies, priority, seed, with_rows=False)
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return planned.select("doc_id", "origin.source", "size", "source_size", "target", "copies", taken)
+    plan = planned.select("doc_id", "origin.source", "size", "source_size", "target", "copies")
+    return plan.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mix_sources(
@@ -143,7 +144,8 @@ def _source_targets(
 
 def _with_inclusion_level(sources: DataFrame, units: DataFrame, keep: Keep) -> DataFrame:
     """Sources plus the `level` at which chances of min(1, level * priority) yield their rest."""
-    words = units.where(_is_eligible()).groupBy("origin", "priority").agg(F.sum("size").alias("cap"))
+    eligible = units.where(_is_eligible())
+    words = eligible.groupBy("origin", "priority").agg(F.sum("size").alias("cap"))
     takers = words.withColumn("weight", F.col("cap") * F.col("priority"))
     amounts = sources.select("origin", F.col("rest").alias("amount"))
     levels = _fill_level(takers, amounts, "origin", keep)
@@ -151,7 +153,7 @@ def _with_inclusion_level(sources: DataFrame, units: DataFrame, keep: Keep) -> D
 
 
 def _with_cutoff(sources: DataFrame, units: DataFrame, keep: Keep) -> DataFrame:
-    """Sources plus the greatest Pareto rank whose documents still bring them nearer their target."""
+    """Sources plus the greatest Pareto rank that still brings them nearer their target."""
     ranked = (
         units.where(_is_eligible())
         .join(sources.where("rest > 0"), "origin")
@@ -160,7 +162,8 @@ def _with_cutoff(sources: DataFrame, units: DataFrame, keep: Keep) -> DataFrame:
     )
     running = with_totals_before(ranked, ["rank"], {"before": "words"}, keep, within=["origin"])
     taken = running.where("before + words / 2 <= rest")
-    return sources.join(taken.groupBy("origin").agg(F.max("rank").alias("cutoff")), "origin", "left")
+    cutoffs = taken.groupBy("origin").agg(F.max("rank").alias("cutoff"))
+    return sources.join(cutoffs, "origin", "left")
 
 
 def _fill_level(takers: DataFrame, amounts: DataFrame, group: str, keep: Keep) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, ranges, unpacked
 from landfall.llm.frames import document_key, keyed_rows, passes, text_column
-from landfall.llm.shingles import WEIGHT_UNIT, shingle_vectors
+from landfall.llm.shingles import RETRY_SETTINGS, WEIGHT_UNIT, shingle_vectors
 from landfall.llm.weighted_minhash import WeightedSampler, band_keys
 from landfall.operators.graphs import connected_components
-from landfall.session import Keep, checkpointed
+from landfall.session import Keep, checkpointed, session_settings
 
 BLOCK_FEATURES = 1 << 18
 # A text counts as so many features more, which bounds the number of texts in a block as well.
@@ -60,7 +60,8 @@ def near_duplicate_classes(
         texts = documents.select(digest, text_column())
         vectors = shingle_vectors(texts, count, text_bytes or 0, shingle_words, threshold)
         vectors = vectors.dropDuplicates(["digest"])
-        vectors = keep(vectors.withColumn("bands", _band_column(bands, band_samples)))
+        with session_settings(documents.sparkSession, RETRY_SETTINGS):
+            vectors = keep(vectors.withColumn("bands", _band_column(bands, band_samples)))
         links = _verified_links(vectors, threshold, block_features, keep)
         return checkpointed(_classes(rows, connected_components(links), keep))
 

@@ -7,7 +7,6 @@ scans it with `adaptive_scan`; only each query's best candidates leave it.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,9 +35,9 @@ class Layout:
     list_sizes: np.ndarray
     shard_rows: int
 
-    def affinities(self, vectors: np.ndarray, lists: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The cosine of each vector with each of some lists' centroids."""
-        return _directions(vectors) @ self.centroids[lists].T
+    def affinities(self, vectors: np.ndarray, lists: np.ndarray | None = None) -> np.ndarray:
+        """The cosine of each vector with the centroid of every list, or of the given ones."""
+        return _directions(vectors) @ (self.centroids if lists is None else self.centroids[lists]).T
 
     def route(self, affinities: np.ndarray, probes: int, min_rows: int) -> dict:
         """The `shards` that one query visits, and the `least` affinity of a list that it probes."""
@@ -46,7 +45,8 @@ class Layout:
         lists = order[: max(probes, self.list_sizes[order].cumsum().searchsorted(min_rows) + 1)]
         edges = offsets_of(self.list_sizes)
         first, last = edges[lists] // self.shard_rows, (edges[lists + 1] - 1) // self.shard_rows
-        return {"shards": np.unique(ranges(first, last + 1 - first)), "least": affinities[lists[-1]]}
+        shards = np.unique(ranges(first, last + 1 - first))
+        return {"shards": shards, "least": affinities[lists[-1]]}
 
 
 @dataclass(frozen=True)
@@ -124,11 +124,11 @@ def search(
 ) -> DataFrame:
     """Each query's `count` nearest found: query_id, `rank` from 1, vec_id and `score`.
 
-    Queries are the `usable_vectors` among rows of (vec_id, embedding), and a vector with the query's
-    own id is no candidate. The score is the exact inner product of the original vectors in double
-    precision, and ties go to the smaller vec_id. A query probes its `probes` nearest lists, and more
-    if those hold too few vectors, so it gets fewer rows only if the index has no more. Each test
-    abandons a true neighbour with a chance of at most `significance`.
+    Queries are the `usable_vectors` among rows of (vec_id, embedding), and a vector with the
+    query's own id is no candidate. The score is the exact inner product of the original vectors in
+    double precision, and ties go to the smaller vec_id. A query probes its `probes` nearest lists,
+    and more if those hold too few vectors, so it gets fewer rows only if the index has no more.
+    Each test abandons a true neighbour with a chance of at most `significance`.
     """
     if count < 1 or probes < 1:
         raise ValueError("count and probes must be at least 1")
@@ -141,8 +141,7 @@ def search(
         "vec_id", "embedding", "route.least", F.explode("route.shards").alias("shard")
     )
     tasks = visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_task).alias("tasks"))
-    # One small row per shard, which is fewer than the tasks that Spark keeps track of anyway.
-    tasks = F.broadcast(checkpointed(tasks))
+    tasks = checkpointed(tasks.hint("rebalance"))
     askers = visits.join(tasks, "shard").withColumn("task", F.pmod(F.xxhash64("vec_id"), "tasks"))
     every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
     segments = index.segments.join(tasks, "shard").withColumn("task", every_task)

@@ -51,12 +51,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     dictionaries = fit_dictionaries(documents.where(~is_held_out()))
     judged = identify_languages(documents.select("doc_id", "text"), dictionaries)
-    return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    held_out = is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
 def repeated_substrings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the long lines and passages that occurred before."""
-    return remove_repeated_substrings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    documents = read_table(spark, folder, "documents")
+    return remove_repeated_substrings(documents.select("doc_id", "text"))
 
 
 def stored_token_summary(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

@@ -104,8 +104,8 @@ def decode_block(
 
     Raises ValueError if the block is damaged or was coded with another table.
     """
-    body = memoryview(block)[: -_TRAILER_SIZE]
-    if not block.startswith(_MAGIC) or block[len(body) :] != struct.pack(_TRAILER, zlib.crc32(body)):
+    body, trailer = memoryview(block)[:-_TRAILER_SIZE], block[-_TRAILER_SIZE:]
+    if not block.startswith(_MAGIC) or trailer != struct.pack(_TRAILER, zlib.crc32(body)):
         raise ValueError("A block of token ids is damaged")
     _, table_checksum, count, lanes, stretch = struct.unpack_from(_HEADER, body)
     if table_checksum != table.checksum:

@@ -29,6 +29,13 @@ WEIGHT_UNIT = 1 << 16
 # The corpus gets one range of hash values for so many bytes of text, about a million shingles.
 RANGE_BYTES = 8 << 20
 
+# Batches follow the order of the rows. If a lost task should get its rows in another order when it
+# runs again, these settings make Spark notice and repeat the steps that used the first batches.
+RETRY_SETTINGS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 # A cell of counts, an answer to it, or, if it has digests, a batch's list of holders.
 _MESSAGE = pa.schema(
     {
@@ -82,7 +89,8 @@ def inverse_frequency(frequency: np.ndarray, documents: int) -> np.ndarray:
     Under the unbounded log(N / df), the text common to a large group of near copies would weigh
     next to nothing beside their edits, and the larger the group, the less would be found of it.
     """
-    return np.rint(WEIGHT_UNIT * (2 - np.log(frequency) / np.log(max(documents, 2)))).astype(np.int64)
+    commonness = np.log(frequency) / np.log(max(documents, 2))
+    return np.rint(WEIGHT_UNIT * (2 - commonness)).astype(np.int64)
 
 
 def _count_in_batches(
@@ -135,7 +143,8 @@ def _answer_range(messages: pa.Table) -> pa.Table:
     for first, (own_hashes, _) in zip(messages["first"].to_pylist(), cells):
         own = frequencies[taken : taken + len(own_hashes)]
         shared = np.flatnonzero(own > 1)
-        answers.append(packed(first + shared, own_hashes[shared], own[shared]) if len(shared) else None)
+        answer = first + shared, own_hashes[shared], own[shared]
+        answers.append(packed(*answer) if len(shared) else None)
         taken += len(own)
     answers = pa.array(answers, pa.binary())
     answered = messages.set_column(_MESSAGE.get_field_index("content"), "content", answers)

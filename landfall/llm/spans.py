@@ -31,8 +31,8 @@ def without_spans(
     def edited(text: str | None, own_spans: list[dict] | None) -> tuple:
         if not own_spans:
             return text, []
-        offsets = boundaries(text) if boundaries else range(len(text) + 1)
-        removed = [(offsets[start], offsets[end], first) for start, end, first in _merged(own_spans)]
+        at = boundaries(text) if boundaries else range(len(text) + 1)
+        removed = [(at[start], at[end], first) for start, end, first in _merged(own_spans)]
         edges = [0, *(edge for span in removed for edge in span[:2]), len(text)]
         return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), removed
 

@@ -62,6 +62,7 @@ def write_tokens(
     with passes(spark) as keep:
         tokenize = partial(_plain_blocks, tokenizer.to_str(), end_id, id_type, block_bytes)
         plain = keep(_in_shards(keyed_texts(documents)).mapInArrow(tokenize, _PLAIN_BLOCK))
+        # One number per id of the vocabulary and one per shard are all that leaves the cluster.
         for token, count in plain.select(F.explode("counts")).groupBy("key").sum("value").collect():
             counts[token] = count
         sizes = dict(sorted(plain.groupBy("shard").max("end").collect()))
@@ -72,7 +73,7 @@ def write_tokens(
         coded = plain.drop("counts").mapInArrow(encode, _CODED_BLOCK)
         coded.write.parquet(files.join(folder, _BLOCKS), compression="none")
 
-    manifest = {"end_id": end_id, "ids": int(counts.sum()), "frequencies": table.frequencies.tolist()}
+    manifest = dict(end_id=end_id, ids=int(counts.sum()), frequencies=table.frequencies.tolist())
     files.create_text(spark, folder, _MANIFEST, json.dumps(manifest))
 
 

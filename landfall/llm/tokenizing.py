@@ -96,9 +96,9 @@ class TextEncoder:
                 yield self._tokenizer.encode(piece, add_special_tokens=False).ids
 
     def _holds_added_token(self, texts: pa.Array) -> np.ndarray:
-        found = np.zeros(len(texts), bool)
+        texts, found = texts.fill_null(""), np.zeros(len(texts), bool)
         for token in self._added_tokens:
-            found |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+            found |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         return found
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

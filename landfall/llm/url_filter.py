@@ -37,10 +37,11 @@ def judge_pages(
     """A `verdict`, 'allow' or 'block', for each row of (page_id, url, html).
 
     The `host` follows the first :// up to /, ? or #, with A-Z lower-cased, and the `path` follows
-    it up to ? or #. Both are empty if the URL is null or has no ://. Each of `rules` (verdict, rule)
-    is a host and the start of a path. It fits that host and its subdomains, and the longest fitting
-    `rule` decides; of equally long ones, a blocking one. Rules with a null or an unknown verdict
-    are ignored.
+    it up to ? or #. Both are empty if the URL is null or has no ://.
+
+    Each of `rules` (verdict, rule) is a host and the start of a path. It fits that host and its
+    subdomains, and the longest fitting `rule` decides; of equally long ones, a blocking one. Rules
+    with a null or an unknown verdict are ignored.
 
     A host is a blocked seed if rules block most of its pages, and a trusted seed if they allow more
     of them than they block. A page that no rule fits is blocked if its host's `distrust` exceeds

@@ -24,7 +24,7 @@ class WeightedSampler:
         self._phases = random.random(shape, np.float32)
 
     def signature(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each sample, from features that are 64-bit hashes with weights over 0."""
+        """A 64-bit hash of each sample, from 64-bit hashes of features and weights over 0."""
         features, columns = features.astype(np.uint64), np.arange(self._steps.shape[1])
         log_weights = np.log(weights).astype(np.float32)[:, None]
         least, samples = np.full(len(columns), np.inf), np.zeros(len(columns), np.uint64)

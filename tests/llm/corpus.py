@@ -45,7 +45,8 @@ def in_order(rows: Iterable[Sequence]) -> list:
 
 def stated_rows(folder: str, name: str) -> list[tuple]:
     """The rows of one of the package's SQL statements over a folder of tables, in DuckDB."""
+    statement = (files("landfall.llm") / "sql" / f"{name}.sql").read_text()
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark", "pages"):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return connection.sql((files("landfall.llm") / "sql" / f"{name}.sql").read_text()).fetchall()
+        return connection.sql(statement).fetchall()

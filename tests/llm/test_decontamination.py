@@ -41,13 +41,15 @@ def test_suffixes_are_sorted_as_deep_as_asked(symbols, depth):
 )
 def test_random_texts_share_what_comparing_all_suffixes_finds(spark, sizes):
     chance = random.Random(10)
-    items = [(number, prose(chance, size, 3)) for number, size in enumerate([3, 4, 5, 9, 12, 14], 7)]
+    items = [(size, prose(chance, size, 3)) for size in (3, 4, 5, 9, 12, 14)]
     rows = [(number, prose(chance, chance.randrange(40), 4)) for number in range(120)]
     found = find_contamination(frame(spark, rows * 2), frame(spark, items, ITEMS), 5, **sizes)
 
     expected = [(doc_id, *by_comparing_all_suffixes(text, items, 5)) for doc_id, text in rows]
-    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "longest.length"), expected * 2)
-    for doc_id, (length, start, item_id, item_start) in found.select("doc_id", "longest").dropna().collect():
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "longest.length"
+    assert_rows(found.select(*columns), expected * 2)
+    located = found.select("doc_id", "longest.*").dropna()
+    for doc_id, length, start, item_id, item_start in located.collect():
         own, item = dict(rows)[doc_id].split(), dict(items)[int(item_id)].split()
         assert own[start : start + length] == item[item_start : item_start + length]
 
@@ -57,7 +59,7 @@ def test_odd_rows_get_their_defined_results(spark):
     items = [(1, item), (1, item), (2, None), (3, "?!"), (None, "Grüße"), (4, "end start")]
     rows = [(1, None), (2, ""), (None, "GRüße, GRÜSSE"), (3, "the end"), (4, "start here")]
     rows += [(5, f"{'filler ' * 200_000}{item.upper().replace(' ', '_')}"), (6, item[8:])]
-    documents, benchmark = with_clashes(frame(spark, rows)), with_clashes(frame(spark, items, ITEMS))
+    documents, benchmark = map(with_clashes, (frame(spark, rows), frame(spark, items, ITEMS)))
 
     assert_rows(
         find_contamination(documents, benchmark).select("doc_id", "n_words", "item_ids", "matches"),

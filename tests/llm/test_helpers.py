@@ -52,7 +52,8 @@ def test_packing_loses_nothing(numbers):
 
 def test_slices_are_bounded_but_never_cut_a_text():
     texts = ["x" * size for size in (5, 5, 500, 5, 0, 30, 30, 30)] + [None]
-    slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 50)]
+    batch = pa.record_batch({"text": texts})
+    slices = [part["text"].to_pylist() for part in text_slices([batch], 50)]
     assert sum(slices, []) == texts
     assert all(sum(len(text or "") for text in part[1:]) <= 50 for part in slices)
 

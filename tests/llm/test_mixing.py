@@ -53,8 +53,8 @@ def test_caps_cascade_odd_rows_count_and_any_partitioning_agrees(spark):
     counts = {"hot": 400, "B": 1, "a": 25, "é": 60, "😀": 3, "\uff21": 40, "": 2, None: 30}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(at, prose(chance, chance.randint(1, 50)), None, own) for at, own in enumerate(sources)]
-    rows += [(None, "no\u00a0id\x0bhere", None, "a"), (-1, None, None, "silent"), (-2, " ", None, "B")]
-    rows += [(-3, "twice", None, "hot")] * 2
+    rows += [(None, "no\u00a0id\x0bhere", None, "a"), (-1, None, None, "silent")]
+    rows += [(-2, " ", None, "B"), *[(-3, "twice", None, "hot")] * 2]
     documents = with_clashes(frame(spark, rows))
     weights = rotating_weights(documents)
 

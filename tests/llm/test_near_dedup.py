@@ -60,7 +60,8 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, block_
     variants = [edited(chance, popular, chance.randint(0, 5)) for _ in range(70)]
     texts = [*chain, *variants, *(edited(chance, variant, 1) for variant in variants[:30])]
     texts += [f"{prose(chance, chance.choice([3, 40]))} {passage}" for _ in range(30)]
-    texts += [prose(chance, 80) for _ in range(20)] + [f"{passage} " * times for times in (9, 10, 20)]
+    texts += [prose(chance, 80) for _ in range(20)]
+    texts += [f"{passage} " * times for times in (9, 10, 20)]
     chance.shuffle(texts)
 
     expected = by_comparing_all_pairs(texts)
@@ -72,8 +73,8 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, block_
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     very_long = prose(random.Random(14), 100_000)
-    rows = [(1, None), (2, ""), (3, "?"), (4, "!"), (5, "Two words"), (6, "two, WORDS!"), (7, "two")]
-    rows += [(8, "listed twice", "b"), (8, "listed twice", "a"), (8, "same id, other text")]
+    rows = [(1, None), (2, ""), (3, "?"), (4, "!"), (5, "Two words"), (6, "two, WORDS!")]
+    rows += [(7, "two"), (8, "listed twice", "b"), (8, "listed twice", "a"), (8, "another text")]
     rows += [(None, very_long), (9, f"{very_long} and more"), (None, "no id")]
     return with_clashes(frame(spark, rows))
 

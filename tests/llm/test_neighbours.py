@@ -24,7 +24,8 @@ def by_brute_force(vectors: np.ndarray, step: int, count: int) -> list[tuple]:
 
 
 def recall(found: list, truth: list) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    found, truth = ({(row[0], row[2]) for row in rows} for rows in (found, truth))
+    return len(found & truth) / len(truth)
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +65,8 @@ def test_early_tests_spare_most_work_and_lose_next_to_nothing():
 
 
 def test_a_list_of_copies_is_spread_over_shards(index):
-    sizes = index.segments.selectExpr("shard", "length(ids) / 8 AS size").groupBy("shard").sum("size")
-    sizes = [size for _, size in sizes.collect()]
+    parts = index.segments.selectExpr("shard", "length(ids) / 8 AS size")
+    sizes = [size for _, size in parts.groupBy("shard").sum("size").collect()]
     assert sum(sizes) == 1500 and max(sizes) < 260 < index.layout.list_sizes.max()
 
 
@@ -79,7 +80,8 @@ def test_few_lists_reach_the_recall_where_vectors_cluster(index, table, clustere
     asking = table.where("vec_id % 5 = 0")
     probes = probes_for_recall(index, asking, 10, recall=0.97, sample_queries=100)
     assert probes < len(index.layout.centroids) / 4
-    assert recall(search(index, asking, 10, probes).collect(), by_brute_force(clustered, 5, 10)) >= 0.93
+    found = search(index, asking, 10, probes).collect()
+    assert recall(found, by_brute_force(clustered, 5, 10)) >= 0.93
 
 
 def test_the_sample_reaches_its_recall_with_exact_scores(spark, sample_data):

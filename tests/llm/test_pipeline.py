@@ -17,7 +17,8 @@ CLEAN, COPY, NEAR_COPY, LEAK, FOREIGN, NO_LETTER, NO_TEXT, LISTED_TWICE = range(
 def planted(small, tmp_path_factory) -> str:
     """The sample with further documents, made up from its own words."""
     folder, chance = tmp_path_factory.mktemp("planted"), random.Random(15)
-    documents, benchmark = (pq.read_table(f"{small}/{name}.parquet") for name in ("documents", "benchmark"))
+    documents = pq.read_table(f"{small}/documents.parquet")
+    benchmark = pq.read_table(f"{small}/benchmark.parquet")
     words = " ".join(row["text"] for row in documents.to_pylist() if row["lang"] == "en").split()
     clean, leaky, twice = (" ".join(chance.choices(words, k=300)) for _ in range(3))
     added = [
@@ -30,8 +31,8 @@ def planted(small, tmp_path_factory) -> str:
         (NO_TEXT, None),
         *[(LISTED_TWICE, twice)] * 2,
     ]
-    added = pa.Table.from_pylist([{"doc_id": at, "text": own} for at, own in added], documents.schema)
-    pq.write_table(pa.concat_tables([documents, added]), folder / "documents.parquet")
+    rows = documents.to_pylist() + [{"doc_id": doc_id, "text": text} for doc_id, text in added]
+    pq.write_table(pa.Table.from_pylist(rows, documents.schema), folder / "documents.parquet")
     pq.write_table(benchmark, folder / "benchmark.parquet")
     return str(folder)
 

@@ -19,7 +19,8 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import frame, in_order, prose, with_clashes
 
 # Whatever the tokenizer's split pattern treats in a way of its own.
-TRICKY = [*"aZé字😀1٣.,'\"_\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000€", *" \n" * 6, "'s", "'ll", "word"]
+TRICKY = [*"aZé字😀1٣.,'\"_\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000€", *" \n" * 6]
+TRICKY += ["'s", "'ll", "word", "Жуːк", "exceedingly" * 2]
 
 
 def tokenizer_file(name: str = queries.TOKENIZER_NAME) -> str:
@@ -57,7 +58,7 @@ def test_a_block_is_hardly_larger_than_the_entropy_of_its_ids():
 
 def test_damage_a_wrong_table_and_an_uncounted_id_are_noticed():
     # The damage is made up for the test.
-    table, other = (FrequencyTable.from_counts(np.array(counts)) for counts in ([5, 3, 0], [1, 1, 1]))
+    table, other = map(FrequencyTable.from_counts, np.array([[5, 3, 0], [1, 1, 1]]))
     block = encode_block(np.arange(500) % 2, table)
     flipped = block[:32] + bytes([block[32] ^ 1]) + block[33:-4]
     with pytest.raises(ValueError, match="damaged"):
@@ -88,7 +89,8 @@ def test_odd_rows_come_back_in_order_whole_or_by_range(spark, tokenizer, tmp_pat
     rows = [(number * 7 % 101 - 50, prose(chance, chance.randrange(60))) for number in range(100)]
     rows += [(200, None), (201, ""), (None, "last"), (202, prose(chance, 50_000))]
     rows += [(203, "the same row again")] * 50
-    write_tokens(with_clashes(frame(spark, rows)), folder, tokenizer_file(), 70_000, block_bytes=999)
+    documents = with_clashes(frame(spark, rows))
+    write_tokens(documents, folder, tokenizer_file(), 70_000, block_bytes=999)
 
     expected = [(doc_id, [*ids_of(tokenizer, text), 70_000]) for doc_id, text in in_order(rows)]
     starts = accumulate((len(ids) for _, ids in expected), initial=0)
@@ -98,9 +100,9 @@ def test_odd_rows_come_back_in_order_whole_or_by_range(spark, tokenizer, tmp_pat
     ]
 
     parts = sorted(read_token_range(spark, folder, 777, 20_000).collect())
-    everything = [token for _, ids in expected for token in ids]
+    everything = np.array([token for _, ids in expected for token in ids], "<u4")
     assert parts[0].start == 777
-    assert np.frombuffer(b"".join(row.ids for row in parts), "<u4").tolist() == everything[777:20_000]
+    assert b"".join(row.ids for row in parts) == everything[777:20_000].tobytes()
     with pytest.raises(FileExistsError):
         write_tokens(frame(spark, rows), folder, tokenizer_file(), 2)
 

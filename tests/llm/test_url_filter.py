@@ -19,7 +19,7 @@ def linking_to(*hosts: str) -> str:
 
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     cases = [
-        ("HTTP://WWW.Example.NET/en/a?x=/de/#y", "www.example.net", "/en/a", "example.net/en/", ALLOW),
+        ("HTTP://W.Example.NET/en/a?x=/de/#y", "w.example.net", "/en/a", "example.net/en/", ALLOW),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://anexample.net/en/", "anexample.net", "/en/", "net/", BLOCK),
         ("http://example.net?to=http://a.net/", "example.net", "", None, ALLOW),
@@ -37,7 +37,8 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
 def test_only_links_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='//B.test/p'> <a href=http://c.test?q> <a href="/local">
         <a href="https://a.test/self"> <img src="http://d.test/"> <a data-href="http://e.test/">"""
-    pages = frame(spark, [("a.test", html * 2), ("", html), ("f.test", None)], "host string, html string")
+    rows = [("a.test", html * 2), ("", html), ("f.test", None)]
+    pages = frame(spark, rows, "host string, html string")
     assert_rows(host_links(pages), [("a.test", "b.test"), ("a.test", "c.test")])
 
 
@@ -69,7 +70,8 @@ def test_scores_solve_the_page_rank_equations(spark):
         start = np.array([(host, trusted) in seeds for host in range(hosts)]) * (1 - damping)
         found = np.zeros(hosts)
         found[[row.host for row in scores]] = [row[name] for row in scores]
-        assert found == pytest.approx(np.linalg.solve(np.eye(hosts) - damping * moves.T, start), abs=1e-3)
+        solved = np.linalg.solve(np.eye(hosts) - damping * moves.T, start)
+        assert found == pytest.approx(solved, abs=1e-3)
 
 
 def test_the_samples_rules_agree_with_plain_sql(spark, small):
