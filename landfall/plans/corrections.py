@@ -22,8 +22,9 @@ def merge_deliveries(raw: RawTables, warehouse: Warehouse, through: date = date.
     merged = warehouse.table("admissions").version().notes
     wanted = [month for month in raw.delivered() if month <= through or str(month) in merged]
     fingerprints = {month: raw.fingerprint(month) for month in wanted}
-    anew = any(merged.get(str(month)) not in (None, own) for month, own in fingerprints.items())
-    due = {month: own for month, own in fingerprints.items() if anew or merged.get(str(month)) != own}
+    differing = {month: own for month, own in fingerprints.items() if merged.get(str(month)) != own}
+    anew = any(merged.get(str(month)) for month in differing)
+    due = fingerprints if anew else differing
     if due:
         merge_corrections(warehouse, raw.months(due), due, anew)
     return list(due)

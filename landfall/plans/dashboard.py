@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from landfall.functions.dates import season, stay_days
 from landfall.operators.fact import shape_fact
 from landfall.operators.lookups import sum_totals
 from landfall.plans.loads import noted_files
-from landfall.session import interim_tables, side_by_side
+from landfall.session import interim_tables, overlapped
+from landfall.sinks.tables import Load
 from landfall.sources.raw import RawTables
 from landfall.star import SUMMARY_TABLES, Warehouse
 
@@ -63,12 +64,15 @@ def publish_summaries(warehouse: Warehouse, fact: DataFrame) -> None:
 
     None is replaced until all eight are written, so a job that fails leaves the previous ones.
     """
-    spark, tables = warehouse.spark, list(map(warehouse.table, SUMMARY_TABLES.values()))
-    with interim_tables(spark) as keep:
+    tables = {name: warehouse.table(table) for name, table in SUMMARY_TABLES.items()}
+
+    def stage(name: str) -> Load:
+        return tables[name].stage(rows.where(F.col("summary") == name).drop("summary"))
+
+    with interim_tables(warehouse.spark) as keep:
         rows = keep(summarize(fact))
-        parts = [rows.where(rows["summary"] == name).drop("summary") for name in SUMMARY_TABLES]
-        loads = side_by_side(spark, *(partial(table.stage, own) for table, own in zip(tables, parts)))
-    for table, load in zip(tables, loads):
+        loads = list(overlapped(warehouse.spark, stage, tables, at_once=len(tables)))
+    for table, load in zip(tables.values(), loads):
         table.replace(load)
 
 
@@ -95,7 +99,8 @@ def daily_totals(fact: DataFrame, *keys: str) -> DataFrame:
 def add_batch(warehouse: Warehouse, name: str, records: DataFrame) -> bool:
     """Add a finished batch of records to `daily_totals`, unless one of that name is in it already.
 
-    A late record simply adds to its old arrival date.
+    A late record simply adds to its old arrival date. This is for records that come in batches,
+    such as a day's filings, instead of in the monthly files that the two refreshes take.
     """
     rows = shape_fact(records).withColumn("batch", F.lit(name))
     return bool(_merge_batches(warehouse, {name: "added"}, lambda due: rows))
@@ -123,13 +128,14 @@ def refresh_from_fact(warehouse: Warehouse) -> list[str]:
     """
     fact = warehouse.table("fact")
     content = fact.content()
-    states = {
-        month: sha256("".join(content.within("file_month", [month]).paths).encode()).hexdigest()
-        for month in content.values("file_month") | set(noted_files(fact.version()))
-    }
-    return _merge_batches(
-        warehouse, states, lambda due: _batched_by_file(fact.read(content.within("file_month", due)))
-    )
+
+    def rows_of(months: list[str]) -> DataFrame:
+        return _batched_by_file(fact.read(content.within("file_month", months)))
+
+    # A month that is noted but has no files any more must take its totals back.
+    paths = dict.fromkeys(noted_files(fact.version()), []) | content.by("file_month")
+    states = {month: sha256("".join(own).encode()).hexdigest() for month, own in paths.items()}
+    return _merge_batches(warehouse, states, rows_of)
 
 
 def _batched_by_file(fact: DataFrame) -> DataFrame:
@@ -154,7 +160,8 @@ def _merge_batches(
 
     current = ledger.version().number
     if summary.version().notes.get("batch_totals", 0) != current:
-        summary.replace(sum_totals(ledger.read().drop("batch"), PORT_DAY), {"batch_totals": current})
+        summed = sum_totals(ledger.read().drop("batch"), PORT_DAY)
+        summary.replace(summed, {"batch_totals": current})
     return due
 
 

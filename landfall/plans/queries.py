@@ -72,7 +72,9 @@ def extract_code_lists(spark: SparkSession, source: str, target: str | None = No
     return entries
 
 
-def read_binary_month_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def read_binary_month_files(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Convert the sas7bdat files kept in the table `month_files` to Parquet; return the records."""
     stored = RawTables(spark, source)["month_files"]
     return rewrites.convert_stored_months(stored, target or scratch_folder(spark, "converted"))

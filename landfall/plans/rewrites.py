@@ -46,13 +46,13 @@ def compact_fact(
         return
     needed = F.ceil(F.col("rows") / rows_per_file).alias("needed")
     crowded = _folder_sizes(table.read(chosen), place).where(F.col("files") > needed)
-    # One small row per folder, which is also what bounds the broadcast below.
     crowded = checkpointed(crowded.select(*place, needed))
+    # One row per partition folder at most.
     old = chosen.in_partitions(place, crowded.select(place).collect())
     if old.paths:
         rows = table.read(old)
-        sizes = F.broadcast(crowded.select(F.struct(*place).alias("place"), "needed"))
-        sized = rows.withColumn("place", F.struct(*place)).join(sizes, "place")
+        sizes = crowded.select(F.struct(*place).alias("place"), "needed")
+        sized = join_lookup(rows.withColumn("place", F.struct(*place)), sizes, ["place"])
         pieces = sized.withColumn("piece", F.spark_partition_id() % F.col("needed"))
         load = table.stage(pieces.repartition(*place, "piece").select(rows.columns))
         require_equal_counts("the old files", rows, "the new files", table.read(load))

@@ -37,8 +37,8 @@ class RawTables:
 
     `month_files`, whole sas7bdat files as rows, has no native form.
 
-    Monthly files beside `arrival_records.parquet` still count: one is read in its place if the table
-    lacks that month, or if the file was delivered after the table was written.
+    Monthly files beside `arrival_records.parquet` still count: one is read in its place if the
+    table lacks that month, or if the file was delivered after the table was written.
 
     `paths` gives other locations for single tables, absolute or relative to the folder.
     """
@@ -92,6 +92,12 @@ class RawTables:
         snapshot, folder = self._record_sources()
         return sorted({*delivered_months(self.spark, folder), *self._snapshot_months(snapshot)})
 
+    def fingerprints(self) -> dict[str, str]:
+        """The `fingerprint` of each month that has a file or a folder of its own."""
+        snapshot, folder = self._record_sources()
+        months = {*delivered_months(self.spark, folder), *self._partition_months(snapshot)}
+        return {str(month): self.fingerprint(month) for month in months}
+
     def fingerprint(self, month: date) -> str | None:
         """A text that changes when the month is delivered again. No record is read for it."""
         snapshot, folder = self._record_sources()
@@ -128,15 +134,19 @@ class RawTables:
                 raise FileNotFoundError(f"There are no monthly arrival files in {folder}")
             return self.months(own)
         held = self._snapshot_months(snapshot) if own else []
-        own = [month for month in own if month not in held or self._is_newer(month, folder, snapshot)]
+        later = [day for day in own if day not in held or self._is_newer(day, folder, snapshot)]
         records = self._parquet("arrival_records")
-        return records.where(~records.file_month.isin(own)).union(self.months(own)) if own else records
+        if not later:
+            return records
+        return records.where(~records.file_month.isin(later)).union(self.months(later))
+
+    def _partition_months(self, snapshot: str | None) -> list[date]:
+        partitions = files.subfolders(self.spark, snapshot, "file_month=*") if snapshot else []
+        return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
 
     def _snapshot_months(self, snapshot: str | None) -> list[date]:
-        if not snapshot:
-            return []
-        if partitions := files.subfolders(self.spark, snapshot, "file_month=*"):
-            return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
+        if (listed := self._partition_months(snapshot)) or not snapshot:
+            return listed
         months = self._parquet("arrival_records").select("file_month").distinct()
         return [row.file_month for row in months.collect()]
 

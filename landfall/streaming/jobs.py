@@ -173,8 +173,8 @@ def start_open_stays(
 ) -> StreamingQuery:
     """Keep count of admissions and open stays, each by its latest record.
 
-    `admission_history` gets each record that becomes its admission's latest; an older one that lands
-    later changes nothing. The counts take back what the record before it had added. So a batch
+    `admission_history` gets each record that becomes its admission's latest; an older one that
+    lands later changes nothing. The counts take back what the record before had added. So a batch
     writes only its own admissions, and the report reads one row per destination and day.
     """
     history, totals = warehouse.table("admission_history"), warehouse.table("live_stays")
@@ -184,10 +184,7 @@ def start_open_stays(
         with interim_tables(warehouse.spark) as keep:
             changes = keep(_changed_stays(keep(latest), history))
             if not batch.is_in(totals):
-                deltas = changes.selectExpr("stack(2, stay, 1L, earlier, -1L) AS (stay, admissions)")
-                deltas = deltas.where("stay IS NOT NULL").select(
-                    *(f"stay.{name}" for name in STAY_GROUP), "admissions"
-                )
+                deltas = _stay_deltas(changes)
                 summed = sum_totals(deltas.union(_stored_or_none(totals, deltas)), STAY_GROUP)
                 totals.replace(summed.where("admissions <> 0"), batch.note)
             history.append(changes.drop("earlier").sortWithinPartitions("immigration_id"))
@@ -214,7 +211,14 @@ def _changed_stays(incoming: DataFrame, history: StoredTable) -> DataFrame:
         .groupBy("immigration_id")
         .agg(F.max("stay").alias("earlier"))
     )
-    return incoming.join(earlier, "immigration_id", "left").where("earlier IS NULL OR stay > earlier")
+    compared = incoming.join(earlier, "immigration_id", "left")
+    return compared.where("earlier IS NULL OR stay > earlier")
+
+
+def _stay_deltas(changes: DataFrame) -> DataFrame:
+    """One admission more in the group of each new stay, and one less in that of the earlier."""
+    signed = changes.selectExpr("stack(2, stay, 1L, earlier, -1L) AS (stay, admissions)")
+    return signed.dropna().select(*(f"stay.{name}" for name in STAY_GROUP), "admissions")
 
 
 def open_stays(warehouse: Warehouse) -> DataFrame:

@@ -48,7 +48,8 @@ def test_a_stream_passes_over_the_files_that_a_backfill_has_loaded(spark, wareho
     landing = deliver(tmp_path, FEB, [record(1, FEB)]).parents[1]
     write_table(landing / "supplement.parquet", "arrival_records", [record(3)])
 
-    assert jobs.start_fact_ingest(watch_landing(spark, str(landing)), warehouse).awaitTermination(300)
+    stream = jobs.start_fact_ingest(watch_landing(spark, str(landing)), warehouse)
+    assert stream.awaitTermination(300)
     assert_rows(warehouse["fact"].groupBy("file_month").count(), [(JAN, 3), (FEB, 1)])
 
 
@@ -113,13 +114,14 @@ def test_every_record_number_has_a_bit_of_its_own(land, warehouse):
     land(jobs.start_port_daily_counts, records[::2], records, max_bytes_per_batch=1)
 
     assert_rows(jobs.port_daily_counts(warehouse), [("AAA", JAN, len(numbers), len(numbers))])
-    marks = warehouse["counted_records"].selectExpr("count(DISTINCT word)", "sum(bit_count(records))")
-    assert_rows(marks, [(8, len(numbers))])
+    marks = "count(DISTINCT word)", "sum(bit_count(records))"
+    assert_rows(warehouse["counted_records"].selectExpr(*marks), [(8, len(numbers))])
 
 
 def test_a_batch_of_one_record_rewrites_only_its_own_months_counts(land, warehouse):
     def stored_files() -> set[str]:
-        return {*warehouse["live_port_days"].inputFiles(), *warehouse["counted_records"].inputFiles()}
+        counts, marks = warehouse["live_port_days"], warehouse["counted_records"]
+        return {*counts.inputFiles(), *marks.inputFiles()}
 
     land(jobs.start_port_daily_counts, [record(1, month) for month in (JAN, FEB, MAR)])
     before = stored_files()
