@@ -56,7 +56,8 @@ def fit_dictionaries(
         sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
         words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
         used = sample.select("lang", F.explode(words).alias("word"))
-        common = leading(used.groupBy("lang", "word").count(), dictionary_words, F.desc("count"), "word")
+        usage = used.groupBy("lang", "word").count()
+        common = leading(usage, dictionary_words, F.desc("count"), "word")
         listed = common.select("lang", "place", "word").toArrow().sort_by([("place", "descending")])
 
     entries = defaultdict(list)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.adaptive_scan import Scan, Vectors, distance_shares, random_rotation
 from landfall.llm.arrays import offsets_of, ranges
+from landfall.llm.frames import passes
 from landfall.session import checkpointed
 
 SHARD_VALUES = 1 << 20
@@ -53,7 +54,7 @@ class Layout:
 class VectorIndex:
     """An index in the shared scratch space.
 
-    `members` has each vector with its list. `segments` has a row for the part of each list in each
+    `members` has each vec_id with its list. `segments` has a row for the part of each list in each
     shard, with the originals and the rotated column blocks as bytes.
     """
 
@@ -68,13 +69,17 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
     non-finite component. An id that is listed more than once counts once, with its least vector.
     """
+    return _usable_rows(rows).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _usable_rows(rows: DataFrame) -> DataFrame:
     vectors = rows.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("embedding"),
     )
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return vectors.where(usable)
 
 
 def nearest_neighbours(
@@ -98,20 +103,20 @@ def build_index(
     many lists as a list has vectors, but at most one per 16 sampled rows. Shorter vectors count as
     filled up with zeros. A shard holds about `shard_values` components.
     """
-    vectors = checkpointed(usable_vectors(vectors))
-    total, dimensions = vectors.select(F.count("*"), F.max(F.size("embedding"))).first()
-    dimensions = dimensions or 1
+    extent = F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))
+    total, dimensions = _usable_rows(vectors).select(*extent).first()
     sample = _matrix(_sample(vectors, total, sample_rows).toArrow()["embedding"], dimensions)
     centroids = _spherical_means(sample, min(math.isqrt(total), len(sample) // 16), seed)
-
-    members = checkpointed(vectors.withColumn("list", _nearest_list(centroids)))
-    sizes = np.zeros(len(centroids), np.int64)
-    for number, size in members.groupBy("list").count().collect():
-        sizes[number] = size
-
     rotation = random_rotation(dimensions, block_width or min(32, -(-dimensions // 3)), seed)
-    layout = Layout(rotation, centroids, sizes, max(1, shard_values // dimensions))
-    return VectorIndex(layout, members, checkpointed(_segments(members, layout)))
+
+    with passes(vectors.sparkSession) as keep:
+        members = keep(usable_vectors(vectors).withColumn("list", _nearest_list(centroids)))
+        sizes = np.zeros(len(centroids), np.int64)
+        for number, size in members.groupBy("list").count().collect():
+            sizes[number] = size
+        layout = Layout(rotation, centroids, sizes, max(1, shard_values // dimensions))
+        segments = checkpointed(_segments(members, layout))
+        return VectorIndex(layout, checkpointed(members.drop("embedding")), segments)
 
 
 def search(
@@ -172,8 +177,7 @@ def probes_for_recall(
 
     It is measured by an `exhaustive_search` of all vectors for at most `sample_queries` queries.
     """
-    queries = usable_vectors(queries)
-    sample = checkpointed(_sample(queries, queries.count(), sample_queries))
+    sample = checkpointed(_sample(queries, _usable_rows(queries).count(), sample_queries))
     truth = F.broadcast(exhaustive_search(index, sample, count))
     homes = index.members.join(truth, "vec_id").groupBy(F.col("query_id").alias("vec_id"))
     homes = homes.agg(F.collect_list("list").alias("lists")).join(sample, "vec_id").toArrow()
@@ -186,9 +190,10 @@ def probes_for_recall(
 
 
 def _sample(vectors: DataFrame, total: int, rows: int) -> DataFrame:
-    """At most so many vectors, the same on any partitioning."""
+    """At most so many of the usable vectors, the same on any partitioning."""
     draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
-    return vectors.where(draw * total <= 1.2 * rows).orderBy(draw, "vec_id").limit(rows)
+    likely = usable_vectors(vectors).where(draw * total <= 1.2 * rows)
+    return likely.orderBy(draw, "vec_id").limit(rows)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

@@ -61,14 +61,17 @@ def repeated_substrings_removed(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_substrings(documents.select("doc_id", "text"))
 
 
-def stored_token_summary(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def stored_token_summary(
+    documents: DataFrame, target: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
     """Write the documents to a new token folder, and say what reading it back gives for each.
 
-    The tokenizer is looked for in `tokenizer_folder`, by default the one in TOKENIZER_DIR.
+    Without a `target`, the folder is made in the session's scratch space. The tokenizer is looked
+    for in `tokenizer_folder`, by default the one that TOKENIZER_DIR names.
     """
     spark = documents.sparkSession
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    target = scratch_folder(spark, "tokens")
+    target = target or scratch_folder(spark, "tokens")
     write_tokens(documents, target, tokenizer, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_tokens(spark, target).select("doc_id", "start", "n_tokens", checksum)
