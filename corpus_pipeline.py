@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return rows of the documents with their columns unchanged.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES TOKEN_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm.decontamination import drop_contaminated
@@ -11,7 +15,7 @@ from landfall.llm.language import drop_unidentified, fit_dictionaries
 from landfall.llm.mixing import mix_sources, rotating_weights
 from landfall.llm.near_dedup import drop_near_duplicates
 from landfall.llm.queries import is_held_out, read_table, stored_token_summary
-from landfall.session import checkpointed
+from landfall.session import build_session, checkpointed, interim_tables
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, rotating_weights(docs))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files; return its place and checksum in them."""
-    return stored_token_summary(docs)
+    return stored_token_summary(docs, token_folder)
 
 
 STAGES = [
@@ -52,12 +58,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread.
 
-    No documents give no rows, and further columns pass through every stage but the last.
+    The token files go to the new `token_folder`, or else to the session's scratch space. No
+    documents give no rows, and further columns pass through every stage but the last.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    *selections, (_, output) = STAGES
+    with interim_tables(spark) as keep:
+        for _, stage in selections:
+            docs = keep(stage(spark, docs, sf_dir))
+        return checkpointed(output(spark, docs, sf_dir, token_folder))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a table of documents into token files.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session(), arguments.tables, arguments.token_folder)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
