@@ -62,7 +62,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without id hits but is not listed
     in `item_ids`. Repeated documents each get their row, repeated items count once, and other
     columns are ignored. A benchmark beyond `broadcast_bytes` is searched in parts of that size,
-    with one pass over the corpus for each.
+    with one pass over the corpus for each; an empty benchmark hits nothing.
+    A text of any length is taken whole, and an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

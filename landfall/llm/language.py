@@ -77,6 +77,9 @@ def identify_languages(
       without any dictionary runs too, so a text in an unknown script scores about 0.
     * `rejected`: whether the language is 'und' or the score is below `min_margin`, as it is for
       ties, for a few words, and for an even mix of languages.
+
+    Rows are judged singly, so repeated rows agree, and no other column matters.
+    A text of any length is taken whole, and an empty table gives an empty one.
     """
     verdict = _verdict(dictionaries, min_margin)
     judged = documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))

@@ -38,6 +38,7 @@ def scan_licenses(
     with one. `origin` is 'own', 'inherited' or 'none', and `license_path` is the file that matched.
     Paths are separated by /. A null path inherits nothing, a null or empty text matches nothing,
     repeated rows each get their result, and other columns are ignored.
+    A text of any length is taken whole, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -39,6 +39,7 @@ def remove_repeated_lines(
     Every input row is returned with all its columns, `text` shortened, and the columns `removed`
     and `removed_chars` of `without_spans`, which replace any of those names. Null and empty texts
     stay as they are. Rows equal in doc_id and text are one document and get the same result.
+    A text of any length is taken whole, and an empty table gives an empty one.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

@@ -52,7 +52,7 @@ def plan_mix(
     A null source is a source. A source without a positive weight gets nothing, and repeated weights
     add up. A document without words or without a positive priority gets only its source's whole
     copies. Rows equal in doc_id and text all count and are drawn together. Other columns are
-    ignored.
+    ignored. A text of any length is taken whole or not at all, and no documents give no rows.
     """
     planned = _planned(documents, weights, budget, max_copies, priority, seed, with_rows=False)
     plan = planned.select("doc_id", "origin.source", "size", "source_size", "target", "copies")

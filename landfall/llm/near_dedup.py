@@ -48,6 +48,7 @@ def near_duplicate_classes(
     all others are duplicates. Null texts are empty, and texts without words match only their exact
     copies. Rows equal in doc_id and text get the same result. Other columns are ignored. The result
     also has the key `doc` of `frames.document_key`.
+    A text of any length is taken whole, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1 or min(shingle_words, bands, band_samples) < 1:
         raise ValueError("threshold must be above 0 and at most 1, and all counts at least 1")

@@ -85,7 +85,11 @@ def _usable_rows(rows: DataFrame) -> DataFrame:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, count: int, recall: float = 0.97
 ) -> DataFrame:
-    """Index `vectors`, find how many lists reach the given recall, and `search` for all queries."""
+    """Index `vectors`, find how many lists reach the given recall, and `search` for all queries.
+
+    Both tables are rows of (vec_id, embedding), and other columns are ignored. `usable_vectors`
+    says which rows take part; if either table has none, the result has no rows.
+    """
     index = build_index(vectors)
     return search(index, queries, count, probes_for_recall(index, queries, count, recall))
 

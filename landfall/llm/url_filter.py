@@ -47,6 +47,7 @@ def judge_pages(
     of them than they block. A page that no rule fits is blocked if its host's `distrust` exceeds
     both `max_distrust` and its `trust`; see `propagate` for their scale. Null HTML has no links,
     repeated rows each get their verdict, and other columns are ignored.
+    A page of any length is taken whole, and an empty table gives an empty one.
     """
     host, path = (
         F.coalesce(F.regexp_extract(F.col("url").cast("string"), _URL, part), F.lit(""))
