@@ -1,7 +1,8 @@
 """From raw documents to token files, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows of the documents with their columns unchanged.
+tables. All but the last return rows of the documents with their columns unchanged, whatever
+further columns there are. Every stage takes texts of any length whole, and gives no rows for none.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES TOKEN_FOLDER
 """
@@ -28,24 +29,36 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeated rows and exact or near copies: the least doc_id."""
+    """Keep one row of each group of repeated rows and exact or near copies: the least doc_id.
+
+    A null doc_id is the greatest, and a null text is a copy of the empty one.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten successive words of a benchmark item, or a whole item."""
+    """Drop the documents that hold ten successive words of a benchmark item, or a whole item.
+
+    Null and empty texts hold none and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document 0 to 3 times, so that the sources' words weigh 1, 2, 3, 1, ... in turn."""
+    """Take each document 0 to 3 times, so that the sources' words weigh 1, 2, 3, 1, ... in turn.
+
+    The null source is the last one, a null text has no words, and repeated rows are drawn together.
+    """
     return mix_sources(docs, rotating_weights(docs))
 
 
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
 ) -> DataFrame:
-    """Write every row, repeats included, to token files; return its place and checksum in them."""
+    """Write every row, repeats included, to token files; return its place and checksum in them.
+
+    Rows are stored by doc_id, null last. A null text is empty and gives only the end id.
+    """
     return stored_token_summary(docs, token_folder)
 
 
