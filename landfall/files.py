@@ -162,7 +162,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder another path, unless someone has done so already."""
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
-    if file_system.exists(new):
+    if file_system.exists(new) or not file_system.exists(old):
         return
     file_system.mkdirs(new.getParent())
     try:
