@@ -26,6 +26,9 @@ MAX_LANGUAGES = 500
 _LEVEL = 6
 # A text is compressed in pieces. In one go, a long text would soon be its own best dictionary.
 _PIECE_BYTES = 2048
+# zstandard stores a piece as it is unless it saves enough, so a few words would tie everywhere.
+# With this tail every piece is worth compressing, and each match with a dictionary shows.
+_TAIL = bytes(40)
 # Longer runs of letters, as in scripts without spaces, are counted as several words.
 _WORD = r"[\p{L}\p{M}]{1,24}"
 
@@ -134,7 +137,7 @@ class _Classifier:
         if letters is None or not self.compressors:
             return UNDETERMINED, 0.0, True
         text = b" %s " % letters.strip()
-        pieces = [text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES)]
+        pieces = [text[at : at + _PIECE_BYTES] + _TAIL for at in range(0, len(text), _PIECE_BYTES)]
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(len(compressor.compress(piece)) for piece in pieces)

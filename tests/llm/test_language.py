@@ -64,6 +64,12 @@ def test_odd_rows_get_their_defined_results(spark, dictionaries):
     assert_rows(drop_unidentified(documents, dictionaries), kept)
 
 
+def test_two_words_are_enough(spark, dictionaries):
+    rows = [(seed, speech(lang, seed, words=2), lang) for lang in SYLLABLES for seed in range(30)]
+    judged = identify_languages(frame(spark, rows), dictionaries)
+    assert judged.where("rejected OR lang_pred <> lang").isEmpty()
+
+
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark, dictionaries):
     twins = {"second": dictionaries["aa"], "first": dictionaries["aa"]}
     judged = identify_languages(frame(spark, [(1, speech("aa", 70))]), twins)
