@@ -30,9 +30,9 @@ def scan_licenses(
 
     A file's header comment and each of its paragraphs and sentences, anywhere in the text, are
     compared with the wordings in `templates`. A licence file, such as LICENSE or COPYING.txt, is
-    also compared as a whole. A passage matches its nearest wording if their cosine, the `score`,
-    reaches `threshold`. The match that covers the most text gives the file's licence; "all rights
-    reserved" counts only if nothing else matches, and ties go to the last name.
+    also compared as a whole. A passage matches the nearest wording of which it has half the terms,
+    if their cosine, the `score`, reaches `threshold`. The match that covers the most text gives the
+    licence; "all rights reserved" counts only if nothing else does, and ties go to the last name.
 
     A file without a match inherits from the nearest directory above it that holds a licence file
     with one. `origin` is 'own', 'inherited' or 'none', and `license_path` is the file that matched.
@@ -82,7 +82,7 @@ def _folder(path: Column) -> Column:
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each wording as a unit vector: rows of license, wording, term, `idf` and `weight`."""
+    """Each wording as a unit vector: license, wording, its `terms`, term, `idf` and `weight`."""
     listed = [(name, text) for name, texts in templates.items() for text in texts]
     numbered = [(number, *entry) for number, entry in enumerate(listed)]
     counts = (
@@ -93,9 +93,9 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     )
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighed = counts.withColumn("idf", 1 + F.log((len(templates) + 1) / (users + 1)))
-    weight = F.sqrt("count") * F.col("idf")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("wording")))
-    return weighed.withColumn("weight", weight / norm).drop("count")
+    weight, whole = F.sqrt("count") * F.col("idf"), Window.partitionBy("wording")
+    norm, terms = F.sqrt(F.sum(weight * weight).over(whole)), F.count("*").over(whole)
+    return weighed.withColumns({"weight": weight / norm, "terms": terms}).drop("count")
 
 
 def _telling_terms(wordings: DataFrame, threshold: float) -> DataFrame:
@@ -143,7 +143,7 @@ def _nearest_wordings(candidates: DataFrame, wordings: DataFrame, licenses: int)
         .count()
     )
     postings = wordings.groupBy("term", "idf").agg(
-        F.collect_list(F.struct("license", "wording", "weight")).alias("postings")
+        F.collect_list(F.struct("license", "wording", "terms", "weight")).alias("postings")
     )
     own_weight = F.sqrt("count") * F.col("idf")
     known_part = F.sum(own_weight * own_weight).over(Window.partitionBy("passage_id"))
@@ -154,8 +154,10 @@ def _nearest_wordings(candidates: DataFrame, wordings: DataFrame, licenses: int)
         counts.join(F.broadcast(postings), "term")
         .withColumn("norm", norm)
         .select("passage_id", "norm", "count", "idf", F.inline("postings"))
-        .groupBy("passage_id", "norm", "license", "wording")
-        .agg(cosine.alias("score"))
+        .groupBy("passage_id", "norm", "license", "wording", "terms")
+        .agg(cosine.alias("score"), F.count("*").alias("shared"))
+        # A rare word outweighs the rest of a short notice, but "MIT" alone is no notice.
+        .where("2 * shared >= terms")
         .groupBy("passage_id", "norm")
         .agg(F.max(F.struct("score", "license")).alias("nearest"))
         .select("passage_id", "norm", "nearest.*")
