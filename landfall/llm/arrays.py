@@ -1,11 +1,13 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.typing import DTypeLike
 
 SLICE_BYTES = 4 << 20
 
@@ -26,12 +28,25 @@ def text_slices(
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets that bound each text. Null is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for the rows of `values` between each two successive bounds."""
+    width = values.itemsize * math.prod(values.shape[1:])
+    buffers = None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(values.tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def joined_runs(runs: pa.ChunkedArray, row_type: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of some `binary_runs`. Null is an empty run."""
+    data, offsets = utf8_bytes(runs.combine_chunks())
+    return np.frombuffer(data, row_type), offsets // np.dtype(row_type).itemsize
+
+
 def utf8_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The strings between successive offsets into some bytes, without copying them."""
     buffers = pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)

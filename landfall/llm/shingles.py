@@ -21,7 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from landfall.llm.arrays import changes, packed, ranges, run_starts, text_slices, unpacked
+from landfall.llm.arrays import (
+    binary_runs,
+    changes,
+    joined_runs,
+    packed,
+    ranges,
+    run_starts,
+    scrambled,
+    text_slices,
+    unpacked,
+)
 from landfall.llm.words import RunHasher, normalised_words
 
 # Weights are whole multiples of 1 / WEIGHT_UNIT, so that their sums do not depend on order.
@@ -36,16 +46,18 @@ RETRY_SETTINGS = {
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
-# A cell of counts, an answer to it, or, if it has digests, a batch's list of holders.
+# A cell has the `hashes` and `counts` of its batch's distinct shingles from the `first` on. An
+# answer has them for some `places` there. A batch's own message has `holders` and `digests`.
 _MESSAGE = pa.schema(
     {
-        "address": pa.int64(),
-        "batch": pa.int64(),
-        "first": pa.int64(),
-        "content": pa.binary(),
+        **dict.fromkeys(["address", "batch", "first"], pa.int64()),
+        **dict.fromkeys(["hashes", "counts", "places", "holders"], pa.binary()),
         "digests": pa.list_(pa.binary()),
     }
 )
+# A cell's address stands for the leading bits of its hashes, so it carries only their low bytes.
+_SENT_BYTES = 6
+
 _VECTOR = pa.schema(
     {
         "digest": pa.binary(),
@@ -104,17 +116,31 @@ def _count_in_batches(
         distinct, counts = hashes[opens], np.diff(np.flatnonzero(opens), append=len(hashes))
         addresses = (distinct >> np.uint64(32)) * np.uint64(range_count) >> np.uint64(32)
         firsts = run_starts(addresses)
+        bounds = np.append(firsts, len(distinct))
+        low_bytes = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
 
         name = TaskContext.get().partitionId() << 32 | number
-        messages = [
-            {"address": int(addresses[first]), "first": first, "content": packed(*cell)}
-            for first, *cell in zip(firsts, *(np.split(x, firsts[1:]) for x in (distinct, counts)))
-        ]
+        yield _messages(
+            address=addresses[firsts],
+            batch=np.full(len(firsts), name),
+            first=firsts,
+            hashes=binary_runs(low_bytes, bounds),
+            counts=binary_runs(counts.astype("<i4"), bounds),
+        )
         # The list of holders goes to an address of its own, where it only waits for the answers.
-        digests = batch["digest"].to_pylist()
-        content = packed(opens, holders, repeats)
-        messages.append({"address": -1 - name, "content": content, "digests": digests})
-        yield pa.RecordBatch.from_pylist([{**one, "batch": name} for one in messages], _MESSAGE)
+        yield _messages(
+            address=[-1 - name],
+            batch=[name],
+            holders=[packed(opens, holders, repeats)],
+            digests=[batch["digest"].to_pylist()],
+        )
+
+
+def _messages(**columns) -> pa.RecordBatch:
+    """Messages with the given columns, and nulls in all others."""
+    nulls = pa.nulls(len(columns["batch"]))
+    arrays = [pa.array(columns.get(field.name, nulls)).cast(field.type) for field in _MESSAGE]
+    return pa.record_batch(arrays, _MESSAGE)
 
 
 def _postings(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,31 +160,34 @@ def _answer_range(messages: pa.Table) -> pa.Table:
     """For each cell: the place in its batch, the hash and the frequency of its shared shingles."""
     if messages["address"][0].as_py() < 0:
         return messages
-    cells = [unpacked(content.as_py()) for content in messages["content"]]
-    hashes, counts = np.hstack(cells)
+    low_bytes, bounds = joined_runs(messages["hashes"], (np.uint8, _SENT_BYTES))
+    hashes = np.pad(low_bytes, [(0, 0), (0, 8 - _SENT_BYTES)]).view("<u8")[:, 0]
+    counts, _ = joined_runs(messages["counts"], "<i4")
     _, which = np.unique(hashes, return_inverse=True)
-    frequencies = np.bincount(which, counts).astype(np.int64)[which]
-
-    answers, taken = [], 0
-    for first, (own_hashes, _) in zip(messages["first"].to_pylist(), cells):
-        own = frequencies[taken : taken + len(own_hashes)]
-        shared = np.flatnonzero(own > 1)
-        answer = first + shared, own_hashes[shared], own[shared]
-        answers.append(packed(*answer) if len(shared) else None)
-        taken += len(own)
-    answers = pa.array(answers, pa.binary())
-    answered = messages.set_column(_MESSAGE.get_field_index("content"), "content", answers)
-    return answered.filter(answers.is_valid())
+    frequencies = np.bincount(which, counts).astype("<i8")[which]
+
+    shared = np.flatnonzero(frequencies > 1)
+    places = ranges(messages["first"].to_numpy(), np.diff(bounds))[shared].astype("<i4")
+    # With its range mixed in, a hash again tells its shingle from those of all other ranges.
+    hashes = hashes[shared] ^ scrambled(messages["address"][:1].to_numpy().astype(np.uint64))
+    bounds = shared.searchsorted(bounds)
+    answers = _messages(
+        batch=messages["batch"].to_numpy(),
+        places=binary_runs(places, bounds),
+        hashes=binary_runs(hashes, bounds),
+        counts=binary_runs(frequencies[shared], bounds),
+    )
+    return pa.table(answers.filter(np.diff(bounds) > 0))
 
 
 def _vectors_of_batch(messages: pa.Table, documents: int, min_shared: float) -> pa.Table:
-    *answers, own = sorted(messages.to_pylist(), key=lambda message: -message["address"])
-    opens, holders, repeats = unpacked(own["content"])
+    [own] = messages.filter(messages["holders"].is_valid()).to_pylist()
+    opens, holders, repeats = unpacked(own["holders"])
     which = np.cumsum(opens) - 1
     hashes, frequencies = np.ones((2, which[-1] + 1), np.int64)
-    for answer in answers:
-        places, shared_hashes, shared_frequencies = unpacked(answer["content"])
-        hashes[places], frequencies[places] = shared_hashes, shared_frequencies
+    places, _ = joined_runs(messages["places"], "<i4")
+    hashes[places], _ = joined_runs(messages["hashes"], "<i8")
+    frequencies[places], _ = joined_runs(messages["counts"], "<i8")
 
     weights = repeats * inverse_frequency(frequencies, documents)[which]
     totals, lengths = np.bincount(holders, weights), np.bincount(holders, repeats)
