@@ -19,7 +19,7 @@ from landfall.llm.arrays import text_slices
 from landfall.llm.frames import DOCUMENT_KEY, keyed_texts, passes, with_totals_before
 from landfall.llm.spans import without_spans
 from landfall.llm.suffix_array import suffix_array
-from landfall.session import Keep, checkpointed
+from landfall.session import Keep
 
 _FILLED_LINE = re.compile(r"^[^\S\n]*\S.*", re.MULTILINE)
 _LINE = pa.struct([("line", pa.int32()), ("symbol", pa.int64()), ("needs", pa.int32())])
@@ -51,7 +51,7 @@ def remove_repeated_lines(
         stretches = keep(_recurring_stretches(keep(numbered), keep))
         runs = keep(_repeated_runs(stretches, keep))
         start = F.col("line") + F.col("offset")
-        later_copies = checkpointed(
+        later_copies = (
             stretches.join(runs, "sequence")
             .where(F.struct("doc", start.alias("line")) > F.col("earliest"))
             .select(
@@ -61,7 +61,7 @@ def remove_repeated_lines(
                 F.col("earliest.doc.doc_id").alias("earlier_doc_id"),
             )
         )
-    return without_spans(documents, later_copies, _line_boundaries)
+        return without_spans(documents, later_copies, _line_boundaries)
 
 
 def _line_boundaries(text: str) -> list[int]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from landfall.llm.frames import keyed_rows
+from landfall.session import checkpointed
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "earlier_doc_id")])
 _EDITED = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
@@ -43,6 +44,8 @@ def without_spans(
 
     span = F.struct(*_SPAN.names)
     by_document = spans.groupBy("doc").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    # As a table of its own, this side lets Spark split a very often repeated row over many tasks.
+    by_document = checkpointed(by_document)
     cut_chars = F.aggregate(
         "edited.removed", F.lit(0).cast("long"), lambda total, cut: total + cut.end - cut.start
     )

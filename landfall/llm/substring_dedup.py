@@ -21,7 +21,6 @@ from landfall.llm.arrays import ranges, text_slices, utf8_bytes
 from landfall.llm.frames import DOCUMENT_KEY, keyed_texts, passes
 from landfall.llm.spans import without_spans
 from landfall.llm.words import RunHasher, Words, normalised_words
-from landfall.session import checkpointed
 
 _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _DIGEST = ["digest", "check"]
@@ -58,12 +57,12 @@ def remove_repeated_substrings(
             .where("occurrences > 1")
             .drop("occurrences")
         )
-        later_copies = checkpointed(
+        later_copies = (
             units.join(repeated, _DIGEST)
             .where(place > F.col("earliest"))
             .select("doc", "start", "end", F.col("earliest.doc.doc_id").alias("earlier_doc_id"))
         )
-    return without_spans(documents, later_copies)
+        return without_spans(documents, later_copies)
 
 
 def _units(
