@@ -92,13 +92,12 @@ def propagate(
         steps = keep(links).selectExpr(
             "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
         )
-        degrees = keep(steps.groupBy(*place).agg(F.count("*").alias("degree")))
+        shares = keep(steps.groupBy(*place).agg((damping / F.count("*")).alias("share")))
+        steps = keep(steps.join(shares, place))
         waves = [keep(seeds.select(*place).distinct().withColumn("amount", F.lit(1.0)))]
         while not waves[-1].where(F.col("amount") >= tolerance).isEmpty():
-            share = (F.col("amount") * damping / F.col("degree")).alias("share")
-            shares = keep(waves[-1].join(degrees, place).select(*place, share))
-            dealt = steps.join(shares, place).groupBy("trusted", F.col("next").alias("host"))
-            waves.append(keep(dealt.agg(F.sum("share").alias("amount"))))
+            dealt = steps.join(waves[-1], place).groupBy("trusted", F.col("next").alias("host"))
+            waves.append(keep(dealt.agg(F.expr("sum(amount * share) AS amount"))))
 
         def kept(kind: Column) -> Column:
             return F.sum(F.when(kind, F.col("amount")).otherwise(0.0)) * (1 - damping)
