@@ -6,8 +6,9 @@ weighted Jaccard similarity, and a class is a connected component of the verifie
 Candidate pairs are never listed. Each band bucket names its most typical text as its hub, and the
 buckets of one hub form a neighbourhood, which is cut into blocks of bounded size. A task gets one
 block and the hub, and returns one link per text. In a large group of copies that settles nearly all
-of them. Only the texts that it leaves unconnected to the hub are then compared with the other
-blocks, so no link between candidates is lost and no task holds more than two blocks.
+of them, and texts with too much of their own, such as the pages of one template, are ruled out by
+their weights alone. Only the rest are then compared with the other blocks, so no link between
+candidates is lost and no task holds more than two blocks.
 """
 
 from collections.abc import Iterator
@@ -123,10 +124,17 @@ def _verified_links(
         )
 
     load, is_hub = F.col("size") + _TEXT_LOAD, F.col("digest") == F.col("hub")
+    # Two texts are similar if their overlap covers the needs of both. No overlap exceeds a text's
+    # shared weight, so what that leaves over its own need must cover the other's.
+    need = F.col("weight") * (threshold / (1 + threshold))
+    spare = F.col("shared") - need + 1
+    may_link = (spare >= F.col("least_need")) & (need <= F.col("most_spare"))
+    extremes = F.min(need).alias("least_need"), F.max(spare).alias("most_spare")
+
     members = keep(_neighbourhoods(vectors, keep))
-    sizes = keep(members.groupBy("hub").agg(blocks_for(load).alias("blocks")))
+    sizes = keep(members.groupBy("hub").agg(blocks_for(load).alias("blocks"), *extremes))
     within_blocks = linked(
-        members.join(sizes, "hub").withColumn("label", F.col("digest")),
+        members.join(sizes, "hub").where(may_link).withColumn("label", F.col("digest")),
         F.when(is_hub, all_of(F.col("blocks"))).otherwise(F.array(one_of("blocks"))),
     )
 
@@ -150,14 +158,15 @@ def _verified_links(
 
 
 def _neighbourhoods(vectors: DataFrame, keep: Keep) -> DataFrame:
-    """Each text (digest, size) once under the `hub` of every bucket that it shares."""
-    entries = vectors.select("digest", "size", "rarity", F.explode("bands").alias("bucket"))
+    """Each text, without its features, once under the `hub` of every bucket that it shares."""
+    text = ["digest", "size", "shared", "weight"]
+    entries = vectors.select(*text, "rarity", F.explode("bands").alias("bucket"))
     hubs = keep(
         entries.groupBy("bucket")
         .agg(F.min(F.struct("rarity", "digest")).digest.alias("hub"), F.count("*").alias("texts"))
         .where("texts > 1")
     )
-    return entries.join(hubs, "bucket").select("hub", "digest", "size").distinct()
+    return entries.join(hubs, "bucket").select("hub", *text).distinct()
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -63,6 +63,7 @@ _VECTOR = pa.schema(
         "digest": pa.binary(),
         "features": pa.binary(),
         "size": pa.int64(),
+        "shared": pa.int64(),
         "weight": pa.int64(),
         "rarity": pa.float64(),
     }
@@ -78,7 +79,7 @@ def shingle_vectors(
     `shingle_words` words, but not none, is one shingle. The columns are `digest` and:
 
     * `features`: the packed hashes and weights of the shared shingles, and `size`, their number;
-    * `weight`: the total over all shingles, shared or not;
+    * `shared`: their total weight, and `weight`, the total over all shingles;
     * `rarity`: the mean IDF, which among near copies is least for the most typical one.
     """
     count = partial(_count_in_batches, shingle_words, text_bytes // RANGE_BYTES + 1)
@@ -197,12 +198,13 @@ def _vectors_of_batch(messages: pa.Table, documents: int, min_shared: float) ->
     vectors = {}
     for postings in np.split(shared, run_starts(holders[shared]))[1:]:
         holder = holders[postings[0]]
-        digest = own["digests"][holder]
-        if digest not in vectors and weights[postings].sum() / totals[holder] >= min_shared:
+        digest, shared_weight = own["digests"][holder], weights[postings].sum()
+        if digest not in vectors and shared_weight / totals[holder] >= min_shared:
             vectors[digest] = {
                 "digest": digest,
                 "features": packed(hashes[which[postings]], weights[postings]),
                 "size": len(postings),
+                "shared": shared_weight,
                 "weight": int(totals[holder]),
                 "rarity": totals[holder] / lengths[holder] / WEIGHT_UNIT,
             }

@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from landfall.llm import shingles
+from landfall.llm import near_dedup, shingles
 from landfall.llm.arrays import scrambled
 from landfall.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from landfall.llm.weighted_minhash import WeightedSampler
+from landfall.operators.graphs import connected_components
 from tests.helpers import assert_rows
 from tests.llm.corpus import frame, prose, with_clashes
 
@@ -70,6 +71,23 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, block_
     assert_rows(found.select("doc_id", "class_id"), expected)
 
 
+def test_large_groups_of_copies_and_of_template_pages_are_not_paired_off(spark, monkeypatch):
+    chance, compared = random.Random(16), []
+    original, template = prose(chance, 200), prose(chance, 170)
+    texts = [f"{original} own{number}" for number in range(600)]
+    texts += [f"{template} {prose(chance, 18, 10**9)}" for _ in range(600)]
+
+    def counted(links):
+        compared.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", counted)
+    found = near_duplicate_classes(frame(spark, enumerate(texts)), block_features=10_000)
+    expected = [(number, 0 if number < 600 else number) for number in range(1200)]
+    assert_rows(found.select("doc_id", "class_id"), expected)
+    assert compared[0] < len(texts)
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     very_long = prose(random.Random(14), 100_000)
