@@ -1,9 +1,12 @@
 """A suffix array of many sequences, built by distributed prefix doubling.
 
-After round k every suffix has a rank that orders it by its first 2**k symbols (Manber and Myers,
-"Suffix Arrays", 1993). A round sorts only the distinct pairs of ranks, so a prefix that very many
-suffixes share is one row in the sort. Each round is a written table, and the tables of all rounds
-together give the longest common prefix of any two suffixes.
+If ranks order the suffixes by their first h symbols, then the pairs of ranks at offsets i and i + h
+order them by their first 2h (Manber and Myers, "Suffix Arrays", 1993). One sort can take several
+such doublings at once: two with four ranks, which moves the least data (Dementiev and others,
+"Better External Memory Suffix Array Construction", 2008).
+
+Only distinct keys are sorted, so a prefix that very many suffixes share is one row in the sort.
+Each round is a written table, and together the rounds give the common prefix of any two suffixes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,49 +15,57 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import with_totals_before
 from landfall.session import Keep
 
+_SUFFIX = ["sequence", "offset"]
+
 
-def suffix_array(symbols: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+def suffix_array(symbols: DataFrame, keep: Keep, doublings: int = 2) -> tuple[DataFrame, DataFrame]:
     """Sort the suffixes of sequences that are given as rows of (sequence, offset, symbol).
 
-    Offsets count from 0 without gaps, and no suffix reaches beyond its own sequence. Returns:
+    Offsets count from 0 without gaps, and no suffix reaches beyond its own sequence. Each round
+    doubles the compared length `doublings` times, until it covers the longest sequence. Returns:
 
-    * every suffix as (sequence, offset, rank). Ranks follow the lexicographic order, leave gaps,
-      and are equal for equal suffixes;
+    * every suffix as (sequence, offset, rank). Ranks count from 0 in lexicographic order, and are
+      equal for equal suffixes;
     * every rank with its `lcp`, the number of symbols that it shares with the rank before it.
     """
-    rounds = _doubling_rounds(symbols, keep)
-    return rounds[-1], _common_prefixes(rounds, keep)
+    width = 2**doublings
+    longest = (symbols.select(F.max("offset")).first()[0] or 0) + 1
+    rounds = {1: keep(_sort_keys(symbols.withColumnRenamed("symbol", "rank"), 1, width))}
+    while (reach := max(rounds) * width) < longest:
+        keyed = rounds[max(rounds)]
+        in_order = keyed.select("key").distinct().orderBy("key")
+        ranked = keyed.join(in_order.withColumn("rank", F.monotonically_increasing_id()), "key")
+        rounds[reach] = keep(_sort_keys(ranked, reach, width))
 
+    keyed = rounds.pop(step := max(rounds))
+    examples = keyed.groupBy("key").agg(F.min(F.struct(*_SUFFIX)).alias("example"))
+    ranks = keep(with_totals_before(examples, ["key"], {"rank": F.lit(1)}, keep))
+    suffixes = keyed.join(ranks, "key").select(*_SUFFIX, "rank")
+    return suffixes, _common_prefixes(ranks, step, rounds)
 
-def _doubling_rounds(symbols: DataFrame, keep: Keep) -> list[DataFrame]:
-    """The ranks by 1, 2, 4, ... symbols, until a round tells no further suffixes apart."""
-    rounds = [symbols.select("sequence", "offset", F.col("symbol").alias("rank"))]
-    classes = rounds[0].select("rank").distinct().count()
+
+def _sort_keys(ranked: DataFrame, step: int, width: int) -> DataFrame:
+    """Each suffix with its `key`: so many ranks at distances of `step`, null beyond its end."""
     along = Window.partitionBy("sequence").orderBy("offset")
-    while True:
-        onward = F.lead("rank", 1 << (len(rounds) - 1)).over(along)
-        pair = F.struct(F.col("rank").alias("head"), onward.alias("tail"))
-        paired = rounds[-1].select("sequence", "offset", pair.alias("pair"))
-        in_order = paired.select("pair").distinct().orderBy("pair")
-        ranks = keep(in_order.withColumn("rank", F.monotonically_increasing_id()))
-        earlier, classes = classes, ranks.count()
-        if classes == earlier:
-            return rounds
-        rounds.append(keep(paired.join(ranks, "pair").drop("pair")))
-
-
-def _common_prefixes(rounds: list[DataFrame], keep: Keep) -> DataFrame:
-    """Compare each rank with the one before it in steps of ..., 4, 2, 1 symbols."""
-    examples = rounds[-1].groupBy("rank").agg(F.min(F.struct("sequence", "offset")).alias("own"))
-    places = with_totals_before(examples, ["rank"], {"place": F.lit(1)}, keep)
-    before = places.select((F.col("place") + 1).alias("place"), F.col("own").alias("other"))
-    pairs = places.join(before, "place", "left").select("rank", "own", "other", F.lit(0).alias("lcp"))
-
-    for power, ranks in reversed(list(enumerate(rounds[:-1]))):
+    key = F.array("rank", *(F.lead("rank", step * part).over(along) for part in range(1, width)))
+    return ranked.select(*_SUFFIX, key.alias("key"))
+
+
+def _common_prefixes(ranks: DataFrame, step: int, finer: dict[int, DataFrame]) -> DataFrame:
+    """Compare each rank with the one before it: by their keys, then by ever finer ones."""
+
+    def extended(pairs: DataFrame, step: int) -> DataFrame:
+        equal = F.zip_with("own_key", "other_key", lambda own, other: own.eqNullSafe(other))
+        agreeing = F.coalesce(F.array_position(equal, False) - 1, F.lit(0)).cast("int")
+        return pairs.select("rank", "own", "other", (F.col("lcp") + agreeing * step).alias("lcp"))
+
+    before = ranks.selectExpr("rank + 1 AS rank", "example AS other", "key AS other_key")
+    pairs = ranks.selectExpr("rank", "example AS own", "key AS own_key", "0 AS lcp")
+    pairs = extended(pairs.join(before, "rank", "left"), step)
+    for step, keyed in reversed(finer.items()):
         for side in ("own", "other"):
-            reached = {"sequence": F.col(side).sequence, "offset": F.col(side).offset + F.col("lcp")}
-            ahead = ranks.withColumnRenamed("rank", f"{side}_rank")
-            pairs = pairs.withColumns(reached).join(ahead, list(reached), "left")
-        step = F.when(F.col("own_rank") == F.col("other_rank"), 1 << power).otherwise(0)
-        pairs = pairs.select("rank", "own", "other", (F.col("lcp") + step).alias("lcp"))
-    return keep(pairs.select("rank", "lcp"))
+            reached = F.col(side).sequence, F.col(side).offset + F.col("lcp")
+            ahead = keyed.withColumnRenamed("key", f"{side}_key")
+            pairs = pairs.withColumns(dict(zip(_SUFFIX, reached))).join(ahead, _SUFFIX, "left")
+        pairs = extended(pairs, step)
+    return pairs.select("rank", "lcp")

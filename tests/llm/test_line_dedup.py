@@ -1,6 +1,8 @@
 import random
 from os.path import commonprefix
 
+import pytest
+
 from landfall.llm.frames import passes
 from landfall.llm.line_dedup import remove_repeated_lines
 from landfall.llm.suffix_array import suffix_array
@@ -22,14 +24,15 @@ def by_trying_every_window(rows: list[tuple], min_lines: int, long_line: int) ->
     return results
 
 
-def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark):
+@pytest.mark.parametrize("doublings", [1, 2])
+def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, doublings):
     chance = random.Random(1)
     sequences = [chance.choices([-5, 0, 9], k=chance.randint(1, 7)) for _ in range(12)]
-    sequences += [[0] * 7, [0] * 6 + [9]]
+    sequences += [[0] * 7 * doublings**2, [0] * 6 * doublings**2 + [9]]
     rows = [(number, *entry) for number, own in enumerate(sequences) for entry in enumerate(own)]
     with passes(spark) as keep:
         suffixes, prefixes = suffix_array(
-            keep(frame(spark, rows, "sequence long, offset int, symbol long")), keep
+            keep(frame(spark, rows, "sequence long, offset int, symbol long")), keep, doublings
         )
         suffixes, prefixes = suffixes.collect(), sorted(prefixes.select("rank", "lcp").collect())
 
@@ -58,7 +61,8 @@ def test_random_documents_lose_what_trying_every_window_finds(spark):
 def test_odd_rows_get_their_defined_results(spark):
     huge = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(1, "Menü\nHome\nfirst"), (1, "Menü\nHome\nfirst"), (2, None), (3, ""), (4, " \n\n")]
-    rows += [(5, "😀\n  Menü\n\nHome\n\nkept\nHome"), (None, "Menü\nHome"), (6, f"{huge}\nMenü\nHome")]
+    rows += [(5, "😀\n  Menü\n\nHome\n\nkept\nHome"), (None, "Menü\nHome")]
+    rows += [(6, f"{huge}\nMenü\nHome")]
     documents = with_clashes(frame(spark, rows)).withColumnRenamed("lang", "removed")
     cleaned = remove_repeated_lines(documents)
 
