@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from landfall.llm.frames import passes, text_column
+from landfall.session import literal_frame
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -53,9 +54,8 @@ def fit_dictionaries(
         return rows.withColumn("place", place).where(F.col("place") <= count)
 
     with passes(labelled.sparkSession) as keep:
-        drawn = keep(leading(texts.select("lang", "draw").distinct(), sample_texts, "draw"))
-        if drawn.where("place = 1").count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+        likely = _likely_draws(keep(texts.select("lang", "draw")), sample_texts)
+        drawn = keep(leading(likely, sample_texts, "draw"))
         sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
         words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
         used = sample.select("lang", F.explode(words).alias("word"))
@@ -69,6 +69,17 @@ def fit_dictionaries(
     return {language: f" {' '.join(entries[language])} ".encode() for language in sorted(entries)}
 
 
+def _likely_draws(draws: DataFrame, wanted: int) -> DataFrame:
+    """Each language's least draws, well over `wanted` but so few that one task can rank them."""
+    sizes = draws.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = literal_frame(draws.sparkSession, sizes, "lang string, texts long")
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    likely = draws.join(F.broadcast(sizes), "lang").where(expected_place <= 1.5 * wanted + 30)
+    return likely.select("lang", "draw").distinct()
+
+
 def identify_languages(
     documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
