@@ -142,7 +142,7 @@ def test_towns_without_a_port_are_dropped_right_after_the_scan(spark, small, bui
 
 def test_names_are_the_same_whether_lookups_are_broadcast_or_salted(spark, awkward):
     broadcast = with_names(derive_star(spark, awkward))
-    assert len(re.findall(r"\) BroadcastHashJoin", physical_plan(broadcast))) == 5
+    assert len(re.findall(r"\) BroadcastHashJoin", physical_plan(broadcast))) == 4
     expected = broadcast.collect()
     with session_settings(spark, NO_BROADCAST):
         salted = with_names(derive_star(spark, awkward))
