@@ -2,13 +2,7 @@
 
 Texts whose signatures agree in a band are candidates, candidates are verified by their exact
 weighted Jaccard similarity, and a class is a connected component of the verified links.
-
-Candidate pairs are never listed. Each band bucket names its most typical text as its hub, and the
-buckets of one hub form a neighbourhood, which is cut into blocks of bounded size. A task gets one
-block and the hub, and returns one link per text. In a large group of copies that settles nearly all
-of them, and texts with too much of their own, such as the pages of one template, are ruled out by
-their weights alone. Only the rest are then compared with the other blocks, so no link between
-candidates is lost and no task holds more than two blocks.
+Candidate pairs are never listed; `landfall.llm.verification` says how.
 """
 
 from collections.abc import Iterator
@@ -18,17 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import offsets_of, ranges, unpacked
+from landfall.llm.arrays import unpacked
 from landfall.llm.frames import document_key, keyed_rows, passes, text_column
 from landfall.llm.shingles import RETRY_SETTINGS, WEIGHT_UNIT, shingle_vectors
+from landfall.llm.verification import BLOCK_FEATURES, verified_links
 from landfall.llm.weighted_minhash import WeightedSampler, band_keys
 from landfall.operators.graphs import connected_components
 from landfall.session import Keep, checkpointed, session_settings
 
-BLOCK_FEATURES = 1 << 18
-# A text counts as so many features more, which bounds the number of texts in a block as well.
-_TEXT_LOAD = 256
-
 
 def near_duplicate_classes(
     documents: DataFrame,
@@ -64,7 +55,7 @@ def near_duplicate_classes(
         vectors = vectors.dropDuplicates(["digest"])
         with session_settings(documents.sparkSession, RETRY_SETTINGS):
             vectors = keep(vectors.withColumn("bands", _band_column(bands, band_samples)))
-        links = _verified_links(vectors, threshold, block_features, keep)
+        links = verified_links(vectors, threshold, block_features, keep)
         return checkpointed(_classes(rows, connected_components(links), keep))
 
 
@@ -99,130 +90,6 @@ def _band_column(bands: int, band_samples: int) -> Column:
     return sketch(F.struct("digest", "features", "weight"))
 
 
-def _verified_links(
-    vectors: DataFrame, threshold: float, block_features: int, keep: Keep
-) -> DataFrame:
-    """Links (digest, label) that connect the same texts as all similar candidate pairs would."""
-
-    def blocks_for(load: Column) -> Column:
-        return F.ceil(F.coalesce(F.sum(load), F.lit(0)) / block_features)
-
-    def one_of(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("digest"), F.col(blocks))
-
-    def all_of(blocks: Column) -> Column:
-        return F.sequence(F.lit(0), blocks - 1)
-
-    def linked(members: DataFrame, tiles: Column) -> DataFrame:
-        placed = members.select("hub", "digest", "label", tiles.alias("tiles"))
-        dealt = placed.join(vectors, "digest").withColumn("tile", F.explode("tiles")).drop("tiles")
-        return keep(
-            dealt.groupBy("hub", "tile").applyInArrow(
-                lambda tile: _link_tile(tile, threshold),
-                "hub binary, digest binary, size long, label binary",
-            )
-        )
-
-    load, is_hub = F.col("size") + _TEXT_LOAD, F.col("digest") == F.col("hub")
-    # Two texts are similar if their overlap covers the needs of both. No overlap exceeds a text's
-    # shared weight, so what that leaves over its own need must cover the other's.
-    need = F.col("weight") * (threshold / (1 + threshold))
-    spare = F.col("shared") - need + 1
-    may_link = (spare >= F.col("least_need")) & (need <= F.col("most_spare"))
-    extremes = F.min(need).alias("least_need"), F.max(spare).alias("most_spare")
-
-    members = keep(_neighbourhoods(vectors, keep))
-    sizes = keep(members.groupBy("hub").agg(blocks_for(load).alias("blocks"), *extremes))
-    within_blocks = linked(
-        members.join(sizes, "hub").where(may_link).withColumn("label", F.col("digest")),
-        F.when(is_hub, all_of(F.col("blocks"))).otherwise(F.array(one_of("blocks"))),
-    )
-
-    is_loose = F.col("label") != F.col("hub")
-    unsettled = keep(
-        within_blocks.groupBy("hub")
-        .agg(
-            blocks_for(F.when(is_loose, load)).alias("loose"),
-            blocks_for(F.when(~is_loose, load)).alias("settled"),
-        )
-        .join(sizes, "hub")
-        .where("blocks > 1 AND loose > 0")
-    )
-    block = F.when(is_loose, one_of("loose")).otherwise(F.col("loose") + one_of("settled"))
-    partners = all_of(F.col("loose") + F.when(is_loose, F.col("settled")).otherwise(0))
-    across_blocks = linked(
-        within_blocks.where(~is_hub).join(unsettled, "hub"),
-        F.transform(partners, lambda other: F.sort_array(F.array(block, other))),
-    )
-    return within_blocks.union(across_blocks).select("digest", "label")
-
-
-def _neighbourhoods(vectors: DataFrame, keep: Keep) -> DataFrame:
-    """Each text, without its features, once under the `hub` of every bucket that it shares."""
-    text = ["digest", "size", "shared", "weight"]
-    entries = vectors.select(*text, "rarity", F.explode("bands").alias("bucket"))
-    hubs = keep(
-        entries.groupBy("bucket")
-        .agg(F.min(F.struct("rarity", "digest")).digest.alias("hub"), F.count("*").alias("texts"))
-        .where("texts > 1")
-    )
-    return entries.join(hubs, "bucket").select("hub", *text).distinct()
-
-
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Give all texts that links connect the same label: the hub's digest, if any has that.
-
-    Texts that have the same label are connected already and are not compared.
-    """
-    hub, given = tile["hub"][0].as_py(), tile["label"].to_pylist()
-    names = list(dict.fromkeys([hub, *given]))
-    numbers = {name: number for number, name in enumerate(names)}
-    labels = np.array([numbers[name] for name in given])
-    vectors = _Vectors(tile)
-
-    # The hub goes first, as it settles the most. Texts under its label need not meet each other.
-    untried = np.ones(len(labels), bool)
-    first = [row for row, digest in enumerate(tile["digest"].to_pylist()) if digest == hub]
-    for row in [*first, *range(len(labels))]:
-        untried[row] = False
-        others = np.flatnonzero(untried & (labels != labels[row]))
-        if len(others):
-            joined = labels[[row, *vectors.similar(row, others, threshold)]]
-            labels[np.isin(labels, joined)] = joined.min()
-    found = pa.array(names, pa.binary()).take(labels)
-    return tile.select(["hub", "digest", "size"]).append_column("label", found)
-
-
-class _Vectors:
-    """The sparse vectors of a tile, over features that are numbered from 0."""
-
-    def __init__(self, tile: pa.Table):
-        features, self.weights = np.hstack([unpacked(one.as_py()) for one in tile["features"]])
-        distinct, self.features = np.unique(features, return_inverse=True)
-        self.sizes, self.totals = tile["size"].to_numpy(), tile["weight"].to_numpy()
-        self.starts = offsets_of(self.sizes)
-        self.shared = np.add.reduceat(self.weights, self.starts[:-1])
-        self.bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        self._dense = np.zeros(len(distinct), np.int64)
-
-    def similar(self, row: int, others: np.ndarray, threshold: float) -> np.ndarray:
-        """Those of the other rows that share a band with one row and are similar enough to it."""
-
-        def reaching(rows: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-            return rows[overlap / (self.totals[row] + self.totals[rows] - overlap) >= threshold]
-
-        others = reaching(others, np.minimum(self.shared[others], self.shared[row]))
-        others = others[(self.bands[others] == self.bands[row]).any(axis=1)]
-        if not len(others):
-            return others
-        own = slice(self.starts[row], self.starts[row + 1])
-        theirs = ranges(self.starts[others], self.sizes[others])
-        self._dense[self.features[own]] = self.weights[own]
-        smaller = np.minimum(self._dense[self.features[theirs]], self.weights[theirs])
-        self._dense[self.features[own]] = 0
-        return reaching(others, np.add.reduceat(smaller, offsets_of(self.sizes[others])[:-1]))
-
-
 def _classes(rows: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     labelled = rows.join(components.withColumnRenamed("node", "digest"), "digest", "left")
     labelled = keep(labelled.select("doc", F.coalesce("component", "digest").alias("component")))

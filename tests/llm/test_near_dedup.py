@@ -71,23 +71,47 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, monkeypatch, block_
     assert_rows(found.select("doc_id", "class_id"), expected)
 
 
-def test_large_groups_of_copies_and_of_template_pages_are_not_paired_off(spark, monkeypatch):
-    chance, compared = random.Random(16), []
-    original, template = prose(chance, 200), prose(chance, 170)
-    texts = [f"{original} own{number}" for number in range(600)]
-    texts += [f"{template} {prose(chance, 18, 10**9)}" for _ in range(600)]
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """For each run, how many texts were dealt to the tasks that verify them, repeats counted."""
+    counts = []
 
     def counted(links):
-        compared.append(links.count())
+        counts.append(links.count())
         return connected_components(links)
 
     monkeypatch.setattr(near_dedup, "connected_components", counted)
+    return counts
+
+
+def test_large_groups_of_copies_and_of_template_pages_are_not_paired_off(spark, compared):
+    chance = random.Random(16)
+    original, template = prose(chance, 200), prose(chance, 170)
+    texts = [f"{original} own{number}" for number in range(600)]
+    texts += [f"{template} {prose(chance, 18, 10**9)}" for _ in range(600)]
+
     found = near_duplicate_classes(frame(spark, enumerate(texts)), block_features=10_000)
     expected = [(number, 0 if number < 600 else number) for number in range(1200)]
     assert_rows(found.select("doc_id", "class_id"), expected)
     assert compared[0] < len(texts)
 
 
+def test_related_groups_are_settled_one_by_one_and_keep_their_outliers(spark, compared):
+    chance = random.Random(17)
+    common, endings = prose(chance, 170), [prose(chance, 25) for _ in range(3)]
+    texts = [f"own{number} {common} {endings[number // 400]}" for number in range(1200)]
+    # Each outlier is similar to one member of a group, and to no other text.
+    for ending in endings * 3:
+        member = f"{prose(chance, 20)} {common} {ending}"
+        texts += [member, f"{prose(chance, 12)} {member}"]
+
+    found = near_duplicate_classes(frame(spark, enumerate(texts)), block_features=10_000)
+    groups = [number // 400 for number in range(1200)] + [0, 0, 1, 1, 2, 2] * 3
+    expected = [(number, 400 * group) for number, group in enumerate(groups)]
+    assert_rows(found.select("doc_id", "class_id"), expected)
+    assert compared[0] < 10 * len(texts)
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     very_long = prose(random.Random(14), 100_000)
