@@ -6,7 +6,7 @@ and others, 2004). Distrust flows against them, since mostly bad hosts link to b
 and Raj, 2006). Everything is DataFrame operations.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -44,9 +44,11 @@ def judge_pages(
     with a null or an unknown verdict are ignored.
 
     A host is a blocked seed if rules block most of its pages, and a trusted seed if they allow more
-    of them than they block. A page that no rule fits is blocked if its host's `distrust` exceeds
-    both `max_distrust` and its `trust`; see `propagate` for their scale. Null HTML has no links,
-    repeated rows each get their verdict, and other columns are ignored.
+    of them than they block. A crawl seldom holds the hosts that it blocks, so one that is only
+    linked to counts as having the single page /. A page that no rule fits is blocked if its host's
+    `distrust` exceeds both `max_distrust` and its `trust`; see `propagate` for their scale.
+
+    Null HTML has no links, repeated rows each get their verdict, and other columns are ignored.
     A page of any length is taken whole, and an empty table gives an empty one.
     """
     host, path = (
@@ -55,8 +57,11 @@ def judge_pages(
     )
     located = pages.select("page_id", _lower(host).alias("host"), path.alias("path"), "html")
     with passes(pages.sparkSession) as keep:
-        ruled = checkpointed(_with_rule(located.drop("html"), rules, keep))
-        scores = propagate(host_links(located), _seeds(ruled), damping, tolerance)
+        with_rule = _rule_matcher(rules, keep)
+        ruled, links = checkpointed(with_rule(located.drop("html"))), keep(host_links(located))
+        unvisited = with_rule(keep(_unvisited_home_pages(links, ruled)))
+        seeds = _seeds(ruled.drop("page_id").unionByName(unvisited))
+        scores = propagate(links, seeds, damping, tolerance)
 
     suspect = F.col("distrust") > F.greatest("trust", F.lit(max_distrust))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
@@ -111,8 +116,12 @@ def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
-def _with_rule(pages: DataFrame, rules: DataFrame, keep: Keep) -> DataFrame:
-    """Pages plus the `rule` that decides about them and its `verdict`, both null if none fits."""
+def _rule_matcher(rules: DataFrame, keep: Keep) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to pages (host, path) the deciding `rule` and its `verdict`, or nulls.
+
+    A page is looked up under each of its domains and each start of its path that is as long as a
+    rule of that domain. So its cost depends on its URL, however many rules its host has.
+    """
     rules = keep(
         rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("rule"))
         .select("verdict", "rule")
@@ -120,22 +129,39 @@ def _with_rule(pages: DataFrame, rules: DataFrame, keep: Keep) -> DataFrame:
         .withColumn("domain", _lower(F.substring_index("rule", "/", 1)))
         .withColumn("prefix", F.expr("substring(rule, length(domain) + 1)"))
     )
-    deepest = rules.select(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    lengths = keep(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    deepest = lengths.select(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.transform(
         F.sequence(F.lit(1), F.lit(deepest)),
         lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels),
     )
+    prefixes = F.transform("lengths", lambda length: F.left("path", length))
     # 'block' sorts after 'allow', so it wins among equally long rules.
     strongest = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("strongest")
-    decisions = keep(
-        pages.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
-        .join(rules, "domain")
-        .where(F.startswith("path", "prefix"))
-        .groupBy("host", "path")
-        .agg(strongest)
-        .select("host", "path", "strongest.rule", "strongest.verdict")
-    )
-    return pages.join(decisions, ["host", "path"], "left")
+
+    def with_rule(pages: DataFrame) -> DataFrame:
+        # As tables of their own, both sides let Spark split a hot domain over many tasks.
+        lookups = keep(
+            pages.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+            .join(lengths, "domain")
+            .select("host", "path", "domain", F.explode(F.array_distinct(prefixes)).alias("prefix"))
+        )
+        decisions = keep(
+            lookups.join(rules, ["domain", "prefix"])
+            .groupBy("host", "path")
+            .agg(strongest)
+            .select("host", "path", "strongest.rule", "strongest.verdict")
+        )
+        return pages.join(decisions, ["host", "path"], "left")
+
+    return with_rule
+
+
+def _unvisited_home_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The page / of each host that is linked to but has no page."""
+    linked = links.select(F.col("target").alias("host")).distinct()
+    unvisited = linked.join(pages.select("host").distinct(), "host", "left_anti")
+    return unvisited.withColumn("path", F.lit("/"))
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:

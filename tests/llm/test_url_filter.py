@@ -52,6 +52,26 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_more(spark):
     assert blocked == {"spam.test", "farm.test", "feeder.test"}
 
 
+def test_hosts_that_are_only_linked_to_are_seeds_by_the_rule_for_their_home_page(spark):
+    links = {"farm": ["www.spam"], "fan": ["forum"], "reader": ["unknown"]}
+    pages = [(1, f"http://{host}.test/", linking_to(*targets)) for host, targets in links.items()]
+    rules = rule_table(spark, [(BLOCK, "spam.test/"), (BLOCK, "forum.test/rude/")])
+    assert_rows(
+        judge_pages(frame(spark, pages, PAGES), rules).select("host", "verdict"),
+        [("farm.test", BLOCK), ("fan.test", ALLOW), ("reader.test", ALLOW)],
+    )
+
+
+def test_a_host_may_have_as_many_rules_as_pages(spark):
+    numbers = spark.range(100_000)
+    pages = numbers.selectExpr("id AS page_id", "'x://a.test/' || id || '/p' AS url", "'' AS html")
+    rules = numbers.selectExpr("'block' AS verdict", "'a.test/' || (3 * id) || '/' AS rule")
+    judged = judge_pages(pages, rules)
+    assert judged.count() == 100_000
+    own_rule = "IF(page_id % 3 = 0, 'a.test/' || page_id || '/', NULL)"
+    assert judged.where(f"rule IS DISTINCT FROM {own_rule}").isEmpty()
+
+
 def test_scores_solve_the_page_rank_equations(spark):
     chance, hosts, damping = random.Random(11), 25, 0.4
     edges = {(chance.randrange(hosts), chance.randrange(hosts)) for _ in range(50)}
