@@ -26,6 +26,9 @@ PORT_DAY = ["arrival_date", "arrival_port"]
 # Each sketch has 2 ** 14 registers: at most about 8 KB, for a standard error below 1 %.
 SKETCH_PRECISION = 14
 
+# The state of a named batch, which never changes. That of a monthly file is its fingerprint.
+_ADDED = "added"
+
 
 def _summaries() -> dict[str, tuple[Column, int | None]]:
     """Per summary: what labels its rows, and the purpose of travel it is limited to, if any."""
@@ -100,10 +103,11 @@ def add_batch(warehouse: Warehouse, name: str, records: DataFrame) -> bool:
     """Add a finished batch of records to `daily_totals`, unless one of that name is in it already.
 
     A late record simply adds to its old arrival date. This is for records that come in batches,
-    such as a day's filings, instead of in the monthly files that the two refreshes take.
+    such as a day's filings, instead of in the monthly files that the two refreshes take. A summary
+    that has been fed in one of these ways refuses the other.
     """
     rows = shape_fact(records).withColumn("batch", F.lit(name))
-    return bool(_merge_batches(warehouse, {name: "added"}, lambda due: rows))
+    return bool(_merge_batches(warehouse, {name: _ADDED}, lambda due: rows))
 
 
 def refresh_from_files(raw: RawTables, warehouse: Warehouse) -> list[str]:
@@ -152,6 +156,8 @@ def _merge_batches(
     """
     ledger, summary = warehouse.table("batch_totals"), warehouse.table("daily_totals")
     merged = ledger.version().notes
+    if len({state == _ADDED for state in (*merged.values(), *states.values())}) > 1:
+        raise ValueError("Named batches beside monthly files would count records twice")
     due = sorted(name for name, state in states.items() if merged.get(name) != state)
     if due or not ledger.exists():
         totals = daily_totals(rows_of(due), "batch").hint("rebalance", "batch")
