@@ -13,7 +13,7 @@ from landfall.operators.fact import RECORD_KEY, shape_fact
 from landfall.operators.lookups import sum_totals
 from landfall.plans.loads import loaded_files
 from landfall.session import interim_tables
-from landfall.sinks.tables import StoredTable
+from landfall.sinks.tables import ConflictError, StoredTable
 from landfall.star import Warehouse
 from landfall.streaming.runner import Batch, LiveTable, small_state, start_stream
 
@@ -50,14 +50,23 @@ def start_fact_ingest(
 
     A batch's number is published in one step with its rows, so a batch that Spark repeats after a
     stop is recognized and passed over. So is a monthly file that a batch job has loaded already.
+
+    A stream whose saved progress is lost reads all files again. It fails with a `ConflictError`,
+    and stores nothing, if its first records are of a month that the fact holds.
     """
     fact = warehouse.table("fact")
 
     def append(batch: Batch) -> None:
-        if not batch.is_in(fact):
-            is_loaded = F.col("file_month").cast("string").isin(loaded_files(fact.version()))
-            new = batch.rows.where(~(F.col("in_month_file") & is_loaded))
-            fact.append(new.drop("in_month_file"), batch.note)
+        if batch.is_in(fact):
+            return
+        is_loaded = F.col("file_month").cast("string").isin(loaded_files(fact.version()))
+        new = batch.rows.where(~(F.col("in_month_file") & is_loaded))
+        load = fact.stage(new.drop("in_month_file"))
+        if batch.takes_over(fact):
+            if held := sorted(load.values("file_month") & fact.content().values("file_month")):
+                raise ConflictError(f"The saved progress is lost, and the fact holds {held}")
+        # Without a row there is nothing to repeat, and the next batch is still the first to check.
+        fact.append(load, batch.note if load.paths else None)
 
     rows = shape_fact(records, keep=["file_month", "in_month_file"])
     return start_stream(rows, warehouse, "fact", append, every)

@@ -23,6 +23,9 @@ SMALL_STATE_PARTITIONS = 32
 # The fixed schema of Spark's source of binary files. Their content is not read unless it is used.
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# How the key of a stream's note on a table begins.
+_STREAM_NOTE = "stream "
+
 
 def watch_landing(
     spark: SparkSession,
@@ -77,6 +80,11 @@ class Batch:
         """Whether the table has been published with this batch's note."""
         return table.version().notes.get(self.stream, -1) >= self.number
 
+    def takes_over(self, table: StoredTable) -> bool:
+        """Whether only streams with other saved progress have written the table so far."""
+        notes = table.version().notes
+        return self.stream not in notes and any(key.startswith(_STREAM_NOTE) for key in notes)
+
 
 def start_stream(
     rows: DataFrame,
@@ -97,7 +105,7 @@ def start_stream(
     def hand_over(batch_rows: DataFrame, number: int) -> None:
         # The id belongs to the saved progress, and so do the batch numbers.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(Batch(batch_rows, f"stream {stream_id}", number))
+        write_batch(Batch(batch_rows, _STREAM_NOTE + stream_id, number))
 
     writer = (
         rows.writeStream.outputMode("update")

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -41,6 +42,23 @@ def interrupt(*arguments):
     raise InterruptedError
 
 
+def test_a_stream_that_has_lost_its_progress_does_not_double_the_fact(spark, warehouse, tmp_path):
+    def stream_anew(landing: str) -> None:
+        try:
+            records = watch_landing(spark, str(tmp_path / landing))
+            assert jobs.start_fact_ingest(records, warehouse).awaitTermination(300)
+        finally:
+            shutil.rmtree(tmp_path / "warehouse" / "_streams")
+
+    deliver(tmp_path / "old", JAN, [record(1), record(2)])
+    deliver(tmp_path / "new", FEB, [record(1, FEB)])
+    stream_anew("old")
+    with pytest.raises(StreamingQueryException, match="progress is lost.*2016-01-01"):
+        stream_anew("old")
+    stream_anew("new")
+    assert_rows(warehouse["fact"].select("file_month"), [(JAN,), (JAN,), (FEB,)])
+
+
 def test_a_stream_passes_over_the_files_that_a_backfill_has_loaded(spark, warehouse, tmp_path):
     deliver(tmp_path, JAN, [record(1), record(2)])
     deliver(tmp_path, FEB, [])
