@@ -1,7 +1,10 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import ctypes
 import math
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +12,25 @@ import pyarrow.compute as pc
 import zstandard
 from numpy.typing import DTypeLike
 
-SLICE_BYTES = 4 << 20
+# A task's arrays take some dozen times the bytes of the text that it works on at once.
+SLICE_BYTES = 2 << 20
+
+
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The same task, but at its end the memory that it has freed goes back to the system.
+
+    Python workers outlive their tasks, and Arrow and the C library each keep what was freed. In a
+    job of several operators, a worker would else carry the peaks of earlier ones into the next.
+    """
+
+    @wraps(task)
+    def run(*arguments) -> Iterator:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
 
 
 def text_slices(

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import SLICE_BYTES, changes, ranges, text_slices
+from landfall.llm.arrays import SLICE_BYTES, changes, ranges, releasing_memory, text_slices
 from landfall.llm.frames import (
     DOCUMENT_KEY,
     keyed_rows,
@@ -209,6 +209,7 @@ def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     return suffixes
 
 
+@releasing_memory
 def _search_shards(
     benchmark: _Benchmark, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,7 @@ from landfall.llm.arrays import (
     joined_runs,
     packed,
     ranges,
+    releasing_memory,
     run_starts,
     scrambled,
     text_slices,
@@ -106,6 +107,7 @@ def inverse_frequency(frequency: np.ndarray, documents: int) -> np.ndarray:
     return np.rint(WEIGHT_UNIT * (2 - commonness)).astype(np.int64)
 
 
+@releasing_memory
 def _count_in_batches(
     shingle_words: int, range_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

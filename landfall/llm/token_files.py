@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from landfall import files
-from landfall.llm.arrays import offsets_of, text_slices
+from landfall.llm.arrays import offsets_of, releasing_memory, text_slices
 from landfall.llm.frames import keyed_texts, passes
 from landfall.llm.rans import FrequencyTable, decode_block, encode_block
 from landfall.llm.tokenizing import TextEncoder
@@ -124,6 +124,7 @@ def _in_shards(texts: DataFrame) -> DataFrame:
     return spread.sortWithinPartitions(*order).select("doc.doc_id", "text")
 
 
+@releasing_memory
 def _plain_blocks(
     definition: str,
     end_id: int,
@@ -172,6 +173,7 @@ def _coded_blocks(
         )
 
 
+@releasing_memory
 def _decoded_documents(
     table: FrequencyTable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
