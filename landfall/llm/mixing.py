@@ -17,7 +17,10 @@ from landfall.session import Keep, checkpointed
 
 def word_count() -> Column:
     """The number of runs in `text` without ASCII white space; 0 for null."""
-    runs = F.regexp_count(text_column(), F.lit(r"[^\x20\x09-\x0D]+"))
+    # The gaps are counted, since regexp_count would build a list of all words on the heap.
+    padded = F.concat(F.lit(" "), text_column(), F.lit(" "))
+    spaced = F.regexp_replace(padded, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
+    runs = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) - 1
     return F.coalesce(runs, F.lit(0)).cast("long")
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm import queries
-from landfall.llm.mixing import mix_sources, plan_mix, rotating_weights
+from landfall.llm.mixing import mix_sources, plan_mix, rotating_weights, word_count
 from tests.helpers import assert_rows
 from tests.llm.corpus import frame, prose, with_clashes
 
@@ -44,6 +44,13 @@ def assert_meets_targets(plan: list) -> None:
         assert max(row.copies for row in rows) <= min(3, min(row.copies for row in rows) + 1)
 
 
+def test_words_are_the_runs_between_ascii_white_space(spark):
+    chance, characters = random.Random(18), "aé😀\x00\x1c\x85\xa0   \t\n\x0b\x0c\r"
+    texts = [None, *("".join(chance.choices(characters, k=at % 12)) for at in range(3000))]
+    counted = frame(spark, enumerate(texts)).select("doc_id", word_count())
+    assert_rows(counted, [(at, len((own or "").encode().split())) for at, own in enumerate(texts)])
+
+
 def test_the_sample_meets_its_targets(spark, small):
     assert_meets_targets(queries.source_mix(spark, small).collect())
 
