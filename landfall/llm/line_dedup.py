@@ -4,6 +4,7 @@ A line that occurs once can be in no repeat, so such lines cut the corpus into s
 recurring lines. Each distinct stretch enters the suffix array once, however many documents hold
 it. Neighbouring suffixes with a long enough common prefix form an interval; the interval's least
 common prefix is a run that all of them start with and that cannot be extended for all of them.
+A line that is a run by itself needs no neighbour: it is held against the first place of its id.
 """
 
 import re
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,37 +21,41 @@ from landfall.llm.arrays import text_slices
 from landfall.llm.frames import DOCUMENT_KEY, keyed_texts, passes, with_totals_before
 from landfall.llm.spans import without_spans
 from landfall.llm.suffix_array import suffix_array
+from landfall.llm.words import normalised_words
 from landfall.session import Keep
 
 _FILLED_LINE = re.compile(r"^[^\S\n]*\S.*", re.MULTILINE)
-_LINE = pa.struct([("line", pa.int32()), ("symbol", pa.int64()), ("needs", pa.int32())])
+_LINE = pa.struct([("line", pa.int32()), ("symbol", pa.int64()), ("alone", pa.bool_())])
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 2, long_line: int | None = 200
+    documents: DataFrame, min_lines: int = 2, long_line: int | None = 200, min_words: int = 3
 ) -> DataFrame:
     """The documents without the runs of lines that occurred before, in any document or their own.
 
-    A run has at least `min_lines` successive lines, or is a single line of at least `long_line`
-    characters. So a recurring heading stays, but a recurring menu or paragraph goes. Lines are
-    compared without the white space around them, by 64-bit ids. Blank lines neither count nor end
-    a run, and share the fate of the line before them. Earlier means by doc_id, null last, then by
-    a hash of the text, then by line.
+    A run has at least `min_lines` successive lines, or is a single line that has at least
+    `min_words` of `normalised_words`, or `long_line` characters, or is its document's whole text.
+    So a recurring heading of a word or two stays, but a recurring footer, menu or paragraph goes.
+    Lines are compared without the white space around them, by 64-bit ids. Blank lines neither count
+    nor end a run, and share the fate of the line before them. Earlier means by doc_id, null last,
+    then by a hash of the text, then by line.
 
     Every input row is returned with all its columns, `text` shortened, and the columns `removed`
     and `removed_chars` of `without_spans`, which replace any of those names. Null and empty texts
     stay as they are. Rows equal in doc_id and text are one document and get the same result.
     A text of any length is taken whole, and an empty table gives an empty one.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
     numbered = keyed_texts(documents).mapInArrow(
-        partial(_line_ids, min_lines, long_line),
-        f"doc {DOCUMENT_KEY}, line int, symbol long, needs int",
+        partial(_line_ids, long_line, min_words),
+        f"doc {DOCUMENT_KEY}, line int, symbol long, alone boolean",
     )
     with passes(documents.sparkSession) as keep:
-        stretches = keep(_recurring_stretches(keep(numbered), keep))
-        runs = keep(_repeated_runs(stretches, keep))
+        lines = keep(numbered)
+        stretches = keep(_recurring_stretches(lines, keep))
+        symbols = keep(_distinct_stretches(stretches))
+        runs = keep(_repeated_runs(symbols, min_lines, keep))
         start = F.col("line") + F.col("offset")
         later_copies = (
             stretches.join(runs, "sequence")
@@ -61,7 +67,8 @@ def remove_repeated_lines(
                 F.col("earliest.doc.doc_id").alias("earlier_doc_id"),
             )
         )
-        return without_spans(documents, later_copies, _line_boundaries)
+        spans = later_copies.unionByName(_later_single_lines(lines, symbols, keep))
+        return without_spans(documents, spans, _line_boundaries)
 
 
 def _line_boundaries(text: str) -> list[int]:
@@ -69,25 +76,32 @@ def _line_boundaries(text: str) -> list[int]:
 
 
 def _line_ids(
-    min_lines: int, long_line: int | None, batches: Iterator[pa.RecordBatch]
+    long_line: int | None, min_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each filled line's number, its id, and how many lines a run `needs` that starts with it."""
+    """Each filled line's number, its id, and whether it is a run `alone`."""
     for batch in text_slices(batches):
-        owners, lines = [], []
+        owners, lines, undecided = [], [], []
         for owner, text in enumerate(batch["text"].to_pylist()):
-            for number, line in enumerate(map(str.strip, _FILLED_LINE.findall(text or ""))):
+            filled = _FILLED_LINE.findall(text or "")
+            for number, line in enumerate(map(str.strip, filled)):
                 symbol = xxhash.xxh3_64_intdigest(line.encode()) - (1 << 63)
-                is_long = long_line is not None and len(line) >= long_line
+                alone = len(filled) == 1 or (long_line is not None and len(line) >= long_line)
                 owners.append(owner)
-                lines.append((number, symbol, 1 if is_long else min_lines))
-        columns = batch["doc"].take(pa.array(owners, pa.int32())), *pa.array(lines, _LINE).flatten()
-        yield pa.record_batch(list(columns), ["doc", *_LINE.names])
+                lines.append((number, symbol, alone))
+                undecided.append("" if alone else line)
+        if not lines:
+            continue
+        numbers, symbols, decided = pa.array(lines, _LINE).flatten()
+        has_words = pa.array(normalised_words(pa.array(undecided)).counts >= min_words)
+        docs = batch["doc"].take(pa.array(owners, pa.int32()))
+        columns = [docs, numbers, symbols, pc.or_(decided, has_words)]
+        yield pa.record_batch(columns, ["doc", *_LINE.names])
 
 
 def _recurring_stretches(lines: DataFrame, keep: Keep) -> DataFrame:
     """Each maximal stretch of recurring lines: doc, first `line`, its `lines` and their hash."""
     recurring = keep(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
-    in_order = F.sort_array(F.collect_set(F.struct("line", "symbol", "needs"))).alias("lines")
+    in_order = F.sort_array(F.collect_set(F.struct("line", "symbol"))).alias("lines")
     return (
         lines.join(recurring, "symbol", "left_semi")
         .groupBy("doc")
@@ -105,9 +119,9 @@ def _recurring_stretches(lines: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _repeated_runs(stretches: DataFrame, keep: Keep) -> DataFrame:
-    """The `length` and `earliest` place of the run that starts at each (sequence, offset)."""
-    symbols = keep(
+def _distinct_stretches(stretches: DataFrame) -> DataFrame:
+    """Each (sequence, offset) once, with its `symbol`, `remaining` lines and `earliest` place."""
+    return (
         stretches.groupBy("sequence")
         .agg(F.min(F.struct("doc", "lines")).alias("first"))
         .select("sequence", "first.*")
@@ -116,24 +130,43 @@ def _repeated_runs(stretches: DataFrame, keep: Keep) -> DataFrame:
             "sequence",
             "offset",
             "entry.symbol",
-            "entry.needs",
             (F.col("size") - F.col("offset")).alias("remaining"),
             F.struct("doc", "entry.line").alias("earliest"),
         )
     )
+
+
+def _later_single_lines(lines: DataFrame, symbols: DataFrame, keep: Keep) -> DataFrame:
+    """The span of each line that is a run alone and occurred before."""
+    firsts = keep(symbols.groupBy("symbol").agg(F.min("earliest").alias("earliest")))
+    return (
+        lines.where("alone")
+        .join(firsts, "symbol")
+        .where(F.struct("doc", "line") > F.col("earliest"))
+        .select(
+            "doc",
+            F.col("line").alias("start"),
+            (F.col("line") + 1).alias("end"),
+            F.col("earliest.doc.doc_id").alias("earlier_doc_id"),
+        )
+    )
+
+
+def _repeated_runs(symbols: DataFrame, min_lines: int, keep: Keep) -> DataFrame:
+    """The `length` and `earliest` place of the run that starts at each (sequence, offset)."""
     suffixes, prefixes = suffix_array(symbols, keep)
     ranks = (
         suffixes.join(symbols, ["sequence", "offset"])
         .groupBy("rank")
-        .agg(*(F.min(name).alias(name) for name in ("needs", "remaining", "earliest")))
+        .agg(*(F.min(name).alias(name) for name in ("remaining", "earliest")))
         .join(prefixes, "rank")
-        .withColumn("opens", (F.col("lcp") < F.col("needs")).cast("int"))
+        .withColumn("opens", (F.col("lcp") < min_lines).cast("int"))
     )
     ranks = with_totals_before(ranks, ["rank"], {"interval": "opens"}, keep)
     ranks = keep(ranks.withColumn("interval", F.col("interval") + F.col("opens")))
     shared = F.when(F.col("opens") == 1, F.col("remaining")).otherwise(F.col("lcp"))
     intervals = keep(
-        ranks.where("remaining >= needs")
+        ranks.where(F.col("remaining") >= min_lines)
         .groupBy("interval")
         .agg(F.min(shared).alias("length"), F.min("earliest").alias("earliest"))
     )

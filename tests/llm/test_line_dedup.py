@@ -15,11 +15,14 @@ def by_trying_every_window(rows: list[tuple], min_lines: int, long_line: int) ->
     for doc_id, text in in_order(rows):
         lines, deleted = text.splitlines(keepends=True), set()
         for first, line in enumerate(lines):
-            size = 1 if len(line.strip()) >= long_line else min_lines
-            window = tuple(own.strip() for own in lines[first : first + size])
-            if len(window) == size and window in seen:
-                deleted.update(range(first, first + size))
-            seen.add(window)
+            alone = len(line.strip()) >= long_line or len(line.split()) >= 3 or len(lines) == 1
+            for size in {1, min_lines}:
+                window = tuple(own.strip() for own in lines[first : first + size])
+                if len(window) < size:
+                    continue
+                if (alone or size == min_lines) and window in seen:
+                    deleted.update(range(first, first + size))
+                seen.add(window)
         results.append((doc_id, "".join(own for at, own in enumerate(lines) if at not in deleted)))
     return results
 
@@ -58,6 +61,24 @@ def test_random_documents_lose_what_trying_every_window_finds(spark):
     assert_rows(cleaned.select("doc_id", "text"), by_trying_every_window(rows, 3, 15))
 
 
+def test_a_one_line_footer_stays_only_in_the_first_of_many_documents(spark):
+    # The footers are made up for the test.
+    footers = ["All rights reserved.", "版权所有不得转载"]
+    bodies = [f"Further reading\ntopic {number}\n* * *\nend {number}\n" for number in range(60)]
+    rows = [(number, body + footers[number % 2]) for number, body in enumerate(bodies)]
+    cleaned = remove_repeated_lines(frame(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text"), [*rows[:2], *enumerate(bodies[2:], 2)])
+
+
+def test_a_short_line_goes_as_a_whole_text_or_with_a_repeated_neighbour(spark):
+    rows = [(1, "Hello"), (2, "Hello\n"), (3, "Hello\nthere")]
+    rows += [(4, "back to top\nHome"), (5, "back to top\nAway"), (6, "back to top\nHome\nend")]
+    assert_rows(
+        remove_repeated_lines(frame(spark, rows)).select("doc_id", "text"),
+        [rows[0], (2, ""), rows[2], rows[3], (5, "Away"), (6, "end")],
+    )
+
+
 def test_odd_rows_get_their_defined_results(spark):
     huge = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(1, "Menü\nHome\nfirst"), (1, "Menü\nHome\nfirst"), (2, None), (3, ""), (4, " \n\n")]
