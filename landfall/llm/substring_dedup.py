@@ -3,27 +3,31 @@
 Each unit of text is reduced to a digest of its words. Digests are grouped over the whole corpus,
 the earliest occurrence of each stays, and all others are cut out.
 
-A passage that was pasted into the middle of a line equals no whole line. So runs of words at places
-that the content itself picks are units too, chosen by winnowing (Schleimer, Wilkerson and Aiken,
-2003): wherever a passage stands, the same runs are picked inside it, and they leave no gap.
+A passage that was pasted into the middle of a line equals no whole line. So every window of so many
+words is cut too if it occurred before. To spare a row per word, successive windows with the same
+anchor, the few words in them with the least digest, travel as one unit (minimizers: Roberts and
+others, 2004). Equal windows have equal anchors, so single windows need comparing only where units
+share an anchor and yet differ, as at the ends of a repeat.
 """
 
 import re
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import ranges, text_slices, utf8_bytes
+from landfall.llm.arrays import ranges, run_starts, text_slices, utf8_bytes
 from landfall.llm.frames import DOCUMENT_KEY, keyed_texts, passes
 from landfall.llm.spans import without_spans
 from landfall.llm.words import RunHasher, Words, normalised_words
+from landfall.session import Keep
 
 _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
-_DIGEST = ["digest", "check"]
+_DIGEST = ["anchor", "digest"]
+_UNITS = f"doc {DOCUMENT_KEY}, anchor long, digest long, start int, end int"
 
 
 def remove_repeated_substrings(
@@ -33,9 +37,9 @@ def remove_repeated_substrings(
 
     A `unit` is a 'line', or a 'paragraph' between blank lines, of at least `min_words` words. Units
     are equal if their words are, whatever their case, Unicode form, spacing and punctuation; they
-    are compared by 96-bit digests. With `embedded`, a repeated passage of 2 * min_words - 1 words
-    or more is also found wherever it starts and ends, and fewer than `min_words` words of it remain
-    at either end. Earlier means by doc_id, null last, then by a hash of the text, then by offset.
+    are compared by two 64-bit digests. With `embedded`, every repeated passage of `min_words` words
+    or more is also cut, from its first word to its last, wherever it starts and ends. Earlier means
+    by doc_id, null last, then by a hash of the text, then by offset.
 
     Every input row is returned with all its columns, `text` shortened, and the columns `removed`
     and `removed_chars` of `without_spans`, which replace any of those names. Null and empty texts
@@ -44,59 +48,106 @@ def remove_repeated_substrings(
     """
     if unit not in _SEPARATORS or min_words < 1:
         raise ValueError(f"unit must be one of {[*_SEPARATORS]}, and min_words at least 1")
-    found = keyed_texts(documents).mapInArrow(
-        partial(_units, _SEPARATORS[unit], min_words, embedded),
-        f"doc {DOCUMENT_KEY}, digest long, check int, start int, end int",
-    )
-    place = F.struct("doc", "start")
+    texts = keyed_texts(documents)
+    found = texts.mapInArrow(partial(_units, _SEPARATORS[unit], min_words, embedded), _UNITS)
     with passes(documents.sparkSession) as keep:
-        units = keep(found)
-        repeated = keep(
-            units.groupBy(*_DIGEST)
-            .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-            .where("occurrences > 1")
-            .drop("occurrences")
-        )
-        later_copies = (
-            units.join(repeated, _DIGEST)
-            .where(place > F.col("earliest"))
-            .select("doc", "start", "end", F.col("earliest.doc.doc_id").alias("earlier_doc_id"))
-        )
-        return without_spans(documents, later_copies)
+        spans, originals = _later_copies(found, keep)
+        if embedded:
+            pieces = texts.join(_differing_units(originals, keep), "doc")
+            windows = pieces.mapInArrow(partial(_windows, min_words), _UNITS)
+            spans = spans.union(_later_copies(windows, keep)[0])
+        return without_spans(documents, spans)
+
+
+def _later_copies(found: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Of the units whose anchor recurs: the spans of later copies, and each `earliest` copy."""
+    with passes(found.sparkSession) as keep_briefly:
+        units = keep(_sharing_anchors(keep_briefly(found), keep_briefly))
+    place = F.struct("doc", "start", "end")
+    originals = keep(units.groupBy(*_DIGEST).agg(F.min(place).alias("earliest")))
+    spans = (
+        units.join(originals, _DIGEST)
+        .where(place > F.col("earliest"))
+        .select("doc", "start", "end", F.col("earliest.doc.doc_id").alias("earlier_doc_id"))
+    )
+    return spans, originals
+
+
+def _sharing_anchors(rows: DataFrame, keep: Keep) -> DataFrame:
+    """The rows whose anchor is also that of another row."""
+    recurring = keep(rows.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return rows.join(recurring, "anchor", "left_semi")
+
+
+def _differing_units(originals: DataFrame, keep: Keep) -> DataFrame:
+    """By doc, the `pieces` (start, end) that may share some of their windows with another unit."""
+    places = _sharing_anchors(originals, keep).select("earliest.*")
+    return keep(places.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("pieces")))
 
 
 def _units(
     separator: re.Pattern, min_words: int, embedded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every unit's document, digest, and character offsets in the original text."""
+    """Every unit's document, digests, and character offsets in the original text."""
     for batch in text_slices(batches):
         data, offsets = utf8_bytes(batch["text"])
         words = normalised_words(batch["text"])
-        word_hashes = words.hashes()
-        digest_of, check_of = RunHasher(word_hashes), RunHasher(word_hashes, variant=1)
+        anchor_of, digest_of = _hashers(words)
 
-        units = _separated_units(data, offsets, words, separator, min_words)
+        firsts, lengths, *edges = _separated_units(data, offsets, words, separator, min_words)
+        # The hashers change roles here, so that no run of windows is a copy of its own line.
+        digests = digest_of(firsts, lengths), anchor_of(firsts, lengths)
+        yield _unit_rows(batch, digests, edges)
         if embedded:
-            runs = _winnowed_runs(words, digest_of, min_words)
-            # A run that is a whole unit already must not count as a copy of itself.
-            is_new = ~np.isin(runs[0], units[0, units[1] == min_words])
-            units = np.hstack([units, runs[:, is_new]])
-        firsts, lengths, starts, ends = units
-
-        owners = words.bounds.searchsorted(firsts, "right") - 1
-        continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        starts, ends, origins = (
-            at - continuations.searchsorted(at) for at in (starts, ends, offsets[owners])
-        )
-        yield pa.record_batch(
-            {
-                "doc": batch["doc"].take(owners),
-                "digest": digest_of(firsts, lengths).view(np.int64),
-                "check": check_of(firsts, lengths).astype(np.int32),
-                "start": (starts - origins).astype(np.int32),
-                "end": (ends - origins).astype(np.int32),
-            }
-        )
+            firsts, lengths, anchors = _anchored_runs(words, anchor_of, min_words)
+            edges = words.starts[firsts], words.ends[firsts + lengths - 1]
+            yield _unit_rows(batch, (anchors, digest_of(firsts, lengths)), edges)
+
+
+def _windows(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of `size` words in the `pieces` of the texts, as a unit of its own."""
+    for batch in text_slices(map(_pieces, text_slices(batches))):
+        words = normalised_words(batch["text"])
+        firsts = _window_starts(words, size)
+        digests = [hasher(firsts, size) for hasher in _hashers(words)]
+        edges = words.starts[firsts], words.ends[firsts + size - 1]
+        yield _unit_rows(batch, digests, edges, batch["start"].to_numpy())
+
+
+def _pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A row of doc, start and text for each of the texts' `pieces`."""
+    rows = zip(batch["text"].to_pylist(), batch["pieces"].to_pylist())
+    texts = [text[piece["start"] : piece["end"]] for text, pieces in rows for piece in pieces]
+    owners = np.repeat(np.arange(batch.num_rows), batch["pieces"].value_lengths().to_numpy())
+    starts = batch["pieces"].flatten().field("start")
+    return pa.record_batch({"doc": batch["doc"].take(owners), "start": starts, "text": texts})
+
+
+def _hashers(words: Words) -> tuple[RunHasher, RunHasher]:
+    word_hashes = words.hashes()
+    return RunHasher(word_hashes), RunHasher(word_hashes, variant=1)
+
+
+def _unit_rows(
+    batch: pa.RecordBatch,
+    digests: Sequence[np.ndarray],
+    edges: Sequence[np.ndarray],
+    skipped: np.ndarray | int = 0,
+) -> pa.RecordBatch:
+    """Units whose `edges` in bytes become characters, counting those `skipped` before each text."""
+    data, offsets = utf8_bytes(batch["text"])
+    owners = offsets.searchsorted(edges[0], "right") - 1
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    starts, ends, origins = (at - continuations.searchsorted(at) for at in (*edges, offsets[:-1]))
+    origins = (origins - skipped)[owners]
+    return pa.record_batch(
+        {
+            "doc": batch["doc"].take(owners),
+            **{name: values.view(np.int64) for name, values in zip(_DIGEST, digests)},
+            "start": (starts - origins).astype(np.int32),
+            "end": (ends - origins).astype(np.int32),
+        }
+    )
 
 
 def _separated_units(
@@ -114,18 +165,20 @@ def _separated_units(
     return units[:, units[1] >= min_words]
 
 
-def _winnowed_runs(words: Words, digest_of: RunHasher, size: int) -> np.ndarray:
-    """The runs of `size` words whose digest is the least of some `size` successive runs."""
+def _window_starts(words: Words, size: int) -> np.ndarray:
+    return ranges(words.bounds[:-1], np.maximum(words.counts - size + 1, 0))
 
-    def sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-        count = len(values) - size + 1
-        return reduce(pick, (values[shift : shift + count] for shift in range(size)))
 
-    firsts = ranges(words.bounds[:-1], np.maximum(words.counts - size + 1, 0))
-    own = digest_of(firsts, size)
-    # Zero stands where no run starts, so that nothing is picked across the end of a text.
-    digests = np.zeros(len(words.ids) + 2 * size, np.uint64)
-    digests[firsts + size - 1] = own
-    picked = firsts[sliding(np.maximum, sliding(np.minimum, digests))[firsts] == own]
-    lengths = np.full(len(picked), size)
-    return np.array([picked, lengths, words.starts[picked], words.ends[picked + size - 1]])
+def _anchored_runs(words: Words, anchor_of: RunHasher, size: int) -> tuple[np.ndarray, ...]:
+    """First word, word count and anchor of each run of windows with their anchor in one place."""
+    # Only the cost depends on this: shorter anchors make fewer runs, but recur more by chance.
+    anchor_size = size // 3 + 1
+    digests = anchor_of(np.arange(len(words.ids) - anchor_size + 1), anchor_size)
+    firsts = _window_starts(words, size)
+    anchors, shifts = digests[firsts], np.zeros_like(firsts)
+    for shift in range(1, size - anchor_size + 1):
+        others = digests[firsts + shift]
+        shifts[others < anchors] = shift
+        np.minimum(anchors, others, out=anchors)
+    opens = run_starts(firsts + shifts)
+    return firsts[opens], np.diff(opens, append=len(firsts)) + size - 1, anchors[opens]

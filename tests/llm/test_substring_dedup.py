@@ -20,6 +20,19 @@ def by_remembering_every_unit(rows: list[tuple], separator: str, min_words: int)
     return results
 
 
+def by_remembering_every_window(rows: list[tuple], size: int) -> list[tuple]:
+    seen, results = set(), []
+    for doc_id, text in in_order(rows):
+        words, cut = re.findall(r"\w+", text), set()
+        for first in range(len(words) - size + 1):
+            window = tuple(words[first : first + size])
+            if window in seen:
+                cut.update(range(first, first + size))
+            seen.add(window)
+        results.append((doc_id, [word for at, word in enumerate(words) if at not in cut]))
+    return results
+
+
 @pytest.mark.parametrize(("unit", "separator"), [("line", r"\n"), ("paragraph", r"\n\s*\n")])
 def test_random_documents_lose_the_units_that_occurred_before(spark, unit, separator):
     chance = random.Random(3)
@@ -51,6 +64,30 @@ def test_a_pasted_passage_is_found_wherever_it_stands_and_nothing_around_it_goes
         assert text == original[: cut.start] + original[cut.end :]
 
 
+def test_a_pasted_passage_goes_from_its_first_word_to_its_last(spark):
+    chance, rows, expected = random.Random(6), [], []
+    for size in (19, 20, 21, 30, 38, 39, 200):
+        passage = prose(chance, size)
+        for copy in range(6):
+            before = f"ü {prose(chance, chance.randrange(40))} x{len(rows)} "
+            after = f" y{len(rows)} {prose(chance, chance.randrange(40))}"
+            kept = "" if copy and size >= 20 else passage
+            expected.append((len(rows), before + kept + after))
+            rows.append((len(rows), before + passage + after))
+    assert_rows(remove_repeated_substrings(frame(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize(("size", "vocabulary"), [(1, 3000), (5, 6), (20, 2)])
+def test_random_documents_lose_every_window_that_occurred_before(spark, size, vocabulary):
+    chance = random.Random(7)
+    texts = ["\n".join(prose(chance, chance.randrange(50), vocabulary) for _ in range(3))]
+    texts += [prose(chance, chance.randrange(150), vocabulary) for _ in range(100)]
+    rows = list(enumerate(text.replace("w", "é") for text in [*texts, *texts[:5], "once"]))
+    cleaned = remove_repeated_substrings(frame(spark, rows), min_words=size).collect()
+    kept = [(row.doc_id, re.findall(r"\w+", row.text)) for row in in_order(cleaned)]
+    assert kept == by_remembering_every_window(rows, size)
+
+
 def test_odd_rows_get_their_defined_results(spark):
     line, unspaced = prose(random.Random(5), 20), "".join(map(chr, range(0x4E00, 0x4E20)))
     rows = [(1, line), (1, line), (2, None), (3, ""), (None, f"😀\n{line.upper()}!\nend")]
