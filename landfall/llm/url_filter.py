@@ -3,7 +3,8 @@
 Hosts that the rules vouch for or against are the seeds of two personalised PageRanks over the graph
 of links between hosts. Trust flows along links, since good hosts seldom link to bad ones (Gyöngyi
 and others, 2004). Distrust flows against them, since mostly bad hosts link to bad ones (Krishnan
-and Raj, 2006). Everything is DataFrame operations.
+and Raj, 2006). Distrust thins out where many hosts link to the same bad one, so a third score,
+exposure, says how much of a host's own linking leads there. Everything is DataFrame operations.
 """
 
 from collections.abc import Callable, Iterable
@@ -18,6 +19,7 @@ from landfall.session import Keep, checkpointed, literal_frame
 
 ALLOW, BLOCK = "allow", "block"
 
+_SCORES = ["trust", "distrust", "exposure"]
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -46,7 +48,8 @@ def judge_pages(
     A host is a blocked seed if rules block most of its pages, and a trusted seed if they allow more
     of them than they block. A crawl seldom holds the hosts that it blocks, so one that is only
     linked to counts as having the single page /. A page that no rule fits is blocked if its host's
-    `distrust` exceeds both `max_distrust` and its `trust`; see `propagate` for their scale.
+    `distrust` exceeds its `trust`, and its `distrust` or `exposure` exceeds `max_distrust`; see
+    `propagate` for their scale.
 
     Null HTML has no links, repeated rows each get their verdict, and other columns are ignored.
     A page of any length is taken whole, and an empty table gives an empty one.
@@ -63,10 +66,11 @@ def judge_pages(
         seeds = _seeds(ruled.drop("page_id").unionByName(unvisited))
         scores = propagate(links, seeds, damping, tolerance)
 
-    suspect = F.col("distrust") > F.greatest("trust", F.lit(max_distrust))
+    is_near = F.greatest("distrust", "exposure") > max_distrust
+    suspect = is_near & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
-    scored = ruled.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
-    return scored.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
+    scored = ruled.join(scores, "host", "left").fillna(0.0, _SCORES)
+    return scored.select("page_id", "host", "path", "rule", verdict, *_SCORES)
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -83,33 +87,43 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that seeds (host, trusted) reach over links.
+    """The `trust`, `distrust` and `exposure` of each `host` that seeds (host, trusted) reach.
 
     Every seed starts with an amount of 1, so a score means the same in a graph of any size. A host
     keeps 1 - damping of what reaches it and deals the rest evenly to the hosts that it links to, or
-    for distrust to those that link to it. Rounds go on while any host has `tolerance` or more to
-    deal. Each round is a written table, so a lost executor costs one round at most.
+    for distrust to those that link to it. Exposure flows like distrust, but a host takes the mean
+    over its own links, however many others link to the same hosts.
+
+    Rounds go on while all hosts together have `tolerance` or more to deal, so no score falls short
+    by that much. Each round is a written table, so a lost executor costs one round at most.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    place = ["trusted", "host"]
+    place = ["score", "host"]
     with passes(links.sparkSession) as keep:
         steps = keep(links).selectExpr(
-            "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
+            """stack(
+                3,
+                'trust', source, target, source,
+                'distrust', target, source, target,
+                'exposure', target, source, source
+            ) AS (score, host, next, divider)"""
         )
-        shares = keep(steps.groupBy(*place).agg((damping / F.count("*")).alias("share")))
-        steps = keep(steps.join(shares, place))
-        waves = [keep(seeds.select(*place).distinct().withColumn("amount", F.lit(1.0)))]
-        while not waves[-1].where(F.col("amount") >= tolerance).isEmpty():
-            dealt = steps.join(waves[-1], place).groupBy("trusted", F.col("next").alias("host"))
+        shares = steps.groupBy("score", "divider").agg((damping / F.count("*")).alias("share"))
+        steps = keep(steps.join(keep(shares), ["score", "divider"]).drop("divider"))
+        seeded = F.expr("explode(IF(trusted, array('trust'), array('distrust', 'exposure')))")
+        starts = seeds.where("trusted IS NOT NULL").select(seeded.alias("score"), "host")
+        waves = [keep(starts.distinct().withColumn("amount", F.lit(1.0)))]
+        while (waves[-1].select(F.sum("amount")).first()[0] or 0) >= tolerance:
+            dealt = steps.join(waves[-1], place).groupBy("score", F.col("next").alias("host"))
             waves.append(keep(dealt.agg(F.expr("sum(amount * share) AS amount"))))
 
-        def kept(kind: Column) -> Column:
-            return F.sum(F.when(kind, F.col("amount")).otherwise(0.0)) * (1 - damping)
+        def kept(score: str) -> Column:
+            amount = F.when(F.col("score") == score, F.col("amount")).otherwise(0.0)
+            return (F.sum(amount) * (1 - damping)).alias(score)
 
-        trust, distrust = kept(F.col("trusted")), kept(~F.col("trusted"))
         by_host = reduce(DataFrame.union, waves).groupBy("host")
-        return checkpointed(by_host.agg(trust.alias("trust"), distrust.alias("distrust")))
+        return checkpointed(by_host.agg(*map(kept, _SCORES)))
 
 
 def _lower(host: Column) -> Column:

@@ -62,6 +62,27 @@ def test_hosts_that_are_only_linked_to_are_seeds_by_the_rule_for_their_home_page
     )
 
 
+def test_distrust_that_is_spread_thinly_over_thousands_of_hosts_is_still_dealt_on(spark):
+    hub, feeder, farms = 0, 1, range(2, 3002)
+    edges = [edge for farm in farms for edge in ((farm, hub), (feeder, farm))]
+    scores = propagate(
+        frame(spark, edges, "source long, target long"),
+        frame(spark, [(hub, False)], "host long, trusted boolean"),
+    )
+    distrust = {row.host: row.distrust for row in scores.collect()}
+    assert distrust.get(feeder, 0) == pytest.approx(0.15 * 0.85**2)
+
+
+@pytest.mark.parametrize("farms", [3, 3000])
+def test_hosts_that_link_only_to_a_blocked_hub_are_blocked_however_many_they_are(spark, farms):
+    bad = {f"farm{number}": ["spam"] for number in range(farms)} | {"feeder": ["farm0"]}
+    fine = {"good": ["reporter"], "reporter": ["spam"], "directory": ["spam", *"abcdefghi"]}
+    pages = [(1, f"http://{host}.test/", linking_to(*to)) for host, to in (bad | fine).items()]
+    rules = rule_table(spark, [(ALLOW, "good.test/"), (BLOCK, "spam.test/")])
+    judged = judge_pages(frame(spark, pages, PAGES), rules).collect()
+    assert {row.host for row in judged if row.verdict == ALLOW} == {f"{host}.test" for host in fine}
+
+
 def test_a_host_may_have_as_many_rules_as_pages(spark):
     numbers = spark.range(100_000)
     pages = numbers.selectExpr("id AS page_id", "'x://a.test/' || id || '/p' AS url", "'' AS html")
