@@ -16,9 +16,9 @@ from landfall.llm.mixing import plan_mix, rotating_weights
 from landfall.llm.near_dedup import near_duplicate_classes
 from landfall.llm.neighbours import nearest_neighbours
 from landfall.llm.substring_dedup import remove_repeated_substrings
-from landfall.llm.token_files import read_tokens, write_tokens
+from landfall.llm.token_files import block_by_block, read_tokens, write_tokens
 from landfall.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
-from landfall.session import scratch_folder
+from landfall.session import checkpointed, scratch_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
@@ -74,7 +74,9 @@ def stored_token_summary(
     target = target or scratch_folder(spark, "tokens")
     write_tokens(documents, target, tokenizer, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return read_tokens(spark, target).select("doc_id", "start", "n_tokens", checksum)
+    summary = read_tokens(spark, target).select("doc_id", "start", "n_tokens", checksum)
+    with block_by_block(spark):
+        return checkpointed(summary)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ A token folder holds:
 
 import json
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import accumulate
 
@@ -27,10 +28,19 @@ from landfall.llm.arrays import offsets_of, releasing_memory, text_slices
 from landfall.llm.frames import keyed_texts, passes
 from landfall.llm.rans import FrequencyTable, decode_block, encode_block
 from landfall.llm.tokenizing import TextEncoder
+from landfall.session import session_settings
 
-SHARD_BYTES = 256 << 20
+# A task sorts its whole shard on the heap, and an executor seldom gives back heap that has grown.
+SHARD_BYTES = 32 << 20
 BLOCK_BYTES = 2 << 20
 
+# Spark's Parquet reader would hold 4,096 rows at once, however large they are.
+_TEXT_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
+_BLOCK_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+}
+
 _BLOCKS, _MANIFEST = "blocks", "manifest.json"
 _CONTENTS = "doc_ids array<long>, lengths array<long>"
 _PLAIN_BLOCK = f"shard int, start long, end long, {_CONTENTS}, ids binary, counts map<long, long>"
@@ -61,7 +71,8 @@ def write_tokens(
 
     with passes(spark) as keep:
         tokenize = partial(_plain_blocks, tokenizer.to_str(), end_id, id_type, block_bytes)
-        plain = keep(_in_shards(keyed_texts(documents)).mapInArrow(tokenize, _PLAIN_BLOCK))
+        with session_settings(spark, _TEXT_SETTINGS):
+            plain = keep(_in_shards(keyed_texts(documents)).mapInArrow(tokenize, _PLAIN_BLOCK))
         # One number per id of the vocabulary and one per shard are all that leaves the cluster.
         for token, count in plain.select(F.explode("counts")).groupBy("key").sum("value").collect():
             counts[token] = count
@@ -71,7 +82,8 @@ def write_tokens(
         table = FrequencyTable.from_counts(counts)
         encode = partial(_coded_blocks, table, shard_starts, id_type)
         coded = plain.drop("counts").mapInArrow(encode, _CODED_BLOCK)
-        coded.write.parquet(files.join(folder, _BLOCKS), compression="none")
+        with block_by_block(spark):
+            coded.write.parquet(files.join(folder, _BLOCKS), compression="none")
 
     manifest = dict(end_id=end_id, ids=int(counts.sum()), frequencies=table.frequencies.tolist())
     files.create_text(spark, folder, _MANIFEST, json.dumps(manifest))
@@ -108,6 +120,11 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return inside.select(first.alias("start"), decoded("start", "block").alias("ids"))
 
 
+def block_by_block(spark: SparkSession) -> AbstractContextManager[None]:
+    """A context in which jobs over token files hold a block or two at a time, not a whole split."""
+    return session_settings(spark, _BLOCK_SETTINGS)
+
+
 def _opened(spark: SparkSession, folder: str) -> tuple[FrequencyTable, DataFrame]:
     manifest = json.loads(files.read_text(spark, files.join(folder, _MANIFEST)))
     table = FrequencyTable(manifest["frequencies"])
@@ -115,9 +132,10 @@ def _opened(spark: SparkSession, folder: str) -> tuple[FrequencyTable, DataFrame
 
 
 def _in_shards(texts: DataFrame) -> DataFrame:
-    """The texts in order, in partitions large enough for a task to meet most words many times."""
+    """The texts in order, in partitions that sort in little memory and yet repeat most words."""
     total = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(total // SHARD_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = cores * (total // (cores * SHARD_BYTES) + 1)
     # The last key lets a row that is repeated very often spread over several shards.
     order = "doc.unnumbered", "doc.doc_id", "doc.text_hash", "origin"
     spread = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(shards, *order)

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landfall.llm import queries, tokenizing
+from landfall.llm import queries, token_files, tokenizing
+from landfall.llm.frames import keyed_texts
 from landfall.llm.rans import FrequencyTable, decode_block, encode_block
 from landfall.llm.token_files import read_token_range, read_tokens, write_tokens
 from landfall.llm.tokenizing import TextEncoder
+from landfall.session import session_settings
 from tests.helpers import assert_rows
 from tests.llm.corpus import frame, in_order, prose, with_clashes
 
@@ -119,3 +122,27 @@ def test_the_summary_of_the_sample_equals_that_of_the_plain_tokenizer(spark, tok
 
 def test_no_documents_give_a_folder_without_blocks(spark):
     assert queries.stored_token_summary(frame(spark, [])).isEmpty()
+
+
+def test_shards_stay_within_their_size(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 1000)
+    cores = spark.sparkContext.defaultParallelism
+    documents = frame(spark, [(number, "word " * 10) for number in range(20 * cores + 19)])
+    shards = token_files._in_shards(keyed_texts(documents))
+    sizes = shards.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text"))).collect()
+    assert max(size for _, size in sizes) <= 1000
+
+
+def test_coding_and_reading_back_hold_only_a_few_blocks_at_a_time(spark, monkeypatch):
+    single_rows = token_files._single_rows
+
+    def from_small_batches(batches):
+        for batch in batches:
+            assert batch.slice(0, batch.num_rows - 1).nbytes < 1_100_000
+            yield from single_rows([batch])
+
+    monkeypatch.setattr(token_files, "_single_rows", from_small_batches)
+    text = "repeat(concat(' ', sha2(string(id), 256)), 1000) AS text"
+    documents = spark.range(100).selectExpr("id AS doc_id", text)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert queries.stored_token_summary(documents).count() == 100
