@@ -12,7 +12,7 @@ from landfall.functions.stats import varies
 from landfall.functions.text import as_date
 from landfall.operators.fact import FACT_SOURCES, RECORD_KEY
 from landfall.operators.lookups import count_by
-from landfall.session import checkpointed
+from landfall.session import checkpointed, in_small_tasks
 
 FILE_COLUMN = ["file_month", "column_name"]
 
@@ -34,7 +34,8 @@ def repeated_admissions(records: DataFrame) -> DataFrame:
 
     Each version is counted apart first, which spreads a hot number over all tasks. Departures and
     destinations are compared by their 64-bit hashes: null is then a value like any other, and the
-    aggregate needs no sort.
+    aggregate needs no sort. Nearly every record is a group of its own, so more records get more
+    tasks instead of larger ones.
     """
     versions = count_by(
         records.where("admnum IS NOT NULL"),
@@ -44,7 +45,7 @@ def repeated_admissions(records: DataFrame) -> DataFrame:
         F.xxhash64("i94addr").alias("destination"),
         name="rows",
     )
-    return (
+    repeated = (
         versions.groupBy("immigration_id")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -56,6 +57,7 @@ def repeated_admissions(records: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
+    return in_small_tasks(repeated, records.count())
 
 
 def _value_counts(records: DataFrame, names: Iterable[str], shown_as: Column) -> DataFrame:

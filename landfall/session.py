@@ -19,6 +19,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 Keep = Callable[[DataFrame], DataFrame]
 
+# So many groups of a few numbers each fill about 64 MB of an aggregate's hash table.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and the like come from spark-submit.
@@ -73,6 +76,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "checkpoint"))
 
 
+def in_small_tasks(result: DataFrame, input_rows: int) -> DataFrame:
+    """Like `checkpointed`, with a task per `ROWS_PER_TASK` input rows in every scan and shuffle.
+
+    It is for aggregates that have about as many groups as rows. Spark sizes tasks by compressed
+    bytes, and the hash tables of such an aggregate take ten times as much.
+    """
+    spark = result.sparkSession
+    tasks = str(max(-(-input_rows // ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        return checkpointed(result)
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function like `checkpointed` whose tables are removed when the block ends.

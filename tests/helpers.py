@@ -2,14 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.functions.dates import EPOCH
@@ -132,3 +133,16 @@ def assert_matches_sql(result: DataFrame, folder: str, text: str) -> None:
 def physical_plan(rows: DataFrame) -> str:
     execution = rows._jdf.queryExecution()
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def tasks_per_write(job: Callable[[], object]) -> dict[tuple[str, ...], int]:
+    """Run a job, and give the tasks that write each of its tables, by the table's columns."""
+    tasks, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(self, path):
+        tasks[tuple(self._df.columns)] = self._df.rdd.getNumPartitions()
+        write(self, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        job()
+    return tasks

@@ -1,9 +1,10 @@
 """Audits of a few records whose answers can be worked out by hand."""
 
+from landfall import session
 from landfall.audits import codes, records
 from landfall.operators.fact import shape_fact
 from landfall.session import literal_frame
-from tests.helpers import APR, FEB, JAN, assert_rows, raw_frame, record
+from tests.helpers import APR, FEB, JAN, assert_rows, raw_frame, record, tasks_per_write
 
 
 def frame(spark, rows):
@@ -19,6 +20,16 @@ def test_copies_are_told_from_corrections(spark):
     )
 
 
+def test_more_records_are_searched_for_repeats_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = frame(spark, [record(number, admnum=number or 1) for number in range(2 * tasks)])
+    rows = session.checkpointed(rows)
+    assert list(tasks_per_write(lambda: records.repeated_admissions(rows)).values()) == [tasks]
+    assert_rows(records.repeated_admissions(rows), [(1.0, 2, 2, JAN, JAN, False, False)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_drift_is_measured_against_the_previous_delivered_file(spark):
     ports = {JAN: ["A", "A", "B", "C"], FEB: ["A", "B"], APR: ["A", "C", None, None]}
     rows = [record(1, month, i94port=port) for month, own in ports.items() for port in own]
