@@ -12,6 +12,7 @@ from landfall.operators.fact import FACT_COLUMNS, RECORD_KEY
 from landfall.operators.lookups import join_lookup, one_name_per_code
 from landfall.plans.quality import require_equal_counts
 from landfall.session import checkpointed
+from landfall.sinks.partitions import write_partitioned
 from landfall.sources.months import delivered_months, find_month_file, month_in_path
 from landfall.sources.sas import decode_contents, read_sas
 from landfall.star import DerivedStar, Warehouse
@@ -191,5 +192,5 @@ def convert_stored_months(month_files: DataFrame, target: str) -> DataFrame:
 
 
 def _written_by_month(records: DataFrame, target: str) -> DataFrame:
-    records.write.partitionBy("file_month").parquet(target)
+    write_partitioned(records, target, ["file_month"])
     return records.sparkSession.read.schema(records.schema).parquet(target).select(records.columns)
