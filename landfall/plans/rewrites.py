@@ -11,7 +11,7 @@ from landfall.functions.dates import stay_days
 from landfall.operators.fact import FACT_COLUMNS, RECORD_KEY
 from landfall.operators.lookups import join_lookup, one_name_per_code
 from landfall.plans.quality import require_equal_counts
-from landfall.session import checkpointed
+from landfall.session import checkpointed, in_small_tasks
 from landfall.sinks.partitions import write_partitioned
 from landfall.sources.months import delivered_months, find_month_file, month_in_path
 from landfall.sources.sas import decode_contents, read_sas
@@ -79,10 +79,12 @@ def compact_months(
 
     before = checkpointed(sizes("before"))
     compact_fact(warehouse, months)
-    admissions = F.count_distinct("immigration_id").alias("admissions")
+    distinct = F.count_distinct("immigration_id").alias("admissions")
+    stored_rows = before.select(F.sum("rows_before")).first()[0] or 0
+    admissions = in_small_tasks(warehouse["fact"].groupBy("file_month").agg(distinct), stored_rows)
     return (
         before.join(sizes("after"), "file_month", "full")
-        .join(warehouse["fact"].groupBy("file_month").agg(admissions), "file_month", "left")
+        .join(admissions, "file_month", "left")
         .withColumn("compacted", F.col("file_month").isin(list(months)))
         .select(COMPACTION_REPORT)
     )

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from landfall import session
 from landfall.operators.fact import FACT_COLUMNS, shape_fact
 from landfall.plans import loads, queries, rewrites
 from landfall.plans.corrections import merge_corrections, merge_deliveries
@@ -24,6 +25,7 @@ from tests.helpers import (
     deliver,
     raw_frame,
     record,
+    tasks_per_write,
 )
 
 NEW_YEARS_EVE = date(2015, 12, 31)
@@ -337,3 +339,17 @@ def test_compaction_leaves_a_large_month_in_several_files(spark, raw, warehouse)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rewrites.compact_fact(warehouse, [APR], rows_per_file=2)
     assert len(warehouse["fact"].inputFiles()) in (2, 3) and warehouse["fact"].count() == 6
+
+
+def test_a_larger_fact_has_its_admissions_counted_by_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    records, reports = raw_frame(spark, "arrival_records", map(record, range(tasks))), []
+    for _ in range(2):
+        warehouse.table("fact").append(loads.stage_records(warehouse, records))
+
+    def compact():
+        reports.extend(rewrites.compact_months(spark, warehouse.folder, [JAN]).collect())
+
+    assert tasks_per_write(compact).get(("file_month", "admissions")) == tasks
+    assert_rows(reports, [(JAN, True, 2 * tasks, 2 * tasks, tasks, 2, 1)])
