op3_substring_dedup: shuffle each digest once per pass

Symptom: Removing repeated passages shuffled 6.6 times the size of the corpus.
Evidence: Of 3,367 MB on 0.51 GB, 1,932 MB were digests, sent again for each step: counting anchors, filtering by them, finding the earliest copy and joining it back.
Fix: Shuffle the digests once by anchor and rank the copies there. Hot anchors, a list of 10,000 at most, keep the aggregate and join that Spark can split.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 850 -> 636 s, shuffle 3.36 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.48 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 277 -> 201 MB; at 6 GB of input CPU 4926 -> 3772 s, shuffle 43.80 -> 27.82 GB, spill 0.14 -> 0.00 GB, read 36.90 -> 38.81 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 906 -> 340 MB; with hot keys, at 0.6 GB of input CPU 492 -> 413 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 75 MB.

@@ -16,13 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ranges, run_starts, text_slices, utf8_bytes
 from landfall.llm.frames import DOCUMENT_KEY, keyed_texts, passes
 from landfall.llm.spans import without_spans
 from landfall.llm.words import RunHasher, Words, normalised_words
+from landfall.operators.hot_keys import is_hot
 from landfall.session import Keep
 
 _SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
@@ -51,26 +52,68 @@ def remove_repeated_substrings(
     texts = keyed_texts(documents)
     found = texts.mapInArrow(partial(_units, _SEPARATORS[unit], min_words, embedded), _UNITS)
     with passes(documents.sparkSession) as keep:
-        spans, originals = _later_copies(found, keep)
+        matches = _matches(found, keep)
+        spans = _later_copies(matches)
         if embedded:
-            pieces = texts.join(_differing_units(originals, keep), "doc")
+            pieces = texts.join(_differing_units(matches, keep), "doc")
             windows = pieces.mapInArrow(partial(_windows, min_words), _UNITS)
-            spans = spans.union(_later_copies(windows, keep)[0])
+            spans = spans.union(_later_copies(_matches(windows, keep)))
         return without_spans(documents, spans)
 
 
-def _later_copies(found: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """Of the units whose anchor recurs: the spans of later copies, and each `earliest` copy."""
+def _matches(found: DataFrame, keep: Keep) -> DataFrame:
+    """The units that may repeat another, as doc, start, end, later and earlier_doc_id.
+
+    A unit is `later` if an equal one occurred before, first in the document `earlier_doc_id`. The
+    others are earliest copies that share their anchor with a different unit.
+    """
     with passes(found.sparkSession) as keep_briefly:
-        units = keep(_sharing_anchors(keep_briefly(found), keep_briefly))
+        units = keep_briefly(found)
+        hot = is_hot(units, "anchor")
+        ordinary = keep(_matches_by_sorting(units.where(~hot)))
+        frequent = keep(_matches_by_joining(keep_briefly(units.where(hot)), keep_briefly))
+    return ordinary.unionByName(frequent)
+
+
+def _matches_by_sorting(units: DataFrame) -> DataFrame:
+    """`_matches` in a single shuffle, which brings all units of an anchor into one task."""
+    place = F.asc_nulls_last("doc_id"), "text_hash", "start", "length"
+    same_anchor = Window.partitionBy("anchor")
+    copies = Window.partitionBy(*_DIGEST).orderBy(*place)
+    recurs = F.count("*").over(same_anchor) > 1
+    differs = F.min("digest").over(same_anchor) < F.max("digest").over(same_anchor)
+    # Flat columns, and a length instead of an end, make the shuffled rows smaller.
+    flat = units.selectExpr(
+        *_DIGEST, "start", "end - start AS length", "doc.text_hash", "doc.doc_id"
+    )
+    return (
+        flat.repartition("anchor")
+        .sortWithinPartitions(*_DIGEST, *place)  # One sort serves both windows.
+        .withColumns({"recurs": recurs, "differs": differs})
+        .where("recurs")
+        .withColumn("later", F.rank().over(copies) > 1)
+        .withColumn("earlier_doc_id", F.first("doc_id").over(copies))
+        .where("later OR differs")
+        .selectExpr(
+            "struct(doc_id IS NULL AS unnumbered, doc_id, text_hash) AS doc",
+            "start",
+            "start + length AS end",
+            "later",
+            "earlier_doc_id",
+        )
+    )
+
+
+def _matches_by_joining(units: DataFrame, keep: Keep) -> DataFrame:
+    """`_matches` by aggregates and joins, which shuffle more but split an anchor over tasks."""
     place = F.struct("doc", "start", "end")
     originals = keep(units.groupBy(*_DIGEST).agg(F.min(place).alias("earliest")))
-    spans = (
-        units.join(originals, _DIGEST)
-        .where(place > F.col("earliest"))
-        .select("doc", "start", "end", F.col("earliest.doc.doc_id").alias("earlier_doc_id"))
+    earlier_doc_id = "earliest.doc.doc_id AS earlier_doc_id"
+    copies = units.join(originals, _DIGEST).where(place > F.col("earliest"))
+    differing = _sharing_anchors(originals, keep)
+    return copies.selectExpr("doc", "start", "end", "true AS later", earlier_doc_id).union(
+        differing.selectExpr("earliest.*", "false AS later", earlier_doc_id)
     )
-    return spans, originals
 
 
 def _sharing_anchors(rows: DataFrame, keep: Keep) -> DataFrame:
@@ -79,10 +122,15 @@ def _sharing_anchors(rows: DataFrame, keep: Keep) -> DataFrame:
     return rows.join(recurring, "anchor", "left_semi")
 
 
-def _differing_units(originals: DataFrame, keep: Keep) -> DataFrame:
+def _later_copies(matches: DataFrame) -> DataFrame:
+    """The spans of the units that occurred before."""
+    return matches.where("later").select("doc", "start", "end", "earlier_doc_id")
+
+
+def _differing_units(matches: DataFrame, keep: Keep) -> DataFrame:
     """By doc, the `pieces` (start, end) that may share some of their windows with another unit."""
-    places = _sharing_anchors(originals, keep).select("earliest.*")
-    return keep(places.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("pieces")))
+    places = matches.where("NOT later")
+    return keep(places.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("pieces")))
 
 
 def _units(

@@ -146,3 +146,31 @@ def tasks_per_write(job: Callable[[], object]) -> dict[tuple[str, ...], int]:
     with patch.object(DataFrameWriter, "parquet", note_and_write):
         job()
     return tasks
+
+
+def _shuffled_below(step, metric: str) -> int:
+    kind = step.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_below(step.executedPlan(), metric)
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_below(step.plan(), metric)
+    own = step.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+    children = map(step.children().apply, range(step.children().size()))
+    return own + sum(_shuffled_below(child, metric) for child in children)
+
+
+def shuffled(job: Callable[[], DataFrame], metric: str = "shuffleRecordsWritten") -> int:
+    """Run a job, and sum a metric over the shuffles behind its written tables and its result."""
+    amounts, write = [], DataFrameWriter.parquet
+
+    def note(rows: DataFrame) -> None:
+        rows.collect()
+        amounts.append(_shuffled_below(rows._jdf.queryExecution().executedPlan(), metric))
+
+    def note_and_write(self, path):
+        note(self._df)
+        write(self, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        note(job())
+    return sum(amounts)

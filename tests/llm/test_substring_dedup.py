@@ -2,9 +2,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.llm import substring_dedup
 from landfall.llm.substring_dedup import remove_repeated_substrings
-from tests.helpers import assert_rows
+from landfall.session import session_settings
+from tests.helpers import assert_rows, shuffled
 from tests.llm.corpus import frame, in_order, prose, with_clashes
 
 
@@ -115,3 +118,33 @@ def test_odd_rows_get_their_defined_results(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "...")]], ids=["no rows", "no words"])
 def test_nothing_to_hash_changes_nothing(spark, rows):
     assert_rows(remove_repeated_substrings(frame(spark, rows)).select("doc_id", "text"), rows)
+
+
+def test_a_unit_is_shuffled_only_once(spark):
+    chance = random.Random(8)
+    texts = ["\n".join(prose(chance, 20) for _ in range(100)) for _ in range(19)]
+    documents = frame(spark, enumerate([*texts, texts[0]]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = shuffled(lambda: remove_repeated_substrings(documents, embedded=False))
+    assert 2000 <= rows < 2200
+
+
+@pytest.mark.parametrize("hot", ["false", "anchor % 2 = 0", "true"])
+def test_cuts_do_not_depend_on_which_anchors_are_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr(substring_dedup, "is_hot", lambda *_: F.expr(hot))
+    passage = prose(random.Random(9), 45)
+    first, cut = f"a {passage} b", [(2, 2 + len(passage), 1)]
+    rows = [(1, first), (1, first), (2, first), (3, None), (4, ""), (None, f"c {passage} d")]
+    rows += [(5, f"e {passage} f"), (5, f"e {passage} f"), (5, f"g {passage} h")]
+    assert_rows(
+        remove_repeated_substrings(frame(spark, rows)).select("doc_id", "text", "removed"),
+        [
+            *[(1, first, [])] * 2,
+            (2, "", [(0, len(first), 1)]),
+            (3, None, []),
+            (4, "", []),
+            (None, "c  d", cut),
+            *[(5, "e  f", cut)] * 2,
+            (5, "g  h", cut),
+        ],
+    )
