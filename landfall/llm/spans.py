op3_substring_dedup: merge cuts before joining them to the texts

Symptom: A long repeated passage reached its document as hundreds of overlapping spans.
Evidence: On 0.51 GB, the spans of 67,271 documents made 109 MB of the last join's shuffle, and were merged only after it.
Fix: Merge each document's spans where they are gathered, so that the join moves one per cut. Line dedup shares this step; its cost was not measured.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 850 -> 636 s, shuffle 3.36 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.48 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 277 -> 201 MB; at 6 GB of input CPU 4926 -> 3772 s, shuffle 43.80 -> 27.82 GB, spill 0.14 -> 0.00 GB, read 36.90 -> 38.81 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 906 -> 340 MB; with hot keys, at 0.6 GB of input CPU 492 -> 413 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 75 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def without_spans(
         if not own_spans:
             return text, []
         at = boundaries(text) if boundaries else range(len(text) + 1)
-        removed = [(at[start], at[end], first) for start, end, first in _merged(own_spans)]
+        removed = [(at[cut["start"]], at[cut["end"]], cut["earlier_doc_id"]) for cut in own_spans]
         edges = [0, *(edge for span in removed for edge in span[:2]), len(text)]
         return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), removed
 
@@ -42,10 +43,15 @@ def without_spans(
         rows = (edited(text.as_py(), own.as_py()) for text, own in zip(texts, all_spans))
         return pa.array(rows, _EDITED)
 
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
+    def merge(all_spans: pa.Array) -> pa.Array:
+        return pa.array((_merged(own.values) for own in all_spans), pa.list_(_SPAN))
+
     span = F.struct(*_SPAN.names)
     by_document = spans.groupBy("doc").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     # As a table of its own, this side lets Spark split a very often repeated row over many tasks.
-    by_document = checkpointed(by_document)
+    # Its spans are merged first, so that the join moves only one for each stretch that is cut.
+    by_document = checkpointed(by_document.withColumn("spans", merge("spans")))
     cut_chars = F.aggregate(
         "edited.removed", F.lit(0).cast("long"), lambda total, cut: total + cut.end - cut.start
     )
@@ -64,12 +70,10 @@ def without_spans(
     )
 
 
-def _merged(spans: list[dict]) -> list[list]:
-    """Sorted spans with those that touch or overlap made one."""
-    merged = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], span["end"])
-        else:
-            merged.append(list(span.values()))
-    return merged
+def _merged(spans: pa.StructArray) -> list[tuple]:
+    """One or more sorted spans, with those that touch or overlap made one."""
+    starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
+    after_gap = starts[1:] > np.maximum.accumulate(ends)[:-1]
+    firsts = np.flatnonzero(np.append(True, after_gap))
+    earlier_ids = spans.field("earlier_doc_id").take(firsts).to_pylist()
+    return list(zip(starts[firsts], np.maximum.reduceat(ends, firsts), earlier_ids))
