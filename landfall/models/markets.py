travel_pattern_rules: combine only frequent values into conditions

Symptom: Mining the rules shuffled seven times the size of the arrival records.
Evidence: On 3 million records, every route was expanded into 15 conditions before any support test: 8.0 million rows were shuffled to be summed and 5.2 million again for confidence, to keep 137 rules.
Fix: Count single values per destination first, and blank those too rare for any rule before combining them. The lists of frequent values hold 1,000 per column at most, at any input size.
Effect: at 1 GB of input CPU 581 -> 292 s, shuffle 2.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.39 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 638 -> 70 MB; at 6 GB of input CPU 2094 -> 735 s, shuffle 6.27 -> 0.26 GB, spill 1.81 -> 0.00 GB, read 0.79 -> 2.36 GB, longest task 54 -> 9 s, peak JVM execution memory of a task 1107 -> 72 MB; with hot keys, at 1 GB of input CPU 576 -> 266 s, shuffle 2.15 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.39 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 638 -> 70 MB.

@@ -4,7 +4,7 @@ from itertools import combinations, combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import VISA_LABELS
@@ -109,38 +109,58 @@ def travel_pattern_rules(
     """Rules from some of origin, airline, port and visa class to a destination state.
 
     A rule needs `min_visitors` records and one in `one_in` of all records with a destination. The
-    columns that it leaves free are null. Records are counted per full combination first; the 15
-    kinds of condition are then added up from those counts.
+    columns that it leaves free are null. No rule has more records than any one of its values has
+    with that destination (Apriori). So single values are counted first, and only those frequent
+    enough, `one_in` per column at most, are combined into conditions.
     """
     going = fact.where("destination_state IS NOT NULL")
-    counts = count_by(going, *RULE_COLUMNS, "destination_state")
-    destinations = (
-        counts.groupBy("destination_state")
-        .agg(F.sum("visitors").alias("bound_there"))
-        .withColumn("everyone", F.sum("bound_there").over(Window.partitionBy()))
+    pairs = [[name, "destination_state"] for name in RULE_COLUMNS]
+    by_pair = going.groupingSets(pairs, *RULE_COLUMNS, "destination_state")
+    singles = checkpointed(by_pair.agg(F.count("*").alias("visitors")))
+    # Every record is counted there once for each column, also where its value is null.
+    records = F.expr(f"nvl(sum(visitors), 0) DIV {len(RULE_COLUMNS)}")
+    destinations = singles.groupBy("destination_state").agg(records.alias("bound_there"))
+    everyone = singles.select(records).first()[0]
+    frequent = (F.col("visitors") >= min_visitors) & (F.col("visitors") * one_in >= everyone)
+
+    routes = _count_conditions(going, singles.where(frequent), "destination_state")
+    candidates = checkpointed(routes.where(frequent).join(destinations, "destination_state"))
+    meeting = _count_conditions(going, candidates.select("condition.*"))
+    return (
+        candidates.join(meeting.withColumnRenamed("visitors", "meeting_condition"), "condition")
+        .withColumn("confidence", F.col("visitors") / F.col("meeting_condition"))
+        .where(F.col("confidence") >= min_confidence)
+        .selectExpr(
+            "condition.*",
+            "destination_state",
+            "visitors",
+            "confidence",
+            f"confidence / (bound_there / {everyone}) AS lift",
+        )
     )
+
+
+def _count_conditions(records: DataFrame, listed: DataFrame, *by: str) -> DataFrame:
+    """The `visitors` per `by` and `condition`, for conditions of values `listed` with that `by`.
+
+    Other values become null, which leaves few full combinations to count; the 15 kinds of condition
+    are added up from those. Values are looked up by hash, so a collision only adds conditions.
+    """
+    hashes = {name: F.xxhash64(name, *by) for name in RULE_COLUMNS}
+    wanted = listed.select(*(F.collect_set(hashes[name]).alias(name) for name in hashes)).first()
+    kept = {name: F.when(hashes[name].isin(wanted[name]), F.col(name)) for name in hashes}
     conditions = [
-        [*chosen, "destination_state"]
+        [*chosen, *by]
         for size in range(1, len(RULE_COLUMNS) + 1)
         for chosen in combinations(RULE_COLUMNS, size)
     ]
     fixes_values = " AND ".join(
         f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in RULE_COLUMNS
     )
-    meeting_condition = F.sum("visitors").over(Window.partitionBy(RULE_COLUMNS))
     return (
-        counts.groupingSets(conditions, *RULE_COLUMNS, "destination_state")
+        count_by(records.withColumns(kept), *RULE_COLUMNS, *by)
+        .groupingSets(conditions, *RULE_COLUMNS, *by)
         .agg(F.sum("visitors").alias("visitors"), F.expr(fixes_values).alias("valid"))
         .where("valid")
-        .withColumn("confidence", F.col("visitors") / meeting_condition)
-        .where((F.col("visitors") >= min_visitors) & (F.col("confidence") >= min_confidence))
-        .join(destinations, "destination_state")
-        .where(F.col("visitors") * one_in >= F.col("everyone"))
-        .selectExpr(
-            *RULE_COLUMNS,
-            "destination_state",
-            "visitors",
-            "confidence",
-            "confidence / (bound_there / everyone) AS lift",
-        )
+        .select(F.struct(*RULE_COLUMNS).alias("condition"), *by, "visitors")
     )

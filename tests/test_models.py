@@ -12,7 +12,7 @@ from landfall.operators.fact import RECORD_KEY, shape_fact
 from landfall.session import literal_frame
 from landfall.star import derive_star
 from tests.awkward import awkward_tables
-from tests.helpers import JAN, assert_rows, raw_frame, record, write_tables
+from tests.helpers import JAN, assert_rows, raw_frame, record, shuffled, write_tables
 
 DECEMBER = date(2017, 12, 1)
 
@@ -206,3 +206,24 @@ def test_regression_recovers_elasticities_and_refuses_collinear_states(spark):
         markets.state_demand_regression(fact, state),
         [("Business", 5, 0.0, 2.0, 0.5, 1.0), ("Pleasure", 3, *no_fit), ("Student", 0, *no_fit)],
     )
+
+
+def test_rare_values_are_not_combined_into_conditions(spark):
+    fact = spark.range(2000).selectExpr(
+        "double(id % 701) AS immigrant_country",
+        "string(id % 709) AS airline",
+        "string(id % 719) AS arrival_port",
+        "'B2' AS visa_classification",
+        "'NO' AS destination_state",
+    )
+    assert_rows(markets.travel_pattern_rules(fact), [(None, None, None, "B2", "NO", 2000, 1, 1)])
+    assert shuffled(lambda: markets.travel_pattern_rules(fact)) < 4 * 2000
+
+
+def test_rare_null_and_repeated_records_still_count_in_confidence_and_lift(spark):
+    trips = [(0.0, None, "NO")] * 3 + [(-0.0, "AAA", "NO")] * 3 + [(0.0, "BBB", "SO")] * 2
+    trips += [(None, None, "SO")] * 8 + [(0.0, "AAA", None)] * 5
+    rows = [record(1, i94res=origin, i94port=port, i94addr=state) for origin, port, state in trips]
+    fact = shape_fact(raw_frame(spark, "arrival_records", rows))
+    assert_rows(markets.travel_pattern_rules(fact), [(0.0, None, None, None, "NO", 6, 0.75, 2.0)])
+    assert_rows(markets.travel_pattern_rules(fact.limit(0)), [])
