repeated_admissions: drop single admission numbers after one shuffle

Symptom: The audit shuffled more than twice the size of the arrival records.
Evidence: On 3 million records, both aggregates moved nearly every row, 55 and 66 MB, although only 93,983 numbers repeat.
Fix: Where most numbers are distinct, shuffle the records once by number and pass only possible repeats to the aggregates. Hot numbers, a list of 10,000 at most, are salted. Input that mostly repeats keeps the earlier plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 277 -> 256 s, shuffle 1.30 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.55 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 910 -> 711 s, shuffle 8.80 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 3.24 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 243 -> 118 MB; with hot keys, at 1 GB of input CPU 258 -> 250 s, shuffle 1.30 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.55 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -11,11 +11,16 @@ from landfall.functions.dates import date_from_offset
 from landfall.functions.stats import varies
 from landfall.functions.text import as_date
 from landfall.operators.fact import FACT_SOURCES, RECORD_KEY
-from landfall.operators.lookups import count_by
-from landfall.session import checkpointed, in_small_tasks
+from landfall.operators.hot_keys import hottest_keys
+from landfall.operators.lookups import count_by, join_lookup
+from landfall.session import checkpointed, in_small_tasks, literal_frame
 
 FILE_COLUMN = ["file_month", "column_name"]
 
+# With so many distinct numbers per record, half of the records or more are alone with theirs.
+# Dropping those in one shuffle then costs less than counting them in two.
+MOSTLY_DISTINCT = 0.75
+
 # The fields that hold one of a list of codes, whose mix should change only slowly.
 CODED_COLUMNS = (
     "i94res",
@@ -34,15 +39,19 @@ def repeated_admissions(records: DataFrame) -> DataFrame:
 
     Each version is counted apart first, which spreads a hot number over all tasks. Departures and
     destinations are compared by their 64-bit hashes: null is then a value like any other, and the
-    aggregate needs no sort. Nearly every record is a group of its own, so more records get more
-    tasks instead of larger ones.
+    aggregate needs no sort. Nearly every record is a group of its own, so such records are dropped
+    before the counting, and more records get more tasks instead of larger ones.
     """
+    numbered = records.where("admnum IS NOT NULL").select(
+        "admnum", *RECORD_KEY, "depdate", F.xxhash64("i94addr").alias("destination")
+    )
+    rows, numbers = records.select(F.count("*"), F.approx_count_distinct("admnum")).first()
     versions = count_by(
-        records.where("admnum IS NOT NULL"),
+        _possibly_repeated(numbered) if numbers >= MOSTLY_DISTINCT * rows else numbered,
         F.col("admnum").alias("immigration_id"),
         *RECORD_KEY,
         F.xxhash64("depdate").alias("departure"),
-        F.xxhash64("i94addr").alias("destination"),
+        "destination",
         name="rows",
     )
     repeated = (
@@ -57,7 +66,23 @@ def repeated_admissions(records: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
-    return in_small_tasks(repeated, records.count())
+    return in_small_tasks(repeated, rows)
+
+
+def _possibly_repeated(records: DataFrame) -> DataFrame:
+    """The records without those that one shuffle shows to be alone with their admission number.
+
+    A hot number is salted, so that its rows do not meet in one task, and all of them are kept.
+    """
+    flagged = [(number, True) for number in hottest_keys(records, "admnum")]
+    hot_numbers = literal_frame(records.sparkSession, flagged, "admnum double, hot boolean")
+    return (
+        join_lookup(records, hot_numbers, ["admnum"])
+        .select(*records.columns, F.when(F.col("hot"), F.spark_partition_id()).alias("salt"))
+        .withColumn("together", F.count("*").over(Window.partitionBy("admnum", "salt")))
+        .where("together > 1 OR salt IS NOT NULL")
+        .drop("salt", "together")
+    )
 
 
 def _value_counts(records: DataFrame, names: Iterable[str], shown_as: Column) -> DataFrame:

@@ -10,10 +10,10 @@ MAX_HOT_KEYS = 10_000
 SAMPLE_SHARE = 0.01
 
 
-def is_hot(rows: DataFrame, key: str) -> Column:
-    """The condition that a row's `key` stands on about `HOT_ROWS` rows or more. Null never does.
+def hottest_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key`, other than null, that stand on about `HOT_ROWS` rows or more.
 
-    It is estimated from a sample, so it may choose the way that rows take, but never a result.
+    They are estimated from a sample, so they may choose the way that rows take, but never a result.
     Only the `MAX_HOT_KEYS` hottest are listed, however large the input; any further key holds at
     most about one in so many rows.
     """
@@ -24,4 +24,9 @@ def is_hot(rows: DataFrame, key: str) -> Column:
         .orderBy(F.desc("sampled"), key)
         .take(MAX_HOT_KEYS)
     )
-    return F.isnotnull(key) & F.col(key).isin([row[key] for row in hottest])
+    return [row[key] for row in hottest]
+
+
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """The condition, never null, that a row has one of the `hottest_keys`."""
+    return F.isnotnull(key) & F.col(key).isin(hottest_keys(rows, key))

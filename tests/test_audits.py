@@ -1,10 +1,12 @@
 """Audits of a few records whose answers can be worked out by hand."""
 
+import pytest
+
 from landfall import session
 from landfall.audits import codes, records
 from landfall.operators.fact import shape_fact
 from landfall.session import literal_frame
-from tests.helpers import APR, FEB, JAN, assert_rows, raw_frame, record, tasks_per_write
+from tests.helpers import APR, FEB, JAN, assert_rows, raw_frame, record, shuffled, tasks_per_write
 
 
 def frame(spark, rows):
@@ -30,6 +32,32 @@ def test_more_records_are_searched_for_repeats_by_more_tasks(spark, monkeypatch)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_record_with_a_number_of_its_own_is_shuffled_only_once(spark):
+    rows = frame(spark, [record(number, admnum=number or 1) for number in range(500)])
+    rows = session.checkpointed(rows)
+    assert 500 <= shuffled(lambda: records.repeated_admissions(rows)) < 550
+
+
+def test_records_that_all_repeat_get_no_further_shuffle(spark):
+    rows = session.checkpointed(frame(spark, [record(number) for number in range(250)] * 2))
+    assert shuffled(lambda: records.repeated_admissions(rows)) <= 500
+
+
+@pytest.mark.parametrize("hot", [[], [0.0, 1.0, 4.0, float("nan")]])
+def test_repeats_do_not_depend_on_which_numbers_are_hot(spark, monkeypatch, hot):
+    monkeypatch.setattr(records, "hottest_keys", lambda *_: hot)
+    alone = [record(number, admnum=number) for number in range(4, 50)]
+    in_both = [record(1, admnum=1), record(2, admnum=None)]
+    first = frame(spark, [*in_both, record(3, admnum=0.0), *alone])
+    second = frame(spark, [*in_both, record(3, FEB, admnum=-0.0, i94addr=None)])
+    rows = session.checkpointed(first).union(session.checkpointed(second))
+    assert_rows(
+        records.repeated_admissions(rows),
+        [(1.0, 2, 1, JAN, JAN, False, False), (0.0, 2, 2, JAN, FEB, False, True)],
+    )
+    assert_rows(records.repeated_admissions(frame(spark, [])), [])
+
+
 def test_drift_is_measured_against_the_previous_delivered_file(spark):
     ports = {JAN: ["A", "A", "B", "C"], FEB: ["A", "B"], APR: ["A", "C", None, None]}
     rows = [record(1, month, i94port=port) for month, own in ports.items() for port in own]
